@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -33,11 +33,11 @@ def _balanced(terms: list[Column], combine: Callable[[Column, Column], Column])
     return combine(_balanced(terms[:half], combine), _balanced(terms[half:], combine))
 
 
-def evaluate_once(table: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that later filters test the result instead of computing it again.
+def evaluate_once(**columns: Column) -> Column:
+    """Select costly columns so that later filters test the result instead of computing it again.
 
     Spark moves a filter below an ordinary projection by copying the projected expression into it,
     which parses every field twice. It cannot move one below a generator, here of a single row.
     """
     row = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return table.select("*", F.inline(F.array(row)))
+    return F.inline(F.array(row))

@@ -18,13 +18,22 @@ def coerce_value(field: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
-def coerce_year(field: Column) -> Column:
-    """The whole 64-bit number that the text spells: '2020.0' is 2020, '2020-Q1' is null."""
+def coerce_period(field: Column) -> Column:
+    """The same as :func:`coerce_value`, but quicker for the usual four digits."""
     text = field.cast("string")
-    digits, number = text.try_cast("bigint"), coerce_value(text)
+    digits = text.try_cast("int")
     is_four_digits = (F.octet_length(text) == 4) & (digits >= 1000)
-    is_whole = (number == F.rint(number)) & (number < 2.0**63)
-    return F.when(is_four_digits, digits).when(is_whole, number.try_cast("bigint"))
+    return F.when(is_four_digits, digits).otherwise(coerce_value(text))
+
+
+def whole_number(number: Column) -> Column:
+    """A double as a 64-bit integer, or null if it has a fraction or is too large."""
+    return F.when((number == F.rint(number)) & (number < 2.0**63), number.try_cast("bigint"))
+
+
+def coerce_year(field: Column) -> Column:
+    """The whole number that the text spells: '2020.0' is 2020; '2020.5' and '2020-Q1' are null."""
+    return whole_number(coerce_period(field))
 
 
 def is_finite(value: Column) -> Column:

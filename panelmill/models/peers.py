@@ -113,8 +113,10 @@ class PeerSearch:
                 f"explode(sequence(0, n_{copied_to}s - 1)) AS {copied_to}",
             )
 
+        n_peers = self.n_peers
+
         def search_block(left: pa.Table, right: pa.Table) -> pa.Table:
-            return _top_matches(left, right, self.n_peers).drop_columns("cell")
+            return _top_matches(left, right, n_peers).drop_columns("cell")
 
         block = ["cell", "shard", "chunk"]
         return (

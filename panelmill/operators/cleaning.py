@@ -7,6 +7,7 @@ to 29 digits, and alone says which record is first or last. Further columns are
 All feeds are cleaned in the same pass, and no step here shuffles, so each works on streams too.
 """
 
+from functools import cache
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +16,15 @@ from pyspark.sql import functions as F
 from panelmill.feeds import FeedCatalog
 from panelmill.functions.codes import normalize_code, normalize_country, priority_by_position
 from panelmill.functions.columns import evaluate_once
-from panelmill.functions.numbers import coerce_value, coerce_year
+from panelmill.functions.numbers import coerce_period, coerce_value, whole_number
 from panelmill.schema import require_columns
 
 # One number orders all candidates: the later feed, then the better measure, then the first record
 # of a feed with an allow-list or the last of a feed without. Spark aggregates on a decimal in a
 # hash table, whereas ordering by a struct of the three would make it sort every input row.
 _PRECEDENCE = f"""
-    CAST(_best_rank - priority AS DECIMAL(7, 0)) * {10**30}BD + IF(has_allow_list, -1 - seq, seq)
+    CAST(_best_rank - priority AS DECIMAL(7, 0)) * {10**30}BD
+    + IF(_allow_list IS NULL, seq, -1 - seq)
 """
 
 
@@ -43,20 +45,37 @@ def project_records(raw: DataFrame, feeds: FeedCatalog) -> DataFrame:
 
 def type_fields(rows: DataFrame) -> DataFrame:
     """Add ``country``, ``year`` and ``value``, each null where its text is unreadable."""
-    numbers = evaluate_once(
-        rows, year=coerce_year(F.col("time_period")), value=coerce_value(F.col("obs_value"))
-    )
-    return numbers.withColumn("country", normalize_country(F.col("ref_area")))
+    return _with_typed(rows, "country", "year")
 
 
 def type_records(records: DataFrame) -> DataFrame:
     """:func:`type_fields`, plus the trimmed measure as ``indicator_raw``. No row is dropped."""
-    return type_fields(records).withColumn("indicator_raw", normalize_code(F.col("measure")))
+    return _with_typed(records, "country", "indicator_raw", "year")
+
+
+def _with_typed(rows: DataFrame, *names: str) -> DataFrame:
+    numbers, typed = _typing()
+    return rows.select("*", numbers).select("*", *[typed[name] for name in names]).drop("_period")
+
+
+@cache
+def _typing() -> tuple[Column, dict[str, Column]]:
+    """Nearly every job starts with these expressions, and building them takes many JVM calls."""
+    numbers = evaluate_once(
+        _period=coerce_period(F.col("time_period")), value=coerce_value(F.col("obs_value"))
+    )
+    typed = {
+        "country": normalize_country(F.col("ref_area")),
+        "indicator_raw": normalize_code(F.col("measure")),
+        "year": whole_number(F.col("_period")),
+    }
+    return numbers, {name: column.alias(name) for name, column in typed.items()}
 
 
 def is_valid() -> Column:
     """A typed record is valid if it has a country, a year and a value. It needs no measure."""
-    return F.expr("country IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL")
+    # Testing the area code says the same as testing the country, and reaches the file scan.
+    return F.expr("ref_area IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL")
 
 
 def invalid_reason() -> Column:
@@ -88,13 +107,8 @@ def rank_records(records: DataFrame, feeds: FeedCatalog, keep_unknown: bool = Fa
         lambda spec: (spec.final_indicator, spec.keep_if_indicator_in, best_rank[spec.feed_idx]),
         "left" if keep_unknown else "inner",
     )
-    allow_list = F.col("_allow_list")
-    prioritised = described.select(
-        "*",
-        allow_list.isNotNull().alias("has_allow_list"),
-        priority_by_position(F.col("indicator_raw"), allow_list).alias("priority"),
-    )
-    ranked = prioritised.withColumn("precedence", F.expr(_PRECEDENCE))
+    priority = priority_by_position(F.col("indicator_raw"), F.col("_allow_list"))
+    ranked = described.withColumn("priority", priority).withColumn("precedence", F.expr(_PRECEDENCE))
     return ranked.drop("_allow_list", "_best_rank")
 
 

@@ -24,12 +24,7 @@ def wide_as_of(archive: DataFrame, moment: datetime, indicators: Sequence[str])
     """The wide panel as it was known at ``moment``, a time without a zone like ``run_at``."""
     run_at = F.col("run_at")
     known = _usable(archive).where(run_at <= F.lit(moment.isoformat()).cast("timestamp_ntz"))
-    return spread(
-        known,
-        indicators,
-        lambda matches: F.max_by("value", F.when(matches, run_at)),
-        F.max(run_at).alias("last_run_at"),
-    )
+    return spread(known, indicators, "max_by(value, run_at)", F.max(run_at).alias("last_run_at"))
 
 
 def value_versions(archive: DataFrame) -> DataFrame:

@@ -1,43 +1,41 @@
 """Moving between the long and the wide form of a panel."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.functions.columns import all_of, named
+from panelmill.functions.columns import all_of, named, quoted
 from panelmill.functions.numbers import is_finite
 from panelmill.schema import CELL, COUNTRY_YEAR
 from panelmill.workspace import materialize
 
 
-def spread(
-    rows: DataFrame, indicators: Sequence[str], cell: Callable[[Column], Column], *extra: Column
-) -> DataFrame:
+def spread(rows: DataFrame, indicators: Sequence[str], cell: str, *extra: Column) -> DataFrame:
     """One row per country and year and one column per listed indicator, in a single aggregation.
 
-    ``cell`` turns the test "this row has the column's indicator" into the column's aggregate. A
-    listed indicator without rows gives an all-null column. An unlisted one gives no column, but
-    its country-years stay.
+    ``cell`` is the SQL aggregate over the rows of a column's indicator, and ``extra`` are further
+    aggregates over all rows. A listed indicator without rows gives an all-null column. An unlisted
+    one gives no column, but its country-years stay.
     """
-    cells = [cell(F.col("indicator") == name).alias(name) for name in indicators]
-    if not cells and not extra:
-        return rows.select(*COUNTRY_YEAR).distinct()
-    return rows.groupBy(*COUNTRY_YEAR).agg(*cells, *extra)
+    if not indicators:
+        raise ValueError("A wide panel needs at least one indicator")
+    placed = rows.withColumn("_place", F.array_position(F.lit(list(indicators)), F.col("indicator")))
+    cells = [
+        F.expr(f"{cell} FILTER (WHERE _place = {place}) AS {quoted(name)}")
+        for place, name in enumerate(indicators, start=1)
+    ]
+    return placed.groupBy(*COUNTRY_YEAR).agg(*cells, *extra)
 
 
 def pivot_highest(long: DataFrame, indicators: Sequence[str]) -> DataFrame:
     """The wide form of a long table. A repeated key gives its highest value; NaN is missing."""
-    value = F.col("value")
-    return spread(long, indicators, lambda matches: F.max(F.when(matches & ~F.isnan(value), value)))
+    return spread(long, indicators, "max(nanvl(value, NULL))")
 
 
 def wide_panel(eligible: DataFrame, indicators: Sequence[str], *extra: Column) -> DataFrame:
     """The wide panel straight from eligible records, which saves the long panel's shuffle."""
-    precedence = F.col("precedence")
-    return spread(
-        eligible, indicators, lambda matches: F.max_by("value", F.when(matches, precedence)), *extra
-    )
+    return spread(eligible, indicators, "max_by(value, precedence)", *extra)
 
 
 def pivot_first(rows: DataFrame, order: Sequence[str]) -> DataFrame:

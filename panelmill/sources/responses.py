@@ -4,6 +4,8 @@ A response is parsed in the task that holds it, against its own header, so layou
 freely and a broken body affects no other.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,16 @@ def check_headers(responses: DataFrame, feeds: FeedCatalog) -> DataFrame:
     expected = feeds.attach(
         responses, "needed array<string>", lambda spec: (spec.needed_columns,), "left"
     )
+    return expected.select("*", _header()).withColumns(_header_findings())
+
+
+@cache
+def _header() -> Column:
+    return evaluate_once(header=header_names(F.col("body")))
+
+
+@cache
+def _header_findings() -> dict[str, Column]:
     needed, header, status = F.col("needed"), F.col("header"), F.col("status")
     missing = F.filter(needed, lambda name: ~F.array_contains(header, name))
     problem = (
@@ -45,16 +57,19 @@ def check_headers(responses: DataFrame, feeds: FeedCatalog) -> DataFrame:
         .when(F.size(missing) > 0, "missing_column")
     )
     positions = F.transform(needed, lambda name: (F.array_position(header, name) - 1).cast("int"))
-    headed = evaluate_once(expected, header=header_names(F.col("body")))
-    return headed.withColumns({"problem": problem, "missing": missing, "positions": positions})
+    return {"problem": problem, "missing": missing, "positions": positions}
 
 
 def read_fields(lines: DataFrame) -> DataFrame:
     """Add the four needed fields of the CSV text in ``record``, found through ``positions``."""
     split = lines.withColumn("_fields", split_fields(F.col("record")))
+    return split.select("*", _needed_fields()).drop("_fields")
+
+
+@cache
+def _needed_fields() -> Column:
     fields, positions = F.col("_fields"), F.col("positions")
-    found = {name: field_at(fields, positions[index]) for index, name in enumerate(FIELDS)}
-    return evaluate_once(split, **found).drop("_fields")
+    return evaluate_once(**{name: field_at(fields, positions[at]) for at, name in enumerate(FIELDS)})
 
 
 def scan_responses(responses: DataFrame, feeds: FeedCatalog) -> DataFrame:
@@ -84,7 +99,8 @@ def audit_responses(log: DataFrame, feeds: FeedCatalog) -> DataFrame:
     """A verdict for each distinct response. ``body`` is kept only where it is not ``ok``."""
     problem, body = F.col("problem"), F.col("body")
     widths = F.transform(split_records(body), lambda record: F.size(split_fields(record)))
-    measured = evaluate_once(check_headers(log, feeds), widths=F.when(problem.isNull(), widths))
+    checked = check_headers(log, feeds)
+    measured = checked.select("*", evaluate_once(widths=F.when(problem.isNull(), widths)))
     n_records = F.array_size("widths") - 1
     n_ragged = F.array_size(F.filter("widths", lambda width: width != F.size("header")))
     verdict = F.coalesce(
@@ -105,9 +121,8 @@ def audit_responses(log: DataFrame, feeds: FeedCatalog) -> DataFrame:
 
 def header_layouts(log: DataFrame) -> DataFrame:
     """The headers that each feed has arrived with, and how each differs from its commonest."""
-    headed = evaluate_once(
-        log.where(is_success(F.col("status"))), names=header_names(F.col("body"))
-    )
+    answered = log.where(is_success(F.col("status")))
+    headed = answered.select("*", _header()).withColumnRenamed("header", "names")
     layouts = materialize(
         distinct_responses(headed.where(F.array_contains("names", "TIME_PERIOD")))
         .groupBy("feed_idx", F.array_join("names", "|").alias("header"))

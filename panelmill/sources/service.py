@@ -95,13 +95,13 @@ class LiveService:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(RESPONSE_SCHEMA)
-        arrow_schema = to_arrow_schema(schema)
+        arrow_schema, get, timeout = to_arrow_schema(schema), self.get, self.timeout
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for request in batch.to_pylist():
                     request["fetched_at"] = datetime.now(UTC).replace(tzinfo=None)
-                    request.update(self.get(request["sent_url"], self.timeout)._asdict())
+                    request.update(get(request["sent_url"], timeout)._asdict())
                     yield pa.RecordBatch.from_pylist([request], arrow_schema)
 
         queued = (
