@@ -88,6 +88,11 @@ class FeedCatalog:
     def __len__(self) -> int:
         return len(self.specs)
 
+    @property
+    def indicators(self) -> list[str]:
+        """The distinct labels of the feeds, in code point order."""
+        return sorted({spec.final_indicator for spec in self})
+
     def where(self, wanted: Callable[[FeedSpec], bool]) -> FeedCatalog:
         return FeedCatalog(filter(wanted, self))
 

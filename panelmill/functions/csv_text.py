@@ -1,23 +1,29 @@
 """Splitting CSV text that is held in a column.
 
 ``from_csv`` reads one record against one fixed schema. A downloaded body holds many records under
-a header of its own, so it is cut with the patterns below. They are possessive: matching takes
-linear time and constant stack, however long a field is.
+a header of its own, so it is cut with the patterns below. Their groups are possessive: matching
+takes linear time and constant stack, however long a field is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\ufeff"
-_QUOTED = r'"(?:[^"]++|"")*+"?+'
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_IN_QUOTES = r'(?:[^"]+|"")*+'
 # A quote opens only at the start of a field, and a carriage return ends a record only before LF.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
-_FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
+_OPENING_QUOTE = rf'"(?<=[,\n]"|\A"|{_BYTE_ORDER_MARK}")'
+_RECORD = rf'(?:{_BYTE_ORDER_MARK})?+((?:[^"\r\n]+|{_OPENING_QUOTE}{_IN_QUOTES}"?|"|\r(?!\n))++)'
+_FIELD_AFTER_COMMA = rf',((?:"{_IN_QUOTES}"?)?+[^,]*)'
 
 
 def split_records(body: Column) -> Column:
     """All non-empty records of a body, header first, without their line ends."""
-    return F.regexp_extract_all(_without_mark(body), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(body, F.lit(_RECORD), 1)
+
+
+def first_record(body: Column) -> Column:
+    """The header of a body, or empty text if it has no record."""
+    return F.regexp_extract(body, _RECORD, 1)
 
 
 def split_fields(record: Column) -> Column:
@@ -27,7 +33,7 @@ def split_fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    inside = F.regexp_extract(field, r'\A"((?:[^"]++|"")*+)', 1)
+    inside = F.regexp_extract(field, f'"({_IN_QUOTES})', 1)
     unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), unescaped).otherwise(field)
 
@@ -38,12 +44,6 @@ def field_at(fields: Column, index: Column) -> Column:
     return F.when(~field.isin("", '"', '""'), unquote(field))
 
 
-def header_names(body: Column) -> Column:
-    """The column names in a body's first record, or null if it has no record."""
-    text = _without_mark(body)
-    names = F.transform(split_fields(F.regexp_extract(text, _RECORD, 0)), unquote)
-    return F.when(text.rlike(_RECORD), names)
-
-
-def _without_mark(body: Column) -> Column:
-    return F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+def column_names(header: Column) -> Column:
+    """The unquoted names in the result of :func:`first_record`, or null if there is no header."""
+    return F.when(header != "", F.transform(split_fields(header), unquote))

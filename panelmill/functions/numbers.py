@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 # A signed ASCII decimal or an infinity, padded with ASCII white space. Spark's own cast accepts
 # more than that ('NaN', '1.5d', hexadecimal), so text must match this first.
-NUMBER_PATTERN = (
-    r"(?i)\A\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf(?:inity)?+)\s*+\z"
-)
+NUMBER_PATTERN = r"(?i)\A(?>\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf(?:inity)?)\s*)\z"
 
 
 def coerce_value(field: Column) -> Column:

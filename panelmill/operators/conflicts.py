@@ -59,11 +59,18 @@ def collapsed_dimensions(
 ) -> DataFrame:
     """The keys at which series that differ in an ignored dimension were merged into one."""
     codes = {name: F.nullif(normalize_code(F.col(name)), F.lit("")) for name in dimensions}
-    keys = (
+    variants = (
         eligible.withColumns(codes)
+        .groupBy(*FEED_KEY, *dimensions)
+        .agg(F.count("*").alias("n_rows"), F.max("precedence").alias("precedence"))
+    )
+    # Collecting sets is slow, so the many keys with a single variant are sifted out before.
+    keys = (
+        variants.withColumn("n_variants", F.count("*").over(Window.partitionBy(*FEED_KEY)))
+        .where("n_variants > 1")
         .groupBy(*FEED_KEY)
         .agg(
-            F.count("*").alias("n_rows"),
+            F.sum("n_rows").alias("n_rows"),
             winning(F.struct(*dimensions)).alias("kept"),
             *[F.collect_set(name).alias(name) for name in dimensions],
         )
@@ -76,7 +83,7 @@ def collapsed_dimensions(
         )
         for name in dimensions
     ]
-    per_dimension = keys.where("n_rows > 1").select(*FEED_KEY, "n_rows", F.inline(F.array(findings)))
+    per_dimension = keys.select(*FEED_KEY, "n_rows", F.inline(F.array(findings)))
     return per_dimension.where(F.size("codes") > 1).select(
         *FEED_KEY, "dimension", F.sort_array("codes").alias("codes"), "n_rows", "kept_code"
     )

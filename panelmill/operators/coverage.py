@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.columns import named
 from panelmill.functions.numbers import years_between
+from panelmill.functions.year_sets import era, year_bit, years_in
 from panelmill.operators.cleaning import is_eligible
 from panelmill.operators.timeseries import with_stretch_start
 from panelmill.schema import CELL, SERIES
@@ -47,14 +48,29 @@ def find_gaps(ranked: DataFrame) -> DataFrame:
     )
 
 
-def reporting_countries(long: DataFrame) -> DataFrame:
-    """Cells and countries per indicator and year, with totals in the rows where those are null."""
-    counts = materialize(
-        long.cube("indicator", "year").agg(
-            F.count("*").alias("n_cells"), F.count_distinct("country").alias("n_countries")
-        )
-    ).where(F.col("n_cells") > 0)
-    all_countries = counts.select(F.max("n_countries")).scalar()
+def reporting_countries(cells: DataFrame) -> DataFrame:
+    """Cells and countries per indicator and year, with totals in the rows where those are null.
+
+    Repeated cells count once, so eligible records serve as input just as well as the long panel.
+    """
+    masks = materialize(cells.groupBy(*SERIES, era()).agg(F.bit_or(year_bit()).alias("years")))
+    all_years = masks.rollup("indicator").agg(
+        F.lit(None).cast("bigint").alias("year"),
+        F.sum(F.bit_count("years")).alias("n_cells"),
+        F.count_distinct("country").alias("n_countries"),
+    )
+    reported = masks.groupingSets([[*SERIES, "era"], ["country", "era"]], *SERIES, "era").agg(
+        F.bit_or("years").alias("years")
+    )
+    each_year = (
+        reported.select("indicator", F.explode(years_in("years")).alias("year"))
+        .groupBy("indicator", "year")
+        .agg(F.count("*").alias("n_countries"))
+    )
+    own_cells = F.when(F.col("indicator").isNotNull(), F.col("n_countries"))
+    n_cells = F.coalesce(own_cells, F.sum(own_cells).over(Window.partitionBy("year")))
+    counts = all_years.where("n_cells > 0").unionByName(each_year.withColumn("n_cells", n_cells))
+    all_countries = masks.select(F.count_distinct("country")).scalar()
     return counts.withColumn("share", F.col("n_countries") / all_countries)
 
 

@@ -1,13 +1,13 @@
 """Choosing one row per key.
 
-Every choice is an aggregate, never a ranking window: each task reduces its own rows first, so a
-key that was downloaded a billion times sends one row per task through the shuffle.
+Every choice among records is an aggregate, not a ranking window: each task reduces its own rows
+first, so a key that was downloaded a billion times sends one row per task through the shuffle.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmill.feeds import FeedCatalog, FeedSpec
@@ -68,10 +68,21 @@ def stack_series(series: Mapping[int, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
+def mark_suppliers(series: DataFrame) -> DataFrame:
+    """Add ``supplies_cell`` to series or tallies: true for the latest feed that has a value."""
+    has_value = F.col("value").isNotNull()
+    best_first = Window.partitionBy(*CELL).orderBy(has_value.desc(), F.desc("feed_idx"))
+    return series.withColumn("supplies_cell", has_value & (F.row_number().over(best_first) == 1))
+
+
+def supplied_cells(marked: DataFrame) -> DataFrame:
+    """The long panel within the result of :func:`mark_suppliers`."""
+    return marked.where("supplies_cell").select(*LONG_COLUMNS)
+
+
 def combine_feeds(series: DataFrame) -> DataFrame:
-    """The long panel of stacked clean series: the latest feed that has a cell supplies it."""
-    winners = series.groupBy(*CELL).agg(F.max_by("value", "feed_idx").alias("value"))
-    return winners.select(*LONG_COLUMNS)
+    """The long panel of stacked clean series."""
+    return supplied_cells(mark_suppliers(series))
 
 
 def keep_any(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,8 +1,10 @@
 """Where each value of the panel came from, and what became of every other record."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmill.feeds import FeedCatalog
@@ -97,48 +99,59 @@ def stage_counts(records: DataFrame, feeds: FeedCatalog, required: Sequence[str]
     return names.join(counts, "feed_idx", "full").fillna(0, list(_STAGES))
 
 
-def cell_lineage(eligible: DataFrame) -> DataFrame:
+def cell_lineage(eligible: DataFrame, feeds: FeedCatalog) -> DataFrame:
     """Each value of the long panel with the record it came from and the competition it had.
 
     ``newer_differs`` marks cells where the winner's own feed later fetched another value, so that
-    a revision may have been passed over.
+    a revision may have been passed over. Only cells with several values and a later fetch are
+    compared with their records again to find out.
     """
     measure = F.col("indicator_raw").alias("measure")
     is_fallback = (F.col("priority") > 0).alias("is_fallback")
     origin = F.struct("value", "feed_idx", "seq", "fetched_at", "obs_status", measure, is_fallback)
+    numbered, n_feeds = _feed_counter(eligible, feeds)
     cells = materialize(
-        eligible.groupBy(*CELL).agg(
+        numbered.groupBy(*CELL)
+        .agg(
             winning(origin).alias("origin"),
             F.count("*").alias("n_records"),
-            F.size(F.collect_set("feed_idx")).cast("bigint").alias("n_feeds"),
-            (F.min("value") < F.max("value")).alias("disputed"),
-            F.max("fetched_at").alias("last_fetched_at"),
+            n_feeds.alias("n_feeds"),
+            F.expr("min(value) < max(value) AS disputed"),
+            F.expr("max(fetched_at) AS last_fetched_at"),
         )
+        .withColumn("in_doubt", F.expr("disputed AND last_fetched_at > origin.fetched_at"))
+        .select(*CELL, "origin.*", "n_records", "n_feeds", "in_doubt")
     )
-    winner = F.col("origin")
-    in_doubt = cells.where(F.col("disputed") & (F.col("last_fetched_at") > winner.fetched_at))
-    chosen = in_doubt.select(
-        winner.feed_idx.alias("feed_idx"),
-        *COUNTRY_YEAR,
-        winner.value.alias("chosen_value"),
-        winner.fetched_at.alias("chosen_at"),
-        "n_records",
-    )
+    doubtful = materialize(cells.where("in_doubt"))
+    chosen = doubtful.selectExpr(*FEED_KEY, "value AS chosen", "fetched_at AS chosen_at", "n_records")
     passed_over = (
         salted_join(eligible, chosen, FEED_KEY)
-        .where("fetched_at > chosen_at AND value != chosen_value")
+        .where("fetched_at > chosen_at AND value != chosen")
         .select(*CELL, F.lit(True).alias("newer_differs"))
         .distinct()
     )
-    return cells.join(passed_over, list(CELL), "left").select(
-        *CELL,
-        "origin.*",
-        F.col("n_records").alias("n_candidates"),
-        "n_feeds",
-        F.col("newer_differs").isNotNull().alias("newer_differs"),
+    return (
+        doubtful.join(passed_over, list(CELL), "left")
+        .unionByName(cells.where("NOT in_doubt"), allowMissingColumns=True)
+        .fillna({"newer_differs": False})
+        .withColumnRenamed("n_records", "n_candidates")
+        .drop("in_doubt")
     )
 
 
+def _feed_counter(rows: DataFrame, feeds: FeedCatalog) -> tuple[DataFrame, Column]:
+    """``rows`` with a bit for each feed of a label, and the aggregate that counts a cell's bits.
+
+    A distinct count would take a second shuffle, and collecting sets triples the time.
+    """
+    counters = defaultdict(count)
+    slots = {spec.feed_idx: next(counters[spec.final_indicator]) for spec in feeds}
+    words = range(max(slots.values(), default=0) // 64 + 1)
+    bits = "bit_count(bit_or(IF(_slot DIV 64 = {}, shiftleft(1L, _slot % 64), 0)))"
+    numbered = feeds.attach(rows, "_slot int", lambda spec: (slots[spec.feed_idx],))
+    return numbered, F.expr(" + ".join(map(bits.format, words))).cast("bigint")
+
+
 def source_switches(eligible: DataFrame, feeds: FeedCatalog) -> DataFrame:
     """The years in which a series changes to another feed or listed measure: possible breaks."""
     cells = eligible.groupBy(*CELL).agg(

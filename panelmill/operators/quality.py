@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from panelmill.feeds import FeedCatalog
 from panelmill.functions.numbers import is_finite
-from panelmill.schema import CELL, FEED_KEY, LONG_COLUMNS
+from panelmill.functions.year_sets import era, year_bit
+from panelmill.schema import CELL, LONG_COLUMNS
 from panelmill.workspace import materialize
 
 
@@ -37,16 +38,21 @@ def quality_report(tallies: DataFrame, feeds: FeedCatalog) -> DataFrame:
     ``n_duplicates`` counts repeated years in the clean series and ``n_duplicates_before`` among
     the valid records. A feed without clean rows gets one row with a null country.
     """
-    years = tallies.groupBy(*FEED_KEY, "indicator").agg(
-        F.count("value").alias("n_clean"), F.sum("n_valid").alias("n_valid")
-    )
-    clean_year = F.when(F.col("n_clean") > 0, F.col("year"))
-    countries = years.groupBy("feed_idx", "country").agg(
+    clean_year = F.when(F.col("value").isNotNull(), F.col("year"))
+    eras = tallies.groupBy("feed_idx", "country", era()).agg(
         F.min(clean_year).alias("first_year"),
         F.max(clean_year).alias("last_year"),
-        F.sum("n_clean").alias("n_rows"),
-        (F.sum("n_clean") - F.count(clean_year)).alias("n_duplicates"),
-        F.sum(F.col("n_valid") - 1).alias("n_duplicates_before"),
+        F.count(clean_year).alias("n_clean"),
+        F.bit_or(F.when(clean_year.isNotNull(), year_bit())).alias("clean_years"),
+        F.sum("n_valid").alias("n_valid"),
+        F.bit_or(year_bit()).alias("valid_years"),
+    )
+    countries = eras.groupBy("feed_idx", "country").agg(
+        F.expr("min(first_year) AS first_year"),
+        F.expr("max(last_year) AS last_year"),
+        F.expr("sum(n_clean) AS n_rows"),
+        F.expr("sum(n_clean - bit_count(clean_years)) AS n_duplicates"),
+        F.expr("sum(n_valid - bit_count(valid_years)) AS n_duplicates_before"),
     )
     covered = materialize(countries.where(F.col("n_rows") > 0))
     feed_rows = dict(covered.where(feeds.owns_row()).groupBy("feed_idx").sum("n_rows").collect())

@@ -1,8 +1,11 @@
 """Descriptive statistics of a long panel. All of them leave infinite values out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelmill.functions.numbers import is_finite
 from panelmill.operators.ordering import rank_descending
 from panelmill.operators.reshape import finite_values
 from panelmill.schema import CELL, COUNTRY_YEAR
@@ -37,37 +40,33 @@ def summarize_indicators(long: DataFrame) -> DataFrame:
     )
 
 
-def correlate_indicators(long: DataFrame) -> DataFrame:
-    """The pooled and the within-country correlation of each two indicators.
+def correlate_indicators(eligible: DataFrame, indicators: Sequence[str]) -> DataFrame:
+    """The pooled and the within-country correlation of the winning values of each two indicators.
 
-    A country-year has at most one value per configured indicator, so its combinations are few.
-    They are reduced to sums per country in the task that forms them.
+    A country-year has one value per configured indicator, so its combinations are few. They are
+    reduced to sums per country in the task that forms them and are never shuffled.
     """
-    cells = F.sort_array(F.collect_list(F.struct("indicator", "value"))).alias("cells")
+    labels = F.lit(sorted(indicators)).cast("array<string>")
+    winners = ", ".join(
+        f"max_by(value, precedence) FILTER (WHERE place = {at + 1})" for at in range(len(indicators))
+    )
     combinations = (
-        finite_values(long)
-        .repartition("country")
+        eligible.withColumn("place", F.array_position(labels, F.col("indicator")))
         .groupBy(*COUNTRY_YEAR)
-        .agg(cells)
-        .selectExpr("country", "cells", "posexplode(cells) AS (place, a)")
-        .selectExpr("country", "a", "explode(slice(cells, place + 2, size(cells))) AS b")
-        .selectExpr(
-            "a.indicator AS indicator_a",
-            "b.indicator AS indicator_b",
-            "country",
-            "a.value AS x",
-            "b.value AS y",
-        )
+        .agg(F.expr(f"array({winners})").cast("array<double>").alias("cells"))
+        .repartition("country")
+        .selectExpr("*", "posexplode(cells) AS (a, x)")
+        .selectExpr("*", "posexplode(cells) AS (b, y)")
+        .where((F.col("a") < F.col("b")) & is_finite(F.col("x")) & is_finite(F.col("y")))
     )
-    pair = ["indicator_a", "indicator_b"]
-    groups = combinations.groupingSets([[*pair, "country"], pair], *pair, "country").agg(
+    groups = combinations.groupingSets([["a", "b", "country"], ["a", "b"]], "a", "b", "country").agg(
         F.count("*").alias("n"),
         _co_moment("x", "x").alias("xx"),
         _co_moment("x", "y").alias("xy"),
         _co_moment("y", "y").alias("yy"),
     )
     sums = ("xx", "xy", "yy")
-    return groups.groupBy(*pair).agg(
+    return groups.groupBy(*[F.get(labels, side).alias(f"indicator_{side}") for side in "ab"]).agg(
         _overall("n").alias("n_rows"),
         F.count("country").alias("n_countries"),
         _correlation(*map(_overall, sums)).alias("corr_pooled"),

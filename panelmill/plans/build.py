@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelmill.feeds import FeedCatalog
 from panelmill.operators import charts
 from panelmill.operators.cleaning import valid_records
-from panelmill.operators.dedup import combine_feeds, tallied_series, tally_keys
+from panelmill.operators.dedup import mark_suppliers, supplied_cells, tallied_series, tally_keys
 from panelmill.operators.quality import quality_report
 from panelmill.operators.reshape import complete_cases, pivot_highest
 from panelmill.schema import CORE_INDICATORS
@@ -36,7 +36,10 @@ class BadResponseError(ValueError):
 
 @dataclass(frozen=True)
 class Panels:
-    """The tables of a run. ``quality`` is computed on demand, because it may fail on its own."""
+    """The tables of a run, with ``series`` and ``long`` in ascending ranges of countries.
+
+    ``quality`` is computed on demand, because it may fail on its own.
+    """
 
     series: DataFrame
     long: DataFrame
@@ -48,7 +51,7 @@ class Panels:
         """Write the report and the three panels, side by side with ``other_writes``."""
         writes = [
             lambda: self._write_quality(folder),
-            lambda: folder.write_long(self.long),
+            lambda: folder.write_long(self.long, in_ranges=True),
             lambda: folder.write_wide(self.wide),
             lambda: folder.write_wide(self.complete, COMPLETE),
         ]
@@ -74,7 +77,7 @@ def build_panel(
         panels.publish(
             folder,
             lambda: write_charts(panels.long, folder),
-            lambda: folder.write_series(panels.series, feeds),
+            lambda: folder.write_series(panels.series, feeds, in_ranges=True),
         )
     return folder
 
@@ -86,15 +89,24 @@ def build_from_responses(
     indicators: Sequence[str] = CORE_INDICATORS,
     strict: bool = False,
 ) -> PanelFolder:
-    """:func:`build_panel` from downloaded CSV text, after putting bad responses in quarantine.
+    """:func:`build_panel` from downloaded CSV text; see :func:`audited_records` for ``strict``."""
+    records = audited_records(log, feeds, PanelFolder(log.sparkSession, out_dir), strict)
+    return build_panel(records, feeds, out_dir, indicators)
+
+
+def audited_records(
+    log: DataFrame, feeds: FeedCatalog, folder: PanelFolder, strict: bool = False
+) -> DataFrame:
+    """The records of the logged responses, after putting the bad ones in ``folder``'s quarantine.
 
     Raises:
-        BadResponseError: If ``strict`` and any response is bad. No panel is touched then.
+        BadResponseError: If ``strict`` and any response is bad. A bare header is not: it is the
+            right answer to a request for areas and years without figures.
     """
-    audit = write_audit(log, feeds, PanelFolder(log.sparkSession, out_dir))
-    if strict and (bad := audit.where("quarantined").first()):
+    audit = write_audit(log, feeds, folder)
+    if strict and (bad := audit.where("quarantined AND verdict != 'no_records'").first()):
         raise BadResponseError(f"Response {bad.response_id} of feed {bad.feed_idx}: {bad.verdict}")
-    return build_panel(response_records(distinct_responses(log), feeds), feeds, out_dir, indicators)
+    return response_records(distinct_responses(log), feeds)
 
 
 def write_audit(log: DataFrame, feeds: FeedCatalog, folder: PanelFolder) -> DataFrame:
@@ -104,13 +116,16 @@ def write_audit(log: DataFrame, feeds: FeedCatalog, folder: PanelFolder) -> Data
 
 
 def by_country(tallies: DataFrame) -> DataFrame:
-    """Ranges of whole countries. A country has one tally per feed and year, so none is large."""
-    return tallies.repartitionByRange("country")
+    """The tallies in sorted ranges of whole countries, with the supplier of each cell marked.
+
+    A country has one tally per feed and year however often it was fetched, so no range is large.
+    """
+    return mark_suppliers(tallies.repartitionByRange("country"))
 
 
 def derive_panels(tallies: DataFrame, feeds: FeedCatalog, indicators: Sequence[str]) -> Panels:
-    series = tallied_series(tallies)
-    long = combine_feeds(series)
+    """All tables of a run, from the result of :func:`by_country`."""
+    series, long = tallied_series(tallies), supplied_cells(tallies)
     wide = pivot_highest(long, indicators)
     return Panels(series, long, wide, complete_cases(wide), lambda: quality_report(tallies, feeds))
 

@@ -1,46 +1,20 @@
--- Per feed, country and year: the number of valid records and the winning value, which is null
--- where the allow-list leaves no record. Codes and labels arrive as data and never as SQL text.
-WITH numbers AS (
-    -- inline() keeps the later filters from parsing the text a second time.
-    SELECT
-        seq,
+-- Per feed, country and year: the number of valid records, and the winning value, which is null
+-- where the allow-list leaves no record. The latest feed with a value supplies the panel's cell.
+SELECT
+    *,
+    value IS NOT NULL AND row_number() OVER (
+        PARTITION BY country, indicator, year ORDER BY value IS NULL, feed_idx DESC
+    ) = 1 AS supplies_cell
+FROM (
+    SELECT /*+ REPARTITION_BY_RANGE(country) */
         feed_idx,
-        ref_area,
-        measure,
-        inline(array(named_struct(
-            'period', IF(time_period RLIKE :number_pattern, try_cast(time_period AS DOUBLE), NULL),
-            'value', IF(obs_value RLIKE :number_pattern, try_cast(obs_value AS DOUBLE), NULL)
-        )))
-    FROM raw_feeds
-),
-
-valid AS (
-    SELECT /*+ BROADCAST(feed_config) */
-        feed_idx,
-        upper(trim(BOTH :white_space FROM ref_area)) AS country,
-        try_cast(period AS BIGINT) AS year,
+        country,
+        year,
         indicator,
-        value,
-        IF(allow_list IS NULL, 1, array_position(allow_list, trim(BOTH :white_space FROM measure)))
-            AS place,
-        -- The last record wins without an allow-list, and the first with one.
-        IF(allow_list IS NULL, seq, ~seq) AS tie_break
-    FROM numbers
-    JOIN feed_config USING (feed_idx)
-    WHERE ref_area IS NOT NULL
-        AND value IS NOT NULL
-        AND period = rint(period)
-        AND period >= -pow(2, 63)
-        AND period < pow(2, 63)
+        -- One place in the list outweighs any tie break.
+        max_by(value, tie_break - CAST(place AS DECIMAL(7, 0)) * 1E30BD) FILTER (WHERE place > 0)
+            AS value,
+        count(*) AS n_valid
+    FROM valid_records
+    GROUP BY feed_idx, country, year, indicator
 )
-
-SELECT /*+ REPARTITION_BY_RANGE(country) */
-    feed_idx,
-    country,
-    year,
-    indicator,
-    -- The place in the list outweighs any 64-bit tie break.
-    max_by(value, IF(place > 0, tie_break - place * 100000000000000000000BD, NULL)) AS value,
-    count(*) AS n_valid
-FROM valid
-GROUP BY feed_idx, country, year, indicator

@@ -1,4 +1,4 @@
--- One value per cell. Where feeds share an indicator, the latest one that has the cell supplies it.
-SELECT country, indicator, year, max_by(value, feed_idx) AS value
-FROM clean_series
-GROUP BY country, indicator, year
+-- One value per country, indicator and year.
+SELECT country, indicator, year, value
+FROM feed_tallies
+WHERE supplies_cell

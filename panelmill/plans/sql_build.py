@@ -2,8 +2,8 @@
 
 It states the same rules as the DataFrame edition and writes the same rows under names that end in
 ``_sql``, so either edition can be checked against the other. These views stay in the session:
-``raw_feeds``, ``feed_config``, ``feed_tallies``, ``clean_series``, ``feed_quality``,
-``long_panel``, ``wide_panel`` and ``complete_cases``.
+``raw_feeds``, ``feed_config``, ``typed_records``, ``valid_records``, ``feed_tallies``,
+``clean_series``, ``feed_quality``, ``long_panel``, ``wide_panel`` and ``complete_cases``.
 """
 
 from collections.abc import Sequence
@@ -32,7 +32,7 @@ def build_panel_in_sql(
     folder = PanelFolder(spark, out_dir, indicators, suffix="_sql", long_columns=(*CELL, "value"))
     panels = define_views(records, feeds, indicators)
     with cached(spark.table("feed_tallies")):
-        panels.publish(folder, lambda: folder.write_series(panels.series, feeds))
+        panels.publish(folder, lambda: folder.write_series(panels.series, feeds, in_ranges=True))
     return folder
 
 
@@ -47,7 +47,9 @@ def define_views(
         "name string, indicator string, allow_list array<string>",
         lambda spec: (spec.name, spec.final_indicator, spec.keep_if_indicator_in),
     ).createOrReplaceTempView("feed_config")
-    _view(spark, "feed_tallies", number_pattern=NUMBER_PATTERN, white_space=WHITE_SPACE)
+    _view(spark, "typed_records", number_pattern=NUMBER_PATTERN, white_space=WHITE_SPACE)
+    _view(spark, "valid_records")
+    _view(spark, "feed_tallies")
     series = _view(spark, "clean_series")
     quality = _view(spark, "feed_quality")
     return Panels(

@@ -31,7 +31,7 @@ SERIES_GAPS_SQL = f"""
 
 def coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many countries report each indicator in each year, with totals."""
-    return coverage.reporting_countries(Warehouse(spark, data_dir).long())
+    return coverage.reporting_countries(Warehouse(spark, data_dir).eligible())
 
 
 COVERAGE_BY_YEAR_SQL = f"""
@@ -181,7 +181,8 @@ PANEL_SUMMARY_STATISTICS_SQL = f"""
 
 def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two indicators, pooled and within countries."""
-    return statistics.correlate_indicators(Warehouse(spark, data_dir).long())
+    data = Warehouse(spark, data_dir)
+    return statistics.correlate_indicators(data.eligible(), data.feeds.indicators)
 
 
 INDICATOR_CORRELATIONS_SQL = f"""

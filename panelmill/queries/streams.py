@@ -14,9 +14,9 @@ from panelmill.workspace import scratch_folder
 
 def stream_panel_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long panel, kept current through late rows, repeats and revisions."""
-    data = Warehouse(spark, data_dir)
+    data, root = Warehouse(spark, data_dir), scratch_folder(spark, "stream")
     records = project_records(data.raw_stream(), data.feeds)
-    return panels.follow_long_panel(records, data.feeds, scratch_folder(spark, "stream")).drain()
+    return panels.follow_long_panel(records, data.feeds, root).drain().drop("precedence")
 
 
 STREAM_PANEL_LONG_SQL = f"""

@@ -75,9 +75,14 @@ class PanelFolder:
         writer.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.save(str(self.claim(name)))
 
-    def write_series(self, series: DataFrame, feeds: FeedCatalog) -> None:
-        """One CSV output per feed, all written by one job. A feed without rows gets a header."""
-        ordered = series.orderBy("country").sortWithinPartitions(*FEED_KEY)
+    def write_series(self, series: DataFrame, feeds: FeedCatalog, in_ranges: bool = False) -> None:
+        """One CSV output per feed, all written by one job. A feed without rows gets a header.
+
+        ``in_ranges`` says that the partitions are ascending ranges of countries already, so that
+        sorting each of them sorts the output.
+        """
+        ranges = series if in_ranges else series.repartitionByRange(*FEED_KEY)
+        ordered = ranges.sortWithinPartitions(*FEED_KEY)
         self._save(csv_writer(ordered).partitionBy("feed_idx"), SERIES)
         folder = self.path(SERIES)
         for feed_idx, name in feeds.output_names(self.suffix).items():
@@ -104,8 +109,11 @@ class PanelFolder:
         owners = feeds.lookup(self.spark, "output string", lambda spec: (names[spec.feed_idx],))
         return rows.join(F.broadcast(owners), "output").select("feed_idx", *LONG_COLUMNS).fillna("")
 
-    def write_long(self, long: DataFrame) -> None:
-        self._save(csv_writer(long.select(*self.long_columns).orderBy(*CELL)), LONG)
+    def write_long(self, long: DataFrame, in_ranges: bool = False) -> None:
+        """The long panel in order of its key. ``in_ranges`` is as for :meth:`write_series`."""
+        rows = long.select(*self.long_columns)
+        ordered = rows.sortWithinPartitions(*CELL) if in_ranges else rows.orderBy(*CELL)
+        self._save(csv_writer(ordered), LONG)
 
     def read_long(self, numbered: bool = False) -> DataFrame:
         """The long panel; if ``numbered``, with each row's place in the output as ``row_no``."""

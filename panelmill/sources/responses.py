@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.feeds import FeedCatalog
+from panelmill.functions import csv_text
 from panelmill.functions.columns import evaluate_once
-from panelmill.functions.csv_text import field_at, header_names, split_fields, split_records
 from panelmill.workspace import materialize
 
 # The record columns, in the order of ``FeedSpec.needed_columns``.
@@ -37,12 +37,13 @@ def check_headers(responses: DataFrame, feeds: FeedCatalog) -> DataFrame:
     expected = feeds.attach(
         responses, "needed array<string>", lambda spec: (spec.needed_columns,), "left"
     )
-    return expected.select("*", _header()).withColumns(_header_findings())
+    return _with_header(expected).withColumns(_header_findings())
 
 
-@cache
-def _header() -> Column:
-    return evaluate_once(header=header_names(F.col("body")))
+def _with_header(responses: DataFrame) -> DataFrame:
+    names = evaluate_once(header=csv_text.column_names(F.col("_first")))
+    first = csv_text.first_record(F.col("body"))
+    return responses.withColumn("_first", first).select("*", names).drop("_first")
 
 
 @cache
@@ -62,14 +63,15 @@ def _header_findings() -> dict[str, Column]:
 
 def read_fields(lines: DataFrame) -> DataFrame:
     """Add the four needed fields of the CSV text in ``record``, found through ``positions``."""
-    split = lines.withColumn("_fields", split_fields(F.col("record")))
+    split = lines.withColumn("_fields", csv_text.split_fields(F.col("record")))
     return split.select("*", _needed_fields()).drop("_fields")
 
 
 @cache
 def _needed_fields() -> Column:
     fields, positions = F.col("_fields"), F.col("positions")
-    return evaluate_once(**{name: field_at(fields, positions[at]) for at, name in enumerate(FIELDS)})
+    found = {name: csv_text.field_at(fields, positions[at]) for at, name in enumerate(FIELDS)}
+    return evaluate_once(**found)
 
 
 def scan_responses(responses: DataFrame, feeds: FeedCatalog) -> DataFrame:
@@ -78,7 +80,7 @@ def scan_responses(responses: DataFrame, feeds: FeedCatalog) -> DataFrame:
     Fields are unquoted but not trimmed. Only empty or absent fields are null; ``NA`` is a code.
     """
     usable = check_headers(responses, feeds).where(F.col("problem").isNull())
-    numbered = F.posexplode(split_records(F.col("body"))).alias("record_no", "record")
+    numbered = F.posexplode(csv_text.split_records(F.col("body"))).alias("record_no", "record")
     lines = usable.select("response_id", "feed_idx", "positions", numbered)
     return read_fields(lines.where(F.col("record_no") > 0)).select(
         "response_id", F.col("record_no").cast("bigint"), "feed_idx", *FIELDS
@@ -98,7 +100,8 @@ def response_records(responses: DataFrame, feeds: FeedCatalog) -> DataFrame:
 def audit_responses(log: DataFrame, feeds: FeedCatalog) -> DataFrame:
     """A verdict for each distinct response. ``body`` is kept only where it is not ``ok``."""
     problem, body = F.col("problem"), F.col("body")
-    widths = F.transform(split_records(body), lambda record: F.size(split_fields(record)))
+    records = csv_text.split_records(body)
+    widths = F.transform(records, lambda record: F.size(csv_text.split_fields(record)))
     checked = check_headers(log, feeds)
     measured = checked.select("*", evaluate_once(widths=F.when(problem.isNull(), widths)))
     n_records = F.array_size("widths") - 1
@@ -121,8 +124,7 @@ def audit_responses(log: DataFrame, feeds: FeedCatalog) -> DataFrame:
 
 def header_layouts(log: DataFrame) -> DataFrame:
     """The headers that each feed has arrived with, and how each differs from its commonest."""
-    answered = log.where(is_success(F.col("status")))
-    headed = answered.select("*", _header()).withColumnRenamed("header", "names")
+    headed = _with_header(log.where(is_success(F.col("status")))).withColumnRenamed("header", "names")
     layouts = materialize(
         distinct_responses(headed.where(F.array_contains("names", "TIME_PERIOD")))
         .groupBy("feed_idx", F.array_join("names", "|").alias("header"))

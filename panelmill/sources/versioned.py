@@ -11,13 +11,14 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelmill.functions.columns import named
 from panelmill.paths import SharedPath
 from panelmill.workspace import local_table
 
@@ -29,22 +30,37 @@ class Commit:
     """One version: the rows of ``base``, of which each of ``overrides`` in turn replaces some."""
 
     schema: str
+    key: list[str]
+    precedence: str | None
     base: list[str] = field(default_factory=list)
     overrides: list[str] = field(default_factory=list)
     note: dict = field(default_factory=dict)
 
 
 class VersionedTable:
-    """The table below ``root``. ``key`` names the non-null columns by which upserts replace rows.
+    """The table below ``root``.
 
     Every change takes a ``note`` of a few JSON values, which is committed with it. Jobs use it to
-    record how far they have come.
+    record how far they have come. ``key`` and ``precedence`` are saved with the first version, so
+    an existing table can be opened by its ``root`` alone.
+
+    Args:
+        key: The non-null columns by which upserts replace rows.
+        precedence: A column whose highest value decides between rows with the same key. Without
+            it, the rows written last do.
     """
 
-    def __init__(self, spark: SparkSession, root: object, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: object,
+        key: Sequence[str] = (),
+        precedence: str | None = None,
+    ):
         self.spark = spark
         self.root = SharedPath(spark, root)
         self.key = list(key)
+        self.precedence = precedence
 
     @property
     def version(self) -> int:
@@ -71,7 +87,7 @@ class VersionedTable:
     def create(self, schema: StructType) -> None:
         """Start as an empty table, unless the table exists."""
         if not self.version:
-            self._publish(Commit(schema.json()))
+            self._publish(self._empty(schema))
 
     def replace(self, rows: DataFrame, **note: object) -> None:
         """Make ``rows`` the whole table. Their columns may differ from the earlier ones."""
@@ -80,7 +96,9 @@ class VersionedTable:
     def append(self, rows: DataFrame, **note: object) -> None:
         """Add ``rows`` to a table without a key."""
         current = self._current(rows.schema)
-        self._publish(Commit(current.schema, [*current.base, self.stage(rows)], note=note))
+        if current.key:
+            raise ValueError(f"{self.root} has a key; upsert the rows instead")
+        self._publish(replace(current, base=[*current.base, self.stage(rows)], note=note))
 
     def upsert(self, rows: DataFrame, **note: object) -> None:
         """Put ``rows`` in place of all rows with their keys. The other rows are not rewritten."""
@@ -95,17 +113,20 @@ class VersionedTable:
     def read_parts(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         if not parts:
             return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[str(self.root / part) for part in parts])
+        paths = [(self.root / part).literal_glob for part in parts]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def replace_with_part(self, part: str, schema: StructType, **note: object) -> None:
-        self._publish(Commit(schema.json(), [part], note=note))
+        self._publish(replace(self._empty(schema), base=[part], note=note))
 
     def upsert_part(self, part: str, schema: StructType, **note: object) -> None:
         current = self._current(schema)
+        if not current.key:
+            raise ValueError(f"{self.root} has no key; append the rows instead")
         if current.base:
-            commit = Commit(current.schema, current.base, [*current.overrides, part], note)
+            commit = replace(current, overrides=[*current.overrides, part], note=note)
         else:
-            commit = Commit(current.schema, [part], note=note)
+            commit = replace(current, base=[part], note=note)
         self._publish(self._compacted(commit) if len(commit.overrides) > MAX_OVERRIDES else commit)
 
     def _compacted(self, commit: Commit) -> Commit:
@@ -115,31 +136,35 @@ class VersionedTable:
             for parts in (commit.base, commit.overrides)
         )
         if 2 * overrides_size >= base_size:
-            return Commit(commit.schema, [self.stage(self._rows(commit))], note=commit.note)
-        merged = self.stage(self._overriding_rows(commit))
-        return Commit(commit.schema, commit.base, [merged], commit.note)
+            return replace(commit, base=[self.stage(self._rows(commit))], overrides=[])
+        return replace(commit, overrides=[self.stage(_prevailing(self._overrides(commit), commit))])
 
     def _rows(self, commit: Commit) -> DataFrame:
-        schema = _parse_schema(commit)
-        base = self.read_parts(commit.base, schema)
+        """While the overrides are small, Spark broadcasts their keys and leaves the base in place."""
+        base = self.read_parts(commit.base, _parse_schema(commit))
         if not commit.overrides:
             return base
-        replaced = self.read_parts(commit.overrides, schema).select(*self.key)
-        return self._overriding_rows(commit).unionByName(base.join(replaced, self.key, "left_anti"))
-
-    def _overriding_rows(self, commit: Commit) -> DataFrame:
-        parts = [self.read_parts([part], _parse_schema(commit)) for part in commit.overrides]
-        if len(parts) == 1:
-            return parts[0]
-        numbered = (rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(parts))
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_part"))
-        aged = reduce(DataFrame.union, numbered).withColumn("_age", F.rank().over(newest_first))
-        return aged.where(F.col("_age") == 1).drop("_part", "_age")
+        touched = self.read_parts(commit.overrides, base.schema).select(*commit.key)
+        candidates = self._overrides(commit)
+        if commit.precedence:
+            candidates.insert(0, base.join(touched, commit.key, "left_semi"))
+        untouched = base.join(touched, commit.key, "left_anti")
+        rows = _prevailing(candidates, commit).unionByName(untouched)
+        return rows.select(*map(named, base.columns))
+
+    def _overrides(self, commit: Commit) -> list[DataFrame]:
+        return [self.read_parts([part], _parse_schema(commit)) for part in commit.overrides]
+
+    def _empty(self, schema: StructType) -> Commit:
+        """A version without rows. An existing table keeps the key that it was made with."""
+        version = self.version
+        settings = self._commit(version) if version else self
+        return Commit(schema.json(), settings.key, settings.precedence)
 
     def _current(self, schema: StructType) -> Commit:
         """The latest commit, after checking that rows of ``schema`` fit into it."""
         version = self.version
-        commit = self._commit(version) if version else Commit(schema.json())
+        commit = self._commit(version) if version else self._empty(schema)
         expected = _parse_schema(commit)
         if {f.simpleString() for f in expected} != {f.simpleString() for f in schema}:
             raise ValueError(f"{self.root} holds {expected.simpleString()}, not these columns")
@@ -158,5 +183,16 @@ class VersionedTable:
         return self.root / f"commits/{version:010d}.json"
 
 
+def _prevailing(parts: list[DataFrame], commit: Commit) -> DataFrame:
+    """For each key, the rows of the part that prevails. ``parts`` are in the order of writing."""
+    if len(parts) == 1:
+        return parts[0]
+    numbered = (rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(parts))
+    order = [F.desc(name) for name in (commit.precedence, "_part") if name]
+    rank = F.rank().over(Window.partitionBy(*commit.key).orderBy(*order))
+    ranked = reduce(DataFrame.unionByName, numbered).withColumn("_rank", rank)
+    return ranked.where(F.col("_rank") == 1).drop("_part", "_rank")
+
+
 def _parse_schema(commit: Commit) -> StructType:
     return StructType.fromJson(json.loads(commit.schema))

@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.sources.versioned import VersionedTable
-from panelmill.workspace import session_setting
+from panelmill.workspace import default_settings
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State can have a row per country and year, which is more than an executor's heap should hold. So
+# it is kept on disk, each batch saves only its changes, and no write waits for a row count.
+_STATE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -31,8 +39,7 @@ class StreamJob:
             .option("checkpointLocation", str(self.table.root / "checkpoint"))
             .foreachBatch(self.write_batch)
         )
-        # State has a row per panel cell, which is more than an executor's heap should hold.
-        with session_setting(self.rows.sparkSession, _STATE_STORE, _ON_DISK):
+        with default_settings(self.rows.sparkSession, _STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Panels and monitors that follow a stream of records.
 
-They use the aggregates of the batch jobs, so each micro-batch is reduced before it is shuffled and
-the state holds one row per result row, however many records repeat it.
+They use the aggregates of the batch jobs, so each micro-batch is reduced before it is shuffled, and
+any state holds one row per result row, however many records repeat it.
 """
 
 from collections.abc import Sequence
@@ -21,19 +21,25 @@ from panelmill.streaming.job import StreamJob, upserting
 
 
 def follow_long_panel(records: DataFrame, feeds: FeedCatalog, root: object) -> StreamJob:
-    """Keep each cell's winning ``value``, ``feed_idx`` and ``seq`` in the table at ``root``."""
-    table = VersionedTable(records.sparkSession, root, CELL)
+    """Keep each cell's winning ``value``, ``feed_idx`` and ``seq`` in the table at ``root``.
+
+    Each batch upserts its own winners, and the table lets the highest ``precedence`` prevail. So
+    the table is the only state: a state store would hold the whole panel a second time.
+    """
+    table = VersionedTable(records.sparkSession, root, CELL, precedence="precedence")
     feeds.pin_to(table.root)
-    winners = (
-        eligible_records(records, feeds)
-        .groupBy(*CELL)
-        .agg(
-            winning("value").alias("value"),
-            F.max("feed_idx").alias("feed_idx"),
-            winning("seq").alias("seq"),
-        )
+    eligible = eligible_records(records, feeds).select(*CELL, "value", "feed_idx", "seq", "precedence")
+    table.create(_winners(eligible).schema)
+    return StreamJob(eligible, table, lambda rows, batch: table.upsert(_winners(rows), batch=batch))
+
+
+def _winners(eligible: DataFrame) -> DataFrame:
+    return eligible.groupBy(*CELL).agg(
+        winning("value").alias("value"),
+        F.max("feed_idx").alias("feed_idx"),
+        winning("seq").alias("seq"),
+        F.max("precedence").alias("precedence"),
     )
-    return upserting(winners, table)
 
 
 def follow_complete_cases(

@@ -6,7 +6,7 @@ executor never loses them.
 
 import atexit
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -60,23 +60,23 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Use ``value`` inside the block, unless the user has chosen one for the session."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use ``settings`` inside the block, except for those that the user has set on the session."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep ``table`` and its partitioning inside the block. Lost blocks are recomputed."""
     adaptive_cache = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    with session_setting(table.sparkSession, adaptive_cache, "true"):
+    with default_settings(table.sparkSession, {adaptive_cache: "true"}):
         table.persist()
     try:
         table.select().write.format("noop").mode("append").save()
