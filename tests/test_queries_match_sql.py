@@ -1,0 +1,51 @@
+"""Every query that has SQL beside it must give exactly what DuckDB gives for that SQL."""
+
+import sys
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pytest
+from pyspark.sql import SparkSession
+
+from panelmill.cli import find_queries
+from tests.compare import assert_matches_sql
+
+QUERIES = find_queries()
+SQL = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
+}
+
+
+def _compare(spark: SparkSession, name: str, data_dir: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict]:
+    """Run the selected comparisons a few at a time, as one small query leaves most cores idle."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(
+            _compare, spark.newSession(), name, request.getfixturevalue(tables)
+        )
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", SQL)
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_sql(comparisons: dict[tuple, Future], name: str, tables: str):
+    comparisons[name, tables].result()
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
+def test_other_queries_give_no_rows_for_empty_tables(spark: SparkSession, empty_dir: str, name: str):
+    assert QUERIES[name](spark, empty_dir).collect() == []
