@@ -8,6 +8,8 @@ from dataclasses import asdict
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +65,9 @@ def spec(feed_idx: int, label: str, keep: list | None = None, **overrides: objec
         "indicator_col": "MEASURE",
         "out_file": f"series{feed_idx}.csv",
         "key_dimensions": ["ref_area", "freq"],
+        "keep_if_indicator_in": keep,
     }
-    return FeedSpec(feed_idx, final_indicator=label, keep_if_indicator_in=keep, **defaults | overrides)
+    return FeedSpec(feed_idx, final_indicator=label, **defaults | overrides)
 
 
 def catalog(*specs: FeedSpec) -> FeedCatalog:
@@ -94,7 +97,7 @@ AWKWARD_SPECS = [
     asdict(entry)
     for entry in [
         spec(-4, "UNEMPLOYMENT_RATE", ["UNE_LF_M", None, "UNE_LF", "UNE_LF_M", "it's"]),
-        spec(1, "CPI_YOY", url="https://stats.example/F/A1+NA.A.x.y?startPeriod=2016&startPeriod=1"),
+        spec(1, "CPI_YOY", url="F/A1+NA.A.x.y?startPeriod=2016&startPeriod=1"),
         spec(2, "GDP_GROWTH_REAL", indicator_col="TRANSACTION", out_file="../escape.csv"),
         spec(3, "RATE", url="F/.Q+?endPeriod=2020&startPeriod=20x0&a=/", out_file="same.csv"),
         spec(5, "CPI_YOY", out_file="same.csv", key_dimensions=["nowhere", "seq"], url="x/B.B"),
@@ -111,7 +114,9 @@ AWKWARD_SPECS = [
 ]
 
 _AREAS = ["A1", "A2", "A3", "NA", "XTOT", "ÉØ"]
-_ODD_AREAS = [None, "", " \t", " a1\xa0", "\u2003éø", 'A,"B"', "A\nB", "A\r\nB", "#1", "\\", "😀", "￥"]
+_ODD_AREAS = [None, "", " \t", " a1\xa0", "\u2003éø", 'A,"B"', "A\nB", "A\r\nB", "#1", "\\"]
+# These two are in another order by code point than by UTF-16 unit.
+_ODD_AREAS += ["😀", "￥"]
 _MEASURES = ["UNE_LF", "UNE_LF_M", " UNE_LF\u3000", "une_lf", "OTHER", "it's", " ", None]
 _ODD_PERIODS = [
     *[None, "", "2020.0", " 2021\t", "2.019e3", "2020.5", "FY2020", "inf", "+2018", "\xa02020"],
@@ -209,7 +214,8 @@ def labelled_csv(draw: random.Random, rows: list[dict], measure_column: str) ->
 def _awkward_responses(draw: random.Random, raw: list[dict]) -> list[dict]:
     header = "REF_AREA,MEASURE,TIME_PERIOD,OBS_VALUE"
     bad_bodies = [
-        *[None, "", "\ufeff", "\r\n\n", "<html>Busy</html>", header, header.lower() + "\nA1,x,2020,1"],
+        *[None, "", "\ufeff", "\r\n\n", "<html>Busy</html>", header],
+        header.lower() + "\nA1,x,2020,1",
         "TIME_PERIOD,OBS_VALUE,extra\n2020,1,2",
         f"{header}\nA1,UNE_LF,2020\nA2,UNE_LF,2020,7,surplus\n \n\"\"\nA3,,2020,NaN",
         f"{header},OBS_VALUE\nA\rB,UNE_LF,2019,1,2\n,,,,\n",
@@ -252,3 +258,20 @@ def _awkward_archive(draw: random.Random) -> list[dict]:
         if draw.random() < 0.7
     ]
     return rows + draw.choices(rows, k=300)
+
+
+def simulated_panel(
+    n_countries: int, n_years: int, persistence: float = 0.0, missing: float = 0.15, seed: int = 0
+) -> pd.DataFrame:
+    """A wide panel in which inflation follows the other indicators and a country effect."""
+    draw = np.random.default_rng(seed)
+    effects = 2 * draw.normal(size=n_countries)
+    inflation, years = effects, []
+    for year in range(1990, 2000 + n_years):
+        others = draw.normal(size=(n_countries, 3)) + [6, 2, 3] + effects[:, None] / 5
+        shocks = draw.normal(size=n_countries)
+        inflation = persistence * inflation + others @ [-0.3, 0.2, 0.6] + effects + shocks
+        cells = pd.DataFrame(np.column_stack([inflation, others]), columns=CORE_INDICATORS)
+        years.append(cells.assign(country=[f"C{n}" for n in range(n_countries)], year=year))
+    panel = pd.concat(years[-n_years:])[["country", "year", *CORE_INDICATORS]]
+    return panel[draw.random(len(panel)) >= missing].reset_index(drop=True)

@@ -47,5 +47,5 @@ def test_query_matches_its_sql(comparisons: dict[tuple, Future], name: str, tabl
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
-def test_other_queries_give_no_rows_for_empty_tables(spark: SparkSession, empty_dir: str, name: str):
+def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
