@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelmill import queries
 from panelmill.feeds import FeedCatalog
-from panelmill.operators.cleaning import project_records
+from panelmill.operators.cleaning import blank_out, project_records
 from panelmill.paths import SharedPath
 from panelmill.plans.build import audited_records, build_panel
 from panelmill.plans.resume import ResumableBuild
@@ -74,6 +74,10 @@ def _add_build_options(parser: argparse.ArgumentParser, out_dir: str) -> None:
     parser.add_argument("--feeds", help="a JSON list of specs; with no other source, download them")
     parser.add_argument("--out-dir", default=out_dir, help="default: %(default)s")
     parser.add_argument("--indicators", nargs="+", default=CORE_INDICATORS, help="the wide columns")
+    parser.add_argument("--na-values", nargs="+", default=(), help="codes that mean 'missing'")
+    parser.add_argument(
+        "--single-line", action="store_true", help="no field holds a line break, so split the files"
+    )
     parser.add_argument("--strict", action="store_true", help="stop on a bad logged response")
     parser.add_argument("--connections", type=int, default=4, help="downloads at a time")
     parser.add_argument("--areas-per-request", type=int, help="split downloads by area")
@@ -85,24 +89,25 @@ def _read_source(options: argparse.Namespace, suffix: str = "") -> tuple[DataFra
     if not tables and not options.feeds:
         raise SystemExit("Give --feeds, or a folder of tables that holds the feed specs")
     spark = start_session()
-    data = Warehouse(spark, tables) if tables else None
     if options.feeds:
         feeds = FeedCatalog.from_json(SharedPath(spark, options.feeds).read_text())
     else:
-        feeds = data.feeds
+        feeds = Warehouse(spark, tables).feeds
 
+    folder = PanelFolder(spark, options.out_dir, suffix=suffix)
     if options.tables:
-        return project_records(data.raw, feeds), feeds
-    if options.files:
+        records = project_records(Warehouse(spark, tables).raw, feeds)
+    elif options.responses:
+        records = audited_records(Warehouse(spark, tables).responses, feeds, folder, options.strict)
+    elif options.files:
         folders = {spec.feed_idx: f"{options.files}/{spec.name}" for spec in feeds}
-        return read_landed_feeds(spark, folders, feeds), feeds
-    if options.responses:
-        log, strict = data.responses, options.strict
+        records = read_landed_feeds(spark, folders, feeds, multiline=not options.single_line)
     else:
-        requests = feed_requests(spark, feeds, options.areas_per_request, options.years_per_request)
-        log, strict = fetch(requests, LiveService(options.connections)), True
-    folder = PanelFolder(spark, options.out_dir, suffix=suffix)
-    return audited_records(log, feeds, folder, strict), feeds
+        sizes = options.areas_per_request, options.years_per_request
+        service = LiveService(options.connections)
+        answers = fetch(feed_requests(spark, feeds, *sizes), service, skip_empty=any(sizes))
+        records = audited_records(answers, feeds, folder, strict=True)
+    return blank_out(records, options.na_values), feeds
 
 
 def _build(options: argparse.Namespace) -> None:

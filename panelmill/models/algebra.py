@@ -89,7 +89,7 @@ def invert(gram: np.ndarray, magnitudes: np.ndarray | float = 0.0) -> np.ndarray
     require(np.isfinite(gram).all(), "sums of squares within the range of a double")
     require((diagonal > NOISE * magnitudes).all(), "variation in every variable")
     scale = np.outer(np.sqrt(diagonal), np.sqrt(diagonal))
-    require(np.linalg.eigvalsh(gram / scale)[0] > MIN_EIGENVALUE, "variables that are not collinear")
+    require(np.linalg.eigvalsh(gram / scale)[0] > MIN_EIGENVALUE, "independent variables")
     return np.linalg.inv(gram / scale) / scale
 
 

@@ -58,8 +58,8 @@ def cluster_countries(
 
 def _standardised_means(long: DataFrame, indicators: Sequence[str]) -> tuple[DataFrame, int]:
     """The countries that have all indicators, as points ``p0``, ``p1``, ..., and their number."""
-    indicator = F.col("indicator")
-    levels = {f"p{at}": F.when(indicator == name, F.col("value")) for at, name in enumerate(indicators)}
+    indicator, value = F.col("indicator"), F.col("value")
+    levels = {f"p{at}": F.when(indicator == name, value) for at, name in enumerate(indicators)}
     means = materialize(
         finite_values(long.where(indicator.isin(list(indicators))))
         .groupBy("country")
@@ -124,7 +124,7 @@ def _lloyd_pass(
 
 
 def _farthest(points: DataFrame, centres: np.ndarray) -> list[float] | None:
-    """The point that is worst served, to start an empty cluster from; none if all are on a centre."""
+    """The point farthest from any centre, to start an empty cluster; none if all are on one."""
     gaps = points.selectExpr("*", f"array_min({_distances(centres)}) AS gap")
     worst = gaps.where(F.col("gap") > _SAME_POINT).orderBy(F.desc("gap"), "country").first()
     return worst and [worst[f"p{at}"] for at in range(centres.shape[1])]

@@ -79,7 +79,8 @@ def extract_common_factor(long: DataFrame, indicator: str, years: range) -> Comm
         f"greatest(-1D, least(1D, {weighted_sum(direction, entries)})) AS loading",
         f"{number(share)} AS explained_share",
     )
-    return CommonFactor(local_table(long.sparkSession, factor, "year bigint, value double"), loadings)
+    by_year = local_table(long.sparkSession, factor, "year bigint, value double")
+    return CommonFactor(by_year, loadings)
 
 
 def split_trend_cycle(

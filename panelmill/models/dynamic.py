@@ -146,9 +146,8 @@ def _weight_derivative(equations: _Equations, first: _Step, direction: np.ndarra
     """
     x, z = equations.regressors, equations.instruments
     along = weighted_sum(direction, z)
-    rows = equations.with_residual(first.coefficients).selectExpr(
-        "*", *[f"sum({along} * {name}) OVER (PARTITION BY country) AS t_{name}" for name in ["e", *x]]
-    )
+    sums = [f"sum({along} * {name}) OVER (PARTITION BY country) AS t_{name}" for name in ["e", *x]]
+    rows = equations.with_residual(first.coefficients).selectExpr("*", *sums)
     (derivative,) = sum_products(rows, (z, [f"{name} * t_e + e * t_{name}" for name in x]))
     return derivative
 

@@ -88,8 +88,8 @@ class WithinFit:
     @classmethod
     def of(cls, sample: DataFrame, model: Model) -> Self:
         """Fit ``model`` to a wide panel whose values for it are all finite."""
-        rows = with_deviations(materialize(with_country_means(model.variables(sample), model)), model)
-        deviations = model.terms("d")
+        saved = materialize(with_country_means(model.variables(sample), model))
+        rows, deviations = with_deviations(saved, model), model.terms("d")
         gram, (magnitudes,), ((n_rows, n_countries),) = sum_products(
             rows,
             (deviations, deviations),
@@ -110,7 +110,8 @@ class WithinFit:
 
     def with_residual(self, slopes: np.ndarray | None = None) -> DataFrame:
         """``rows`` with the residual ``e`` under ``slopes``, by default the fitted ones."""
-        explained = weighted_sum(self.slopes if slopes is None else slopes, self.model.terms("d")[1:])
+        regressors = self.model.terms("d")[1:]
+        explained = weighted_sum(self.slopes if slopes is None else slopes, regressors)
         return self.rows.selectExpr("*", f"d0 - {explained} AS e")
 
     def scores(self, group: str) -> DataFrame:

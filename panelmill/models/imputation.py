@@ -22,7 +22,9 @@ RATE_MODEL = Model("RATE", ("CPI_YOY", "UNEMPLOYMENT_RATE", "GDP_GROWTH_REAL"))
 MIN_OBSERVED = 10
 
 
-def impute(wide: DataFrame, model: Model = RATE_MODEL, n_folds: int = 5, seed: int = 0) -> DataFrame:
+def impute(
+    wide: DataFrame, model: Model = RATE_MODEL, n_folds: int = 5, seed: int = 0
+) -> DataFrame:
     """``observed`` and ``predicted`` response for each row whose regressors are all finite.
 
     Nothing is predicted from fewer than ``MIN_OBSERVED`` observed rows.

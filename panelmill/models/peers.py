@@ -142,7 +142,8 @@ def _in_cells(profiles: DataFrame, centres: np.ndarray, count: int) -> DataFrame
             lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), count)
             yield batch.append_column("cells", lists.cast(pa.list_(pa.int32())))
 
-    assigned = profiles.mapInArrow(assign, "country string, profile array<double>, cells array<int>")
+    schema = "country string, profile array<double>, cells array<int>"
+    assigned = profiles.mapInArrow(assign, schema)
     return assigned.select("country", "profile", F.explode("cells").alias("cell"))
 
 

@@ -92,7 +92,8 @@ def _solve_year_effects(fit: WithinFit, years: list[Row]) -> DataFrame:
     system = (np.diag(counts) - _year_overlap(fit.rows, labels)) / scale
     effects = np.linalg.pinv(system, MIN_EIGENVALUE, hermitian=True) / scale @ sums
     rows = zip(labels.tolist(), effects.tolist(), strict=True)
-    return F.broadcast(local_table(fit.rows.sparkSession, rows, "year bigint, effects array<double>"))
+    schema = "year bigint, effects array<double>"
+    return F.broadcast(local_table(fit.rows.sparkSession, rows, schema))
 
 
 def _year_overlap(rows: DataFrame, years: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ to 29 digits, and alone says which record is first or last. Further columns are
 All feeds are cleaned in the same pass, and no step here shuffles, so each works on streams too.
 """
 
+from collections.abc import Sequence
 from functools import cache
 from itertools import accumulate
 
@@ -43,6 +44,11 @@ def project_records(raw: DataFrame, feeds: FeedCatalog) -> DataFrame:
     return raw.withColumn("measure", measure).drop("transaction")
 
 
+def blank_out(records: DataFrame, na_values: Sequence[str]) -> DataFrame:
+    """Treat codes such as 'null' as missing. By default none is, as 'NA' is a real area code."""
+    return records.replace(list(na_values), None, ["ref_area", "measure"]) if na_values else records
+
+
 def type_fields(rows: DataFrame) -> DataFrame:
     """Add ``country``, ``year`` and ``value``, each null where its text is unreadable."""
     return _with_typed(rows, "country", "year")
@@ -108,8 +114,11 @@ def rank_records(records: DataFrame, feeds: FeedCatalog, keep_unknown: bool = Fa
         "left" if keep_unknown else "inner",
     )
     priority = priority_by_position(F.col("indicator_raw"), F.col("_allow_list"))
-    ranked = described.withColumn("priority", priority).withColumn("precedence", F.expr(_PRECEDENCE))
-    return ranked.drop("_allow_list", "_best_rank")
+    return (
+        described.withColumn("priority", priority)
+        .withColumn("precedence", F.expr(_PRECEDENCE))
+        .drop("_allow_list", "_best_rank")
+    )
 
 
 def valid_records(records: DataFrame, feeds: FeedCatalog) -> DataFrame:

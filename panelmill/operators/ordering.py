@@ -16,11 +16,15 @@ from panelmill.workspace import broadcast_if_small, materialize
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Add ``name``: the row's place in its group, from 0. Group columns must not be null."""
+    """Add ``name``: the row's place in its group, from 0. Group columns must not be null.
+
+    Rows that are already in ranges of ``order`` are not shuffled.
+    """
     blocks = materialize(
         rows.orderBy(*order)
+        .withColumn("_block", F.spark_partition_id())
         .sortWithinPartitions(*group, *order)
-        .withColumns({"_block": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+        .withColumn("_id", F.monotonically_increasing_id())
     )
     extents = blocks.groupBy(*group, "_block").agg(
         F.count("*").alias("_size"), F.min("_id").alias("_first_id")

@@ -123,10 +123,10 @@ def cell_lineage(eligible: DataFrame, feeds: FeedCatalog) -> DataFrame:
         .select(*CELL, "origin.*", "n_records", "n_feeds", "in_doubt")
     )
     doubtful = materialize(cells.where("in_doubt"))
-    chosen = doubtful.selectExpr(*FEED_KEY, "value AS chosen", "fetched_at AS chosen_at", "n_records")
+    chosen = doubtful.selectExpr(*FEED_KEY, "value AS kept", "fetched_at AS kept_at", "n_records")
     passed_over = (
         salted_join(eligible, chosen, FEED_KEY)
-        .where("fetched_at > chosen_at AND value != chosen")
+        .where("fetched_at > kept_at AND value != kept")
         .select(*CELL, F.lit(True).alias("newer_differs"))
         .distinct()
     )

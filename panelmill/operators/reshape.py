@@ -20,7 +20,8 @@ def spread(rows: DataFrame, indicators: Sequence[str], cell: str, *extra: Column
     """
     if not indicators:
         raise ValueError("A wide panel needs at least one indicator")
-    placed = rows.withColumn("_place", F.array_position(F.lit(list(indicators)), F.col("indicator")))
+    labels = F.lit(list(indicators))
+    placed = rows.withColumn("_place", F.array_position(labels, F.col("indicator")))
     cells = [
         F.expr(f"{cell} FILTER (WHERE _place = {place}) AS {quoted(name)}")
         for place, name in enumerate(indicators, start=1)

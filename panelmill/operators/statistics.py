@@ -47,9 +47,8 @@ def correlate_indicators(eligible: DataFrame, indicators: Sequence[str]) -> Data
     reduced to sums per country in the task that forms them and are never shuffled.
     """
     labels = F.lit(sorted(indicators)).cast("array<string>")
-    winners = ", ".join(
-        f"max_by(value, precedence) FILTER (WHERE place = {at + 1})" for at in range(len(indicators))
-    )
+    winner = "max_by(value, precedence) FILTER (WHERE place = {})"
+    winners = ", ".join(map(winner.format, range(1, len(indicators) + 1)))
     combinations = (
         eligible.withColumn("place", F.array_position(labels, F.col("indicator")))
         .groupBy(*COUNTRY_YEAR)
@@ -59,7 +58,8 @@ def correlate_indicators(eligible: DataFrame, indicators: Sequence[str]) -> Data
         .selectExpr("*", "posexplode(cells) AS (b, y)")
         .where((F.col("a") < F.col("b")) & is_finite(F.col("x")) & is_finite(F.col("y")))
     )
-    groups = combinations.groupingSets([["a", "b", "country"], ["a", "b"]], "a", "b", "country").agg(
+    key = ["a", "b", "country"]
+    groups = combinations.groupingSets([key, key[:2]], *key).agg(
         F.count("*").alias("n"),
         _co_moment("x", "x").alias("xx"),
         _co_moment("x", "y").alias("xy"),

@@ -95,8 +95,9 @@ def flag_outliers(long: DataFrame, threshold: float = 3.5, min_values: int = 10)
     series = Window.partitionBy(*SERIES)
     finite = F.when(is_finite(F.col("value")), F.col("value"))
     deviation = finite - F.col("median")
+    centre = {"median": F.median(finite).over(series), "n": F.count(finite).over(series)}
     scored = (
-        long.withColumns({"median": F.median(finite).over(series), "n": F.count(finite).over(series)})
+        long.withColumns(centre)
         .withColumn("mad", F.median(F.abs(deviation)).over(series))
         .withColumn("score", F.try_divide(deviation, MAD_TO_SIGMA * F.col("mad")))
     )
@@ -104,6 +105,25 @@ def flag_outliers(long: DataFrame, threshold: float = 3.5, min_values: int = 10)
     return scored.where(finite.isNull() | is_far).select(*CELL, "value", "median", "mad", "score")
 
 
+def chain_index(growth: DataFrame, base_year: int) -> DataFrame:
+    """Levels with ``base_year`` as 100, from a long panel of yearly growth rates in percent.
+
+    A missing year or a fall of 100% or more breaks the chain, so only the unbroken stretch of
+    years around the base year gets a level.
+    """
+    stretch = Window.partitionBy(*SERIES, "stretch_start").orderBy("year")
+    so_far = stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    log_level = F.col("log_level")
+    at_base = F.max(F.when(F.col("year") == base_year, log_level)).over(whole)
+    return (
+        with_stretch_start(finite_values(growth).where("value > -100"))
+        .withColumn("log_level", F.sum(F.log1p(F.col("value") / 100)).over(so_far))
+        .select(*CELL, "value", (100 * F.exp(log_level - at_base)).alias("level"))
+        .where(F.col("level").isNotNull())
+    )
+
+
 def annualize(records: DataFrame, feeds: FeedCatalog) -> DataFrame:
     """Annual means of the quarterly and monthly records, null unless the whole year is there."""
     period = F.col("time_period")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelmill.feeds import FeedCatalog
 from panelmill.operators.cleaning import valid_records
 from panelmill.operators.dedup import tallied_series, tally_keys
+from panelmill.paths import SharedPath
 from panelmill.plans.build import by_country, derive_panels, write_charts
 from panelmill.schema import CELL, CORE_INDICATORS
 from panelmill.sources.panel_folder import PanelFolder
@@ -87,16 +88,17 @@ class ResumableBuild:
         records = {idx: self._progress / f"feed{idx}.json" for idx in self._names}
         return {idx: json.loads(file.read_text()) for idx, file in records.items() if file.exists()}
 
-    def _tallies_path(self, attempt: int) -> str:
-        return str(self._progress / f"attempt-{attempt}" / "tallies")
+    def _tallies_path(self, attempt: int) -> SharedPath:
+        return self._progress / f"attempt-{attempt}" / "tallies"
 
     def _tallies(self, attempt: int) -> DataFrame:
-        return self.spark.read.schema(_TALLY_SCHEMA).parquet(self._tallies_path(attempt))
+        path = self._tallies_path(attempt).literal_glob
+        return self.spark.read.schema(_TALLY_SCHEMA).parquet(path)
 
     def _clean(self, feeds: FeedCatalog, attempt: int) -> None:
         """Clean the feeds together in one pass, then write and record each on its own."""
         tallies = tally_keys(valid_records(self.records, feeds))
-        tallies.write.partitionBy("feed_idx").parquet(self._tallies_path(attempt))
+        tallies.write.partitionBy("feed_idx").parquet(str(self._tallies_path(attempt)))
         n_raw = dict(self.records.where(feeds.owns_row()).groupBy("feed_idx").count().collect())
         series = tallied_series(self._tallies(attempt))
 

@@ -1,20 +1,29 @@
 -- Shape, repeats and year coverage per feed and country. A feed without rows gets one empty row.
-WITH years AS (
-    SELECT feed_idx, country, year, count(value) AS n_clean, sum(n_valid) AS n_valid
-    FROM feed_tallies
-    GROUP BY feed_idx, country, year
+WITH eras AS (
+    -- Distinct years are counted as bits, 64 to an era, which needs far fewer groups than years do.
+    SELECT
+        feed_idx,
+        country,
+        min(year) FILTER (WHERE value IS NOT NULL) AS first_year,
+        max(year) FILTER (WHERE value IS NOT NULL) AS last_year,
+        count(value) AS n_clean,
+        bit_count(bit_or(year_bit) FILTER (WHERE value IS NOT NULL)) AS n_clean_years,
+        sum(n_valid) AS n_valid,
+        bit_count(bit_or(year_bit)) AS n_valid_years
+    FROM (SELECT *, shiftleft(1L, int(year & 63)) AS year_bit FROM feed_tallies)
+    GROUP BY feed_idx, country, shiftright(year, 6)
 ),
 
 countries AS (
     SELECT
         feed_idx,
         country,
-        min(year) FILTER (WHERE n_clean > 0) AS first_year,
-        max(year) FILTER (WHERE n_clean > 0) AS last_year,
+        min(first_year) AS first_year,
+        max(last_year) AS last_year,
         sum(n_clean) AS n_rows,
-        sum(n_clean) - count_if(n_clean > 0) AS n_duplicates,
-        sum(n_valid - 1) AS n_duplicates_before
-    FROM years
+        sum(n_clean - n_clean_years) AS n_duplicates,
+        sum(n_valid - n_valid_years) AS n_duplicates_before
+    FROM eras
     GROUP BY feed_idx, country
     HAVING n_rows > 0
 ),

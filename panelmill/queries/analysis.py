@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.operators import coverage, statistics, timeseries
 from panelmill.operators.cleaning import rank_records
+from panelmill.operators.splicing import splice_sources
 from panelmill.queries.shared_sql import CORE, RAW_STEPS
 from panelmill.schema import CORE_INDICATORS
 from panelmill.sources.warehouse import Warehouse
@@ -162,6 +163,55 @@ PANEL_LAG_FEATURES_SQL = f"""
 """
 
 
+def series_splice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long panel with fallback years shifted to the level of their series' best source."""
+    return splice_sources(Warehouse(spark, data_dir).eligible())
+
+
+SERIES_SPLICE_SQL = f"""
+    WITH {RAW_STEPS},
+    sources AS (
+        SELECT *, dense_rank() OVER (
+            PARTITION BY country, indicator ORDER BY feed_idx DESC, priority) > 1 AS is_fallback
+        FROM eligible
+        QUALIFY row_number() OVER (
+            PARTITION BY feed_idx, priority, country, year
+            ORDER BY if(allow_list IS NULL, NULL, seq), seq DESC) = 1
+    ),
+    gaps AS (
+        SELECT country, s.feed_idx, s.priority, s.is_fallback,
+               count(b.value) FILTER (isfinite(s.value)) AS n,
+               avg(b.value - s.value) FILTER (isfinite(s.value)) AS gap
+        FROM sources s
+        LEFT JOIN (FROM sources WHERE NOT is_fallback AND isfinite(value)) b
+            USING (country, indicator, year)
+        GROUP BY ALL
+    )
+    SELECT country, indicator, year, value, is_fallback, if(is_fallback, n, NULL) AS n_overlap,
+           CASE WHEN NOT is_fallback THEN 0 WHEN n >= 2 THEN gap END AS shift,
+           value + coalesce(shift, 0) AS spliced
+    FROM long JOIN gaps USING (country, feed_idx, priority)
+"""
+
+
+def chained_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levels of prices and real output with 2015 as 100, chained from their growth rates."""
+    growth = Warehouse(spark, data_dir).long(["CPI_YOY", "GDP_GROWTH_REAL"])
+    return timeseries.chain_index(growth, base_year=2015)
+
+
+CHAINED_LEVELS_SQL = f"""
+    WITH {RAW_STEPS},
+    rates AS (FROM finite WHERE indicator IN ('CPI_YOY', 'GDP_GROWTH_REAL') AND value > -100)
+    SELECT country, indicator, a.year, a.value,
+           100 * pow(product(if(b.year > least(a.year, 2015), 1 + b.value / 100, 1)),
+                     if(a.year > 2015, 1, -1)) AS level
+    FROM rates a JOIN rates b USING (country, indicator)
+    WHERE b.year BETWEEN least(a.year, 2015) AND greatest(a.year, 2015)
+    GROUP BY 1, 2, 3, 4 HAVING count(*) = abs(a.year::HUGEINT - 2015) + 1
+"""
+
+
 def panel_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator's level, and its variation between and within countries."""
     return statistics.summarize_indicators(Warehouse(spark, data_dir).long())

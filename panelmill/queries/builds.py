@@ -152,7 +152,7 @@ QUALITY_REPORT_SQL = f"""
 
 def chart_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines of the 3D charts, one per indicator and country, and return them."""
-    long = Warehouse(spark, data_dir).long()
+    long = Warehouse(spark, data_dir).long().repartitionByRange("country")
     return PanelFolder.temporary(spark).write_traces(charts.traces(long))
 
 

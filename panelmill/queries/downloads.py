@@ -6,7 +6,7 @@ from panelmill.plans.build import write_audit
 from panelmill.queries.shared_sql import RESPONSE_STEPS
 from panelmill.sources.panel_folder import PanelFolder
 from panelmill.sources.responses import distinct_responses, header_layouts, scan_responses
-from panelmill.sources.service import RecordedService, fetch, fingerprint_bodies
+from panelmill.sources.service import RecordedService, area_requests, fetch, fingerprint_bodies
 from panelmill.sources.warehouse import Warehouse
 
 _LATEST_ANSWERS = """
@@ -15,6 +15,12 @@ _LATEST_ANSWERS = """
 """
 
 
+def feed_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests, of 50 areas each, that download every country of every feed again."""
+    data = Warehouse(spark, data_dir)
+    return area_requests(data.eligible(), data.feeds, areas_per_request=50)
+
+
 def feed_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every logged request to the recorded service and report how each one fared."""
     log = Warehouse(spark, data_dir).responses

@@ -5,7 +5,7 @@ The panel regressions explain inflation by unemployment, output growth and the i
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmill.models import cycles, estimators, fixed_effects, per_series
+from panelmill.models import cycles, diagnostics, estimators, fixed_effects, per_series
 from panelmill.models.bootstrap import bootstrap_slopes
 from panelmill.models.clusters import cluster_countries
 from panelmill.models.dynamic import difference_gmm
@@ -35,6 +35,16 @@ def fixed_effects_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixed_effects.score(Warehouse(spark, data_dir).sample())
 
 
+def fixed_effects_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests for residuals that are correlated over years or across countries."""
+    return diagnostics.check_residuals(Warehouse(spark, data_dir).sample())
+
+
+def fixed_effects_driscoll_kraay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed-effects slopes with errors that allow for shocks shared by countries."""
+    return diagnostics.driscoll_kraay(Warehouse(spark, data_dir).sample())
+
+
 def two_way_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slopes with year effects as well, which net out shocks common to all countries."""
     return regress_two_way(Warehouse(spark, data_dir).sample())

@@ -25,6 +25,8 @@ RESPONSE_SCHEMA = """
     status int, content_type string, body string
 """
 
+ARCHIVE_COLUMNS = ("run_at", *LONG_COLUMNS)
+
 
 class MissingColumnError(ValueError):
     """An input table or file lacks a column that the job needs."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmill.functions.columns import named
-from panelmill.workspace import MAX_BROADCAST_ROWS, local_table
+from panelmill.workspace import lookup_table
 
 # Text may hold line breaks, so each file is read by a single task. This keeps those tasks short.
 MAX_ROWS_PER_FILE = 4_000_000
@@ -46,10 +46,8 @@ def read_csv_in_order(spark: SparkSession, path: str, schema: StructType | str)
     file_name = F.col("_metadata.file_name").alias("_file")
     sizes = dict(scan.groupBy(file_name).count().collect())
     files = sorted(sizes, key=_part_number)
-    rows_before = accumulate((sizes[name] for name in files), initial=0)
-    starts = local_table(spark, zip(files, rows_before, strict=False), "_file string, _start bigint")
-    if len(files) <= MAX_BROADCAST_ROWS:
-        starts = F.broadcast(starts)
+    rows_before = zip(files, accumulate(map(sizes.get, files), initial=0), strict=False)
+    starts = lookup_table(spark, list(rows_before), "_file string, _start bigint")
     in_file = Window.partitionBy("_start").orderBy("_id")
     row_no = (F.col("_start") + F.row_number().over(in_file)).alias("row_no")
     located = scan.select("*", file_name, F.monotonically_increasing_id().alias("_id"))

@@ -15,7 +15,7 @@ from panelmill.feeds import FeedCatalog, FeedSpec
 from panelmill.paths import SharedPath
 from panelmill.schema import MissingColumnError
 from panelmill.sources.responses import FIELDS
-from panelmill.workspace import MAX_BROADCAST_ROWS, local_table
+from panelmill.workspace import local_table, lookup_table
 
 MAX_HEADER_BYTES = 1 << 16
 HEADER_READERS = 16
@@ -25,7 +25,8 @@ _RECORD_SCHEMA = "seq decimal(29, 0), feed_idx bigint, " + ", ".join(f"{f} strin
 # The file's number, then the byte at which the task's share of it starts, then the row within the
 # task. The low 33 bits of Spark's row id count rows; its high bits follow file size, not name.
 _POSITION = f"""
-    CAST(_file_no * {2**74}BD + _block_start * {2**33}BD + (_row_id & {2**33 - 1}) AS DECIMAL(29, 0))
+    CAST(_file_no * {2**74}BD + _block_start * {2**33}BD + (_row_id & {2**33 - 1})
+         AS DECIMAL(29, 0))
 """
 
 
@@ -99,11 +100,9 @@ def _scan(
         "_metadata.file_block_start AS _block_start",
         "monotonically_increasing_id() AS _row_id",
     )
-    listing = local_table(
+    listing = lookup_table(
         spark,
         [(file.uri, spec.feed_idx, file_no) for spec, file_no, file in files],
         "_file string, feed_idx bigint, _file_no int",
     )
-    if len(files) <= MAX_BROADCAST_ROWS:
-        listing = F.broadcast(listing)
     return rows.join(listing, "_file").select(F.expr(_POSITION).alias("seq"), "feed_idx", *FIELDS)

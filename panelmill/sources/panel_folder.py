@@ -103,8 +103,8 @@ class PanelFolder:
         if not names:
             columns = [StructField("feed_idx", LongType()), *schema]
             return local_table(self.spark, [], StructType(columns))
-        paths = [str(self.path(SERIES) / name) for name in names.values()]
-        folder_name = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
+        paths = [(self.path(SERIES) / name).literal_glob for name in names.values()]
+        folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         rows = scan_csv(self.spark, paths, schema).withColumn("output", folder_name)
         owners = feeds.lookup(self.spark, "output string", lambda spec: (names[spec.feed_idx],))
         return rows.join(F.broadcast(owners), "output").select("feed_idx", *LONG_COLUMNS).fillna("")
@@ -130,16 +130,18 @@ class PanelFolder:
 
     def _read(self, name: str, columns: Sequence[str], numbered: bool) -> DataFrame:
         read = read_csv_in_order if numbered else read_csv
-        return read(self.spark, str(self.path(name)), _panel_schema(columns))
+        return read(self.spark, self.path(name).literal_glob, _panel_schema(columns))
 
-    def write_table(self, table: DataFrame, name: str, partition_by: Sequence[str] = ()):
+    def write_table(
+        self, table: DataFrame, name: str, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Save a report or other typed table as Parquet, and return it as read back."""
         self._save(table.write.format("parquet").partitionBy(*partition_by), name)
-        saved = self.spark.read.schema(table.schema).parquet(str(self.path(name)))
+        saved = self.spark.read.schema(table.schema).parquet(self.path(name).literal_glob)
         return saved.select(*table.columns) if partition_by else saved
 
     def read_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(str(self.path(name)))
+        return self.spark.read.parquet(self.path(name).literal_glob)
 
     def write_traces(self, traces: DataFrame) -> DataFrame:
         """Save chart lines with a folder per indicator, and return them as read back."""

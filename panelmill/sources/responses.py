@@ -124,7 +124,8 @@ def audit_responses(log: DataFrame, feeds: FeedCatalog) -> DataFrame:
 
 def header_layouts(log: DataFrame) -> DataFrame:
     """The headers that each feed has arrived with, and how each differs from its commonest."""
-    headed = _with_header(log.where(is_success(F.col("status")))).withColumnRenamed("header", "names")
+    answered = log.where(is_success(F.col("status")))
+    headed = _with_header(answered).withColumnRenamed("header", "names")
     layouts = materialize(
         distinct_responses(headed.where(F.array_contains("names", "TIME_PERIOD")))
         .groupBy("feed_idx", F.array_join("names", "|").alias("header"))

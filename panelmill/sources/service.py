@@ -29,6 +29,8 @@ from panelmill.workspace import local_table, materialize
 REQUEST = ("feed_idx", "request_url")
 TIMEOUT_SECONDS = 60
 
+_NO_RESULTS = "(?i)no ?(results|records) ?found"
+
 
 class FetchError(RuntimeError):
     """A request timed out or was answered with an HTTP error."""
@@ -113,15 +115,24 @@ class LiveService:
         return materialize(queued.mapInArrow(send, schema))
 
 
-def fetch(requests: DataFrame, service: Service, stop_on_failure: bool = True) -> DataFrame:
+def fetch(
+    requests: DataFrame, service: Service, stop_on_failure: bool = True, skip_empty: bool = False
+) -> DataFrame:
     """Send each distinct request once and add ``sent_url`` and ``ok`` to its response.
 
+    Args:
+        skip_empty: Leave out the requests for which the service has no figures, which it reports
+            as a 404 that says so. Parts of a split request may well be empty.
+
     Raises:
         FetchError: If a request fails, unless ``stop_on_failure`` is off.
     """
     answers = service.answer(requests.select(*REQUEST).distinct()).withColumns(
         {"sent_url": with_csv_format(F.col("request_url")), "ok": is_success(F.col("status"))}
     )
+    if skip_empty:
+        is_empty = (F.col("status") == 404) & F.col("body").rlike(_NO_RESULTS)
+        answers = answers.where(~is_empty.eqNullSafe(True))
     if stop_on_failure:
         failed = answers.where(~F.col("ok")).select("sent_url", "status").first()
         if failed:

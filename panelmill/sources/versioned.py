@@ -140,7 +140,7 @@ class VersionedTable:
         return replace(commit, overrides=[self.stage(_prevailing(self._overrides(commit), commit))])
 
     def _rows(self, commit: Commit) -> DataFrame:
-        """While the overrides are small, Spark broadcasts their keys and leaves the base in place."""
+        """While the overrides are small, Spark broadcasts their keys and shuffles no base row."""
         base = self.read_parts(commit.base, _parse_schema(commit))
         if not commit.overrides:
             return base

@@ -11,7 +11,13 @@ from panelmill.operators.dedup import long_panel
 from panelmill.operators.history import stored_panel
 from panelmill.operators.reshape import finite_cases, wide_panel
 from panelmill.paths import SharedPath
-from panelmill.schema import CORE_INDICATORS, RAW_SCHEMA, RESPONSE_SCHEMA
+from panelmill.schema import (
+    ARCHIVE_COLUMNS,
+    CORE_INDICATORS,
+    RAW_SCHEMA,
+    RESPONSE_SCHEMA,
+    require_columns,
+)
 
 # How much of a backlog one micro-batch takes, so that a failure repeats only so much work.
 BYTES_PER_BATCH = 256 << 30
@@ -45,7 +51,9 @@ class Warehouse:
 
     @cached_property
     def archive(self) -> DataFrame:
-        return self.table("panel_archive")
+        archive = self.table("panel_archive")
+        require_columns(archive, ARCHIVE_COLUMNS, "the panel archive")
+        return archive
 
     @cached_property
     def records(self) -> DataFrame:

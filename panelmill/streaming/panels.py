@@ -28,8 +28,9 @@ def follow_long_panel(records: DataFrame, feeds: FeedCatalog, root: object) -> S
     """
     table = VersionedTable(records.sparkSession, root, CELL, precedence="precedence")
     feeds.pin_to(table.root)
-    eligible = eligible_records(records, feeds).select(*CELL, "value", "feed_idx", "seq", "precedence")
-    table.create(_winners(eligible).schema)
+    columns = [*CELL, "value", "feed_idx", "seq", "precedence"]
+    eligible = eligible_records(records, feeds).select(*columns)
+    table.create(eligible.schema)
     return StreamJob(eligible, table, lambda rows, batch: table.upsert(_winners(rows), batch=batch))
 
 

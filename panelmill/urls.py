@@ -42,7 +42,9 @@ class FeedUrl:
         before = self._path.removesuffix(self._key) + ".".join([*slots[:slot], ""])
         return before, ".".join(["", *slots[slot + 1 :]]) + self.url[len(self._path) :]
 
-    def split(self, slot: int | None, max_codes: int | None, max_years: int | None) -> list[FeedUrl]:
+    def split(
+        self, slot: int | None, max_codes: int | None, max_years: int | None
+    ) -> list[FeedUrl]:
         """Smaller requests that together ask for the same.
 
         Each has at most ``max_codes`` codes in ``slot`` and at most ``max_years`` years. An empty

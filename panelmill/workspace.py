@@ -54,9 +54,9 @@ def release_scratch() -> None:
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into the shared folder and continue from the written copy."""
-    path = str(scratch_folder(table.sparkSession, "table"))
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    folder = scratch_folder(table.sparkSession, "table")
+    table.write.parquet(str(folder))
+    return table.sparkSession.read.schema(table.schema).parquet(folder.literal_glob)
 
 
 @contextmanager
@@ -85,13 +85,21 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str):
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few rows that Spark can read without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
+def lookup_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A :func:`local_table` to join with, marked for broadcast unless it has too many rows."""
+    table = local_table(spark, rows, schema)
+    return F.broadcast(table) if len(rows) <= MAX_BROADCAST_ROWS else table
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow lookup table for broadcast if it proves small; else leave it to be shuffled."""
     rows = table.limit(max_rows + 1).toArrow()
