@@ -17,7 +17,7 @@ def normalize_code(code: Column) -> Column:
     text = code.cast("string")
     # Most codes begin and end with visible ASCII, which is far cheaper to see than to trim.
     is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(is_bare, text).otherwise(F.trim(text, F.lit(WHITE_SPACE)))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normalize_country(area: Column) -> Column:

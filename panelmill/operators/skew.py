@@ -1,4 +1,4 @@
-"""Joining raw records to facts about their key when a few keys hold much of the input."""
+"""Joining records to facts about their key when a few keys hold much of the input."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from panelmill.workspace import local_table
 
-RECORDS_PER_SHARE = 100_000
+RECORDS_PER_SHARE = 5_000
+MAX_SHARES_PER_PARTITION = 8
 MAX_SALTED_KEYS = 10_000
 
 
@@ -16,25 +17,38 @@ def salted_join(
     facts: DataFrame,
     key: Sequence[str],
     how: str = "inner",
+    sizes: DataFrame | None = None,
+    spread_by: str = "seq",
     records_per_share: int = RECORDS_PER_SHARE,
 ) -> DataFrame:
     """An inner or left join in which the records of a crowded key are spread over many tasks.
 
-    ``facts`` has one row per key, with the key's number of records in ``n_records``. It is read
-    twice, so it should be a written table. The heaviest keys are cut into shares by ``seq`` and
-    their fact is repeated once per share. Any other key is joined as usual: it is either small or
-    holds under a ten-thousandth of the records.
+    The heaviest keys are cut into shares and their fact is repeated once per share. Any other key
+    is joined as usual: it is either small or holds under a ten-thousandth of the records.
+
+    Args:
+        facts: At most one row per key.
+        sizes: Each key's ``n_records``. By default they are read from ``facts``, which should then
+            be a written table, as it is read twice.
+        spread_by: A column in which the records of a key differ.
     """
-    n_shares = F.ceil(F.col("n_records") / records_per_share).alias("_shares")
-    crowded = facts.where(F.col("n_records") > records_per_share).select(*key, n_shares)
-    heaviest = crowded.orderBy(F.desc("_shares")).take(MAX_SALTED_KEYS)
+    spark = records.sparkSession
+    most = MAX_SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_records = F.col("n_records")
+    crowded = (
+        (facts if sizes is None else sizes)
+        .where(n_records > records_per_share)
+        .orderBy(n_records.desc())
+        .select(*key, F.least(F.ceil(n_records / records_per_share), F.lit(most)).alias("_shares"))
+    )
+    heaviest = crowded.take(MAX_SALTED_KEYS)
     if not heaviest:
         return records.join(facts, list(key), how)
 
-    shares = F.broadcast(local_table(facts.sparkSession, heaviest, crowded.schema))
+    shares = F.broadcast(local_table(spark, heaviest, crowded.schema))
     count = F.coalesce("_shares", F.lit(1))
     spread_out = records.join(shares, list(key), "left").select(
-        *records.columns, F.pmod(F.xxhash64("seq"), count).alias("_salt")
+        *records.columns, F.pmod(F.xxhash64(spread_by), count).alias("_salt")
     )
     repeated = facts.join(shares, list(key), "left").select(
         *facts.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_salt")

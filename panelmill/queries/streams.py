@@ -28,7 +28,8 @@ def stream_complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete cases, each with the time at which it got its last required indicator."""
     data, root = Warehouse(spark, data_dir), scratch_folder(spark, "stream")
     records = project_records(data.raw_stream(), data.feeds)
-    return panels.follow_complete_cases(records, data.feeds, root).drain()
+    cores = spark.sparkContext.defaultParallelism
+    return panels.follow_complete_cases(records, data.feeds, root, state_partitions=cores).drain()
 
 
 STREAM_COMPLETE_CASES_SQL = f"""

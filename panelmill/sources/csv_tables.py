@@ -5,14 +5,13 @@ empty fields, and numbers are written with as many digits as it takes to get the
 """
 
 import re
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmill.functions.columns import named
-from panelmill.workspace import lookup_table
+from panelmill.workspace import lookup_table, materialize
 
 # Text may hold line breaks, so each file is read by a single task. This keeps those tasks short.
 MAX_ROWS_PER_FILE = 4_000_000
@@ -41,17 +40,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_csv_in_order(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """:func:`read_csv`, plus ``row_no``: each row's place in the whole output, from 1."""
+    """:func:`read_csv`, plus ``row_no``: each row's place in the whole output, from 1.
+
+    The rows of a file get consecutive ids as they are scanned, so one shift per file numbers them
+    without a shuffle. The ids are saved first, as another scan might deal the files differently.
+    """
     scan = scan_csv(spark, path, schema)
-    file_name = F.col("_metadata.file_name").alias("_file")
-    sizes = dict(scan.groupBy(file_name).count().collect())
-    files = sorted(sizes, key=_part_number)
-    rows_before = zip(files, accumulate(map(sizes.get, files), initial=0), strict=False)
-    starts = lookup_table(spark, list(rows_before), "_file string, _start bigint")
-    in_file = Window.partitionBy("_start").orderBy("_id")
-    row_no = (F.col("_start") + F.row_number().over(in_file)).alias("row_no")
-    located = scan.select("*", file_name, F.monotonically_increasing_id().alias("_id"))
-    return located.join(starts, "_file").select(*map(named, scan.columns), row_no).fillna("")
+    located = materialize(
+        scan.selectExpr("*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _id")
+    )
+    files = located.groupBy("_file").agg(F.count("*"), F.min("_id")).collect()
+    shifts, rows_before = [], 0
+    for name, n_rows, first_id in sorted(files, key=lambda file: _part_number(file[0])):
+        shifts.append((name, rows_before + 1 - first_id))
+        rows_before += n_rows
+    shifted = located.join(lookup_table(spark, shifts, "_file string, _shift bigint"), "_file")
+    return shifted.select(*map(named, scan.columns), F.expr("_id + _shift AS row_no")).fillna("")
 
 
 def _part_number(file_name: str) -> tuple[int, int]:

@@ -2,15 +2,22 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelmill.feeds import FeedCatalog
 from panelmill.operators.cleaning import eligible_records
 from panelmill.operators.reshape import finite_values
+from panelmill.operators.skew import salted_join
 from panelmill.schema import CELL, FEED_KEY
 from panelmill.sources.versioned import VersionedTable
 from panelmill.streaming.job import StreamJob, append_once
+from panelmill.workspace import cached
 
 _ALERT = [*FEED_KEY, "new_value"]
+_SCHEMA = """
+    feed_idx bigint, country string, year bigint, new_value double, indicator string,
+    stored_value double, stored_run_at timestamp_ntz
+"""
 
 
 def follow_revisions(
@@ -28,17 +35,14 @@ def follow_revisions(
     known = finite_values(stored).selectExpr(
         *CELL, "value AS stored_value", "run_at AS stored_run_at"
     )
-
-    def departures(rows: DataFrame) -> DataFrame:
-        is_sharp = F.abs(F.col("new_value") - F.col("stored_value")) > threshold
-        compared = rows.join(known, list(CELL)).where(is_sharp)
-        return compared.select(*_ALERT, "indicator", "stored_value", "stored_run_at")
-
     table = VersionedTable(records.sparkSession, root)
-    table.create(departures(figures).schema)
+    table.create(StructType.fromDDL(_SCHEMA))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = departures(batch.distinct()).join(table.read(), _ALERT, "left_anti")
-        append_once(table, new, batch_id)
+        with cached(batch.distinct()) as distinct:
+            sizes = distinct.groupBy(*CELL).agg(F.count("*").alias("n_records"))
+            compared = salted_join(distinct, known, CELL, sizes=sizes, spread_by="new_value")
+            sharp = compared.where(F.abs(F.col("new_value") - F.col("stored_value")) > threshold)
+            append_once(table, sharp.join(table.read(), _ALERT, "left_anti"), batch_id)
 
     return StreamJob(figures, table, write_batch)

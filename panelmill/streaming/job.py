@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.sources.versioned import VersionedTable
-from panelmill.workspace import default_settings
+from panelmill.workspace import session_settings
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State can have a row per country and year, which is more than an executor's heap should hold. So
 # it is kept on disk, each batch saves only its changes, and no write waits for a row count.
@@ -26,11 +28,13 @@ class StreamJob:
     """A stream of ``rows`` whose micro-batches ``write_batch`` applies to ``table``.
 
     The stream's checkpoint lives inside the table's folder, so the two cannot get out of step.
+    Its state has ``state_partitions`` for life, by default the session's shuffle partitions.
     """
 
     rows: DataFrame
     table: VersionedTable
     write_batch: Callable[[DataFrame, int], None]
+    state_partitions: int | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start with a trigger of ``DataStreamWriter``, such as ``processingTime="5 minutes"``."""
@@ -39,7 +43,8 @@ class StreamJob:
             .option("checkpointLocation", str(self.table.root / "checkpoint"))
             .foreachBatch(self.write_batch)
         )
-        with default_settings(self.rows.sparkSession, _STATE_SETTINGS):
+        overrides = {_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        with session_settings(self.rows.sparkSession, _STATE_SETTINGS, overrides):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self) -> DataFrame:
@@ -48,13 +53,17 @@ class StreamJob:
         return self.table.read()
 
 
-def upserting(aggregate: DataFrame, table: VersionedTable) -> StreamJob:
+def upserting(
+    aggregate: DataFrame, table: VersionedTable, state_partitions: int | None
+) -> StreamJob:
     """Keep ``table`` equal to a streaming aggregate by writing just the keys that a batch touched.
 
     Such rows carry the key's whole result, so writing a batch twice after a crash does no harm.
     """
     table.create(aggregate.schema)
-    return StreamJob(aggregate, table, lambda rows, batch_id: table.upsert(rows, batch=batch_id))
+    return StreamJob(
+        aggregate, table, lambda rows, batch: table.upsert(rows, batch=batch), state_partitions
+    )
 
 
 def append_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:

@@ -48,6 +48,7 @@ def follow_complete_cases(
     feeds: FeedCatalog,
     root: object,
     required: Sequence[str] = CORE_INDICATORS,
+    state_partitions: int | None = None,
 ) -> StreamJob:
     """Publish a country-year once it has all required indicators, and update it on revisions.
 
@@ -69,10 +70,11 @@ def follow_complete_cases(
         complete_at.alias("complete_at"),
         F.element_at(F.lit(names), last_place).alias("last_indicator"),
     )
-    return upserting(cases, table)
+    return upserting(cases, table, state_partitions)
 
 
 def follow_daily_validity(raw: DataFrame, root: object) -> StreamJob:
     """Keep the daily counts of rows and faults per feed. A late row corrects its own day."""
     table = VersionedTable(raw.sparkSession, root, ["feed_idx", "fetch_date"])
-    return upserting(daily_validity(raw), table)
+    # The reading tasks do the counting and pass on only a row per feed and day.
+    return upserting(daily_validity(raw), table, state_partitions=4)

@@ -60,23 +60,30 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Use ``settings`` inside the block, except for those that the user has set on the session."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def session_settings(
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """Inside the block, use ``overrides``, and ``defaults`` where the session has no own value."""
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    changes = {**unset, **(overrides or {})}
+    before = {name: spark.conf.get(name, None) for name in changes}
     try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep ``table`` and its partitioning inside the block. Lost blocks are recomputed."""
     adaptive_cache = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    with default_settings(table.sparkSession, {adaptive_cache: "true"}):
+    with session_settings(table.sparkSession, {adaptive_cache: "true"}):
         table.persist()
     try:
         table.select().write.format("noop").mode("append").save()
