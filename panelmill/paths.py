@@ -6,14 +6,17 @@ import re
 import uuid
 from contextlib import closing
 from functools import cached_property
+from os import PathLike
 
 from pyspark.sql import SparkSession
 
+type Location = str | PathLike | SharedPath
+
 
 class SharedPath:
     """A file or folder, for listings and small marker files. Table data never passes through it."""
 
-    def __init__(self, spark: SparkSession, location: object):
+    def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self._location = str(location).rstrip("/")
 
@@ -35,6 +38,10 @@ class SharedPath:
     def name(self) -> str:
         return self._location.rpartition("/")[2]
 
+    @property
+    def parent(self) -> SharedPath:
+        return SharedPath(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
     @property
     def literal_glob(self) -> str:
         """This path for Spark's readers, which would take brackets or stars in it as a pattern."""
@@ -54,9 +61,17 @@ class SharedPath:
 
     def data_files(self) -> list[SharedPath]:
         """The folder's files in name order, without the hidden ones that Spark skips too."""
-        listed = [entry for entry in self._fs.listStatus(self._path) if entry.isFile()]
-        files = [SharedPath(self.spark, entry.getPath().toString()) for entry in listed]
-        return sorted((file for file in files if file.name[0] not in "_."), key=str)
+        return [file for file in self._entries(folders=False) if file.name[0] not in "_."]
+
+    def subfolders(self) -> list[SharedPath]:
+        return self._entries(folders=True)
+
+    def _entries(self, folders: bool) -> list[SharedPath]:
+        if not self.exists():
+            raise FileNotFoundError(self._location)
+        listed = self._fs.listStatus(self._path)
+        found = (entry.getPath().toString() for entry in listed if entry.isDirectory() == folders)
+        return [SharedPath(self.spark, location) for location in sorted(found)]
 
     def read_start(self, limit: int) -> bytes:
         """The first ``limit`` bytes, or the whole file if it is shorter."""
@@ -69,7 +84,7 @@ class SharedPath:
 
     def create(self, text: str) -> None:
         """Make a new file that readers see either whole or not at all."""
-        draft = SharedPath(self.spark, self._path.getParent().toString()) / f".{uuid.uuid4().hex}"
+        draft = self.parent / f".{uuid.uuid4().hex}"
         with closing(self._fs.create(draft._path, False)) as stream:
             stream.write(text.encode())
         draft.move_to(self)
@@ -78,6 +93,7 @@ class SharedPath:
         """Rename, without ever replacing something that is already at ``target``."""
         if target.exists():
             raise FileExistsError(str(target))
+        self._fs.mkdirs(target.parent._path)
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}")
 

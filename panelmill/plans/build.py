@@ -20,13 +20,12 @@ from panelmill.operators.cleaning import valid_records
 from panelmill.operators.dedup import mark_suppliers, supplied_cells, tallied_series, tally_keys
 from panelmill.operators.quality import quality_report
 from panelmill.operators.reshape import complete_cases, pivot_highest
+from panelmill.paths import Location
 from panelmill.schema import CORE_INDICATORS
-from panelmill.sources.panel_folder import AXES, COMPLETE, QUALITY, PanelFolder
+from panelmill.sources.panel_folder import AUDIT, AXES, COMPLETE, QUALITY, PanelFolder
 from panelmill.sources.responses import audit_responses, distinct_responses, response_records
 from panelmill.workspace import cached, run_together
 
-AUDIT = "response_audit"
-
 logger = logging.getLogger(__name__)
 
 
@@ -47,7 +46,7 @@ class Panels:
     complete: DataFrame
     quality: Callable[[], DataFrame]
 
-    def publish(self, folder: PanelFolder, *other_writes: Callable[[], None]) -> None:
+    def write(self, folder: PanelFolder, *other_writes: Callable[[], None]) -> None:
         """Write the report and the three panels, side by side with ``other_writes``."""
         writes = [
             lambda: self._write_quality(folder),
@@ -60,24 +59,30 @@ class Panels:
     def _write_quality(self, folder: PanelFolder) -> None:
         try:
             folder.write_table(self.quality(), QUALITY)
-        except (PySparkException, Py4JJavaError, OSError):
+        except (PySparkException, Py4JJavaError) as error:
             logger.exception("The quality report was not written; the panels are not affected")
+            # This takes the report's place, so an earlier one is not mistaken for that of this run.
+            (folder.path(QUALITY) / "_FAILED").create(str(error))
 
 
 def build_panel(
     records: DataFrame,
     feeds: FeedCatalog,
-    out_dir: object = "data",
+    out_dir: Location = "data",
     indicators: Sequence[str] = CORE_INDICATORS,
 ) -> PanelFolder:
-    """Clean every feed and write all outputs to ``out_dir``, over those of an earlier run."""
+    """Clean every feed and write all outputs to ``out_dir``, in place of those of an earlier run.
+
+    They are published only after all have been written, so a failed write changes none of them.
+    """
     folder = PanelFolder(records.sparkSession, out_dir, indicators)
-    with cached(by_country(tally_keys(valid_records(records, feeds)))) as tallies:
+    tallies = by_country(tally_keys(valid_records(records, feeds)))
+    with cached(tallies), folder.draft() as draft:
         panels = derive_panels(tallies, feeds, indicators)
-        panels.publish(
-            folder,
-            lambda: write_charts(panels.long, folder),
-            lambda: folder.write_series(panels.series, feeds, in_ranges=True),
+        panels.write(
+            draft,
+            lambda: write_charts(panels.long, draft),
+            lambda: draft.write_series(panels.series, feeds, in_ranges=True),
         )
     return folder
 
@@ -85,7 +90,7 @@ def build_panel(
 def build_from_responses(
     log: DataFrame,
     feeds: FeedCatalog,
-    out_dir: object = "data",
+    out_dir: Location = "data",
     indicators: Sequence[str] = CORE_INDICATORS,
     strict: bool = False,
 ) -> PanelFolder:

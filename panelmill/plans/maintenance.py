@@ -10,13 +10,14 @@ from panelmill.functions.columns import named
 from panelmill.operators.cleaning import eligible_records
 from panelmill.operators.history import compare_panels
 from panelmill.operators.reshape import wide_panel
+from panelmill.paths import Location
 from panelmill.schema import CELL, COUNTRY_YEAR
 from panelmill.sources.versioned import VersionedTable
 
 FEED_SERIES = ("feed_idx", "country")
 
 
-def save_long(long: DataFrame, root: object) -> VersionedTable:
+def save_long(long: DataFrame, root: Location) -> VersionedTable:
     """Save a long panel as a table that can be refreshed or merged into, cell by cell."""
     table = VersionedTable(long.sparkSession, root, CELL)
     table.replace(long.select(*CELL, "value"))
@@ -59,7 +60,7 @@ def merge_cells(table: VersionedTable, update: DataFrame) -> DataFrame:
     return merged.select(*CELL, "value", previous, action.alias("action"))
 
 
-def save_series(series: DataFrame, root: object) -> VersionedTable:
+def save_series(series: DataFrame, root: Location) -> VersionedTable:
     """Save clean series as a table in which a feed's series for a country is replaced whole."""
     table = VersionedTable(series.sparkSession, root, FEED_SERIES)
     table.replace(series.withColumn("reloaded", F.lit(False)))
@@ -72,7 +73,7 @@ def reload_series(table: VersionedTable, downloaded: DataFrame) -> DataFrame:
     return table.read()
 
 
-def save_wide(wide: DataFrame, root: object) -> VersionedTable:
+def save_wide(wide: DataFrame, root: Location) -> VersionedTable:
     """Save a wide panel as a table. ``since_version`` is the version that brought a row."""
     table = VersionedTable(wide.sparkSession, root, COUNTRY_YEAR)
     table.replace(wide.withColumn("since_version", F.lit(table.version + 1)))

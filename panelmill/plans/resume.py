@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelmill.feeds import FeedCatalog
 from panelmill.operators.cleaning import valid_records
 from panelmill.operators.dedup import tallied_series, tally_keys
-from panelmill.paths import SharedPath
+from panelmill.paths import Location, SharedPath
 from panelmill.plans.build import by_country, derive_panels, write_charts
 from panelmill.schema import CELL, CORE_INDICATORS
 from panelmill.sources.panel_folder import PanelFolder
@@ -35,7 +35,7 @@ class ResumableBuild:
         self,
         records: DataFrame,
         feeds: FeedCatalog,
-        out_dir: object = "data",
+        out_dir: Location = "data",
         indicators: Sequence[str] = CORE_INDICATORS,
     ):
         self.records = records
@@ -119,7 +119,7 @@ class ResumableBuild:
             for attempt, feed_ids in by_attempt.items()
         ]
         stacked = reduce(DataFrame.unionByName, saved, local_table(self.spark, [], _TALLY_SCHEMA))
-        with cached(by_country(stacked)) as tallies:
+        with cached(by_country(stacked)) as tallies, self.folder.draft() as draft:
             panels = derive_panels(tallies, self.feeds, self.folder.indicators)
-            panels.publish(self.folder, lambda: write_charts(panels.long, self.folder))
+            panels.write(draft, lambda: write_charts(panels.long, draft))
         (self._progress / "published").create("")

@@ -15,6 +15,7 @@ from panelmill.feeds import FeedCatalog
 from panelmill.functions.codes import WHITE_SPACE
 from panelmill.functions.columns import quoted
 from panelmill.functions.numbers import NUMBER_PATTERN
+from panelmill.paths import Location
 from panelmill.plans.build import Panels
 from panelmill.schema import CELL, CORE_INDICATORS
 from panelmill.sources.panel_folder import PanelFolder
@@ -24,15 +25,15 @@ from panelmill.workspace import cached
 def build_panel_in_sql(
     records: DataFrame,
     feeds: FeedCatalog,
-    out_dir: object = "data_sql_test",
+    out_dir: Location = "data_sql_test",
     indicators: Sequence[str] = CORE_INDICATORS,
 ) -> PanelFolder:
     """Define the views and write their rows to ``out_dir``, beside those of the other edition."""
     spark = records.sparkSession
     folder = PanelFolder(spark, out_dir, indicators, suffix="_sql", long_columns=(*CELL, "value"))
     panels = define_views(records, feeds, indicators)
-    with cached(spark.table("feed_tallies")):
-        panels.publish(folder, lambda: folder.write_series(panels.series, feeds, in_ranges=True))
+    with cached(spark.table("feed_tallies")), folder.draft() as draft:
+        panels.write(draft, lambda: draft.write_series(panels.series, feeds, in_ranges=True))
     return folder
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from panelmill.feeds import FeedCatalog
 from panelmill.operators.cleaning import eligible_records
 from panelmill.operators.dedup import winning
+from panelmill.paths import Location
 from panelmill.schema import CELL
 from panelmill.sources.versioned import VersionedTable
 from panelmill.workspace import local_table, materialize
@@ -23,7 +24,7 @@ _COUNTS = ("n_rows", "n_inserted", "n_updated", "n_unchanged")
 
 
 def load_weeks(
-    records: DataFrame, feeds: FeedCatalog, root: object, today: date | None = None
+    records: DataFrame, feeds: FeedCatalog, root: Location, today: date | None = None
 ) -> VersionedTable:
     """Apply, in time order, the loads of all weeks after the last finished one.
 

@@ -1,7 +1,8 @@
 """The output folder of a run: what each output is called and how it is written and read."""
 
-from collections.abc import Sequence
-from threading import Lock
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from panelmill.feeds import FeedCatalog
-from panelmill.paths import SharedPath
+from panelmill.paths import Location, ScratchFolder, SharedPath
 from panelmill.schema import CELL, CORE_INDICATORS, COUNTRY_YEAR, FEED_KEY, LONG_COLUMNS
 from panelmill.sources.csv_tables import csv_writer, read_csv, read_csv_in_order, scan_csv
 from panelmill.workspace import local_table, scratch_folder
@@ -21,15 +22,22 @@ COMPLETE = "master_wide_complete_cases"
 QUALITY = "quality_report"
 TRACES = "chart_traces"
 AXES = "chart_axes"
+AUDIT = "response_audit"
+PREVIOUS = "_previous"
 
-_KEY_TYPES = {"country": StringType(), "indicator": StringType(), "year": LongType()}
+_KEY_TYPES = {
+    "feed_idx": LongType(),
+    "country": StringType(),
+    "indicator": StringType(),
+    "year": LongType(),
+}
 
 
 class PanelFolder:
     """Writes and reads the named outputs below ``root``.
 
-    Writing an output again overwrites it and nothing else. The folder records which names it has
-    written, and refuses to overwrite a file or folder that something else put there.
+    An output that is written again takes the place of the earlier one only once it is whole. The
+    earlier one is kept below ``_previous``; this library never deletes it.
 
     Args:
         indicators: The indicator columns of the wide panels.
@@ -40,7 +48,7 @@ class PanelFolder:
     def __init__(
         self,
         spark: SparkSession,
-        root: object,
+        root: Location,
         indicators: Sequence[str] = CORE_INDICATORS,
         suffix: str = "",
         long_columns: Sequence[str] = LONG_COLUMNS,
@@ -50,7 +58,6 @@ class PanelFolder:
         self.indicators = tuple(indicators)
         self.suffix = suffix
         self.long_columns = tuple(long_columns)
-        self._claiming = Lock()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -60,20 +67,38 @@ class PanelFolder:
     def path(self, name: str) -> SharedPath:
         return self.root / f"{name}{self.suffix}"
 
-    def claim(self, name: str) -> SharedPath:
-        """The path of an output, after making sure that it holds nothing foreign."""
-        target = self.path(name)
-        record = self.root / "_outputs" / target.name
-        with self._claiming:
-            if not record.exists():
+    @contextmanager
+    def draft(self) -> Iterator[Self]:
+        """A folder for several outputs, which are published here only if the block succeeds."""
+        with self._staging(self.root) as staging:
+            yield type(self)(self.spark, staging, self.indicators, self.suffix, self.long_columns)
+
+    @contextmanager
+    def _staging(self, destination: SharedPath) -> Iterator[SharedPath]:
+        staging = ScratchFolder(self.root, "_draft")
+        try:
+            yield staging
+            previous = self.root / PREVIOUS / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            for output in staging.subfolders():
+                target = destination / output.name
                 if target.exists():
-                    raise FileExistsError(f"{target} is not the output of an earlier run")
-                record.create("")
-        return target
-
-    def _save(self, writer: DataFrameWriter, name: str) -> None:
-        writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.save(str(self.claim(name)))
+                    target.move_to(previous / output.name)
+                output.move_to(target)
+        finally:
+            staging.remove()
+
+    @contextmanager
+    def _writing(self, target: SharedPath) -> Iterator[SharedPath]:
+        """Where to write one output: in its place if that is free, else beside it for now."""
+        if target.exists():
+            with self._staging(target.parent) as staging:
+                yield staging / target.name
+        else:
+            yield target
+
+    def _save(self, writer: DataFrameWriter, target: SharedPath) -> None:
+        with self._writing(target) as path:
+            writer.save(str(path))
 
     def write_series(self, series: DataFrame, feeds: FeedCatalog, in_ranges: bool = False) -> None:
         """One CSV output per feed, all written by one job. A feed without rows gets a header.
@@ -82,38 +107,37 @@ class PanelFolder:
         sorting each of them sorts the output.
         """
         ranges = series if in_ranges else series.repartitionByRange(*FEED_KEY)
-        ordered = ranges.sortWithinPartitions(*FEED_KEY)
-        self._save(csv_writer(ordered).partitionBy("feed_idx"), SERIES)
-        folder = self.path(SERIES)
-        for feed_idx, name in feeds.output_names(self.suffix).items():
-            written = folder / f"feed_idx={feed_idx}"
-            if written.exists():
-                written.move_to(folder / name)
-            else:
-                (folder / name / "part-00000-c000.csv").create(",".join(LONG_COLUMNS) + "\n")
+        writer = csv_writer(ranges.sortWithinPartitions(*FEED_KEY)).partitionBy("feed_idx")
+        with self._writing(self.path(SERIES)) as folder:
+            writer.save(str(folder))
+            for feed_idx, name in feeds.output_names(self.suffix).items():
+                written = folder / f"feed_idx={feed_idx}"
+                if written.exists():
+                    written.move_to(folder / name)
+                else:
+                    (folder / name / "part-00000-c000.csv").create(",".join(LONG_COLUMNS) + "\n")
 
     def write_one_series(self, series: DataFrame, name: str) -> None:
         """The output of a single feed, leaving those of the others alone."""
         ordered = series.select(*LONG_COLUMNS).orderBy(*COUNTRY_YEAR)
-        csv_writer(ordered).mode("overwrite").save(str(self.claim(SERIES) / name))
+        self._save(csv_writer(ordered), self.path(SERIES) / name)
 
     def read_series(self, feeds: FeedCatalog) -> DataFrame:
-        names = feeds.output_names(self.suffix)
-        schema = _panel_schema(LONG_COLUMNS)
+        """The outputs of all ``feeds`` in one scan, with the ``feed_idx`` of each row."""
+        names, columns = feeds.output_names(self.suffix), ["feed_idx", *LONG_COLUMNS]
         if not names:
-            columns = [StructField("feed_idx", LongType()), *schema]
-            return local_table(self.spark, [], StructType(columns))
+            return local_table(self.spark, [], _panel_schema(columns))
         paths = [(self.path(SERIES) / name).literal_glob for name in names.values()]
-        folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        rows = scan_csv(self.spark, paths, schema).withColumn("output", folder_name)
+        output = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        rows = scan_csv(self.spark, paths, _panel_schema(LONG_COLUMNS)).withColumn("output", output)
         owners = feeds.lookup(self.spark, "output string", lambda spec: (names[spec.feed_idx],))
-        return rows.join(F.broadcast(owners), "output").select("feed_idx", *LONG_COLUMNS).fillna("")
+        return rows.join(F.broadcast(owners), "output").select(*columns).fillna("")
 
     def write_long(self, long: DataFrame, in_ranges: bool = False) -> None:
         """The long panel in order of its key. ``in_ranges`` is as for :meth:`write_series`."""
         rows = long.select(*self.long_columns)
         ordered = rows.sortWithinPartitions(*CELL) if in_ranges else rows.orderBy(*CELL)
-        self._save(csv_writer(ordered), LONG)
+        self._save(csv_writer(ordered), self.path(LONG))
 
     def read_long(self, numbered: bool = False) -> DataFrame:
         """The long panel; if ``numbered``, with each row's place in the output as ``row_no``."""
@@ -121,11 +145,12 @@ class PanelFolder:
 
     def write_wide(self, wide: DataFrame, name: str = WIDE) -> None:
         """Any table with one row per country and year, as CSV in that order."""
-        self._save(csv_writer(wide.orderBy(*COUNTRY_YEAR)), name)
+        self._save(csv_writer(wide.orderBy(*COUNTRY_YEAR)), self.path(name))
 
     def read_wide(
         self, name: str = WIDE, columns: Sequence[str] | None = None, numbered: bool = False
     ) -> DataFrame:
+        """A wide output, whose header must be ``columns``: by default, keys and indicators."""
         return self._read(name, columns or (*COUNTRY_YEAR, *self.indicators), numbered)
 
     def _read(self, name: str, columns: Sequence[str], numbered: bool) -> DataFrame:
@@ -136,7 +161,7 @@ class PanelFolder:
         self, table: DataFrame, name: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Save a report or other typed table as Parquet, and return it as read back."""
-        self._save(table.write.format("parquet").partitionBy(*partition_by), name)
+        self._save(table.write.format("parquet").partitionBy(*partition_by), self.path(name))
         saved = self.spark.read.schema(table.schema).parquet(self.path(name).literal_glob)
         return saved.select(*table.columns) if partition_by else saved
 

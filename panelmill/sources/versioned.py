@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmill.functions.columns import named
-from panelmill.paths import SharedPath
+from panelmill.paths import Location, SharedPath
 from panelmill.workspace import local_table
 
 MAX_OVERRIDES = 16
@@ -53,7 +53,7 @@ class VersionedTable:
     def __init__(
         self,
         spark: SparkSession,
-        root: object,
+        root: Location,
         key: Sequence[str] = (),
         precedence: str | None = None,
     ):

@@ -8,6 +8,7 @@ from panelmill.feeds import FeedCatalog
 from panelmill.operators.cleaning import eligible_records
 from panelmill.operators.reshape import finite_values
 from panelmill.operators.skew import salted_join
+from panelmill.paths import Location
 from panelmill.schema import CELL, FEED_KEY
 from panelmill.sources.versioned import VersionedTable
 from panelmill.streaming.job import StreamJob, append_once
@@ -21,7 +22,11 @@ _SCHEMA = """
 
 
 def follow_revisions(
-    records: DataFrame, feeds: FeedCatalog, stored: DataFrame, root: object, threshold: float = 0.5
+    records: DataFrame,
+    feeds: FeedCatalog,
+    stored: DataFrame,
+    root: Location,
+    threshold: float = 0.5,
 ) -> StreamJob:
     """Append one alert per feed, cell and value that lies over ``threshold`` from the stored one.
 

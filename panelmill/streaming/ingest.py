@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from panelmill.feeds import FeedCatalog
 from panelmill.functions.csv_text import split_records
 from panelmill.operators.cleaning import invalid_reason, type_records
-from panelmill.paths import SharedPath
+from panelmill.paths import Location, SharedPath
 from panelmill.sources.responses import check_headers, distinct_responses, read_fields
 from panelmill.sources.versioned import VersionedTable
 from panelmill.streaming.job import StreamJob, append_once
@@ -29,7 +29,7 @@ class ResponseIngest:
             comes. It is written last, so a batch that is run again sees the same new responses.
     """
 
-    def __init__(self, spark: SparkSession, feeds: FeedCatalog, root: object):
+    def __init__(self, spark: SparkSession, feeds: FeedCatalog, root: Location):
         folder = SharedPath(spark, root)
         self.feeds = feeds
         self.records = _table(folder / "records", _RECORDS)

@@ -15,12 +15,13 @@ from panelmill.operators.cleaning import eligible_records
 from panelmill.operators.dedup import winning
 from panelmill.operators.profiling import daily_validity
 from panelmill.operators.reshape import complete_cases, wide_panel
+from panelmill.paths import Location
 from panelmill.schema import CELL, CORE_INDICATORS, COUNTRY_YEAR
 from panelmill.sources.versioned import VersionedTable
 from panelmill.streaming.job import StreamJob, upserting
 
 
-def follow_long_panel(records: DataFrame, feeds: FeedCatalog, root: object) -> StreamJob:
+def follow_long_panel(records: DataFrame, feeds: FeedCatalog, root: Location) -> StreamJob:
     """Keep each cell's winning ``value``, ``feed_idx`` and ``seq`` in the table at ``root``.
 
     Each batch upserts its own winners, and the table lets the highest ``precedence`` prevail. So
@@ -46,7 +47,7 @@ def _winners(eligible: DataFrame) -> DataFrame:
 def follow_complete_cases(
     records: DataFrame,
     feeds: FeedCatalog,
-    root: object,
+    root: Location,
     required: Sequence[str] = CORE_INDICATORS,
     state_partitions: int | None = None,
 ) -> StreamJob:
@@ -73,7 +74,7 @@ def follow_complete_cases(
     return upserting(cases, table, state_partitions)
 
 
-def follow_daily_validity(raw: DataFrame, root: object) -> StreamJob:
+def follow_daily_validity(raw: DataFrame, root: Location) -> StreamJob:
     """Keep the daily counts of rows and faults per feed. A late row corrects its own day."""
     table = VersionedTable(raw.sparkSession, root, ["feed_idx", "fetch_date"])
     # The reading tasks do the counting and pass on only a row per feed and day.

@@ -108,15 +108,28 @@ def test_a_second_run_replaces_its_outputs_and_nothing_else(data, out, tmp_path)
     assert {row.indicator for row in folder.read_table(TRACES).collect()} == {"LONG_RATE"}
     assert folder.read_wide(COMPLETE).collect() == []
     assert (again / "notes.txt").read_text() == "kept"
+    assert csv_rows(next(again.glob(f"_previous/*/{LONG}"))) == csv_rows(out / LONG)
     assert csv_rows(again / f"{LONG}_sql") == csv_rows(out / f"{LONG}_sql")
 
 
-def test_foreign_files_are_never_overwritten(spark, tmp_path):
+def test_whatever_had_an_outputs_name_is_kept(spark, tmp_path):
     (tmp_path / LONG).mkdir()
     (tmp_path / LONG / "thesis.txt").write_text("kept")
-    with pytest.raises(FileExistsError):
-        PanelFolder(spark, tmp_path).write_long(local_table(spark, [], samples.LONG))
-    assert (tmp_path / LONG / "thesis.txt").exists()
+    folder = PanelFolder(spark, tmp_path)
+    folder.write_long(local_table(spark, [], samples.LONG))
+    assert folder.read_long().collect() == []
+    assert [file.read_text() for file in tmp_path.glob(f"_previous/*/{LONG}/*")] == ["kept"]
+
+
+def test_a_failed_run_leaves_the_earlier_outputs_as_they_were(data, out, monkeypatch):
+    def fail(long, folder):
+        raise OSError("made-up disk failure")
+
+    before = snapshot(out)
+    monkeypatch.setattr(build, "write_charts", fail)
+    with pytest.raises(OSError, match="made-up"):
+        build_panel(data.records.where("feed_idx = 10"), data.feeds, out)
+    assert snapshot(out) == before
 
 
 def test_text_and_numbers_survive_csv_exactly(spark, tmp_path):
@@ -138,6 +151,7 @@ def test_a_failing_quality_report_does_not_fail_the_run(spark, tmp_path, monkeyp
     rows = records(spark, [(idx, idx, "A", "M", "2020", "1") for idx in range(4)])
     assert build_panel(rows, CORE_FEEDS, tmp_path).read_wide(COMPLETE).count() == 1
     assert "quality report was not written" in caplog.text
+    assert "absent" in (tmp_path / QUALITY / "_FAILED").read_text()
 
 
 def test_a_strict_run_stops_on_a_bad_response_before_any_panel(spark, data, tmp_path):
