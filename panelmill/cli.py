@@ -4,6 +4,7 @@ import argparse
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from panelmill.feeds import FeedCatalog
 from panelmill.operators.cleaning import blank_out, project_records
 from panelmill.paths import SharedPath
 from panelmill.plans.build import audited_records, build_panel
+from panelmill.plans.intake import archive_run, store_download
 from panelmill.plans.resume import ResumableBuild
 from panelmill.plans.sql_build import build_panel_in_sql
 from panelmill.schema import CORE_INDICATORS
@@ -49,13 +51,20 @@ def _parser() -> argparse.ArgumentParser:
 
     build = commands.add_parser("build", help="write series, quality report, panels and chart data")
     _add_build_options(build, "data")
-    build.add_argument("--resume", action="store_true", help="skip the feeds finished before")
+    repeat = build.add_mutually_exclusive_group()
+    repeat.add_argument("--resume", action="store_true", help="skip the feeds finished before")
+    repeat.add_argument("--archive", help="add the long panel to this folder's panel_archive")
     build.set_defaults(run=_build)
 
     in_sql = commands.add_parser("build-sql", help="write the same tables through the SQL edition")
     _add_build_options(in_sql, "data_sql_test")
     in_sql.set_defaults(run=_build_in_sql)
 
+    download = commands.add_parser("download", help="add a download to a folder of tables")
+    download.add_argument("--tables", required=True, help="the folder of tables")
+    _add_feed_options(download)
+    download.set_defaults(run=_download)
+
     report = commands.add_parser("report", help="run a ready-made job or report")
     report.add_argument("name", choices=find_queries(), metavar="NAME", help="see 'list'")
     report.add_argument("--tables", required=True, help="the folder of input tables")
@@ -66,12 +75,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_feed_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--feeds", help="a JSON list of specs, in place of the table feed_specs")
+    parser.add_argument("--connections", type=int, default=4, help="downloads at a time")
+    parser.add_argument("--areas-per-request", type=int, help="split downloads by area")
+    parser.add_argument("--years-per-request", type=int, help="split downloads by year")
+
+
 def _add_build_options(parser: argparse.ArgumentParser, out_dir: str) -> None:
-    source = parser.add_mutually_exclusive_group()
+    sources = parser.add_argument_group("source", "Without any, the feeds are downloaded.")
+    source = sources.add_mutually_exclusive_group()
     source.add_argument("--tables", help="read raw_observations from this folder of tables")
     source.add_argument("--responses", help="read feed_responses from this folder of tables")
     source.add_argument("--files", help="read CSV files from one subfolder per feed name")
-    parser.add_argument("--feeds", help="a JSON list of specs; with no other source, download them")
     parser.add_argument("--out-dir", default=out_dir, help="default: %(default)s")
     parser.add_argument("--indicators", nargs="+", default=CORE_INDICATORS, help="the wide columns")
     parser.add_argument("--na-values", nargs="+", default=(), help="codes that mean 'missing'")
@@ -79,21 +95,27 @@ def _add_build_options(parser: argparse.ArgumentParser, out_dir: str) -> None:
         "--single-line", action="store_true", help="no field holds a line break, so split the files"
     )
     parser.add_argument("--strict", action="store_true", help="stop on a bad logged response")
-    parser.add_argument("--connections", type=int, default=4, help="downloads at a time")
-    parser.add_argument("--areas-per-request", type=int, help="split downloads by area")
-    parser.add_argument("--years-per-request", type=int, help="split downloads by year")
+    _add_feed_options(parser)
+
+
+def _read_feeds(options: argparse.Namespace, tables: str | None) -> FeedCatalog:
+    if options.feeds:
+        return FeedCatalog.from_json(SharedPath(start_session(), options.feeds).read_text())
+    if not tables:
+        raise SystemExit("Give --feeds, or a folder of tables that holds the feed specs")
+    return Warehouse(start_session(), tables).feeds
+
+
+def _fetch(options: argparse.Namespace, feeds: FeedCatalog) -> DataFrame:
+    sizes = options.areas_per_request, options.years_per_request
+    requests = feed_requests(start_session(), feeds, *sizes)
+    return fetch(requests, LiveService(options.connections), skip_empty=any(sizes))
 
 
 def _read_source(options: argparse.Namespace, suffix: str = "") -> tuple[DataFrame, FeedCatalog]:
     tables = options.tables or options.responses
-    if not tables and not options.feeds:
-        raise SystemExit("Give --feeds, or a folder of tables that holds the feed specs")
+    feeds = _read_feeds(options, tables)
     spark = start_session()
-    if options.feeds:
-        feeds = FeedCatalog.from_json(SharedPath(spark, options.feeds).read_text())
-    else:
-        feeds = Warehouse(spark, tables).feeds
-
     folder = PanelFolder(spark, options.out_dir, suffix=suffix)
     if options.tables:
         records = project_records(Warehouse(spark, tables).raw, feeds)
@@ -103,19 +125,19 @@ def _read_source(options: argparse.Namespace, suffix: str = "") -> tuple[DataFra
         folders = {spec.feed_idx: f"{options.files}/{spec.name}" for spec in feeds}
         records = read_landed_feeds(spark, folders, feeds, multiline=not options.single_line)
     else:
-        sizes = options.areas_per_request, options.years_per_request
-        service = LiveService(options.connections)
-        answers = fetch(feed_requests(spark, feeds, *sizes), service, skip_empty=any(sizes))
-        records = audited_records(answers, feeds, folder, strict=True)
+        records = audited_records(_fetch(options, feeds), feeds, folder, strict=True)
     return blank_out(records, options.na_values), feeds
 
 
 def _build(options: argparse.Namespace) -> None:
+    started_at = datetime.now(UTC).replace(tzinfo=None)
     records, feeds = _read_source(options)
     if options.resume:
         ResumableBuild(records, feeds, options.out_dir, options.indicators).run()
     else:
-        build_panel(records, feeds, options.out_dir, options.indicators)
+        folder = build_panel(records, feeds, options.out_dir, options.indicators)
+        if options.archive:
+            archive_run(Warehouse(folder.spark, options.archive), folder.read_long(), started_at)
     print(f"The panels are in {options.out_dir}")
 
 
@@ -124,6 +146,12 @@ def _build_in_sql(options: argparse.Namespace) -> None:
     print(f"The panels are in {options.out_dir}")
 
 
+def _download(options: argparse.Namespace) -> None:
+    feeds = _read_feeds(options, options.tables)
+    store_download(Warehouse(start_session(), options.tables), _fetch(options, feeds), feeds)
+    print(f"The download was added to {options.tables}")
+
+
 def _report(options: argparse.Namespace) -> None:
     result = find_queries()[options.name](start_session(), options.tables)
     if options.save:

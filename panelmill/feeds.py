@@ -13,13 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmill.paths import SharedPath
-from panelmill.schema import require_columns
+from panelmill.schema import RECORD_FIELDS, require_columns
 from panelmill.workspace import local_table
 
 # The catalog is sent to every executor, so its size is checked when it is made.
 MAX_FEEDS = 100_000
 MAX_LISTED_MEASURES = 1_000_000
 
+SPEC_SCHEMA = """
+    feed_idx bigint, name string, url string, indicator_col string, final_indicator string,
+    out_file string, keep_if_indicator_in array<string>, key_dimensions array<string>
+"""
+
 
 @dataclass(frozen=True)
 class FeedSpec:
@@ -52,7 +57,16 @@ class FeedSpec:
     @property
     def needed_columns(self) -> tuple[str, ...]:
         """The CSV columns without which the feed cannot be cleaned."""
-        return ("REF_AREA", self.indicator_col, "TIME_PERIOD", "OBS_VALUE")
+        return tuple(map(self.csv_column, RECORD_FIELDS))
+
+    def csv_column(self, field: str) -> str:
+        """What the feed's labelled CSV calls a column of the raw observations."""
+        labelled = {
+            "area_label": "Reference area",
+            "measure": self.indicator_col,
+            "measure_label": self.indicator_col.capitalize(),
+        }
+        return labelled.get(field, field.upper())
 
 
 class FeedCatalog:
@@ -101,6 +115,10 @@ class FeedCatalog:
         labels = set(indicators)
         return self.where(lambda spec: spec.final_indicator in labels)
 
+    def by_transaction(self) -> FeedCatalog:
+        """Only the feeds whose raw rows have their measure code in the column ``transaction``."""
+        return self.where(lambda spec: spec.indicator_col == "TRANSACTION")
+
     def sharing_a_label(self) -> FeedCatalog:
         """Only the feeds that compete with another one for their indicator."""
         uses = Counter(spec.final_indicator for spec in self)

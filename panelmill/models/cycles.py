@@ -106,9 +106,9 @@ def split_trend_cycle(
         .groupBy(*SERIES, "stretch_start")
         .agg(in_order.alias("values"))
         .where(F.size("values") >= min_years)
-        .withColumn("trends", trend_of("values"))
     )
-    return stretches.selectExpr("*", "posexplode(trends) AS (place, trend)").selectExpr(
+    trends = F.posexplode(trend_of("values")).alias("place", "trend")
+    return stretches.select("*", trends).selectExpr(
         *SERIES,
         "stretch_start + place AS year",
         "values[place] AS value",

@@ -31,7 +31,7 @@ _PRECEDENCE = f"""
 
 def project_records(raw: DataFrame, feeds: FeedCatalog) -> DataFrame:
     """Turn a table of raw observations into records, with each feed's code in ``measure``."""
-    by_transaction = feeds.where(lambda spec: spec.indicator_col == "TRANSACTION")
+    by_transaction = feeds.by_transaction()
     needed = ["seq", "feed_idx", "ref_area", "time_period", "obs_value"]
     measure = F.lit(None).cast("string")
     if len(by_transaction) < len(feeds):

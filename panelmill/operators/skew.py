@@ -12,6 +12,12 @@ MAX_SHARES_PER_PARTITION = 8
 MAX_SALTED_KEYS = 10_000
 
 
+def estimate_sizes(records: DataFrame, key: Sequence[str], fraction: float = 0.01) -> DataFrame:
+    """Rough ``sizes`` for :func:`salted_join`. They steer how rows are spread, never which join."""
+    counts = records.sample(fraction, seed=0).groupBy(*key).count()
+    return counts.select(*key, (F.col("count") / fraction).alias("n_records"))
+
+
 def salted_join(
     records: DataFrame,
     facts: DataFrame,

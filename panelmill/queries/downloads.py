@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmill.plans.build import write_audit
+from panelmill.plans.intake import observations_of
 from panelmill.queries.shared_sql import RESPONSE_STEPS
 from panelmill.sources.panel_folder import PanelFolder
 from panelmill.sources.responses import distinct_responses, header_layouts, scan_responses
@@ -61,6 +62,38 @@ def response_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 RESPONSE_CSV_SCAN_SQL = f"WITH {RESPONSE_STEPS} SELECT * FROM scanned"
 
 
+def response_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads as a table of raw observations, with every dimension and label they have."""
+    data = Warehouse(spark, data_dir)
+    return observations_of(data.responses, data.feeds)
+
+
+def _field(column: str) -> str:
+    return f"nullif(fields[list_position(names, {column})], '')"
+
+
+RESPONSE_OBSERVATIONS_SQL = f"""
+    WITH {RESPONSE_STEPS},
+    places AS (
+        SELECT response_id, fetched_at, row_number() OVER (ORDER BY response_id) - 1 AS place
+        FROM responses
+    )
+    SELECT (place << 30) + record_no AS seq, feed_idx, fetched_at, ref_area,
+           {_field("'Reference area'")} AS area_label, {_field("'FREQ'")} AS freq,
+           if(indicator_col = 'TRANSACTION', NULL, measure) AS measure,
+           if(indicator_col = 'TRANSACTION', measure, NULL) AS "transaction",
+           {_field("indicator_col[1] || lower(indicator_col[2:])")} AS measure_label,
+           {_field("'UNIT_MEASURE'")} AS unit_measure, {_field("'ADJUSTMENT'")} AS adjustment,
+           {_field("'TRANSFORMATION'")} AS transformation, time_period, obs_value,
+           {_field("'OBS_STATUS'")} AS obs_status, {_field("'OBS_NOTE'")} AS obs_note
+    FROM scanned
+    JOIN feed_specs USING (feed_idx)
+    JOIN places USING (response_id)
+    JOIN headers USING (response_id)
+    JOIN lines USING (response_id, record_no)
+"""
+
+
 def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every download a verdict, and put the bad ones in quarantine with their bodies."""
     data = Warehouse(spark, data_dir)

@@ -8,7 +8,7 @@ from panelmill.functions.numbers import coerce_value, coerce_year
 from panelmill.operators import dedup, quality, selection
 from panelmill.operators.cleaning import eligible_records, type_fields, type_records, valid_records
 from panelmill.queries.shared_sql import RAW_STEPS, TYPED_FIELDS, trimmed
-from panelmill.schema import FEED_KEY, LONG_COLUMNS
+from panelmill.schema import FEED_KEY, LONG_COLUMNS, RECORD_FIELDS
 from panelmill.sources.warehouse import Warehouse
 
 _RECORD = ("seq", "feed_idx")
@@ -26,8 +26,7 @@ def _eligible_of(data: Warehouse, with_allow_list: bool) -> DataFrame:
 def projected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four fields that cleaning uses, under the panel's names but still as text."""
     data = Warehouse(spark, data_dir)
-    fields = (*_RECORD, "ref_area", "measure", "time_period", "obs_value")
-    return data.records.where(data.feeds.owns_row()).select(*fields).toDF(*_TYPED)
+    return data.records.where(data.feeds.owns_row()).select(*_RECORD, *RECORD_FIELDS).toDF(*_TYPED)
 
 
 PROJECTED_FIELDS_SQL = f"""

@@ -9,6 +9,7 @@ SERIES = ("country", "indicator")
 COUNTRY_YEAR = ("country", "year")
 FEED_KEY = ("feed_idx", "country", "year")
 LONG_COLUMNS = ("country", "year", "indicator", "value")
+RECORD_FIELDS = ("ref_area", "measure", "time_period", "obs_value")
 
 # The default columns of the wide panel, in their published order.
 CORE_INDICATORS = ("CPI_YOY", "UNEMPLOYMENT_RATE", "GDP_GROWTH_REAL", "RATE")

@@ -4,23 +4,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that are fixed once Spark has started.
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Parsing text costs more per byte than a plain scan, so small inputs are split more finely.
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Parsing text costs more per byte than a plain scan, so small inputs are split more finely.
+_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("panelmill").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """The active session, or else a new one. Tuning that was given to spark-submit is kept."""
+    if active := SparkSession.getActiveSession():
+        return active
+    builder = SparkSession.builder.appName("panelmill").config(map=_AT_START | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark

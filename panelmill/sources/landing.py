@@ -9,18 +9,19 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelmill.feeds import FeedCatalog, FeedSpec
 from panelmill.paths import SharedPath
-from panelmill.schema import MissingColumnError
-from panelmill.sources.responses import FIELDS
+from panelmill.schema import RECORD_FIELDS, MissingColumnError
 from panelmill.workspace import local_table, lookup_table
 
 MAX_HEADER_BYTES = 1 << 16
 HEADER_READERS = 16
 
-_RECORD_SCHEMA = "seq decimal(29, 0), feed_idx bigint, " + ", ".join(f"{f} string" for f in FIELDS)
+_RECORD_SCHEMA = """
+    seq decimal(29, 0), feed_idx bigint, ref_area string, measure string, time_period string,
+    obs_value string
+"""
 
 # The file's number, then the byte at which the task's share of it starts, then the row within the
 # task. The low 33 bits of Spark's row id count rows; its high bits follow file size, not name.
@@ -88,6 +89,7 @@ def _scan(
     files: list[tuple[FeedSpec, int, SharedPath]],
     multiline: bool,
 ) -> DataFrame:
+    fields = zip(layout.positions, RECORD_FIELDS, strict=True)
     rows = spark.read.csv(
         [file.literal_glob for _, _, file in files],
         schema=", ".join(f"c{index} string" for index in range(layout.width)),
@@ -95,7 +97,7 @@ def _scan(
         escape='"',
         multiLine=multiline,
     ).selectExpr(
-        *[f"c{index} AS {name}" for index, name in zip(layout.positions, FIELDS, strict=True)],
+        *[f"c{index} AS {name}" for index, name in fields],
         "_metadata.file_path AS _file",
         "_metadata.file_block_start AS _block_start",
         "monotonically_increasing_id() AS _row_id",
@@ -105,4 +107,4 @@ def _scan(
         [(file.uri, spec.feed_idx, file_no) for spec, file_no, file in files],
         "_file string, feed_idx bigint, _file_no int",
     )
-    return rows.join(listing, "_file").select(F.expr(_POSITION).alias("seq"), "feed_idx", *FIELDS)
+    return rows.join(listing, "_file").selectExpr(f"{_POSITION} AS seq", "feed_idx", *RECORD_FIELDS)

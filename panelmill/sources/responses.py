@@ -4,6 +4,7 @@ A response is parsed in the task that holds it, against its own header, so layou
 freely and a broken body affects no other.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from panelmill.feeds import FeedCatalog
 from panelmill.functions import csv_text
 from panelmill.functions.columns import evaluate_once
+from panelmill.schema import RECORD_FIELDS
 from panelmill.workspace import materialize
 
-# The record columns, in the order of ``FeedSpec.needed_columns``.
-FIELDS = ("ref_area", "measure", "time_period", "obs_value")
+# A Spark string has under 2^31 bytes, and a record takes at least two of them.
+MAX_RECORDS = 2**30
 
 
 def is_success(status: Column) -> Column:
@@ -28,14 +30,19 @@ def distinct_responses(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["response_id"])
 
 
-def check_headers(responses: DataFrame, feeds: FeedCatalog) -> DataFrame:
+def check_headers(
+    responses: DataFrame, feeds: FeedCatalog, fields: Sequence[str] = RECORD_FIELDS
+) -> DataFrame:
     """Compare each response's status and header with its feed's spec.
 
     Adds ``problem``, null for a usable response, the ``header``, the needed columns that it lacks
-    in ``missing``, and the index of each needed column in ``positions``.
+    in ``missing``, and the index of each of ``fields`` in ``positions``.
     """
     expected = feeds.attach(
-        responses, "needed array<string>", lambda spec: (spec.needed_columns,), "left"
+        responses,
+        "needed array<string>, wanted array<string>",
+        lambda spec: (spec.needed_columns, [spec.csv_column(field) for field in fields]),
+        "left",
     )
     return _with_header(expected).withColumns(_header_findings())
 
@@ -57,33 +64,41 @@ def _header_findings() -> dict[str, Column]:
         .when(header.isNull(), "empty")
         .when(F.size(missing) > 0, "missing_column")
     )
-    positions = F.transform(needed, lambda name: (F.array_position(header, name) - 1).cast("int"))
+    positions = F.expr("transform(wanted, name -> int(array_position(header, name) - 1))")
     return {"problem": problem, "missing": missing, "positions": positions}
 
 
-def read_fields(lines: DataFrame) -> DataFrame:
-    """Add the four needed fields of the CSV text in ``record``, found through ``positions``."""
+def read_fields(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Add ``fields`` from the CSV text in ``record``, found through ``positions``."""
     split = lines.withColumn("_fields", csv_text.split_fields(F.col("record")))
-    return split.select("*", _needed_fields()).drop("_fields")
+    return split.select("*", _picked(tuple(fields))).drop("_fields")
 
 
 @cache
-def _needed_fields() -> Column:
+def _picked(names: tuple[str, ...]) -> Column:
     fields, positions = F.col("_fields"), F.col("positions")
-    found = {name: csv_text.field_at(fields, positions[at]) for at, name in enumerate(FIELDS)}
+    found = {name: csv_text.field_at(fields, positions[at]) for at, name in enumerate(names)}
     return evaluate_once(**found)
 
 
-def scan_responses(responses: DataFrame, feeds: FeedCatalog) -> DataFrame:
+def scan_responses(
+    responses: DataFrame,
+    feeds: FeedCatalog,
+    fields: Sequence[str] = RECORD_FIELDS,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """One row per data record of the usable responses, with ``record_no`` counting from 1.
 
-    Fields are unquoted but not trimmed. Only empty or absent fields are null; ``NA`` is a code.
+    Args:
+        fields: The fields to read, by their names in the raw observations. They are unquoted but
+            not trimmed. Only empty or absent ones are null; ``NA`` is a code.
+        keep: Further columns of the response to repeat on each of its records.
     """
-    usable = check_headers(responses, feeds).where(F.col("problem").isNull())
+    usable = check_headers(responses, feeds, fields).where(F.col("problem").isNull())
     numbered = F.posexplode(csv_text.split_records(F.col("body"))).alias("record_no", "record")
-    lines = usable.select("response_id", "feed_idx", "positions", numbered)
-    return read_fields(lines.where(F.col("record_no") > 0)).select(
-        "response_id", F.col("record_no").cast("bigint"), "feed_idx", *FIELDS
+    lines = usable.select("response_id", "feed_idx", *keep, "positions", numbered)
+    return read_fields(lines.where(F.col("record_no") > 0), fields).select(
+        "response_id", F.col("record_no").cast("bigint"), "feed_idx", *keep, *fields
     )
 
 
@@ -93,7 +108,7 @@ def response_records(responses: DataFrame, feeds: FeedCatalog) -> DataFrame:
     A copy of a response repeats its records with the same ``seq`` and cannot change a winner, so
     only jobs that count records need :func:`distinct_responses`, which shuffles the bodies.
     """
-    seq = F.expr(f"response_id * {2**31}BD + record_no").cast("decimal(29, 0)")
+    seq = F.expr(f"response_id * {MAX_RECORDS}BD + record_no").cast("decimal(29, 0)")
     return scan_responses(responses, feeds).withColumn("seq", seq)
 
 

@@ -35,7 +35,17 @@ class Warehouse:
         self.folder = SharedPath(spark, folder)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet((self.folder / f"{name}.parquet").literal_glob)
+        return self.spark.read.parquet(self._path(name).literal_glob)
+
+    def has(self, name: str) -> bool:
+        return self._path(name).exists()
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add files to a table. To read them through the properties, open the folder anew."""
+        rows.write.mode("append").parquet(str(self._path(name)))
+
+    def _path(self, name: str) -> SharedPath:
+        return self.folder / f"{name}.parquet"
 
     @cached_property
     def feeds(self) -> FeedCatalog:

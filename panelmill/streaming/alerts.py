@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from panelmill.feeds import FeedCatalog
 from panelmill.operators.cleaning import eligible_records
 from panelmill.operators.reshape import finite_values
-from panelmill.operators.skew import salted_join
+from panelmill.operators.skew import estimate_sizes, salted_join
 from panelmill.paths import Location
 from panelmill.schema import CELL, FEED_KEY
 from panelmill.sources.versioned import VersionedTable
@@ -45,7 +45,7 @@ def follow_revisions(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as distinct:
-            sizes = distinct.groupBy(*CELL).agg(F.count("*").alias("n_records"))
+            sizes = estimate_sizes(distinct, CELL)
             compared = salted_join(distinct, known, CELL, sizes=sizes, spread_by="new_value")
             sharp = compared.where(F.abs(F.col("new_value") - F.col("stored_value")) > threshold)
             append_once(table, sharp.join(table.read(), _ALERT, "left_anti"), batch_id)

@@ -3,8 +3,10 @@ import json
 import pytest
 
 from panelmill.cli import main
+from panelmill.queries.upkeep import revision_history
 from panelmill.sources.panel_folder import COMPLETE, PanelFolder
 from panelmill.sources.service import FetchError
+from panelmill.sources.warehouse import Warehouse
 from tests.compare import assert_rows
 
 # Made-up answers of a statistics service.
@@ -47,6 +49,21 @@ def test_a_failed_download_stops_the_run_before_any_output(tmp_path, options):
     assert not (tmp_path / "out").exists()
 
 
+def test_downloads_and_archived_runs_add_up_to_a_revision_history(spark, tmp_path, options):
+    tables = str(tmp_path / "tables")
+    main(["download", "--tables", tables, *options[:2]])
+    main(["build", "--tables", tables, "--archive", tables, *options[2:]])
+    revised = ANSWERS["PRICES"].replace("\n2,2020,M,AA", "")
+    (tmp_path / "landed" / "PRICES" / "format=csv").write_text(revised)
+    main(["download", "--tables", tables])
+    main(["build", "--responses", tables, "--archive", tables, *options[2:]])
+
+    history = revision_history(spark, tables).where("country = 'AA'")
+    expected = [("JOBS", 1, 5.5, 2), ("PRICES", 1, 2.0, 1), ("PRICES", 2, 1.0, 1)]
+    assert_rows(history.select("indicator", "version", "value", "n_runs"), expected)
+    assert_rows(Warehouse(spark, tables).long(["PRICES"]), [("AA", 2020, "PRICES", 1.0)])
+
+
 def test_reports_are_listed_and_saved(spark, small_dir, tmp_path, capsys):
     main(["list"])
     assert "cleaning_funnel" in capsys.readouterr().out

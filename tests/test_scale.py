@@ -73,6 +73,11 @@ def test_text_is_parsed_once_and_reduced_before_the_shuffle(scattered, small_dir
     assert plan.count("RLIKE(obs_value") == 1
 
 
+def test_each_trend_is_computed_once(scattered, small_dir, plan_of):
+    plan = plan_of(QUERIES["trend_cycle_split"](scattered, small_dir))
+    assert (count_nodes("ArrowEvalPython", plan), count_nodes("Exchange", plan)) == (1, 2)
+
+
 def test_the_panels_of_a_run_need_no_further_shuffle(scattered, small_dir, plan_of):
     data = Warehouse(scattered, small_dir)
     tallies = by_country(tally_keys(valid_records(data.records, data.feeds)))
