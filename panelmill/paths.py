@@ -47,11 +47,6 @@ class SharedPath:
         """This path for Spark's readers, which would take brackets or stars in it as a pattern."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._location)
 
-    @property
-    def uri(self) -> str:
-        """The percent-encoded form in which Spark reports a listed file in ``_metadata``."""
-        return self._path.toUri().toString()
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -59,24 +54,9 @@ class SharedPath:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def data_files(self) -> list[SharedPath]:
-        """The folder's files in name order, without the hidden ones that Spark skips too."""
-        return [file for file in self._entries(folders=False) if file.name[0] not in "_."]
-
     def subfolders(self) -> list[SharedPath]:
-        return self._entries(folders=True)
-
-    def _entries(self, folders: bool) -> list[SharedPath]:
-        if not self.exists():
-            raise FileNotFoundError(self._location)
-        listed = self._fs.listStatus(self._path)
-        found = (entry.getPath().toString() for entry in listed if entry.isDirectory() == folders)
-        return [SharedPath(self.spark, location) for location in sorted(found)]
-
-    def read_start(self, limit: int) -> bytes:
-        """The first ``limit`` bytes, or the whole file if it is shorter."""
-        with closing(self._fs.open(self._path)) as stream:
-            return bytes(stream.readNBytes(limit))
+        listed = [entry for entry in self._fs.listStatus(self._path) if entry.isDirectory()]
+        return [self / entry.getPath().getName() for entry in listed]
 
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:

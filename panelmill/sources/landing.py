@@ -1,22 +1,22 @@
-"""Reading feeds from folders of headed CSV files, where file and record order decide duplicates."""
+"""Reading feeds from folders of headed CSV files, where file and record order decide duplicates.
 
-import csv
-import io
-from collections import defaultdict
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+Spark's reader binds all files of a scan to one column order, and cannot tell ``MEASURE`` from its
+label ``Measure``. So columns are read by position, and a first, light pass over the start of every
+file finds out which position holds what.
+"""
+
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from panelmill.feeds import FeedCatalog, FeedSpec
-from panelmill.paths import SharedPath
+from panelmill.functions.columns import any_of
+from panelmill.paths import Location, SharedPath
 from panelmill.schema import RECORD_FIELDS, MissingColumnError
-from panelmill.workspace import local_table, lookup_table
-
-MAX_HEADER_BYTES = 1 << 16
-HEADER_READERS = 16
+from panelmill.sources.responses import check_headers
+from panelmill.workspace import broadcast_if_small, local_table, materialize
 
 _RECORD_SCHEMA = """
     seq decimal(29, 0), feed_idx bigint, ref_area string, measure string, time_period string,
@@ -25,24 +25,18 @@ _RECORD_SCHEMA = """
 
 # The file's number, then the byte at which the task's share of it starts, then the row within the
 # task. The low 33 bits of Spark's row id count rows; its high bits follow file size, not name.
-_POSITION = f"""
-    CAST(_file_no * {2**74}BD + _block_start * {2**33}BD + (_row_id & {2**33 - 1})
-         AS DECIMAL(29, 0))
+_SEQ = f"""
+    CAST(file_no * {2**74}BD + block_start * {2**33}BD + (row_id & {2**33 - 1}) AS DECIMAL(29, 0))
 """
 
 
-class _Layout(NamedTuple):
-    width: int
-    positions: tuple[int, ...]
-
-
 def read_landed_feeds(
-    spark: SparkSession, folders: Mapping[int, str], feeds: FeedCatalog, multiline: bool = True
+    spark: SparkSession, folders: Mapping[int, Location], feeds: FeedCatalog, multiline: bool = True
 ) -> DataFrame:
     """The records in each feed's folder, with ``seq`` following file name and then record order.
 
-    Every field is read as text and only empty ones are null. Files may order their columns
-    differently: those with the same layout share one scan, whatever their feed.
+    Every field is read as text and only empty ones are null. Files may be compressed, and may
+    order their columns differently.
 
     Args:
         folders: The folder of each ``feed_idx``. A feed without one has no records.
@@ -52,59 +46,71 @@ def read_landed_feeds(
     Raises:
         MissingColumnError: If the header of any file lacks a column that its feed needs.
     """
-    files = [
-        (spec, file_no, file)
-        for spec in feeds
-        if spec.feed_idx in folders
-        for file_no, file in enumerate(SharedPath(spark, folders[spec.feed_idx]).data_files())
-    ]
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        layouts = list(pool.map(lambda entry: _read_layout(entry[2], entry[0]), files))
-    by_layout = defaultdict(list)
-    for layout, entry in zip(layouts, files, strict=True):
-        if layout:
-            by_layout[layout].append(entry)
-    scans = [_scan(spark, layout, entries, multiline) for layout, entries in by_layout.items()]
-    return reduce(DataFrame.unionByName, scans) if scans else local_table(spark, [], _RECORD_SCHEMA)
-
-
-def _read_layout(file: SharedPath, spec: FeedSpec) -> _Layout | None:
-    """Where the needed columns stand in a file, or ``None`` if it is empty.
-
-    Spark cannot bind them by name, as ``MEASURE`` and its label ``Measure`` differ only in case.
-    """
-    start = file.read_start(MAX_HEADER_BYTES).decode("utf-8-sig", "replace")
-    header = next(filter(None, csv.reader(io.StringIO(start, newline=""))), None)
-    if header is None:
-        return None
-    missing = [name for name in spec.needed_columns if name not in header]
-    if missing:
-        raise MissingColumnError(f"Missing from the header of {file}: {', '.join(missing)}")
-    return _Layout(len(header), tuple(header.index(name) for name in spec.needed_columns))
-
-
-def _scan(
-    spark: SparkSession,
-    layout: _Layout,
-    files: list[tuple[FeedSpec, int, SharedPath]],
-    multiline: bool,
-) -> DataFrame:
-    fields = zip(layout.positions, RECORD_FIELDS, strict=True)
+    landed = feeds.where(lambda spec: spec.feed_idx in folders)
+    paths = {s.feed_idx: SharedPath(spark, folders[s.feed_idx]).literal_glob for s in landed}
+    files = materialize(_list_files(spark, paths, landed)) if landed else None
+    if files is None or not (layouts := _layouts(files)):
+        return local_table(spark, [], _RECORD_SCHEMA)
+
+    width = 1 + max(map(max, layouts))
     rows = spark.read.csv(
-        [file.literal_glob for _, _, file in files],
-        schema=", ".join(f"c{index} string" for index in range(layout.width)),
+        sorted(set(paths.values())),
+        schema=", ".join(f"c{position} string" for position in range(width)),
         header=True,
         escape='"',
         multiLine=multiline,
     ).selectExpr(
-        *[f"c{index} AS {name}" for index, name in fields],
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _block_start",
-        "monotonically_increasing_id() AS _row_id",
+        "*",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block_start",
+        "monotonically_increasing_id() AS row_id",
     )
-    listing = lookup_table(
-        spark,
-        [(file.uri, spec.feed_idx, file_no) for spec, file_no, file in files],
-        "_file string, feed_idx bigint, _file_no int",
+    fields = [_field(at, layouts).alias(name) for at, name in enumerate(RECORD_FIELDS)]
+    placed = rows.join(broadcast_if_small(files.drop("missing")), "file")
+    return placed.select(F.expr(_SEQ).alias("seq"), "feed_idx", *fields)
+
+
+def _opening_lines(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
+    """The lines in the first block of each file. Any that cannot be a header is just '?'."""
+    line = F.col("value")
+    names_a_column = any_of(map(line.contains, spec.needed_columns))
+    return (
+        spark.read.text(path)
+        .where("_metadata.file_block_start = 0 AND value != ''")
+        .select(
+            F.lit(spec.feed_idx).cast("bigint").alias("feed_idx"),
+            F.col("_metadata.file_path").alias("file"),
+            F.when(names_a_column, line).otherwise("?").alias("body"),
+            F.monotonically_increasing_id().alias("row_id"),
+        )
     )
-    return rows.join(listing, "_file").selectExpr(f"{_POSITION} AS seq", "feed_idx", *RECORD_FIELDS)
+
+
+def _list_files(spark: SparkSession, paths: Mapping[int, str], feeds: FeedCatalog) -> DataFrame:
+    """Each non-empty file with its number within its feed and what its header says."""
+    headers = (
+        reduce(DataFrame.union, [_opening_lines(spark, paths[s.feed_idx], s) for s in feeds])
+        .groupBy("feed_idx", "file", "body")
+        .agg(F.min("row_id").alias("row_id"))
+        .groupBy("feed_idx", "file")
+        .agg(F.min_by("body", "row_id").alias("body"), F.lit(200).alias("status"))
+    )
+    name = F.expr("url_decode(replace(file, '+', '%2B'))")
+    file_no = F.row_number().over(Window.partitionBy("feed_idx").orderBy(name)).alias("file_no")
+    return check_headers(headers, feeds).select("feed_idx", "file", file_no, "positions", "missing")
+
+
+def _layouts(files: DataFrame) -> list[list[int]]:
+    """The distinct positions of the needed columns, after checking that no file lacks one."""
+    layouts = files.groupBy("positions", "missing").agg(F.min("file")).collect()
+    for _, missing, file in layouts:
+        if missing:
+            raise MissingColumnError(f"Missing from the header of {file}: {', '.join(missing)}")
+    return [layout.positions for layout in layouts]
+
+
+def _field(at: int, layouts: Sequence[Sequence[int]]) -> Column:
+    """The row's field number ``at``, from whichever column its file keeps that in."""
+    candidates = sorted({layout[at] for layout in layouts})
+    cases = " ".join(f"WHEN {position} THEN c{position}" for position in candidates)
+    return F.expr(f"CASE positions[{at}] {cases} END")

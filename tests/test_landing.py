@@ -1,3 +1,5 @@
+import gzip
+
 import pytest
 
 from panelmill import MissingColumnError
@@ -50,5 +52,17 @@ def test_a_header_without_a_needed_column_stops_the_job(spark, tmp_path):
         read_landed_feeds(spark, {0: land(tmp_path / "feed", files)}, FEEDS)
 
 
-def test_no_folders_give_no_records(spark):
+def test_a_header_counts_only_on_the_first_line(spark, tmp_path):
+    with pytest.raises(MissingColumnError, match="REF_AREA, MEASURE"):
+        read_landed_feeds(spark, {0: land(tmp_path / "feed", {"a": "A,M,1,2\n" + HEADER})}, FEEDS)
+
+
+def test_compressed_files_are_read_too(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER[:-1]},NOTE\nA,M,1,2,x\n".encode()))
+    rows = read_landed_feeds(spark, {0: tmp_path}, FEEDS).drop("seq")
+    assert rows.collect() == [(0, "A", "M", "1", "2")]
+
+
+def test_no_files_give_no_records(spark, tmp_path):
     assert read_landed_feeds(spark, {}, FEEDS).collect() == []
+    assert read_landed_feeds(spark, {0: tmp_path}, FEEDS).collect() == []
