@@ -27,6 +27,7 @@ from panelmill.workspace import release_scratch
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, then remove the intermediate tables that it made."""
     options = _parser().parse_args(argv)
     try:
         options.run(options)

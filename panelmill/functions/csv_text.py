@@ -33,6 +33,7 @@ def split_fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
+    """A field without its quotes, and with doubled quotes inside made single."""
     inside = F.regexp_extract(field, f'"({_IN_QUOTES})', 1)
     unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), unescaped).otherwise(field)

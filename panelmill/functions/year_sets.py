@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def era() -> Column:
+    """The era of the row's ``year``, to group by."""
     return F.expr("shiftright(year, 6) AS era")
 
 

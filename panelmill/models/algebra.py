@@ -44,6 +44,7 @@ def estimates(schema: str) -> Callable[[Callable[..., Iterable[tuple]]], Callabl
 
 
 def require(condition: bool, what: str) -> None:
+    """Give up on an estimate if the data lack ``what``."""
     if not condition:
         raise NotIdentifiedError(f"The estimate needs {what}")
 
@@ -136,9 +137,11 @@ class Moments:
 
     @property
     def magnitudes(self) -> np.ndarray:
+        """Each variable's sum of squares about zero."""
         return np.diag(self.scatter) + self.n_rows * self.means**2
 
     def intercept(self, slopes: np.ndarray) -> float:
+        """The intercept that puts a fit with ``slopes`` through the means."""
         return self.means[0] - slopes @ self.means[1:]
 
     def least_squares(self) -> tuple[np.ndarray, float]:

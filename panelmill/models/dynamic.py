@@ -65,7 +65,8 @@ def difference_gmm(
 
     A small ``hansen_p_value`` casts doubt on the instruments. Differenced errors should be
     correlated at one year's distance (``ar1``) but not at two (``ar2``). ``wide`` may have missing
-    cells: a year that lacks a regressor still serves as an instrument.
+    cells: a year that lacks a regressor still serves as an instrument. There are no rows if there
+    are fewer countries than instruments, as the second step's weights do not exist then.
     """
     if max_lag < 3:
         raise ValueError("max_lag must be at least 3, or no restriction is left to test")

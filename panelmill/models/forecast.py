@@ -66,12 +66,14 @@ class ForecastModel:
         )
 
     def predict(self, cases: DataFrame) -> DataFrame:
+        """Add ``predicted`` to the result of :func:`forecast_cases`."""
         change = weighted_sum(self.weights.values(), map(quoted, self.weights))
         forecast = F.expr(f"baseline + {number(self.intercept)} + {change}")
         predicted = F.when(is_finite(forecast), forecast).otherwise(F.col("baseline"))
         return cases.select(*_CASE_COLUMNS, predicted.alias("predicted"))
 
     def save(self, file: SharedPath) -> None:
+        """Write the model to a new JSON file."""
         file.create(json.dumps(asdict(self), indent=2))
 
     @classmethod

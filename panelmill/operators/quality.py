@@ -13,6 +13,7 @@ from panelmill.workspace import materialize
 
 
 def table_shape(table: DataFrame) -> DataFrame:
+    """One row with the table's numbers of rows and columns."""
     n_cols = F.lit(len(table.columns)).cast("bigint")
     return table.agg(F.count("*").alias("n_rows"), n_cols.alias("n_cols"))
 
@@ -25,6 +26,7 @@ def surplus_rows(table: DataFrame, group: Sequence[str], key: Sequence[str] = CE
 
 
 def year_coverage(table: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group, the first year, the last year and the number of rows that have a year."""
     return table.groupBy(*group).agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),

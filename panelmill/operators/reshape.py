@@ -116,4 +116,5 @@ def finite_cases(wide: DataFrame, required: Sequence[str] | None = None) -> Data
 
 
 def finite_values(long: DataFrame) -> DataFrame:
+    """The rows of a long table whose value is neither infinite nor NaN."""
     return long.where(is_finite(F.col("value")))

@@ -136,5 +136,6 @@ def derive_panels(tallies: DataFrame, feeds: FeedCatalog, indicators: Sequence[s
 
 
 def write_charts(long: DataFrame, folder: PanelFolder) -> None:
+    """Write the chart lines, and then the axes that match their country numbers."""
     lines = folder.write_traces(charts.traces(long))
     folder.write_table(charts.axes(charts.index_of_traces(lines)), AXES)

@@ -9,6 +9,7 @@ CORE = ", ".join(CORE_INDICATORS)
 
 
 def trimmed(text: str) -> str:
+    """The SQL for ``text`` without Unicode white space at its ends."""
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
@@ -17,6 +18,7 @@ def _number(text: str) -> str:
 
 
 def pivoted(indicators: tuple[str, ...], aggregate: str = "max(value)") -> str:
+    """The SQL for one column per indicator."""
     return ", ".join(f"{aggregate} FILTER (indicator = '{name}') AS {name}" for name in indicators)
 
 

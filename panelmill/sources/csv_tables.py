@@ -20,6 +20,7 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
 def csv_writer(table: DataFrame) -> DataFrameWriter:
+    """A writer that keeps the order of the rows and the padding of their text."""
     return table.write.format("csv").options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,

@@ -66,6 +66,8 @@ def with_csv_format(url: Column) -> Column:
 
 
 class Service(Protocol):
+    """Whatever answers requests: the live service, or a recording of it."""
+
     def answer(self, requests: DataFrame) -> DataFrame:
         """One response for each of the distinct ``requests``."""
 

@@ -111,15 +111,18 @@ class VersionedTable:
         return part
 
     def read_parts(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of some parts, whether or not a version uses them."""
         if not parts:
             return local_table(self.spark, [], schema)
         paths = [(self.root / part).literal_glob for part in parts]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def replace_with_part(self, part: str, schema: StructType, **note: object) -> None:
+        """:meth:`replace`, for rows that were staged before."""
         self._publish(replace(self._empty(schema), base=[part], note=note))
 
     def upsert_part(self, part: str, schema: StructType, **note: object) -> None:
+        """:meth:`upsert`, for rows that were staged before."""
         current = self._current(schema)
         if not current.key:
             raise ValueError(f"{self.root} has no key; append the rows instead")

@@ -67,6 +67,7 @@ class Warehouse:
 
     @cached_property
     def records(self) -> DataFrame:
+        """The raw observations, with each feed's measure code in one column."""
         return project_records(self.raw, self.feeds)
 
     def eligible(self, indicators: Sequence[str] | None = None) -> DataFrame:
@@ -75,6 +76,7 @@ class Warehouse:
         return eligible_records(self.records, feeds)
 
     def long(self, indicators: Sequence[str] | None = None) -> DataFrame:
+        """The long panel of the raw observations, for all or some indicators."""
         return long_panel(self.eligible(indicators))
 
     def wide(self) -> DataFrame:
@@ -90,6 +92,7 @@ class Warehouse:
         return finite_cases(self.wide_of(CORE_INDICATORS))
 
     def stored(self) -> DataFrame:
+        """The latest archived value of every cell."""
         return stored_panel(self.archive)
 
     def raw_stream(self) -> DataFrame:

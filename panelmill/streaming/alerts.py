@@ -32,6 +32,7 @@ def follow_revisions(
 
     Repeats are removed within each batch and then against the alerts already raised. Spark's
     streaming de-duplication would send every copy of a much-repeated figure to the same task.
+    Every batch reads ``stored``, so for a long-running stream it should be a written table.
     """
     # Adding zero turns -0.0 into 0.0, so that the two raise a single alert.
     figures = finite_values(eligible_records(records, feeds)).select(

@@ -37,10 +37,12 @@ class ResponseIngest:
         self.taken = _table(folder / "taken", "response_id bigint")
 
     def follow(self, responses: DataFrame) -> StreamJob:
+        """The job that ingests a stream of responses. Draining it returns ``records``."""
         needed = responses.select("response_id", "feed_idx", "status", "body")
         return StreamJob(needed, self.records, self.write_batch)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Ingest the responses of one batch that have not been taken before."""
         new = distinct_responses(batch).join(self.taken.read(), "response_id", "left_anti")
         with cached(self._lines(new)) as lines:
             is_header = F.col("record_no").eqNullSafe(0)
