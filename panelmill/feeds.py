@@ -6,7 +6,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import asdict, dataclass, fields, replace
 from posixpath import splitext
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -151,10 +151,9 @@ class FeedCatalog:
         """Record the cleaning rules in a job's folder, or check that they are those recorded.
 
         A job that continues earlier work would otherwise mix winners chosen by different rules.
+        What the feeds ask the service for may change.
         """
-        rules = json.dumps(
-            [[s.feed_idx, s.indicator_col, s.keep_if_indicator_in, s.final_indicator] for s in self]
-        )
+        rules = json.dumps([asdict(replace(spec, url="", key_dimensions=())) for spec in self])
         record = folder / "_feeds.json"
         if not record.exists():
             record.create(rules)

@@ -73,7 +73,7 @@ class WithinFit:
     Attributes:
         rows: The sample with its means and deviations, saved for further passes.
         gram: Cross products of the deviations, response first.
-        magnitudes: Sums of squares of the variables themselves.
+        magnitudes: Sums of squares of the variables themselves, over the rows that deviate.
         bread: The inverse of the regressors' part of ``gram``.
     """
 
@@ -93,7 +93,7 @@ class WithinFit:
         gram, (magnitudes,), ((n_rows, n_countries),) = sum_products(
             rows,
             (deviations, deviations),
-            totals(*[f"{value} * {value}" for value in model.terms("v")]),
+            totals(*[f"IF(d{at} = 0, 0, v{at} * v{at})" for at in range(len(deviations))]),
             totals("1", "int(is_first)"),
         )
         bread = invert(gram[1:, 1:], magnitudes[1:])

@@ -56,10 +56,12 @@ def regress_huber(
     require(ssr > NOISE * fit.magnitudes[0], "residuals that are not all zero")
     threshold = HUBER_TUNING * math.sqrt(ssr / fit.n_rows)
 
+    # For a very close fit, floating-point error sets how small a step can get.
+    negligible = max(fit.n_rows * (tolerance * threshold) ** 2, 1e-6 * NOISE * fit.magnitudes[0])
     best = _try(fit, fit.slopes, threshold)
     for _ in range(max_iterations):
         safe_step = np.linalg.solve(best.weighted_gram, best.descent)
-        if safe_step @ fit.gram[1:, 1:] @ safe_step <= fit.n_rows * (tolerance * threshold) ** 2:
+        if safe_step @ fit.gram[1:, 1:] @ safe_step <= negligible:
             break
         best = _newton(fit, best, threshold) or _try(fit, best.slopes + safe_step, threshold)
     else:

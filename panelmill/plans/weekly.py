@@ -8,7 +8,7 @@ note is its log entry: a load and the record that it is finished cannot part.
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,23 +29,25 @@ def load_weeks(
     """Apply, in time order, the loads of all weeks after the last finished one.
 
     A backlog of many weeks costs one pass: a running winner per cell gives the changes of every
-    load at once, and the loads are then committed one after the other.
+    load at once, and the loads are then committed one after the other. A record that is appended
+    after its own week was loaded is known by its higher ``seq`` and goes into the next load.
 
     Args:
         today: Leave out its week and later ones, for which records may still arrive.
     """
     table = VersionedTable(records.sparkSession, root, CELL)
     feeds.pin_to(table.root)
-    if last_week := table.note.get("week_start"):
-        records = records.where(_fetched_since(date.fromisoformat(last_week) + timedelta(weeks=1)))
+    last_seq = records.agg(F.max("seq")).first()[0]
+    pending = _pending(records.where(F.col("seq") <= last_seq), table.note)
     if today:
-        records = records.where(~_fetched_since(today - timedelta(days=today.weekday())))
+        pending = pending.where(F.col("week_start") <= today - timedelta(weeks=1))
 
-    changes = _changes(eligible_records(records, feeds), table)
+    changes = _changes(eligible_records(pending, feeds), table)
     part = table.stage(changes, partition_by=["week_start"])
     stored = StructType([changes.schema[name] for name in (*CELL, "value", "precedence")])
     for week, counts in sorted(_count(table.read_parts([part], changes.schema)).items()):
-        table.upsert_part(f"{part}/week_start={week}", stored, week_start=week, counts=counts)
+        note = {"week_start": week, "last_seq": int(last_seq), "counts": counts}
+        table.upsert_part(f"{part}/week_start={week}", stored, **note)
     return table
 
 
@@ -61,14 +63,20 @@ def load_log(table: VersionedTable) -> DataFrame:
     return local_table(table.spark, rows, f"week_start date, indicator string, {numbers}")
 
 
-def _fetched_since(day: date) -> Column:
-    return F.col("fetched_at") >= F.lit(day.isoformat()).cast("timestamp_ntz")
+def _pending(records: DataFrame, last_load: dict) -> DataFrame:
+    """The records that no finished load has seen, each with the ``week_start`` of its load."""
+    week = F.trunc(F.col("fetched_at").cast("date"), "week")
+    if not last_load:
+        return records.withColumn("week_start", week)
+    next_week = F.lit(date.fromisoformat(last_load["week_start"]) + timedelta(weeks=1))
+    is_later = F.col("fetched_at") >= next_week.cast("timestamp_ntz")
+    unseen = records.where(is_later | (F.col("seq") > last_load["last_seq"]))
+    return unseen.withColumn("week_start", F.greatest(week, next_week))
 
 
 def _changes(eligible: DataFrame, table: VersionedTable) -> DataFrame:
     """For each week and cell that it touches, the winner after that load and the value before."""
-    week_start = F.trunc(F.col("fetched_at").cast("date"), "week").alias("week_start")
-    loads = eligible.groupBy(*CELL, week_start).agg(
+    loads = eligible.groupBy(*CELL, "week_start").agg(
         winning("value").alias("value"),
         F.max("precedence").alias("precedence"),
         F.count("*").alias("n_rows"),

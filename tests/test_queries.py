@@ -1,4 +1,4 @@
-"""Every query that has SQL beside it must give exactly what DuckDB gives for that SQL."""
+"""Each query with SQL beside it gives what DuckDB gives. The others survive extreme input."""
 
 import sys
 from collections.abc import Iterator
@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from panelmill.cli import find_queries
+from tests import samples
 from tests.compare import assert_matches_sql
 
 QUERIES = find_queries()
@@ -49,3 +50,22 @@ def test_query_matches_its_sql(comparisons: dict[tuple, Future], name: str, tabl
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.fixture(scope="module")
+def overflowing_dir(tmp_path_factory):
+    """Awkward tables in which some figures are so large that their squares overflow."""
+    tables = samples.awkward_tables()
+    for row in tables["raw_observations"][::37]:
+        row["obs_value"] = "1.7e308"
+    for row in tables["panel_archive"][::37]:
+        row["value"] = 1.7e308
+    return samples.write_tables(tmp_path_factory.mktemp("overflowing"), **tables)
+
+
+def test_no_figure_makes_the_other_queries_fail(spark, overflowing_dir):
+    def run(name):
+        return QUERIES[name](spark.newSession(), overflowing_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        assert all(result.num_columns for result in pool.map(run, QUERIES.keys() - SQL.keys()))

@@ -95,6 +95,21 @@ def test_slopes_that_are_not_unique_give_no_rows(spark, panel, estimator):
     assert estimator(to_spark(spark, collinear)).collect() == []
 
 
+def test_a_huge_lone_row_does_not_hide_the_variation_of_the_others(spark, panel):
+    lone = panel.head(1).assign(country="lone", **dict.fromkeys(CORE_INDICATORS, 1e300))
+    slopes = [
+        fixed_effects.regress(to_spark(spark, rows)).select("term", "coefficient")
+        for rows in (panel, pd.concat([panel, lone]))
+    ]
+    assert_rows(slopes[1], rows_of(slopes[0]))
+
+
+def test_the_huber_fit_settles_on_a_very_close_fit(spark, panel):
+    close = panel.assign(**{Y: panel[X] @ [0.1, 0.2, 0.3] + 1e-10 * panel[Y]})
+    slopes = regress_huber(to_spark(spark, close)).select("term", "coefficient")
+    assert_rows(slopes, zip(X, [0.1, 0.2, 0.3], strict=True))
+
+
 def test_one_country_has_slopes_but_no_clustered_errors(spark):
     single = to_spark(spark, simulated_panel(n_countries=1, n_years=12))
     assert fixed_effects.regress(single).collect() == []

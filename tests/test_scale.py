@@ -12,10 +12,12 @@ from panelmill.cli import find_queries
 from panelmill.operators.cleaning import valid_records
 from panelmill.operators.dedup import tally_keys
 from panelmill.operators.ordering import number_rows, rank_descending
-from panelmill.operators.skew import salted_join
+from panelmill.operators.skew import RECORDS_PER_SHARE, salted_join
 from panelmill.plans.build import by_country, derive_panels
+from panelmill.queries import audits, streams
 from panelmill.sources.warehouse import Warehouse
-from tests.compare import assert_rows, rows_of
+from tests import samples
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 QUERIES = find_queries()
 
@@ -99,6 +101,32 @@ def test_a_salted_join_is_exact_and_spreads_a_crowded_key(scattered, how):
     assert max(row["count"] for row in per_task.collect()) < 2500
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """Tables in which a single key holds most of the records, nearly all with different values."""
+    tables = samples.awkward_tables()
+    raw, n_copies = tables["raw_observations"], 3 * RECORDS_PER_SHARE
+    key = {"feed_idx": 1, "ref_area": "HOT", "time_period": "2020"}
+    raw += [raw[n % 99] | key | {"seq": n, "obs_value": str(n % 14_000)} for n in range(n_copies)]
+    cell = {"country": "HOT", "indicator": "CPI_YOY", "year": 2020, "value": 7.0}
+    tables["panel_archive"].append(tables["panel_archive"][0] | cell)
+    return samples.write_tables(tmp_path_factory.mktemp("crowded"), **tables)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (audits.rejected_rows, audits.REJECTED_ROWS_SQL),
+        (audits.panel_lineage, audits.PANEL_LINEAGE_SQL),
+        (audits.order_dependent_cells, audits.ORDER_DEPENDENT_CELLS_SQL),
+        (streams.stream_revision_alerts, streams.STREAM_REVISION_ALERTS_SQL),
+    ],
+    ids=["rejected", "lineage", "order", "alerts"],
+)
+def test_jobs_that_salt_a_crowded_key_stay_exact(scattered, crowded_dir, query, sql):
+    assert_matches_sql(query(scattered, crowded_dir), sql, crowded_dir)
+
+
 def test_distributed_numbers_and_ranks_equal_those_of_a_window(scattered):
     rows = scattered.range(3000).selectExpr(
         "IF(id % 5 = 0, id % 3, 9) AS g", "id", "double(IF(id % 4 < 3, 0, hash(id) % 20)) AS value"

@@ -1,6 +1,6 @@
 """Lasting tables, and the jobs that keep them current."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -16,7 +16,7 @@ from panelmill.sources.versioned import VersionedTable
 from panelmill.sources.warehouse import Warehouse
 from panelmill.workspace import local_table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.samples import LONG
+from tests.samples import CORE_FEEDS, LONG, RECORDS
 
 STORED = [("A", "X", 2020, 1.0), ("A", "X", 2021, 0.0), ("B", "X", 2020, 3.0)]
 UPDATE = [("A", "X", 2020, 1.5), ("A", "X", 2021, -0.0), ("C", "X", 2020, 4.0)]
@@ -120,3 +120,16 @@ def test_weekly_loads_continue_after_a_stop(spark, awkward_dir, tmp_path):
 
     data.records = data.records.where("fetched_at < TIMESTAMP_NTZ '2026-04-06'")
     assert_rows(table.read(version=3).select(*LONG_COLUMNS), rows_of(data.long()))
+
+
+def test_a_record_that_arrives_after_its_week_goes_into_the_next_load(spark, tmp_path):
+    def load(n_arrived, today):
+        rows = [(seq, 0, "A", "M", "2020", str(seq), datetime(2026, 3, 5 - seq)) for seq in (1, 2)]
+        records = local_table(spark, rows[:n_arrived], f"{RECORDS}, fetched_at timestamp_ntz")
+        return weekly.load_weeks(records, CORE_FEEDS, tmp_path, today)
+
+    assert load(1, today=date(2026, 3, 9)).version == load(2, today=date(2026, 3, 15)).version == 1
+    table = load(2, today=date(2026, 3, 16))
+    assert table.read().first().value == 2.0
+    log = weekly.load_log(table).select("week_start", "n_inserted", "n_updated")
+    assert_rows(log, [(date(2026, 3, 2), 1, 0), (date(2026, 3, 9), 0, 1)])
