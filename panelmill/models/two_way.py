@@ -17,6 +17,7 @@ from panelmill.models.algebra import (
     ConvergenceError,
     estimates,
     invert,
+    number,
     sum_products,
     totals,
 )
@@ -44,7 +45,7 @@ def regress_two_way(
     """The least-squares slopes with one effect per country and one per year.
 
     Up to ``max_direct_years``, the year effects come from one system with a row per year. Beyond,
-    year and country means are swept out in turn until nothing is left of them.
+    they are swept out iteratively until no year has a mean left.
 
     Raises:
         ConvergenceError: If ``max_sweeps`` are not enough.
@@ -120,13 +121,34 @@ def _year_overlap(rows: DataFrame, years: np.ndarray) -> np.ndarray:
 
 
 def _sweep(fit: WithinFit, max_sweeps: int) -> DataFrame:
-    """Alternating projections. Each sweep is written out, so the lineage does not grow."""
-    rows, model = fit.rows, fit.model
-    squares = [f"n_rows * effects[{at}] * effects[{at}]" for at in range(len(fit.magnitudes))]
+    """Take the year effects off by conjugate gradients, with nothing per year held in one place.
+
+    Each sweep moves the deviations along a direction ``q``, made of their year means and the last
+    direction. It is written out, so the lineage does not grow.
+    """
+    deviations, places = fit.model.terms("d"), range(len(fit.gram))
+    rows = fit.rows.withColumns(dict.fromkeys(fit.model.terms("q"), F.lit(0.0)))
+    left_before = np.zeros(len(places))
     for _ in range(max_sweeps):
-        means = materialize(_year_means(rows, model))
-        ((left,),) = sum_products(means, totals(*squares))
-        if (left <= NOISE * fit.magnitudes).all():
+        means = materialize(_year_means(rows, fit.model))
+        ((left,),) = sum_products(means, (["n_rows"], [f"pow(effects[{at}], 2)" for at in places]))
+        left[left <= NOISE * fit.magnitudes] = 0
+        if not left.any():
             return rows
-        rows = materialize(_take_off(rows, means, model))
+        directions = [
+            f"effects[{at}] - avg(effects[{at}]) OVER (PARTITION BY country)"
+            f" + {kept} * q{at} AS q{at}"
+            for at, kept in enumerate(_ratios(left, left_before))
+        ]
+        joined = rows.join(means, "year")
+        rows = materialize(joined.selectExpr("country", "year", *deviations, *directions))
+        ((lengths,),) = sum_products(rows, totals(*[f"q{at} * q{at}" for at in places]))
+        steps = enumerate(_ratios(left, lengths))
+        rows = rows.withColumns({f"d{at}": F.expr(f"d{at} - {step} * q{at}") for at, step in steps})
+        left_before = left
     raise ConvergenceError(f"Year and country effects did not settle in {max_sweeps} sweeps")
+
+
+def _ratios(above: np.ndarray, below: np.ndarray) -> list[str]:
+    """The quotients as SQL literals, with 0 for a variable that has nothing left to divide by."""
+    return [number(a / b if b else 0) for a, b in zip(above, below, strict=True)]

@@ -33,14 +33,14 @@ def project_records(raw: DataFrame, feeds: FeedCatalog) -> DataFrame:
     """Turn a table of raw observations into records, with each feed's code in ``measure``."""
     by_transaction = feeds.by_transaction()
     needed = ["seq", "feed_idx", "ref_area", "time_period", "obs_value"]
-    measure = F.lit(None).cast("string")
-    if len(by_transaction) < len(feeds):
-        needed.append("measure")
-        measure = F.col("measure")
-    if by_transaction:
-        needed.append("transaction")
-        measure = F.when(by_transaction.owns_row(), F.col("transaction")).otherwise(measure)
-    require_columns(raw, needed, "the raw observations")
+    if not by_transaction:
+        code_columns, measure = ["measure"], F.col("measure")
+    elif len(by_transaction) == len(feeds):
+        code_columns, measure = ["transaction"], F.col("transaction")
+    else:
+        code_columns, is_transaction = ["measure", "transaction"], by_transaction.owns_row()
+        measure = F.when(is_transaction, F.col("transaction")).otherwise(F.col("measure"))
+    require_columns(raw, needed + code_columns, "the raw observations")
     return raw.withColumn("measure", measure).drop("transaction")
 
 

@@ -38,6 +38,11 @@ class SharedPath:
     def name(self) -> str:
         return self._location.rpartition("/")[2]
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's listings give it."""
+        return self._fs.makeQualified(self._path).toString()
+
     @property
     def parent(self) -> SharedPath:
         return SharedPath(self.spark, self._fs.makeQualified(self._path).getParent().toString())

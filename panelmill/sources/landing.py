@@ -6,12 +6,11 @@ file finds out which position holds what.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelmill.feeds import FeedCatalog, FeedSpec
+from panelmill.feeds import FeedCatalog
 from panelmill.functions.columns import any_of
 from panelmill.paths import Location, SharedPath
 from panelmill.schema import RECORD_FIELDS, MissingColumnError
@@ -47,14 +46,14 @@ def read_landed_feeds(
         MissingColumnError: If the header of any file lacks a column that its feed needs.
     """
     landed = feeds.where(lambda spec: spec.feed_idx in folders)
-    paths = {s.feed_idx: SharedPath(spark, folders[s.feed_idx]).literal_glob for s in landed}
+    paths = {spec.feed_idx: SharedPath(spark, folders[spec.feed_idx]) for spec in landed}
     files = materialize(_list_files(spark, paths, landed)) if landed else None
     if files is None or not (layouts := _layouts(files)):
         return local_table(spark, [], _RECORD_SCHEMA)
 
     width = 1 + max(map(max, layouts))
     rows = spark.read.csv(
-        sorted(set(paths.values())),
+        _globs(paths),
         schema=", ".join(f"c{position} string" for position in range(width)),
         header=True,
         escape='"',
@@ -70,40 +69,40 @@ def read_landed_feeds(
     return placed.select(F.expr(_SEQ).alias("seq"), "feed_idx", *fields)
 
 
-def _opening_lines(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
-    """The lines in the first block of each file. Any that cannot be a header is just '?'."""
-    line = F.col("value")
-    names_a_column = any_of(map(line.contains, spec.needed_columns))
-    return (
-        spark.read.text(path)
+def _list_files(
+    spark: SparkSession, paths: Mapping[int, SharedPath], feeds: FeedCatalog
+) -> DataFrame:
+    """Each non-empty file with its feed, its number within the feed and what its header says."""
+    line, needed = F.col("value"), sorted({name for spec in feeds for name in spec.needed_columns})
+    # Lines that cannot be a header all count as '?', which leaves a few groups per file.
+    candidate = F.when(any_of(map(line.contains, needed)), line).otherwise("?").alias("body")
+    headers = (
+        spark.read.text(_globs(paths), recursiveFileLookup=True)
         .where("_metadata.file_block_start = 0 AND value != ''")
-        .select(
-            F.lit(spec.feed_idx).cast("bigint").alias("feed_idx"),
-            F.col("_metadata.file_path").alias("file"),
-            F.when(names_a_column, line).otherwise("?").alias("body"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
+        .selectExpr("value", "_metadata.file_path AS file", "monotonically_increasing_id() AS id")
+        .groupBy("file", candidate)
+        .agg(F.min("id").alias("id"))
+        .groupBy("file")
+        .agg(F.min_by("body", "id").alias("body"), F.lit(200).alias("status"))
+        .withColumn("name", F.expr("url_decode(replace(file, '+', '%2B'))"))
+        .withColumn("folder", F.regexp_replace("name", "/[^/]*$", ""))
     )
+    owners = feeds.lookup(spark, "folder string", lambda spec: (paths[spec.feed_idx].qualified,))
+    checked = check_headers(headers.join(F.broadcast(owners), "folder", "left"), feeds)
+    file_no = F.row_number().over(Window.partitionBy("feed_idx").orderBy("name")).alias("file_no")
+    return checked.select("feed_idx", "file", file_no, "positions", "missing")
 
 
-def _list_files(spark: SparkSession, paths: Mapping[int, str], feeds: FeedCatalog) -> DataFrame:
-    """Each non-empty file with its number within its feed and what its header says."""
-    headers = (
-        reduce(DataFrame.union, [_opening_lines(spark, paths[s.feed_idx], s) for s in feeds])
-        .groupBy("feed_idx", "file", "body")
-        .agg(F.min("row_id").alias("row_id"))
-        .groupBy("feed_idx", "file")
-        .agg(F.min_by("body", "row_id").alias("body"), F.lit(200).alias("status"))
-    )
-    name = F.expr("url_decode(replace(file, '+', '%2B'))")
-    file_no = F.row_number().over(Window.partitionBy("feed_idx").orderBy(name)).alias("file_no")
-    return check_headers(headers, feeds).select("feed_idx", "file", file_no, "positions", "missing")
+def _globs(paths: Mapping[int, SharedPath]) -> list[str]:
+    return sorted({path.literal_glob for path in paths.values()})
 
 
 def _layouts(files: DataFrame) -> list[list[int]]:
     """The distinct positions of the needed columns, after checking that no file lacks one."""
     layouts = files.groupBy("positions", "missing").agg(F.min("file")).collect()
     for _, missing, file in layouts:
+        if missing is None:
+            raise ValueError(f"{file} does not lie directly in the folder of a feed")
         if missing:
             raise MissingColumnError(f"Missing from the header of {file}: {', '.join(missing)}")
     return [layout.positions for layout in layouts]

@@ -57,6 +57,12 @@ def test_a_header_counts_only_on_the_first_line(spark, tmp_path):
         read_landed_feeds(spark, {0: land(tmp_path / "feed", {"a": "A,M,1,2\n" + HEADER})}, FEEDS)
 
 
+def test_files_in_subfolders_are_not_silently_left_out(spark, tmp_path):
+    land(tmp_path / "older", {"a.csv": HEADER})
+    with pytest.raises(ValueError, match="directly in the folder"):
+        read_landed_feeds(spark, {0: tmp_path}, FEEDS)
+
+
 def test_compressed_files_are_read_too(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER[:-1]},NOTE\nA,M,1,2,x\n".encode()))
     rows = read_landed_feeds(spark, {0: tmp_path}, FEEDS).drop("seq")

@@ -179,6 +179,16 @@ def test_sweeping_finds_the_same_two_way_fit_or_says_that_it_did_not(spark):
         regress_two_way(to_spark(spark, panel), max_direct_years=1, max_sweeps=1)
 
 
+def test_thousands_of_weakly_linked_years_are_swept_out_quickly(spark):
+    panel = simulated_panel(n_countries=25, n_years=12, missing=0.03)
+    strays = simulated_panel(n_countries=3000, n_years=1, missing=0, seed=2)
+    strays = strays.assign(country="C0", year=range(3000, 6000))
+    # A year with a single row is fitted perfectly and changes neither slopes nor residuals.
+    expected = [(*row[:3], len(panel) + 3000, 25, 3012) for row in two_way_rows(panel)]
+    with_strays = to_spark(spark, pd.concat([panel, strays]))
+    assert_rows(regress_two_way(with_strays, max_sweeps=25), expected)
+
+
 def test_a_regressor_that_the_effects_explain_has_no_two_way_slope(spark, panel):
     common = panel.assign(RATE=np.sin(panel.year) + panel.country.str.len() / 3)
     assert regress_two_way(to_spark(spark, common)).collect() == []
