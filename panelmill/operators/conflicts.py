@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelmill.functions.codes import normalize_code
 from panelmill.functions.numbers import is_finite
 from panelmill.operators.dedup import winning
-from panelmill.operators.skew import salted_join
+from panelmill.operators.skew import RECORDS_PER_SHARE, salted_join
 from panelmill.schema import CELL, FEED_KEY, SERIES
 from panelmill.workspace import materialize
 
@@ -29,7 +29,7 @@ def contested_cells(eligible: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy(*CELL).orderBy("feed_idx", "priority")
     is_best_of_feed = ~F.lag("feed_idx").over(in_order).eqNullSafe(F.col("feed_idx"))
-    cell = Window.partitionBy(*CELL)
+    contenders = Window.partitionBy(*CELL, "contends")
     summary = {
         "n_rows": F.sum("n_records"),
         "n_feeds": F.count("*"),
@@ -37,15 +37,15 @@ def contested_cells(eligible: DataFrame) -> DataFrame:
         "max_value": F.max("high"),
         "chosen": F.max_by("choice", "feed_idx"),
     }
-    key = [*FEED_KEY, "priority"]
-    contenders = materialize(
+    key, is_disputed = [*FEED_KEY, "priority"], F.expr("contends AND min_value < max_value")
+    notable = materialize(
         sources.withColumn("contends", is_best_of_feed)
-        .where("contends")
-        .select(*key, "n_records", *[total.over(cell).alias(n) for n, total in summary.items()])
-        .where("min_value < max_value")
+        .withColumns({name: total.over(contenders) for name, total in summary.items()})
+        .where(is_disputed | (F.col("n_records") > RECORDS_PER_SHARE))
+        .select(*key, "n_records", "contends", *summary)
     )
     counted = (
-        salted_join(eligible, contenders, key)
+        salted_join(eligible, notable.where(is_disputed), key, sizes=notable)
         .groupBy(*CELL, *summary)
         .agg(F.count_distinct("value").alias("n_values"))
     )

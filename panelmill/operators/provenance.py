@@ -123,10 +123,10 @@ def cell_lineage(eligible: DataFrame, feeds: FeedCatalog) -> DataFrame:
         .select(*CELL, "origin.*", "n_records", "n_feeds", "in_doubt")
     )
     doubtful = materialize(cells.where("in_doubt"))
-    chosen = doubtful.selectExpr(*FEED_KEY, "value AS kept", "fetched_at AS kept_at", "n_records")
+    chosen = doubtful.select(*CELL, F.struct("feed_idx", "fetched_at", "value").alias("kept"))
     passed_over = (
-        salted_join(eligible, chosen, FEED_KEY)
-        .where("fetched_at > kept_at AND value != kept")
+        salted_join(eligible, chosen, CELL, sizes=cells)
+        .where("feed_idx = kept.feed_idx AND fetched_at > kept.fetched_at AND value != kept.value")
         .select(*CELL, F.lit(True).alias("newer_differs"))
         .distinct()
     )

@@ -34,8 +34,8 @@ def salted_join(
 
     Args:
         facts: At most one row per key.
-        sizes: Each key's ``n_records``. By default they are read from ``facts``, which should then
-            be a written table, as it is read twice.
+        sizes: The ``n_records`` of every crowded key, also of those without a fact, whose records
+            are shuffled all the same. By default ``facts`` serves, and is then read twice.
         spread_by: A column in which the records of a key differ.
     """
     spark = records.sparkSession
