@@ -52,6 +52,17 @@ def starts_of_runs(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def count_in_rows(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a row and a hash, and how often each occurs. Sorted rows stay so."""
+    pairs = combine(hashes, rows)
+    order = np.argsort(pairs)
+    firsts = np.flatnonzero(starts_of_runs(pairs[order]))
+    counts = np.zeros(len(pairs), np.int32)
+    counts[order[firsts]] = np.diff(firsts, append=len(pairs))
+    kept = np.flatnonzero(counts)
+    return rows[kept], hashes[kept], counts[kept]
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``size`` places lie in any of the half-open ranges."""
     depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)

@@ -1,7 +1,7 @@
 """Running NumPy code over the texts of a task, in slices of bounded size."""
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -58,17 +58,19 @@ def sliced(
 
 def map_text(
     text: Column | str,
-    compute: Callable[[pa.Array], pa.Array],
+    compute: Callable[..., pa.Array],
     result_type: str,
     max_bytes: int = SLICE_BYTES,
+    beside: Sequence[str] = (),
 ) -> Column:
-    """A column with one value of ``compute`` per text. Only the text is sent to Python."""
+    """One value of ``compute`` per text. Only it and the columns ``beside`` it are sent to Python."""
 
-    def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in slices(texts, max_bytes)])
+    def in_slices(*columns: pa.Array) -> pa.Array:
+        parts = slices(columns[0], max_bytes)
+        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in parts])
 
     # The mark keeps Spark from evaluating the function again in every filter on its result.
-    return F.arrow_udf(in_slices, result_type).asNondeterministic()(whole_text(text))
+    return F.arrow_udf(in_slices, result_type).asNondeterministic()(whole_text(text), *beside)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,17 +8,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmill.llm.batches import whole_text
+from panelmill.llm.decontamination import find_contamination
+from panelmill.llm.language_id import identify_language, train_language_model
 from panelmill.llm.license_texts import PHRASE
 from panelmill.llm.licenses import scan_licenses
 from panelmill.llm.mixing import plan_mix
+from panelmill.llm.near_duplicates import classify_duplicates
+from panelmill.llm.repeats import remove_repeats
 from panelmill.llm.token_counts import count_tokens
+from panelmill.llm.toxicity import score_toxicity, train_toxicity_model
 from panelmill.llm.warc import WebArchive
+from panelmill.llm.words import SPACED_WORD
 from panelmill.sources.warehouse import Warehouse
 from panelmill.workspace import scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 SOURCE_WEIGHTS = (1, 2, 3)
+TOXICITY_THRESHOLD = 0.7
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +38,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, named by the smallest ``doc_id`` in it."""
+    return classify_duplicates(_documents(spark, data_dir)).select("doc_id", "class_id")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for one training sequence.
 
@@ -50,6 +63,43 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter is held out, so accuracy can be measured."""
+    docs, held_out = _documents(spark, data_dir), _is_in_fold(2, n_folds=4)
+    model = train_language_model(docs.where(F.col("doc_id").isNotNull() & ~held_out))
+    return identify_language(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict. The labels of a third are held out."""
+    docs, held_out = _documents(spark, data_dir), _is_in_fold(1, n_folds=3)
+    model = train_toxicity_model(docs, Warehouse(spark, data_dir).table("labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, and which ones, where, after how many edits."""
+    benchmark = Warehouse(spark, data_dir).table("benchmark")
+    return find_contamination(_documents(spark, data_dir), benchmark).select(
+        "doc_id", (F.size("matches") > 0).alias("contaminated"), F.to_json("matches").alias("matches")
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages, and a digest of those it keeps."""
+    kept = F.array_join(F.regexp_extract_all(whole_text("text"), F.lit(SPACED_WORD), 0), " ")
+    return remove_repeats(_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
+    )
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license labels. The ``base`` figures count the fixed phrases alone."""
     phrases = F.filter("licenses", lambda found: found["kind"] == PHRASE)
@@ -69,10 +119,43 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).table("documents")
 
 
+def _is_in_fold(fold: int, n_folds: int) -> Column:
+    """A stable split by ``doc_id``. A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def _label_list(licenses: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(licenses["label"])), ",")
 
 
+# DuckDB: the result of repeated_passages, by comparing every window.
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM split
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS wording
+    FROM words
+), judged AS (
+    SELECT doc_id, place, word, place + 20 <= n_words
+           AND row_number() OVER (PARTITION BY wording ORDER BY doc_id, place) > 1 AS is_repeat
+    FROM windows
+), marked AS (
+    SELECT doc_id, place, word, bool_or(is_repeat) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS is_removed
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+           AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id)
+GROUP BY doc_id
+"""
+
 # DuckDB: the columns of license_findings that the fixed phrases decide.
 LICENSE_PHRASES_SQL = r"""
 WITH split AS (

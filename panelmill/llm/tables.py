@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.functions.columns import named
+from panelmill.llm.batches import whole_text
 from panelmill.workspace import broadcast_if_small, materialize, session_settings
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -23,6 +24,11 @@ def null_last(identifier: str) -> Column:
     return F.coalesce(F.col(identifier).cast("long"), F.lit(_LAST_ID))
 
 
+def text_digest() -> Column:
+    """A 64-bit hash of the whole ``text``, which tells apart rows that share an id."""
+    return F.xxhash64(whole_text("text"))
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends only on ``columns``."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(1 << 52)
