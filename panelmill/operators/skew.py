@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.workspace import local_table
+from panelmill.workspace import local_table, shuffle_partitions
 
 RECORDS_PER_SHARE = 5_000
 MAX_SHARES_PER_PARTITION = 8
@@ -39,7 +39,7 @@ def salted_join(
         spread_by: A column in which the records of a key differ.
     """
     spark = records.sparkSession
-    most = MAX_SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = MAX_SHARES_PER_PARTITION * shuffle_partitions(spark)
     n_records = F.col("n_records")
     crowded = (
         (facts if sizes is None else sizes)

@@ -7,12 +7,19 @@ import uuid
 from contextlib import closing
 from functools import cached_property
 from os import PathLike
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 type Location = str | PathLike | SharedPath
 
 
+def arrow_location(qualified: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a path with its scheme, so that a task can open it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", qualified), safe="/:@"))
+
+
 class SharedPath:
     """A file or folder, for listings and small marker files. Table data never passes through it."""
 

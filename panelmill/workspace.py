@@ -52,6 +52,11 @@ def release_scratch() -> None:
         _scratch_folders.pop().remove()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Name this outright where small rows stand for much work, so that Spark merges no tasks."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into the shared folder and continue from the written copy."""
     folder = scratch_folder(table.sparkSession, "table")
