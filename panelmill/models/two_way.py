@@ -1,26 +1,17 @@
 """Country and year effects together, on a panel that need not be balanced.
 
-Subtracting country means and then year means is exact only for a balanced panel. Instead, the year
-effects of each variable are solved for, taken off, and the country means removed from the rest.
+Subtracting country means and then year means is exact only for a balanced panel. Instead, Spark
+reduces the sample to a sparse year-by-year table, from which the year effects of each variable are
+solved. They are taken off, and the country means are removed from the rest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmill.models.algebra import (
-    MIN_EIGENVALUE,
-    NOISE,
-    ConvergenceError,
-    estimates,
-    invert,
-    number,
-    sum_products,
-    totals,
-)
+from panelmill.models.algebra import NOISE, ConvergenceError, estimates, invert, sum_products
 from panelmill.models.fixed_effects import (
     INFLATION_MODEL,
     Model,
@@ -28,127 +19,99 @@ from panelmill.models.fixed_effects import (
     with_country_means,
     with_deviations,
 )
-from panelmill.workspace import local_table, materialize
+from panelmill.workspace import broadcast_if_small, lookup_table, materialize
 
-MAX_DIRECT_YEARS = 1000
+# Without rounding errors, one step for each year would always do.
+STEPS_PER_YEAR = 10
 
 
 @estimates(
     "term string, coefficient double, ssr double, n_rows bigint, n_countries bigint, n_years bigint"
 )
 def regress_two_way(
-    sample: DataFrame,
-    model: Model = INFLATION_MODEL,
-    max_direct_years: int = MAX_DIRECT_YEARS,
-    max_sweeps: int = 200,
+    sample: DataFrame, model: Model = INFLATION_MODEL, steps_per_year: float = STEPS_PER_YEAR
 ) -> Iterator[tuple]:
     """The least-squares slopes with one effect per country and one per year.
 
-    Up to ``max_direct_years``, the year effects come from one system with a row per year. Beyond,
-    they are swept out iteratively until no year has a mean left.
-
     Raises:
-        ConvergenceError: If ``max_sweeps`` are not enough.
+        ConvergenceError: If the year effects do not settle within ``steps_per_year``.
     """
-    fit = WithinFit.of(sample, model)
-    years = _year_means(fit.rows, model).take(max_direct_years + 1)
-    if len(years) <= max_direct_years:
-        n_years, rest = len(years), _take_off(fit.rows, _solve_year_effects(fit, years), model)
-    else:
-        n_years, rest = fit.rows.select("year").distinct().count(), _sweep(fit, max_sweeps)
-
-    deviations = model.terms("d")
+    fit, deviations = WithinFit.of(sample, model), model.terms("d")
+    years = materialize(fit.rows.groupBy("year").count())
+    # A year with a single row fits it perfectly, and changes neither slopes nor residuals.
+    shared = broadcast_if_small(years.where("count > 1").select("year"))
+    rows = materialize(_within_countries(fit.rows.join(shared, "year"), deviations, model))
+
+    effects = _solve_year_effects(rows, fit, steps_per_year)
+    remainders = [f"{name} - effects[{at}]" for at, name in enumerate(deviations)]
+    rest = _within_countries(rows.join(effects, "year"), remainders, model)
     (gram,) = sum_products(rest, (deviations, deviations))
     # What remains of a variable that the effects explain wholly is the error of solving for them.
     slopes = invert(gram[1:, 1:], 1e4 * fit.magnitudes[1:]) @ gram[1:, 0]
-    ssr = max(gram[0, 0] - slopes @ gram[1:, 0], 0.0)
+    ssr, n_years = max(gram[0, 0] - slopes @ gram[1:, 0], 0.0), years.count()
     for term, slope in zip(model.regressors, slopes, strict=True):
         yield term, slope, ssr, fit.n_rows, fit.n_countries, n_years
 
 
-def _year_means(rows: DataFrame, model: Model) -> DataFrame:
-    means = F.array(*[F.avg(deviation) for deviation in model.terms("d")])
-    return rows.groupBy("year").agg(F.count("*").alias("n_rows"), means.alias("effects"))
-
+def _within_countries(rows: DataFrame, values: Sequence[str], model: Model) -> DataFrame:
+    """The deviations of ``values``, one SQL term per variable, from their country means."""
+    named = [f"{value} AS {name}" for value, name in zip(values, model.terms("v"), strict=True)]
+    means = with_country_means(rows.selectExpr("country", "year", *named), model)
+    return with_deviations(means, model).select("country", "year", *model.terms("d"))
 
-def _take_off(rows: DataFrame, year_effects: DataFrame, model: Model) -> DataFrame:
-    """Subtract the year effects from the deviations, then the country means from the result."""
-    rest = [f"d{at} - effects[{at}] AS {name}" for at, name in enumerate(model.terms("v"))]
-    adjusted = rows.join(year_effects, "year").selectExpr("country", "year", *rest)
-    deviations = with_deviations(with_country_means(adjusted, model), model)
-    return deviations.select("country", "year", *model.terms("d"))
 
-
-def _solve_year_effects(fit: WithinFit, years: list[Row]) -> DataFrame:
+def _solve_year_effects(rows: DataFrame, fit: WithinFit, steps_per_year: float) -> DataFrame:
     """Solve the normal equations of the year dummies after country means are taken out of them.
 
     The system is singular once for each set of countries that shares no year with the others. Any
-    solution leaves the same residuals, so the pseudo-inverse serves.
-    """
-    years = sorted(years, key=lambda row: row.year)
-    labels = np.array([row.year for row in years])
-    counts = np.array([row.n_rows for row in years], float)
-    sums = counts[:, None] * np.array([row.effects for row in years])
-    scale = np.sqrt(np.outer(counts, counts))
-    system = (np.diag(counts) - _year_overlap(fit.rows, labels)) / scale
-    effects = np.linalg.pinv(system, MIN_EIGENVALUE, hermitian=True) / scale @ sums
-    rows = zip(labels.tolist(), effects.tolist(), strict=True)
-    schema = "year bigint, effects array<double>"
-    return F.broadcast(local_table(fit.rows.sparkSession, rows, schema))
-
-
-def _year_overlap(rows: DataFrame, years: np.ndarray) -> np.ndarray:
-    """For each two years, the sum of 1 / n_years over the countries that have both."""
-    size = len(years)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        overlap = np.zeros((size, size))
-        for batch in batches:
-            lists = batch.column("years")
-            present = np.zeros((len(lists), size))
-            columns = np.searchsorted(years, lists.flatten().to_numpy())
-            present[lists.value_parent_indices().to_numpy(), columns] = 1
-            overlap += present.T @ (present / present.sum(axis=1, keepdims=True))
-        cells = np.flatnonzero(overlap)
-        yield pa.record_batch({"cell": cells, "weight": overlap.flat[cells]})
-
-    countries = rows.groupBy("country").agg(F.collect_list("year").alias("years")).select("years")
-    cells = countries.mapInArrow(add_up, "cell bigint, weight double").groupBy("cell")
-    found = cells.agg(F.sum("weight").alias("weight")).toArrow()
-    overlap = np.zeros((size, size))
-    overlap.flat[found["cell"].to_numpy()] = found["weight"].to_numpy()
-    return overlap
-
-
-def _sweep(fit: WithinFit, max_sweeps: int) -> DataFrame:
-    """Take the year effects off by conjugate gradients, with nothing per year held in one place.
-
-    Each sweep moves the deviations along a direction ``q``, made of their year means and the last
-    direction. It is written out, so the lineage does not grow.
+    solution leaves the same residuals.
     """
-    deviations, places = fit.model.terms("d"), range(len(fit.gram))
-    rows = fit.rows.withColumns(dict.fromkeys(fit.model.terms("q"), F.lit(0.0)))
-    left_before = np.zeros(len(places))
-    for _ in range(max_sweeps):
-        means = materialize(_year_means(rows, fit.model))
-        ((left,),) = sum_products(means, (["n_rows"], [f"pow(effects[{at}], 2)" for at in places]))
-        left[left <= NOISE * fit.magnitudes] = 0
-        if not left.any():
-            return rows
-        directions = [
-            f"effects[{at}] - avg(effects[{at}]) OVER (PARTITION BY country)"
-            f" + {kept} * q{at} AS q{at}"
-            for at, kept in enumerate(_ratios(left, left_before))
-        ]
-        joined = rows.join(means, "year")
-        rows = materialize(joined.selectExpr("country", "year", *deviations, *directions))
-        ((lengths,),) = sum_products(rows, totals(*[f"q{at} * q{at}" for at in places]))
-        steps = enumerate(_ratios(left, lengths))
-        rows = rows.withColumns({f"d{at}": F.expr(f"d{at} - {step} * q{at}") for at, step in steps})
-        left_before = left
-    raise ConvergenceError(f"Year and country effects did not settle in {max_sweeps} sweeps")
-
-
-def _ratios(above: np.ndarray, below: np.ndarray) -> list[str]:
-    """The quotients as SQL literals, with 0 for a variable that has nothing left to divide by."""
-    return [number(a / b if b else 0) for a, b in zip(above, below, strict=True)]
+    per_year = rows.groupBy("year").agg(F.count("*"), *map(F.sum, fit.model.terms("d")))
+    years, counts, *sums = (column.to_numpy() for column in per_year.toArrow().sort_by("year"))
+    *pair, overlap = (column.to_numpy() for column in _year_overlap(rows).toArrow())
+    one, other = np.searchsorted(years, pair)
+
+    def system(effects: np.ndarray) -> np.ndarray:
+        return np.bincount(one, overlap * (effects[one] - effects[other]), len(years))
+
+    max_steps = int(steps_per_year * len(years))
+    effects = [
+        _conjugate_gradients(system, total, counts, NOISE * magnitude / 100, max_steps)
+        for total, magnitude in zip(sums, fit.magnitudes, strict=True)
+    ]
+    solved = list(zip(years.tolist(), np.transpose(effects).tolist(), strict=True))
+    return lookup_table(rows.sparkSession, solved, "year bigint, effects array<double>")
+
+
+def _year_overlap(rows: DataFrame) -> DataFrame:
+    """For each two years that a country has, the sum of 1 / n_years over all that have both."""
+    countries = rows.groupBy("country").agg(F.sort_array(F.collect_list("year")).alias("years"))
+    return (
+        countries.groupBy("years")
+        .agg((F.count("*") / F.size("years")).alias("weight"))
+        .withColumn("one", F.explode("years"))
+        .withColumn("other", F.explode("years"))
+        .groupBy("one", "other")
+        .sum("weight")
+    )
+
+
+def _conjugate_gradients(
+    system: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    scale: np.ndarray,
+    tolerance: float,
+    max_steps: int,
+) -> np.ndarray:
+    """Solve ``system(x) = target``, preconditioned by ``scale``, up to a squared ``tolerance``."""
+    solution, residual, direction = np.zeros(len(target)), target, target / scale
+    left, n_steps = residual @ direction, 0
+    while left > tolerance:
+        if (n_steps := n_steps + 1) > max_steps:
+            raise ConvergenceError(f"The year effects did not settle in {max_steps} steps")
+        image = system(direction)
+        step = left / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        left, left_before = residual @ (residual / scale), left
+        direction = residual / scale + left / left_before * direction
+    return solution

@@ -10,6 +10,7 @@ from panelmill.models.bootstrap import bootstrap_slopes
 from panelmill.models.clusters import cluster_countries
 from panelmill.models.dynamic import difference_gmm
 from panelmill.models.forecast import backtest, forecast_cases
+from panelmill.models.impulses import impulse_responses
 from panelmill.models.imputation import impute
 from panelmill.models.peers import PeerSearch
 from panelmill.models.robust import regress_huber
@@ -75,6 +76,11 @@ def dynamic_panel_gmm(spark: SparkSession, data_dir: str) -> DataFrame:
     return difference_gmm(Warehouse(spark, data_dir).wide_of(CORE_INDICATORS))
 
 
+def panel_impulse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a shock to each core indicator moves all four over ten years, from a joint model."""
+    return impulse_responses(Warehouse(spark, data_dir).sample())
+
+
 def country_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each country of the stored panel, the change in unemployment on output growth."""
     return per_series.regress_change_by_country(Warehouse(spark, data_dir).stored())

@@ -12,6 +12,7 @@ from panelmill.models import algebra, diagnostics, estimators, fixed_effects
 from panelmill.models.algebra import ConvergenceError
 from panelmill.models.bootstrap import bootstrap_slopes
 from panelmill.models.dynamic import difference_gmm
+from panelmill.models.impulses import CAUSAL_ORDER, impulse_responses
 from panelmill.models.robust import regress_huber
 from panelmill.models.two_way import regress_two_way
 from panelmill.workspace import local_table
@@ -171,22 +172,44 @@ def test_two_way_effects_equal_least_squares_with_both_sets_of_dummies(scattered
     assert_rows(regress_two_way(to_spark(scattered, shocked)), two_way_rows(panel), 1e-8)
 
 
-def test_sweeping_finds_the_same_two_way_fit_or_says_that_it_did_not(spark):
-    panel = simulated_panel(n_countries=25, n_years=12, missing=0.03)
-    swept = regress_two_way(to_spark(spark, panel), max_direct_years=1)
-    assert_rows(swept, two_way_rows(panel))
+def test_a_long_chain_of_weakly_linked_years_is_solved_or_said_not_to_be(spark):
+    # 500 countries with four years each, overlapping by two.
+    panel = simulated_panel(n_countries=500, n_years=4, missing=0)
+    panel["year"] += 2 * panel.country.str[1:].astype(int)
+    assert panel.year.nunique() == 1002
+    assert_rows(regress_two_way(to_spark(spark, panel)), two_way_rows(panel))
     with pytest.raises(ConvergenceError):
-        regress_two_way(to_spark(spark, panel), max_direct_years=1, max_sweeps=1)
+        regress_two_way(to_spark(spark, panel), steps_per_year=0.01)
+
+
+def test_impulse_responses_follow_from_least_squares_with_country_dummies(scattered):
+    panel = simulated_panel(n_countries=40, n_years=12, persistence=0.5)
+    now, order = panel.set_index(["country", "year"]), list(CAUSAL_ORDER)
+    lags = [now.rename(lambda year, lag=lag: year + lag, level="year")[order] for lag in range(3)]
+    cases = pd.concat(lags, axis=1).dropna()
+    countries = pd.get_dummies(cases.index.get_level_values("country"))
+    slopes, errors = least_squares(cases.iloc[:, :4].to_numpy(), cases.iloc[:, 4:], countries)
+    shocks = np.linalg.cholesky(errors.T @ errors / (len(cases) - countries.shape[1] - 8))
+    companion = np.vstack([slopes[:8].T, np.eye(4, 8)])
+    expected = [
+        (order[shock], order[response], horizon, effect, *countries.shape)
+        for horizon in range(11)
+        for (response, shock), effect in np.ndenumerate(
+            np.linalg.matrix_power(companion, horizon)[:4, :4] @ shocks
+        )
+    ]
+    assert_rows(impulse_responses(to_spark(scattered, panel)), expected)
+    assert impulse_responses(to_spark(scattered, panel.assign(RATE=panel.year))).collect() == []
 
 
-def test_thousands_of_weakly_linked_years_are_swept_out_quickly(spark):
+def test_thousands_of_years_with_a_single_row_change_only_the_counts(spark):
     panel = simulated_panel(n_countries=25, n_years=12, missing=0.03)
     strays = simulated_panel(n_countries=3000, n_years=1, missing=0, seed=2)
     strays = strays.assign(country="C0", year=range(3000, 6000))
     # A year with a single row is fitted perfectly and changes neither slopes nor residuals.
     expected = [(*row[:3], len(panel) + 3000, 25, 3012) for row in two_way_rows(panel)]
     with_strays = to_spark(spark, pd.concat([panel, strays]))
-    assert_rows(regress_two_way(with_strays, max_sweeps=25), expected)
+    assert_rows(regress_two_way(with_strays), expected)
 
 
 def test_a_regressor_that_the_effects_explain_has_no_two_way_slope(spark, panel):
