@@ -10,10 +10,15 @@ from panelmill.functions.columns import all_of
 from panelmill.functions.numbers import is_finite
 from panelmill.models import kmeans
 from panelmill.models.algebra import ConvergenceError, number
+from panelmill.operators.ordering import number_rows
 from panelmill.operators.reshape import finite_values
+from panelmill.operators.selection import uniform_draw
 from panelmill.schema import CORE_INDICATORS
 from panelmill.workspace import local_table, materialize
 
+N_RANDOM_STARTS = 6
+TRIAL_PASSES = 8
+
 # Points closer than this, in squared standard deviations, count as the same point.
 _SAME_POINT = 1e-20
 
@@ -24,21 +29,18 @@ def cluster_countries(
     n_clusters: int = 5,
     seed: int = 0,
     tolerance: float = 0.005,
-    sample_size: int = 4096,
     max_iterations: int = 100,
 ) -> DataFrame:
     """K-means on the countries' standardised means, with each country's distance to its centre.
 
-    A sample only picks the start. The passes of Lloyd's algorithm then run over all countries,
-    until at most a share ``tolerance`` of them would still move. Centres are exactly the means of
-    their members, and unlike MLlib's the result does not depend on how the input is partitioned.
+    Several starts are tried side by side, on all countries. The best goes on until at most a share
+    ``tolerance`` of them would still move. Centres are exactly the means of their members, and
+    unlike MLlib's the result does not depend on how the input is partitioned.
     """
     points, n_points = _standardised_means(long, indicators)
     if not n_points:
         return local_table(long.sparkSession, [], "country string, cluster int, distance double")
-    axes = [f"p{at}" for at in range(len(indicators))]
-    sample = kmeans.sample_points(points, n_points, sample_size, seed).select(*axes).collect()
-    centres = _best_start(np.array(sample or [[0.0] * len(axes)]), n_clusters, seed)
+    centres = _best_start(points, n_points, n_clusters, seed)
 
     means, sizes, _ = _lloyd_pass(points, centres, centres)
     for _ in range(max_iterations):
@@ -80,18 +82,29 @@ def _standardised_means(long: DataFrame, indicators: Sequence[str]) -> tuple[Dat
     return means.selectExpr("country", *standardised), n_points
 
 
-def _best_start(sample: np.ndarray, n_clusters: int, seed: int) -> np.ndarray:
-    """The best of several random starts and the split into equal parts along the first axis."""
-    random = np.random.default_rng(seed)
-    starts = [kmeans.spread_out(sample, n_clusters, random) for _ in range(8)]
-    if len(sample) >= n_clusters:
-        parts = np.array_split(sample[sample[:, 0].argsort(kind="stable")], n_clusters)
-        starts.append(np.array([part.mean(axis=0) for part in parts]))
-    refined = [kmeans.refine(sample, start, max_steps=100) for start in starts]
-    best = min(refined, key=lambda centres: np.float32(kmeans.squared_gaps(sample, centres).sum()))
+def _best_start(points: DataFrame, n_points: int, n_clusters: int, seed: int) -> np.ndarray:
+    """After a few passes, the best of random starts and the equal parts along the first axis."""
+    vectors = points.select("country", F.array(*points.columns[1:]).alias("point"))
+    picks = [
+        F.min_by("point", uniform_draw("country", F.lit(pick), seed=seed))
+        for pick in range(N_RANDOM_STARTS * n_clusters)
+    ]
+    starts = np.reshape(vectors.agg(*picks).first(), (N_RANDOM_STARTS, n_clusters, -1))
+    if n_points >= n_clusters:
+        starts = np.concatenate([[_equal_parts(points, n_points, n_clusters)], starts])
+    for _ in range(TRIAL_PASSES):
+        starts, _, scatter = kmeans.lloyd_pass(vectors, "point", starts)
+    best = starts[scatter.sum(axis=1).astype(np.float32).argmin()]
     return best[np.lexsort(best.astype(np.float32).T[::-1])]
 
 
+def _equal_parts(points: DataFrame, n_points: int, n_parts: int) -> np.ndarray:
+    """The means of equally large groups of countries, in the exact order of the first axis."""
+    ranked = number_rows(points, [], ["p0", "country"], "place")
+    parts = ranked.groupBy(F.expr(f"place * {n_parts:d} DIV {n_points:d}")).avg(*points.columns[1:])
+    return np.array(sorted(parts.collect()))[:, 1:]
+
+
 def _distances(centres: np.ndarray) -> str:
     """The SQL for the list of a point's squared distances to the centres."""
     each = [

@@ -55,7 +55,8 @@ def _with_shared_part(rows: DataFrame, model: Model, n_folds: int) -> tuple[Data
     """``rows`` with ``shared``, and the number of observed rows.
 
     ``shared`` is the year's mean response, corrected by the slopes for how the row's regressors
-    differ from the year's. A year that the other folds lack uses their overall means.
+    differ from the year's. A year that the other folds lack uses their overall means. If they have
+    no observed row at all, it is the mean response of the other countries.
     """
     values, size = model.terms("v"), len(model.regressors) + 1
     other_folds = F.expr(f"explode(array_remove(sequence(0, {n_folds - 1:d}), fold))")
@@ -83,24 +84,42 @@ def _with_shared_part(rows: DataFrame, model: Model, n_folds: int) -> tuple[Data
         rows.join(F.broadcast(folds), "fold", "left")
         .join(broadcast_if_small(years.select("fold", "year", "means")), ["fold", "year"], "left")
         .withColumn("centre", F.coalesce("means", "overall"))
-        .selectExpr(*COUNTRY_YEAR, "v0", f"coalesce(centre[0] + {corrections}, 0D) AS shared")
+        .selectExpr(*COUNTRY_YEAR, "v0", f"centre[0] + {corrections} AS shared")
     )
+    if 0 < len(fits) < n_folds:
+        overall = next(iter(fits.values())).means[0]
+        shared = shared.join(_mean_of_other_countries(rows), "country", "left").withColumn(
+            "shared", F.coalesce("shared", "others", F.lit(float(overall)))
+        )
     return shared, sum(fit.n_rows for fit in fits.values()) // (n_folds - 1)
 
 
+def _mean_of_other_countries(rows: DataFrame) -> DataFrame:
+    """For each country with observed rows, the mean of those of the others in its fold."""
+    totals = rows.where("v0 IS NOT NULL").groupBy("fold", "country").agg(
+        F.sum("v0").alias("total"), F.count("*").alias("n_rows")
+    )
+    others = _mean_of_other_rows(F.col("total"), F.col("n_rows"), "fold", "country")
+    return totals.select("country", others.alias("others"))
+
+
 def _own_part(residual: Column) -> Column:
-    """The country's mean residual in other years, with half the weight on the adjacent ones.
+    """The country's mean residual in other years, with half the weight on the adjacent ones."""
+    by_year = Window.partitionBy("country").orderBy("year")
+    usual = _mean_of_other_rows(residual, residual.isNotNull().cast("int"), "country", "year")
+    adjacent = sum(F.coalesce(shifted(residual, years, by_year), usual) for years in (1, -1))
+    return usual / 2 + adjacent / 4
+
+
+def _mean_of_other_rows(total: Column, count: Column, group: str, order: str) -> Column:
+    """The sum of ``total`` over that of ``count`` in the group's other rows, or 0 without any.
 
-    The row's own residual is left out by the frames. Subtracting it from a total would let it
-    leak back in through floating-point error.
+    The row itself is left out by the frames. Subtracting it from a total would let it leak back in
+    through floating-point error.
     """
-    country = Window.partitionBy("country")
-    by_year = country.orderBy("year")
     sides = [
-        order.rowsBetween(Window.unboundedPreceding, -1)
-        for order in (by_year, country.orderBy(F.desc("year")))
+        Window.partitionBy(group).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
+        for direction in (F.asc(order), F.desc(order))
     ]
-    total = sum(F.zeroifnull(F.sum(residual).over(side)) for side in sides)
-    usual = F.zeroifnull(F.try_divide(total, sum(F.count(residual).over(side) for side in sides)))
-    adjacent = sum(F.coalesce(shifted(residual, years, by_year), usual) for years in (1, -1))
-    return usual / 2 + adjacent / 4
+    sums = [sum(F.zeroifnull(F.sum(part).over(side)) for side in sides) for part in (total, count)]
+    return F.zeroifnull(F.try_divide(*sums))

@@ -1,20 +1,24 @@
-"""K-means on a sample of bounded size, to give the distributed jobs a good place to start."""
+"""The steps of k-means over all rows of a table. Only centres and their sums reach the driver."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from panelmill.operators.selection import uniform_draw
+from pyspark.sql import functions as F
 
 # How many distances are held in memory at a time.
 TILE_CELLS = 1 << 21
 
 
-def sample_points(points: DataFrame, n_points: int, size: int, seed: int) -> DataFrame:
-    """About ``size`` and never more of the countries, in an order that only the seed decides."""
-    draw = uniform_draw("country", seed=seed)
-    return points.where(draw < 1.2 * size / n_points).orderBy(draw, "country").limit(size)
+class Clusters(NamedTuple):
+    """By set and centre: its points' mean, their number, and their sum of squares about it."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+    scatter: np.ndarray
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -36,29 +40,30 @@ def nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarr
     return found
 
 
-def refine(points: np.ndarray, centres: np.ndarray, max_steps: int) -> np.ndarray:
-    """Lloyd's algorithm. A centre that loses all its points stays where it is."""
-    for _ in range(max_steps):
-        members = nearest(points, centres)[:, 0]
-        sizes = np.bincount(members, minlength=len(centres))[:, None]
-        sums = np.stack([np.bincount(members, axis, len(centres)) for axis in points.T], axis=1)
-        moved = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
-
+def lloyd_pass(rows: DataFrame, column: str, centre_sets: np.ndarray) -> Clusters:
+    """One pass of Lloyd's algorithm over the lists in ``column``, for several sets of centres.
 
-def spread_out(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """The k-means++ start: each next centre is drawn by its squared distance from the others."""
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < count:
-        gaps = squared_gaps(points, centres)
-        chosen = random.choice(len(points), p=gaps / gaps.sum()) if gaps.any() else 0
-        centres = np.vstack([centres, points[chosen]])
-    return centres
+    A centre without points stays where it is.
+    """
+    n_sets, n_centres, n_axes = centre_sets.shape
+    sums = ["size", "squares", *[f"sum{at}" for at in range(n_axes)]]
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((n_sets, n_centres, len(sums)))
+        for batch in batches:
+            points = as_matrix(batch[column])
+            terms = np.column_stack([np.ones(len(points)), (points**2).sum(axis=1), points])
+            for total, centres in zip(totals, centre_sets, strict=True):
+                np.add.at(total, nearest(points, centres)[:, 0], terms)
+        flat = totals.reshape(-1, len(sums))
+        used = np.flatnonzero(flat[:, 0])
+        yield pa.record_batch([used, *flat[used].T], ["centre", *sums])
 
-def squared_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Each point's squared distance from its nearest centre."""
-    return ((points - centres[nearest(points, centres)[:, 0]]) ** 2).sum(axis=1)
+    schema = ", ".join(["centre bigint", *[f"{name} double" for name in sums]])
+    found = rows.select(column).mapInArrow(add_up, schema).groupBy("centre").agg(*map(F.sum, sums))
+    used, size, squares, *total = (values.to_numpy() for values in found.toArrow())
+    means = centre_sets.reshape(-1, n_axes).copy()
+    sizes, scatter = np.zeros((2, n_sets, n_centres))
+    means[used] = np.transpose(total) / size[:, None]
+    sizes.flat[used], scatter.flat[used] = size, squares - size * (means[used] ** 2).sum(axis=1)
+    return Clusters(means.reshape(centre_sets.shape), sizes, scatter)

@@ -1,14 +1,15 @@
 """Finding each country's most correlated peers without comparing all countries with each other.
 
-Profiles are filed under the nearest of a set of centres, and each country searches only the cells
-nearest to it. How many cells that takes is measured, not guessed: a few pilot countries are
-searched exactly, and the number is raised until their results are good enough. Crowded cells are
-cut into blocks, so no task is large and no candidate in a searched cell is left out.
+Profiles are filed under the nearest of a set of centres, which are fitted to all of them and grow
+in number with them. Each country searches its nearest cells, then as many again, and stops once
+that no longer improves its peers. Crowded cells are cut into blocks, so no task is large and no
+candidate in a searched cell is left out.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmill.models.kmeans import TILE_CELLS, as_matrix, nearest, refine, sample_points
-from panelmill.workspace import local_table, materialize
+from panelmill.models.kmeans import TILE_CELLS, as_matrix, lloyd_pass, nearest
+from panelmill.operators.selection import uniform_draw
+from panelmill.workspace import broadcast_if_small, materialize
 
-MAX_CELLS = 4096
-SAMPLE_PER_CELL = 24
-N_PILOTS = 256
-PILOT_DEPTH = 50
+# There are this many cells per square root of the countries.
+CELL_FACTOR = 3
+FITTING_PASSES = 3
 
 _MATCHES = "country string, peer string, correlation double"
+# Negating the correlation makes ascending order the order of rank.
+_PEERS = "array<struct<negated: double, peer: string>>"
 
 
 @dataclass(frozen=True)
@@ -33,66 +36,69 @@ class PeerSearch:
 
     Attributes:
         n_peers: How many peers each country gets.
-        slack: How far a correlation may fall short of the exact one of the same rank.
-        min_share: The share of the pilots' results that must lie within ``slack``.
+        min_gain: A country searches on while that raises the correlation at any rank by so much.
+        first_cells: How many cells it searches at first.
         block_size: About how many searching and how many searched countries one task takes.
     """
 
     n_peers: int = 5
-    slack: float = 0.02
-    min_share: float = 0.97
+    min_gain: float = 0.02
+    first_cells: int = 8
     block_size: int = 20_000
     seed: int = 0
 
     def run(self, profiles: DataFrame) -> DataFrame:
         """Each country's peers by falling correlation, given the result of ``country_profiles``."""
         profiles = materialize(profiles)
-        n_countries = profiles.count()
-        if n_countries < 2:
-            return _best(local_table(profiles.sparkSession, [], _MATCHES), self.n_peers)
-
-        n_cells = min(math.isqrt(n_countries), MAX_CELLS)
-        size = n_cells * SAMPLE_PER_CELL + N_PILOTS
-        sample = sample_points(profiles, n_countries, size, self.seed).toArrow()
-        centres = _occupied_centres(as_matrix(sample["profile"])[: size - N_PILOTS], n_cells)
-
         # Of countries with the same profile, only the first few can be anybody's peers.
         twins = Window.partitionBy("profile").orderBy("country")
-        candidates = profiles.withColumn("twin_no", F.row_number().over(twins))
-        candidates = candidates.where(F.col("twin_no") <= self.n_peers + 1).drop("twin_no")
-        members = materialize(_in_cells(candidates, centres, 1))
-
-        n_probes = min(self.n_peers + 1, len(centres))
-        if n_probes < len(centres):
-            pilots = sample.slice(max(len(sample) - N_PILOTS, 0))
-            n_probes = self._enough_probes(pilots, members, centres, n_probes)
-        return _best(self._search(_in_cells(profiles, centres, n_probes), members), self.n_peers)
-
-    def _enough_probes(
-        self, pilots: pa.Table, members: DataFrame, centres: np.ndarray, at_least: int
-    ) -> int:
-        """The fewest cells to search with which the pilots' results meet the target."""
-        depth = max(PILOT_DEPTH, self.n_peers)
-
-        def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _top_matches(pilots, pa.table(batch), depth).to_batches()
-
-        exact = _best(members.mapInArrow(search_all, f"{_MATCHES}, cell int"), depth).toArrow()
-        pilot = pc.index_in(exact["country"], pilots["country"].combine_chunks()).to_numpy()
-        rank = exact["peer_rank"].to_numpy() - 1
-        order = nearest(as_matrix(pilots["profile"]), centres, len(centres))
-        correlations = np.full((len(pilots), rank.max() + 1), -np.inf)
-        correlations[pilot, rank] = exact["correlation"].to_numpy()
-        probes_needed = np.zeros(correlations.shape)
-        probes_needed[pilot, rank] = order.argsort(axis=1)[pilot, exact["cell"].to_numpy()] + 1
-
-        wanted = correlations[:, : self.n_peers] - self.slack
-        for n_probes in range(at_least, len(centres)):
-            found = -np.sort(np.where(probes_needed <= n_probes, -correlations, np.inf))
-            if (found[:, : self.n_peers] >= wanted).mean() >= self.min_share:
-                return n_probes
-        return len(centres)
+        numbered = profiles.withColumn("twin_no", F.row_number().over(twins))
+        first_few = numbered.where(F.col("twin_no") <= self.n_peers + 1)
+        candidates = materialize(first_few.drop("twin_no"))
+        seekers = profiles.withColumn("peers", F.array().cast(_PEERS))
+        if n_candidates := candidates.count():
+            centres = self._fit_centres(candidates, CELL_FACTOR * math.isqrt(n_candidates))
+            members = materialize(_in_cells(candidates, centres, range(1)))
+            seekers = reduce(DataFrame.union, self._widen(seekers, members, centres))
+        return seekers.select("country", F.posexplode("peers")).selectExpr(
+            "country", "col.peer", "bigint(pos + 1) AS peer_rank", "-col.negated AS correlation"
+        )
+
+    def _fit_centres(self, candidates: DataFrame, n_cells: int) -> np.ndarray:
+        """K-means over all candidates, starting from random ones."""
+        draw = uniform_draw("country", seed=self.seed)
+        start = candidates.orderBy(draw, "country").limit(n_cells).toArrow()
+        centres = as_matrix(start["profile"])
+        for _ in range(FITTING_PASSES):
+            (means,), (sizes,), _ = lloyd_pass(candidates, "profile", centres[None])
+            centres = means[sizes > 0].round(9)
+        return centres
+
+    def _widen(
+        self, seekers: DataFrame, members: DataFrame, centres: np.ndarray
+    ) -> Iterator[DataFrame]:
+        """Search ever more cells, and yield the seekers as they become content with their peers."""
+        cells = range(min(self.first_cells, len(centres)))
+        while cells and not seekers.isEmpty():
+            matches = self._search(_in_cells(seekers.drop("peers"), centres, cells), members)
+            updated = materialize(self._take_best(seekers, matches))
+            yield updated.where("NOT searches_on").drop("searches_on")
+            seekers = updated.where("searches_on").drop("searches_on")
+            cells = range(cells.stop, min(2 * cells.stop, len(centres)))
+        yield seekers
+
+    def _take_best(self, seekers: DataFrame, matches: DataFrame) -> DataFrame:
+        entry = F.struct((-F.col("correlation")).alias("negated"), "peer")
+        found = matches.groupBy("country").agg(F.collect_list(entry).alias("found"))
+        ranked = F.sort_array(F.concat("peers", F.coalesce("found", F.array())))
+        gains = F.zip_with("peers", "best", lambda old, new: old["negated"] - new["negated"])
+        searches_on = (F.size("peers") < self.n_peers) | (F.array_max(gains) > self.min_gain)
+        return (
+            seekers.join(found, "country", "left")
+            .withColumn("best", F.slice(ranked, 1, self.n_peers))
+            .withColumns({"searches_on": searches_on, "peers": F.col("best")})
+            .drop("found", "best")
+        )
 
     def _search(self, seekers: DataFrame, members: DataFrame) -> DataFrame:
         """The best matches of each seeker in each block of each of its cells."""
@@ -101,8 +107,7 @@ class PeerSearch:
             rows.groupBy("cell").agg(F.ceil(F.count("*") / self.block_size).alias(name))
             for rows, name in [(members, "n_shards"), (seekers, "n_chunks")]
         )
-        # One row per cell, so at most MAX_CELLS.
-        grid = F.broadcast(shards.join(chunks, "cell"))
+        grid = broadcast_if_small(shards.join(chunks, "cell"))
 
         def in_blocks(rows: DataFrame, cut_into: str, copied_to: str) -> DataFrame:
             return rows.join(grid, "cell").selectExpr(
@@ -116,7 +121,7 @@ class PeerSearch:
         n_peers = self.n_peers
 
         def search_block(left: pa.Table, right: pa.Table) -> pa.Table:
-            return _top_matches(left, right, n_peers).drop_columns("cell")
+            return _top_matches(left, right, n_peers)
 
         block = ["cell", "shard", "chunk"]
         return (
@@ -127,19 +132,13 @@ class PeerSearch:
         )
 
 
-def _occupied_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    """Distinct centres that each have a member, so that k + 1 cells always hold k peers."""
-    centres = np.unique(refine(sample, sample[:n_cells], max_steps=8).round(9), axis=0)
-    return centres[np.unique(nearest(sample, centres))]
-
-
-def _in_cells(profiles: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """One row for each profile and each of its ``count`` nearest cells."""
+def _in_cells(profiles: DataFrame, centres: np.ndarray, places: range) -> DataFrame:
+    """One row for each profile and each cell at these ``places`` in its order of nearness."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = nearest(as_matrix(batch["profile"]), centres, count)
-            lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), count)
+            cells = nearest(as_matrix(batch["profile"]), centres, places.stop)[:, places.start :]
+            lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), len(places))
             yield batch.append_column("cells", lists.cast(pa.list_(pa.int32())))
 
     schema = "country string, profile array<double>, cells array<int>"
@@ -175,14 +174,5 @@ def _top_matches(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
             "country": seekers["country"].take(seeker),
             "peer": members["country"].take(best[seeker, rank]),
             "correlation": correlations[seeker, rank].clip(-1, 1),
-            "cell": members["cell"].take(best[seeker, rank]),
         }
     )
-
-
-def _best(matches: DataFrame, count: int) -> DataFrame:
-    closest_first = Window.partitionBy("country").orderBy(F.desc("correlation"), "peer")
-    ranked = matches.withColumn("peer_rank", F.row_number().over(closest_first))
-    return ranked.where(F.col("peer_rank") <= count).select(
-        "country", "peer", F.col("peer_rank").cast("bigint"), *matches.columns[2:]
-    )
