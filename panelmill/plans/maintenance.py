@@ -40,24 +40,24 @@ def refresh(table: VersionedTable, fresh: DataFrame) -> DataFrame:
 def merge_cells(table: VersionedTable, update: DataFrame) -> DataFrame:
     """Insert or update the cells of ``update`` and keep all others. Only the update is written.
 
-    Returns the whole table afterwards, with each cell's ``previous_value`` and the ``action``
-    taken: inserted, updated, unchanged or kept.
+    Returns the whole table afterwards, as read from its files, with each cell's ``previous_value``
+    and the ``action`` taken: inserted, updated, unchanged or kept. A null never erases a value.
     """
-    rows = update.select(*CELL, "value")
+    rows = update.select(*CELL, "value").where(F.col("value").isNotNull())
     before = table.read().withColumnRenamed("value", "previous_value")
     part = table.stage(rows)
     table.upsert_part(part, rows.schema)
 
-    mentioned = table.read_parts([part], rows.schema).select(*CELL, F.lit(True).alias("mentioned"))
-    previous = F.col("previous_value")
+    merged = before.join(table.read_parts([part], rows.schema), list(CELL), "full")
+    new, previous = F.col("value"), F.col("previous_value")
     action = (
-        F.when(F.col("mentioned").isNull(), "kept")
+        F.when(new.isNull(), "kept")
         .when(previous.isNull(), "inserted")
-        .when(previous == F.col("value"), "unchanged")
+        .when(previous == new, "unchanged")
         .otherwise("updated")
     )
-    merged = table.read().join(before, list(CELL), "left").join(mentioned, list(CELL), "left")
-    return merged.select(*CELL, "value", previous, action.alias("action"))
+    value = F.coalesce(new, previous).alias("value")
+    return merged.select(*CELL, value, previous, action.alias("action"))
 
 
 def save_series(series: DataFrame, root: Location) -> VersionedTable:

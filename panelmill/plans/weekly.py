@@ -26,35 +26,44 @@ _COUNTS = ("n_rows", "n_inserted", "n_updated", "n_unchanged")
 def load_weeks(
     records: DataFrame, feeds: FeedCatalog, root: Location, today: date | None = None
 ) -> VersionedTable:
-    """Apply, in time order, the loads of all weeks after the last finished one.
+    """Apply, in time order, the loads of all weeks from the first one that is new or has changed.
+
+    Each load notes a digest of all records up to the end of its week. A record that arrives late
+    keeps its own week: that week and the later ones are loaded again, so that the table and the log
+    are those of loading everything afresh.
 
     A backlog of many weeks costs one pass: a running winner per cell gives the changes of every
-    load at once, and the loads are then committed one after the other. A record that is appended
-    after its own week was loaded is known by its higher ``seq`` and goes into the next load.
+    load at once, and the loads are then committed one after the other.
 
     Args:
         today: Leave out its week and later ones, for which records may still arrive.
     """
-    table = VersionedTable(records.sparkSession, root, CELL)
+    table = VersionedTable(records.sparkSession, root, CELL, precedence="precedence")
     feeds.pin_to(table.root)
-    last_seq = records.agg(F.max("seq")).first()[0]
-    pending = _pending(records.where(F.col("seq") <= last_seq), table.note)
+    dated = records.withColumn("week_start", F.trunc(F.col("fetched_at").cast("date"), "week"))
     if today:
-        pending = pending.where(F.col("week_start") <= today - timedelta(weeks=1))
-
-    changes = _changes(eligible_records(pending, feeds), table)
+        dated = dated.where(F.col("week_start") <= today - timedelta(weeks=1))
+    digests, loads = _digests(dated), _latest_loads(table)
+    intact = [week for week, load in loads.items() if load["digest"] == digests.get(week)]
+    due = [week for week in digests if week > max(intact, default="")]
+    if not due:
+        return table
+
+    pending = dated.where(F.col("fetched_at") >= F.lit(due[0]).cast("timestamp_ntz"))
+    changes = _changes(eligible_records(pending, feeds), _cells_before(due[0], table, loads))
     part = table.stage(changes, partition_by=["week_start"])
     stored = StructType([changes.schema[name] for name in (*CELL, "value", "precedence")])
     for week, counts in sorted(_count(table.read_parts([part], changes.schema)).items()):
-        note = {"week_start": week, "last_seq": int(last_seq), "counts": counts}
-        table.upsert_part(f"{part}/week_start={week}", stored, **note)
+        cells = f"{part}/week_start={week}"
+        note = {"week_start": week, "digest": digests[week], "cells": cells, "counts": counts}
+        table.upsert_part(cells, stored, **note)
     return table
 
 
 def load_log(table: VersionedTable) -> DataFrame:
-    """What each finished load did to each indicator, and how many cells that had afterwards."""
+    """What each week's load did to each indicator, and how many cells that had afterwards."""
     totals, rows = Counter(), []
-    for note in table.notes():
+    for note in _latest_loads(table).values():
         week = date.fromisoformat(note["week_start"])
         for indicator, counts in note["counts"].items():
             totals[indicator] += counts["n_inserted"]
@@ -63,37 +72,50 @@ def load_log(table: VersionedTable) -> DataFrame:
     return local_table(table.spark, rows, f"week_start date, indicator string, {numbers}")
 
 
-def _pending(records: DataFrame, last_load: dict) -> DataFrame:
-    """The records that no finished load has seen, each with the ``week_start`` of its load."""
-    week = F.trunc(F.col("fetched_at").cast("date"), "week")
-    if not last_load:
-        return records.withColumn("week_start", week)
-    next_week = F.lit(date.fromisoformat(last_load["week_start"]) + timedelta(weeks=1))
-    is_later = F.col("fetched_at") >= next_week.cast("timestamp_ntz")
-    unseen = records.where(is_later | (F.col("seq") > last_load["last_seq"]))
-    return unseen.withColumn("week_start", F.greatest(week, next_week))
+def _latest_loads(table: VersionedTable) -> dict[str, dict]:
+    """The note of each week's most recent load, in the order of the weeks."""
+    return dict(sorted({note["week_start"]: note for note in table.notes()}.items()))
+
+
+def _digests(dated: DataFrame) -> dict[str, list[int]]:
+    """For each week in order, the number and a hash of all records up to its end."""
+    weeks = dated.groupBy("week_start").agg(F.count("*"), F.bit_xor(F.xxhash64("seq")))
+    digests, n_so_far, hash_so_far = {}, 0, 0
+    for week, n_records, hashed in sorted(weeks.collect()):
+        n_so_far, hash_so_far = n_so_far + n_records, hash_so_far ^ hashed
+        digests[week.isoformat()] = [n_so_far, hash_so_far]
+    return digests
+
+
+def _cells_before(week: str, table: VersionedTable, loads: dict[str, dict]) -> DataFrame | None:
+    """The winners that the loads before ``week`` left, perhaps with some that they displaced."""
+    earlier = [load["cells"] for start, load in loads.items() if start < week]
+    if not earlier:
+        return None
+    cells = table.read()
+    return cells if len(earlier) == len(loads) else table.read_parts(earlier, cells.schema)
 
 
-def _changes(eligible: DataFrame, table: VersionedTable) -> DataFrame:
+def _changes(eligible: DataFrame, before: DataFrame | None) -> DataFrame:
     """For each week and cell that it touches, the winner after that load and the value before."""
     loads = eligible.groupBy(*CELL, "week_start").agg(
         winning("value").alias("value"),
         F.max("precedence").alias("precedence"),
         F.count("*").alias("n_rows"),
     )
-    if table.version:
+    if before is not None:
         loads = materialize(loads)
-        touched = table.read().join(loads, list(CELL), "left_semi")
+        touched = before.join(loads, list(CELL), "left_semi")
         loads = loads.unionByName(touched, allowMissingColumns=True)
-    # The stored cell has no week, so it comes before all loads.
+    # Earlier cells have no week, so they come before all loads.
     by_week = Window.partitionBy(*CELL).orderBy(F.asc_nulls_first("week_start"))
-    before = by_week.rowsBetween(Window.unboundedPreceding, -1)
-    after = by_week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = by_week.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = by_week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return loads.select(
         *CELL,
-        winning("value").over(after).alias("value"),
-        F.max("precedence").over(after).alias("precedence"),
-        winning("value").over(before).alias("previous"),
+        winning("value").over(so_far).alias("value"),
+        F.max("precedence").over(so_far).alias("precedence"),
+        winning("value").over(earlier).alias("previous"),
         "n_rows",
         "week_start",
     ).where(F.col("week_start").isNotNull())

@@ -23,6 +23,7 @@ from panelmill.paths import Location, SharedPath
 from panelmill.workspace import local_table
 
 MAX_OVERRIDES = 16
+MAX_APPENDED_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -93,12 +94,19 @@ class VersionedTable:
         """Make ``rows`` the whole table. Their columns may differ from the earlier ones."""
         self.replace_with_part(self.stage(rows), rows.schema, **note)
 
-    def append(self, rows: DataFrame, **note: object) -> None:
-        """Add ``rows`` to a table without a key."""
+    def append(self, rows: DataFrame, order_by: Sequence[str] = (), **note: object) -> None:
+        """Add ``rows`` to a table without a key.
+
+        Small parts are merged as they pile up, in the order of ``order_by``, so that a filter on
+        those columns skips most files.
+        """
         current = self._current(rows.schema)
         if current.key:
             raise ValueError(f"{self.root} has a key; upsert the rows instead")
-        self._publish(replace(current, base=[*current.base, self.stage(rows)], note=note))
+        parts = [*current.base, self.stage(rows)]
+        if len(parts) > MAX_APPENDED_PARTS:
+            parts = self._merge_smallest(parts, _parse_schema(current), order_by)
+        self._publish(replace(current, base=parts, note=note))
 
     def upsert(self, rows: DataFrame, **note: object) -> None:
         """Put ``rows`` in place of all rows with their keys. The other rows are not rewritten."""
@@ -132,6 +140,16 @@ class VersionedTable:
             commit = replace(current, base=[part], note=note)
         self._publish(self._compacted(commit) if len(commit.overrides) > MAX_OVERRIDES else commit)
 
+    def _merge_smallest(
+        self, parts: Sequence[str], schema: StructType, order_by: Sequence[str]
+    ) -> list[str]:
+        """Merge the smallest parts until the next outweighs them, so a row is seldom rewritten."""
+        by_size = sorted(((self.root / part).size(), part) for part in parts)
+        sizes, parts = zip(*by_size, strict=True)
+        count = next((n for n in range(2, len(parts)) if sizes[n] > sum(sizes[:n])), len(parts))
+        rows = self.read_parts(parts[:count], schema)
+        return [*parts[count:], self.stage(rows.orderBy(*order_by) if order_by else rows)]
+
     def _compacted(self, commit: Commit) -> Commit:
         """Merge the overrides into one, and into the base once they have grown to half its size."""
         base_size, overrides_size = (

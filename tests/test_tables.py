@@ -8,6 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelmill import CORE_INDICATORS
+from panelmill.operators.cleaning import eligible_records
+from panelmill.operators.dedup import long_panel
 from panelmill.plans import maintenance, weekly
 from panelmill.queries.upkeep import PANEL_INCREMENTAL_LOAD_SQL
 from panelmill.schema import LONG_COLUMNS
@@ -122,14 +124,35 @@ def test_weekly_loads_continue_after_a_stop(spark, awkward_dir, tmp_path):
     assert_rows(table.read(version=3).select(*LONG_COLUMNS), rows_of(data.long()))
 
 
-def test_a_record_that_arrives_after_its_week_goes_into_the_next_load(spark, tmp_path):
-    def load(n_arrived, today):
-        rows = [(seq, 0, "A", "M", "2020", str(seq), datetime(2026, 3, 5 - seq)) for seq in (1, 2)]
-        records = local_table(spark, rows[:n_arrived], f"{RECORDS}, fetched_at timestamp_ntz")
-        return weekly.load_weeks(records, CORE_FEEDS, tmp_path, today)
-
-    assert load(1, today=date(2026, 3, 9)).version == load(2, today=date(2026, 3, 15)).version == 1
-    table = load(2, today=date(2026, 3, 16))
-    assert table.read().first().value == 2.0
-    log = weekly.load_log(table).select("week_start", "n_inserted", "n_updated")
-    assert_rows(log, [(date(2026, 3, 2), 1, 0), (date(2026, 3, 9), 0, 1)])
+def test_a_late_record_is_loaded_under_its_own_week(spark, tmp_path):
+    arrived = []
+
+    def load(seq, country, day):
+        arrived.append((seq, 0, country, "M", "2020", str(seq), datetime(2026, 1, day)))
+        records = local_table(spark, arrived, f"{RECORDS}, fetched_at timestamp_ntz")
+        table = weekly.load_weeks(records, CORE_FEEDS, tmp_path)
+        from_scratch = long_panel(eligible_records(records, CORE_FEEDS))
+        assert_rows(table.read().select(*LONG_COLUMNS), rows_of(from_scratch))
+        return weekly.load_log(table).drop("indicator")
+
+    first, second = date(2026, 1, 5), date(2026, 1, 12)
+    load(10, "A", 5)
+    load(20, "B", 6)
+    assert_rows(load(30, "C", 7), [(first, 3, 3, 0, 0, 3)])
+    # Its seq lies in a gap between those that were loaded.
+    assert_rows(load(15, "D", 13), [(first, 3, 3, 0, 0, 3), (second, 1, 1, 0, 0, 4)])
+    # A better record for the same cell turns up in the earlier week.
+    assert_rows(load(16, "D", 8), [(first, 4, 4, 0, 0, 4), (second, 1, 0, 0, 1, 4)])
+
+
+def test_appended_parts_are_merged_without_changing_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_APPENDED_PARTS", 3)
+    table = VersionedTable(spark, tmp_path)
+    batches = [[(key, 0) for key in range(5000)], *[[(1, value)] * 2 for value in range(7)]]
+    table.append(pairs(spark, batches[0]))
+    large_files = set(table.read().inputFiles())
+    for rows in batches[1:]:
+        table.append(pairs(spark, rows), order_by=["k"])
+        assert len({file.split("/")[-2] for file in table.read().inputFiles()}) <= 3
+    assert large_files <= set(table.read().inputFiles())
+    assert_rows(table.read(), [row for rows in batches for row in rows])
