@@ -93,7 +93,7 @@ def _add_build_options(parser: argparse.ArgumentParser, out_dir: str) -> None:
     parser.add_argument("--indicators", nargs="+", default=CORE_INDICATORS, help="the wide columns")
     parser.add_argument("--na-values", nargs="+", default=(), help="codes that mean 'missing'")
     parser.add_argument(
-        "--single-line", action="store_true", help="no field holds a line break, so split the files"
+        "--single-line", action="store_true", help="no field holds a line break, which saves a pass"
     )
     parser.add_argument("--strict", action="store_true", help="stop on a bad logged response")
     _add_feed_options(parser)

@@ -1,115 +1,154 @@
 """Reading feeds from folders of headed CSV files, where file and record order decide duplicates.
 
-Spark's reader binds all files of a scan to one column order, and cannot tell ``MEASURE`` from its
-label ``Measure``. So columns are read by position, and a first, light pass over the start of every
-file finds out which position holds what.
+Spark's reader binds all files of a scan to one column order, cannot tell ``MEASURE`` from its label
+``Measure``, and gives a file whose fields may hold line breaks to a single task. So tasks cut the
+files into pieces of whole records, which are then parsed like downloads, each by its own header.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from panelmill.feeds import FeedCatalog
 from panelmill.functions.columns import any_of
+from panelmill.functions.csv_text import split_records
 from panelmill.paths import Location, SharedPath
 from panelmill.schema import RECORD_FIELDS, MissingColumnError
-from panelmill.sources.responses import check_headers
-from panelmill.workspace import broadcast_if_small, local_table, materialize
+from panelmill.sources import csv_blocks
+from panelmill.sources.responses import check_headers, read_fields
+from panelmill.workspace import local_table, materialize, shuffle_partitions
+
+BLOCK_BYTES = 128 << 20
 
 _RECORD_SCHEMA = """
     seq decimal(29, 0), feed_idx bigint, ref_area string, measure string, time_period string,
     obs_value string
 """
 
-# The file's number, then the byte at which the task's share of it starts, then the row within the
-# task. The low 33 bits of Spark's row id count rows; its high bits follow file size, not name.
-_SEQ = f"""
-    CAST(file_no * {2**74}BD + block_start * {2**33}BD + (row_id & {2**33 - 1}) AS DECIMAL(29, 0))
-"""
+_BEYOND_ANY_FILE = 2**60
+# A piece has fewer records than bytes, so counting on from its position stays below the next one's.
+_SEQ = f"CAST(file_no * {_BEYOND_ANY_FILE}BD + position + record_no AS DECIMAL(29, 0)) AS seq"
 
 
 def read_landed_feeds(
-    spark: SparkSession, folders: Mapping[int, Location], feeds: FeedCatalog, multiline: bool = True
+    spark: SparkSession,
+    folders: Mapping[int, Location],
+    feeds: FeedCatalog,
+    multiline: bool = True,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The records in each feed's folder, with ``seq`` following file name and then record order.
 
-    Every field is read as text and only empty ones are null. Files may be compressed, and may
-    order their columns differently.
+    Every field is read as text and only empty ones are null. Files may order their columns
+    differently. They are read in blocks of ``block_bytes``, except those compressed with gzip,
+    bzip2 or Zstandard, which cannot be entered midway.
 
     Args:
         folders: The folder of each ``feed_idx``. A feed without one has no records.
-        multiline: Whether quoted fields may hold line breaks. If so, a file is read by one task;
-            if not, Spark splits large files.
+        multiline: Whether quoted fields may hold line breaks. If not, files of several blocks are
+            spared the pass that finds out which blocks begin within quotes.
 
     Raises:
         MissingColumnError: If the header of any file lacks a column that its feed needs.
     """
     landed = feeds.where(lambda spec: spec.feed_idx in folders)
-    paths = {spec.feed_idx: SharedPath(spark, folders[spec.feed_idx]) for spec in landed}
-    files = materialize(_list_files(spark, paths, landed)) if landed else None
-    if files is None or not (layouts := _layouts(files)):
+    if not landed:
         return local_table(spark, [], _RECORD_SCHEMA)
-
-    width = 1 + max(map(max, layouts))
-    rows = spark.read.csv(
-        _globs(paths),
-        schema=", ".join(f"c{position} string" for position in range(width)),
-        header=True,
-        escape='"',
-        multiLine=multiline,
-    ).selectExpr(
-        "*",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS row_id",
-    )
-    fields = [_field(at, layouts).alias(name) for at, name in enumerate(RECORD_FIELDS)]
-    placed = rows.join(broadcast_if_small(files.drop("missing")), "file")
-    return placed.select(F.expr(_SEQ).alias("seq"), "feed_idx", *fields)
+    paths = {spec.feed_idx: SharedPath(spark, folders[spec.feed_idx]) for spec in landed}
+    files = materialize(_list_files(spark, paths, landed))
+    _require_usable(files)
+    blocks = _cut_into_blocks(files, block_bytes)
+    n_tasks = max(blocks.where("NOT is_last").count(), shuffle_partitions(spark))
+    if multiline:
+        blocks = materialize(_with_quote_states(blocks.repartition(n_tasks)))
+    else:
+        blocks = blocks.withColumn("in_quotes", F.lit(False))
+
+    def read_pieces(file: BinaryIO, block: dict) -> Iterator[dict]:
+        found = csv_blocks.read_records(file, block["start"], block["end"], block["in_quotes"])
+        for position, piece in found:
+            # The line break keeps a first record's text from being taken for a byte order mark.
+            yield {"position": position, "body": "\n" + piece.decode(errors="replace")}
+
+    pieces = _read_files(blocks.repartition(n_tasks), read_pieces, "position bigint, body string")
+    numbered = F.posexplode(split_records(F.col("body"))).alias("record_no", "record")
+    lines = pieces.select("feed_idx", "file_no", "position", "positions", numbered)
+    return read_fields(lines).selectExpr(_SEQ, "feed_idx", *RECORD_FIELDS)
 
 
 def _list_files(
     spark: SparkSession, paths: Mapping[int, SharedPath], feeds: FeedCatalog
 ) -> DataFrame:
     """Each non-empty file with its feed, its number within the feed and what its header says."""
-    line, needed = F.col("value"), sorted({name for spec in feeds for name in spec.needed_columns})
-    # Lines that cannot be a header all count as '?', which leaves a few groups per file.
-    candidate = F.when(any_of(map(line.contains, needed)), line).otherwise("?").alias("body")
-    headers = (
-        spark.read.text(_globs(paths), recursiveFileLookup=True)
-        .where("_metadata.file_block_start = 0 AND value != ''")
-        .selectExpr("value", "_metadata.file_path AS file", "monotonically_increasing_id() AS id")
-        .groupBy("file", candidate)
-        .agg(F.min("id").alias("id"))
-        .groupBy("file")
-        .agg(F.min_by("body", "id").alias("body"), F.lit(200).alias("status"))
-        .withColumn("name", F.expr("url_decode(replace(file, '+', '%2B'))"))
-        .withColumn("folder", F.regexp_replace("name", "/[^/]*$", ""))
+
+    def read_header(file: BinaryIO, _: dict) -> list[dict]:
+        header, end = csv_blocks.read_header(file)
+        return [{"body": header.decode(errors="replace"), "header_end": end}] if header else []
+
+    globs = sorted({path.literal_glob for path in paths.values()})
+    listed = spark.read.load(globs, "binaryFile", recursiveFileLookup=True).select("path", "length")
+    headers = _read_files(listed, read_header, "body string, header_end bigint").withColumns(
+        {"status": F.lit(200), "folder": F.regexp_replace("path", "/[^/]*$", "")}
     )
     owners = feeds.lookup(spark, "folder string", lambda spec: (paths[spec.feed_idx].qualified,))
     checked = check_headers(headers.join(F.broadcast(owners), "folder", "left"), feeds)
-    file_no = F.row_number().over(Window.partitionBy("feed_idx").orderBy("name")).alias("file_no")
-    return checked.select("feed_idx", "file", file_no, "positions", "missing")
+    file_no = F.row_number().over(Window.partitionBy("feed_idx").orderBy("path")).alias("file_no")
+    return checked.select(
+        "feed_idx", "path", file_no, "length", "header_end", "positions", "missing"
+    )
+
 
+def _require_usable(files: DataFrame) -> None:
+    bad = files.where("missing IS NULL OR size(missing) > 0").orderBy("path").first()
+    if bad and bad.missing:
+        raise MissingColumnError(f"Missing from the header of {bad.path}: {', '.join(bad.missing)}")
+    if bad:
+        raise ValueError(f"{bad.path} does not lie directly in the folder of a feed")
 
-def _globs(paths: Mapping[int, SharedPath]) -> list[str]:
-    return sorted({path.literal_glob for path in paths.values()})
+
+def _cut_into_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+    """The ranges from ``start`` to ``end`` that cover what follows each header."""
+    is_compressed = any_of(map(F.col("path").endswith, csv_blocks.COMPRESSED))
+    step = F.when(is_compressed, _BEYOND_ANY_FILE).otherwise(block_bytes)
+    starts = F.sequence("header_end", F.greatest("header_end", F.col("length") - 1), step)
+    end = F.col("start") + step
+    return files.withColumn("start", F.explode(starts)).withColumns(
+        {"end": end, "is_last": end >= F.col("length")}
+    )
 
 
-def _layouts(files: DataFrame) -> list[list[int]]:
-    """The distinct positions of the needed columns, after checking that no file lacks one."""
-    layouts = files.groupBy("positions", "missing").agg(F.min("file")).collect()
-    for _, missing, file in layouts:
-        if missing is None:
-            raise ValueError(f"{file} does not lie directly in the folder of a feed")
-        if missing:
-            raise MissingColumnError(f"Missing from the header of {file}: {', '.join(missing)}")
-    return [layout.positions for layout in layouts]
+def _with_quote_states(blocks: DataFrame) -> DataFrame:
+    """Add ``in_quotes``: whether a block's first line continues a quoted field."""
 
+    def read_endings(file: BinaryIO, block: dict) -> list[dict]:
+        if block["is_last"]:
+            return [{}]
+        return [{"endings": csv_blocks.quote_endings(file, block["start"], block["end"])}]
 
-def _field(at: int, layouts: Sequence[Sequence[int]]) -> Column:
-    """The row's field number ``at``, from whichever column its file keeps that in."""
-    candidates = sorted({layout[at] for layout in layouts})
-    cases = " ".join(f"WHEN {position} THEN c{position}" for position in candidates)
-    return F.expr(f"CASE positions[{at}] {cases} END")
+    in_order = Window.partitionBy("feed_idx", "path").orderBy("start")
+    earlier = F.collect_list("endings").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    in_quotes = F.aggregate(earlier, F.lit(False), lambda state, ends: ends[state.cast("int")])
+    measured = _read_files(blocks, read_endings, "endings array<boolean>")
+    return measured.withColumn("in_quotes", in_quotes)
+
+
+def _read_files(
+    rows: DataFrame, read: Callable[[BinaryIO, dict], Iterable[dict]], columns: str
+) -> DataFrame:
+    """Each row once for every set of new ``columns`` that ``read`` gets from its file ``path``."""
+    schema = StructType([*rows.schema.toNullable(), *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                with csv_blocks.open_file(row["path"]) as file:
+                    for found in read(file, row):
+                        yield pa.RecordBatch.from_pylist([row | found], arrow_schema)
+
+    return rows.mapInArrow(read_each, schema)

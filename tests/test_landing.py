@@ -1,8 +1,14 @@
+import csv
 import gzip
+import io
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from panelmill import MissingColumnError
+from panelmill.sources import csv_blocks
 from panelmill.sources.landing import read_landed_feeds
 from tests.samples import catalog, spec
 
@@ -38,14 +44,43 @@ def test_files_of_different_layouts_are_read_in_name_and_record_order(spark, tmp
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_order_survives_files_being_split_and_packed(scattered, tmp_path, multiline):
-    scattered.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    scattered.conf.set("spark.sql.files.openCostInBytes", "0")
     spans = {"1.csv": range(5), "2.csv": range(5, 900), "3.csv": range(900, 1000)}
     files = {name: HEADER + "".join(f"A,M,2020,{n}\n" for n in spans[name]) for name in spans}
-    rows = read_landed_feeds(scattered, {0: land(tmp_path / "feed", files)}, FEEDS, multiline)
+    folders = {0: land(tmp_path / "feed", files)}
+    rows = read_landed_feeds(scattered, folders, FEEDS, multiline, block_bytes=2000)
     assert [int(row.obs_value) for row in rows.orderBy("seq").collect()] == list(range(1000))
 
 
+def test_one_file_with_quoted_line_breaks_is_read_alike_by_many_tasks(scattered, tmp_path):
+    # The notes are made up to look like records, and some are longer than a block.
+    notes = ["plain", '5" pipe', '"x\nB,M,1,0,""y""\n"', '"' + "C,M,2,0,z\r\n" * 30 + '"']
+    text = HEADER[:-1] + ',"A note,\non two lines"\n'
+    text += "".join(f"A,M,2020,{n},{notes[n % 4]}\n" for n in range(200))
+    folders = {0: land(tmp_path / "feed", {"a.csv": text})}
+    for block_bytes, min_tasks in [(10**6, 1), (291, 8)]:
+        rows = read_landed_feeds(scattered, folders, FEEDS, block_bytes=block_bytes)
+        found = sorted(rows.select("seq", "obs_value", F.spark_partition_id()).collect())
+        assert [value for _, value, _ in found] == [str(n) for n in range(200)]
+        assert len({task for *_, task in found}) >= min_tasks
+
+
+@given(st.text('a,"\n', max_size=40), st.integers(1, 9))
+def test_blocks_begin_where_the_csv_module_begins_a_record(body, size):
+    data, pieces, in_quotes = f"header\n{body}".encode(), [], False
+    for start in range(len("header\n"), len(data), size):
+        found = csv_blocks.read_records(io.BytesIO(data), start, start + size, in_quotes)
+        pieces += [piece.decode() for _, piece in found]
+        in_quotes = csv_blocks.quote_endings(io.BytesIO(data), start, start + size)[in_quotes]
+    in_pieces = [row for piece in pieces for row in csv.reader(io.StringIO(piece))]
+    assert in_pieces == list(csv.reader(io.StringIO(body)))
+
+
+def test_only_the_start_of_a_file_is_read_for_its_header():
+    file = io.BytesIO(b'\xef\xbb\xbf\r\n"a\nb",c\n' + b"1,2\n" * 1000)
+    assert csv_blocks.read_header(file) == (b'"a\nb",c\n', 13)
+    assert file.tell() == 13
+
+
 def test_a_header_without_a_needed_column_stops_the_job(spark, tmp_path):
     files = {"a.csv": HEADER, "b.csv": HEADER.replace("MEASURE", "Measure")}
     with pytest.raises(MissingColumnError, match=r"b\.csv: MEASURE"):
