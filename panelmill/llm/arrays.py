@@ -52,7 +52,9 @@ def starts_of_runs(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
-def count_in_rows(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def count_in_rows(
+    rows: np.ndarray, hashes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of a row and a hash, and how often each occurs. Sorted rows stay so."""
     pairs = combine(hashes, rows)
     order = np.argsort(pairs)

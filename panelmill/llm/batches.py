@@ -19,7 +19,7 @@ _ROW_BYTES = 256
 
 
 def ship[T](spark: SparkSession, model: T) -> Broadcast[T]:
-    """Broadcast an object of bounded size with its code, so executors need no copy of the package."""
+    """Broadcast an object of bounded size with its code, which executors need not have."""
     return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(model)))
 
 
@@ -63,7 +63,7 @@ def map_text(
     max_bytes: int = SLICE_BYTES,
     beside: Sequence[str] = (),
 ) -> Column:
-    """One value of ``compute`` per text. Only it and the columns ``beside`` it are sent to Python."""
+    """One value of ``compute`` per text. Only it and the columns ``beside`` it go to Python."""
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         parts = slices(columns[0], max_bytes)

@@ -37,7 +37,7 @@ class CgkHasher:
 
     @classmethod
     def reaching(cls, recall: float, width: int, n_edits: int, seed: int = 0) -> CgkHasher:
-        """A hasher with enough walks to find that share of windows with ``n_edits`` random edits."""
+        """A hasher with enough walks to find that share of windows after random edits."""
         originals, copies = _edited_pairs(np.random.default_rng(seed), width, n_edits)
         n_walks = 1
         while n_walks <= MAX_WALKS:
@@ -82,7 +82,8 @@ def _edited_pairs(
     originals = copies = scramble(np.arange(_TRIALS * length)).reshape(_TRIALS, length)
     columns = np.arange(length)
     for _ in range(n_edits):
-        place, shift = random.integers(width, size=(_TRIALS, 1)), random.integers(-1, 2, (_TRIALS, 1))
+        place = random.integers(width, size=(_TRIALS, 1))
+        shift = random.integers(-1, 2, size=(_TRIALS, 1))
         source = np.clip(columns + shift * (columns >= place), 0, length - 1)
         is_new = (columns == place) & (shift <= 0)
         moved = np.take_along_axis(copies, source, axis=1)

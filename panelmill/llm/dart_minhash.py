@@ -37,7 +37,9 @@ def dart_signatures(
     """
     earliest = np.full((n_sets, size), _NO_HIT)
     element, level = enumerate_runs(np.ceil(weights).astype(np.int64))
-    owner, lane, height = owners[element], combine(elements[element], level), weights[element] - level
+    # A lane is one unit of an element's weight, through all time.
+    lane, height = combine(elements[element], level), weights[element] - level
+    owner = owners[element]
     total_weight = np.bincount(owners, weights, n_sets)[owner]
     # Enough time for most sets to have a dart on every coordinate. The others get as much again.
     period = np.ceil(size * (math.log(size) + 1.5) / total_weight).astype(np.int64)

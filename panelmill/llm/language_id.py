@@ -61,7 +61,7 @@ def train_language_model(
 ) -> LanguageModel | None:
     """Learn from the ``text`` and ``lang`` of a bounded sample that gives each language its share.
 
-    Rows without a language or without a letter are not used. If that leaves none, there is no model.
+    Rows without a language or a letter are not used. If that leaves none, there is no model.
 
     Args:
         max_examples: The most rows to learn from. Each gives one excerpt of up to 1 KiB, from a
@@ -87,7 +87,9 @@ def train_language_model(
     return LanguageModel(languages.tolist(), tagger)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel | None, text: str = "text"
+) -> DataFrame:
     """Add ``lang_pred`` and its probability ``lang_score`` for every whole text, without a shuffle.
 
     A text that is null, empty or without a letter gets ``und`` and 0, as does any text if there is
@@ -118,7 +120,7 @@ def _segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 def _random_segments(
     excerpts: pa.Array, labels: np.ndarray, seed: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Endless training batches. Some segments are cut short, as short texts and last segments are."""
+    """Endless training batches. Some segments are cut short, as the last one of a text is."""
     random = np.random.default_rng(seed)
     data, offsets = text_bytes(excerpts)
     chances = 1 / np.bincount(labels)[labels]

@@ -53,7 +53,8 @@ def scan_licenses(
             license_share=n_covered / np.maximum(words.counts(), 1),
         )
 
-    return with_fields(docs, map_text(text, scan, _RESULT), ["n_words", "licenses", "license_share"])
+    found = map_text(text, scan, _RESULT)
+    return with_fields(docs, found, ["n_words", "licenses", "license_share"])
 
 
 def _longest(matches: np.ndarray) -> np.ndarray:

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from panelmill.llm.arrays import starts_of_runs
 from panelmill.llm.tables import save_step
+from panelmill.workspace import shuffle_partitions
 
 BLOCK_MEMBERS = 512
 BLOCK_BYTES = 4 << 20
 _GUIDES = 8
 
-# Given the payloads of a block: a test of which of some members are similar to one member.
-Comparison = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+# Which of some members of a block are similar to one of them; and how payloads give such a test.
+SimilarTo = Callable[[int, np.ndarray], np.ndarray]
+Comparison = Callable[[pa.Array], SimilarTo]
 
 
 def blocks_needed(n_members: Column, n_bytes: Column, block_members: int) -> Column:
@@ -103,7 +105,7 @@ def _label_blocks(members: DataFrame, comparison: Comparison) -> DataFrame:
             result = batch.set_column(3, "label", after).set_column(5, "payload", kept)
             yield result.filter(pc.or_(batch["unfinished"], pc.not_equal(after, batch["label"])))
 
-    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(members.sparkSession)
     together = rows.repartition(n_tasks, "group", "block").sortWithinPartitions("group", "block")
     return together.mapInArrow(relabel, rows.schema.toNullable())
 
@@ -122,7 +124,7 @@ def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Record
         yield last_block, [0, len(last_block)]
 
 
-def _merge_labels(labels: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+def _merge_labels(labels: np.ndarray, similar: SimilarTo) -> np.ndarray:
     """Grow one class after the other, comparing its members only with those not yet reached."""
     merged = labels.copy()
     unreached = np.argsort(labels)

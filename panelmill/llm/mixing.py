@@ -66,7 +66,7 @@ def plan_mix(
 
 
 def mix(docs: DataFrame, weights: Weights, **options: float) -> DataFrame:
-    """The mixed corpus: each row once per copy that :func:`plan_mix` takes, with ``copy`` from 0."""
+    """The mixed corpus: each row once per copy that :func:`plan_mix` takes, ``copy`` from 0."""
     inputs = {name: F.col(name) for name in ("doc_id", "source", "text")}
     plan = plan_mix(pack(docs, **inputs), weights, **options)
     copies = F.posexplode(F.array_repeat(F.lit(True), F.col("copies"))).alias("copy", "taken")
@@ -74,7 +74,7 @@ def mix(docs: DataFrame, weights: Weights, **options: float) -> DataFrame:
 
 
 def _rank(docs: DataFrame, length_bias: float, seed: int) -> DataFrame:
-    """Pareto ranks. A factor common to the inclusion odds of a source would not change the order."""
+    """Pareto ranks. A factor common to a source's inclusion odds would not change their order."""
     text, draw = whole_text("text"), F.col("draw")
     measured = pack(
         docs,

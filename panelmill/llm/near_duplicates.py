@@ -10,7 +10,6 @@ whatever such links connect.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +22,7 @@ from panelmill.llm.arrays import count_in_rows, enumerate_runs, offsets_of, slid
 from panelmill.llm.batches import map_text, struct_array, text_bytes, whole_text
 from panelmill.llm.components import connected_components
 from panelmill.llm.dart_minhash import dart_signatures
-from panelmill.llm.linking import BLOCK_MEMBERS, blocks_needed, link_similar
+from panelmill.llm.linking import BLOCK_MEMBERS, SimilarTo, blocks_needed, link_similar
 from panelmill.llm.tables import null_last, pack, save_step, text_digest, unpack
 from panelmill.llm.words import Words
 from panelmill.operators.skew import salted_join
@@ -81,11 +80,11 @@ class Similarity:
         hashes = sliding_hashes(filled, width)[words.bounds[row] + width * row + nth]
         return count_in_rows(row, hashes)
 
-    def compare_sketches(self, sketches: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+    def compare_sketches(self, sketches: pa.Array) -> SimilarTo:
         rows, least = text_bytes(sketches)[0].reshape(len(sketches), -1), self.least_agreement
         return lambda one, others: (rows[others] == rows[one]).sum(axis=1, dtype=np.int32) >= least
 
-    def compare_texts(self, texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+    def compare_texts(self, texts: pa.Array) -> SimilarTo:
         row, hashes, counts = self.shingles(texts)
         weights = np.bincount(row, counts)
         _, ids, n_texts = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -110,8 +109,8 @@ def classify_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row per row of ``docs``: its ``doc_id``, ``class_id`` and ``class_size``.
 
     ``class_id`` is the smallest ``doc_id`` of the class, null only if it has no other. Null, empty
-    and blank texts form one class. Texts shorter than a shingle are linked if their words are equal.
-    Repeated rows are all returned, in one class. Columns besides ``doc_id`` and ``text`` are ignored.
+    and blank texts form one class. Texts shorter than a shingle are linked if their words are the
+    same. Repeated rows are all returned, in one class. Other columns than ``text`` are ignored.
     """
     return _classify(docs, similarity).select("doc_id", "class_id", "class_size")
 

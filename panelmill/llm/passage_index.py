@@ -46,7 +46,7 @@ class PassageIndex:
             self._tables_of_word[word_ids[places]] |= 1 << bit
 
     def search(self, texts: pa.Array) -> np.ndarray:
-        """Each text's best match of each passage, as sorted rows of text, passage, edits, start, end."""
+        """Each text's best match of each passage: sorted rows of both, edits, start and end."""
         words = Words.normalized(texts)
         # A copy with deleted words may end before its window does.
         hashes = np.pad(words.hashes(), (0, _WIDTHS[-1]))
@@ -62,18 +62,21 @@ class PassageIndex:
         return found[starts_of_runs(found[:, 0], found[:, 1])]
 
     def _candidates(self, words: Words, hashes: np.ndarray) -> np.ndarray:
-        """Rows of text, passage, and its presumed start rounded down to a multiple of its length."""
+        """Rows of text, passage, and its likely start rounded down to a multiple of its length."""
         tables_of_word, rows = np.zeros(len(hashes), np.uint32), words.rows()
         place, word_id = self._vocabulary.find(hashes)
         tables_of_word[place] = self._tables_of_word[word_id]
-        found = [np.zeros((0, 3), np.int64)]
+        found, text_ends = [np.zeros((0, 3), np.int64)], words.bounds[1:]
         for bit, table in enumerate(self._tables):
             # Each word that no passage has costs an edit, so hopeless windows need no embedding.
             width, known = table.hasher.width, offsets_of(tables_of_word >> bit & 1)
             starts = np.flatnonzero(known[width:] - known[:-width] >= width - table.n_edits)
+            ends = np.minimum(starts + width, text_ends[rows[starts]])
+            hopeful = np.flatnonzero(known[ends] - known[starts] >= width - table.n_edits)
             at_once = _CELLS_AT_ONCE // table.hasher.n_tables
-            for first in range(0, len(starts), at_once):
-                start, piece = table.look_up(hashes, starts[first : first + at_once])
+            for first in range(0, len(hopeful), at_once):
+                some = hopeful[first : first + at_once]
+                start, piece = table.look_up(hashes, starts[some], ends[some])
                 row, passage = rows[start], table.passages[piece]
                 begin = start - table.offsets[piece] - words.bounds[row]
                 rounded = begin - begin % self._lengths[passage]
@@ -87,11 +90,12 @@ class PassageIndex:
         row, passage, rounded = candidates.T
         max_edits = self._max_edits[passage[0]]
         begin = np.maximum(rounded - max_edits, 0)
-        places = (words.bounds[row] + begin)[:, None] + np.arange(2 * (length + max_edits))
-        regions = hashes.take(places, mode="clip") * (places < words.bounds[row + 1, None])
+        starts, ends = words.bounds[row] + begin, words.bounds[row + 1]
+        regions = _windows(hashes, starts, ends, 2 * (length + max_edits))
         wanted = self._hashes[self._bounds[passage, None] + np.arange(length)]
         edits, start, end = closest_stretches(wanted, regions)
-        return np.column_stack([row, passage, edits, begin + start, begin + end])[edits <= max_edits]
+        closest = np.column_stack([row, passage, edits, begin + start, begin + end])
+        return closest[edits <= max_edits]
 
 
 @dataclass(frozen=True)
@@ -104,9 +108,11 @@ class _WindowTable:
     passages: np.ndarray
     offsets: np.ndarray
 
-    def look_up(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def look_up(
+        self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a window's start and a piece with which it shares a key."""
-        windows = hashes[starts[:, None] + np.arange(self.hasher.width)]
+        windows = _windows(hashes, starts, ends, self.hasher.width)
         asked, stored = self.keys.find(self.hasher.keys(windows).reshape(-1))
         n_pieces = len(self.passages)
         pairs = np.unique(starts[asked % len(starts)] * n_pieces + stored % n_pieces)
@@ -116,7 +122,7 @@ class _WindowTable:
 def closest_stretches(
     patterns: np.ndarray, regions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row by row, the least edit distance from a pattern to a stretch of a region, and that stretch.
+    """Row by row, the least edit distance from a pattern to a stretch of a region, and its range.
 
     A cell of the usual table holds ``edits * one_edit + start``, so minima carry the start along.
     """
@@ -132,6 +138,12 @@ def closest_stretches(
     return edits, start, best.argmin(axis=1)
 
 
+def _windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """A row of ``width`` word hashes from each start, with 0 from its end on."""
+    places = starts[:, None] + np.arange(width)
+    return hashes.take(places, mode="clip") * (places < ends[:, None])
+
+
 def _share_of(lengths: np.ndarray, share: float) -> np.ndarray:
     return np.floor(np.round(lengths * share, 9)).astype(np.int64)
 

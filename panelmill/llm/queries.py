@@ -55,7 +55,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document for a mix as large as the corpus, by ``SOURCE_WEIGHTS``."""
+    """The words taken from each document for a mix by ``SOURCE_WEIGHTS`` of the corpus' size."""
     plan = plan_mix(_documents(spark, data_dir), SOURCE_WEIGHTS)
     taken = F.col("size") * F.col("copies")
     return plan.select(
@@ -85,10 +85,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains benchmark items, and which ones, where, after how many edits."""
+    """Whether each document contains benchmark items, and which, where and with how many edits."""
     benchmark = Warehouse(spark, data_dir).table("benchmark")
     return find_contamination(_documents(spark, data_dir), benchmark).select(
-        "doc_id", (F.size("matches") > 0).alias("contaminated"), F.to_json("matches").alias("matches")
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.to_json("matches").alias("matches"),
     )
 
 

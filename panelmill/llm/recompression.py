@@ -75,7 +75,7 @@ def _replace_pairs(
 
 
 def _neighbours_contexts(symbols: Symbols) -> tuple[np.ndarray, np.ndarray]:
-    """Where the previous symbol's context starts and the next one's ends; beyond the words if none."""
+    """Where the previous symbol's context starts and the next one's ends, or beyond all words."""
     before, after = np.roll(symbols.context_start, 1), np.roll(symbols.context_end, -1)
     before[0], after[-1] = -1, symbols.end[-1] + 1
     return before, after

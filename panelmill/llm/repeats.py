@@ -70,7 +70,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
 
 def _mark_repeated(texts: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """Compare what ``find`` lists across the corpus: per document, ``proven`` and ``suspect`` spans."""
+    """Compare across the corpus what ``find`` lists: ``proven`` and ``suspect`` spans per text."""
     schema = ", ".join(f"`{name}` long" for name in _OCCURRENCE) + ", settled boolean"
     occurrences = texts.mapInArrow(
         lambda batches: map(_settle_in_task, _gather(map(find, sliced(batches)))), schema

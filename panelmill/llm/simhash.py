@@ -26,12 +26,12 @@ _MAX_TERM_WEIGHT = 12
 def fingerprint(docs: DataFrame, key: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
     """One row per ``key`` with the 64-bit ``fingerprint`` of its whole text.
 
-    Every distinct lower-case term votes for or against each bit, as its hash says. Its weight is its
-    length, up to 12, since short words are the common ones. Votes are added up before the shuffle.
+    Every distinct lower-case term votes for or against each bit, as its hash says. Its weight is
+    its length, up to 12, since short words are the common ones. Votes add up before the shuffle.
 
-    Equal texts have equal fingerprints. A tied vote gives 0, so a text that is null, empty or without
-    terms has the fingerprint 0. Null is a key like any other. Rows that share a key vote together,
-    which changes nothing if they are repeats. Other columns are ignored.
+    Equal texts have equal fingerprints. A tied vote gives 0, so a text that is null, empty or
+    without terms has the fingerprint 0. Null is a key like any other. Rows that share a key vote
+    together, which changes nothing if they are repeats. Other columns are ignored.
     """
     terms = F.array_distinct(F.split(F.lower(whole_text(text)), _BETWEEN_TERMS))
     keys = {f"key_{place}": name for place, name in enumerate(key)}
@@ -43,7 +43,7 @@ def fingerprint(docs: DataFrame, key: Sequence[str] = ("doc_id",), text: str = "
         F.least(F.length("term"), F.lit(_MAX_TERM_WEIGHT)).cast("long").alias("weight"),
     )
     # Shifting a bit to the top and back spreads it over the word, as a mask for the weight.
-    in_favour = [f"sum(shiftright(shiftleft(hash, {63 - bit}), 63) & weight)" for bit in range(BITS)]
+    in_favour = [f"sum(shiftright(shiftleft(hash, {63 - n}), 63) & weight)" for n in range(BITS)]
     bits = [
         F.expr(f"shiftleft(bigint(2 * {votes} > sum(weight)), {bit})")
         for bit, votes in enumerate(in_favour)
@@ -70,13 +70,13 @@ def close_fingerprints(
     Returns ``fingerprint``, the larger ``neighbour`` and their ``distance``. Documents with equal
     fingerprints are one value, however many they are; nulls and other columns are ignored.
 
-    The bits are cut into blocks, of which at most ``radius`` can differ. There is one table for each
-    choice of blocks that may be the equal ones. It brings those to the front, as its key, and only
-    fingerprints with one key are compared. A key with over ``bucket_share`` of them is split among
-    tasks. More blocks give longer keys but more tables.
+    The bits are cut into blocks, of which at most ``radius`` can differ. There is one table for
+    each choice of blocks that may be the equal ones. Those are its key, as if permuted to the
+    front, and only fingerprints with one key are compared. A key with over ``bucket_share`` of them
+    is split among tasks. More blocks give longer keys but more tables.
     """
     if not 0 <= radius < n_blocks <= BITS:
-        raise ValueError(f"The radius must be smaller than the blocks, of which {BITS} are the most")
+        raise ValueError(f"There must be more blocks than the radius, and at most {BITS}")
     edges = [BITS * block // n_blocks for block in range(n_blocks + 1)]
     blocks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:], strict=False)]
     masks = [_long(sum(chosen)) for chosen in combinations(blocks, n_blocks - radius)]
@@ -111,6 +111,13 @@ def close_fingerprints(
     )
 
 
+def count_neighbours(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
+    """The ``n_neighbours`` of each ``fingerprint`` that is in :func:`close_fingerprints`."""
+    pairs = close_fingerprints(fingerprints, radius, n_blocks=radius + 3)
+    ends = pairs.select(F.explode(F.array("fingerprint", "neighbour")).alias("fingerprint"))
+    return ends.groupBy("fingerprint").agg(F.count("*").alias("n_neighbours"))
+
+
 def _long(bits: int) -> Column:
     """These 64 bits as Spark's signed integer."""
     return F.lit(bits - (bits >> 63 << 64)).cast("long")

@@ -61,5 +61,6 @@ def balanced_sample(rows: DataFrame, label: str, draw: Column, max_rows: int) ->
     ``draw`` is a :func:`uniform` number. Adds ``turn``, by which every prefix is such a sample.
     """
     sizes = broadcast_if_small(rows.groupBy(label).agg(F.count("*").alias("label_size")))
-    turns = rows.join(sizes, label).select(*rows.columns, (draw * F.col("label_size")).alias("turn"))
+    turn = draw * F.col("label_size")
+    turns = rows.join(sizes, label).select(*rows.columns, turn.alias("turn"))
     return turns.orderBy("turn", *rows.columns).limit(max_rows)

@@ -79,8 +79,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the ``text`` of a bounded sample of the documents that ``labels`` marks ``toxic``.
 
-    Rows with a null id or label are not used. Of several labels for one id the toxic one counts, and
-    of several texts the first in order. Without examples every score is 0.5.
+    Rows with a null id or label are not used. Of several labels for one id the toxic one counts,
+    and of several texts the first in order. Without examples every score is 0.5.
     """
     known = (
         labels.where(F.col("toxic").isNotNull())

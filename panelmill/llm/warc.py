@@ -1,24 +1,21 @@
 """Web archives as seekable Zstandard bundles, with an index from record ids to their places.
 
 An archive is a folder. ``bundles/`` holds ``.warc.zst`` files, in which runs of whole records are
-independent frames. ``index/`` is a Parquet table with each record's bundle, frame, and offset within
-the frame. Tasks write bundles under new names and Spark commits the index, so what a lost executor
-leaves behind is never listed and never read.
+independent frames. ``index/`` is a Parquet table with each record's bundle, frame, and offset
+within the frame. Tasks write bundles under new names and Spark commits the index, so what a lost
+executor leaves behind is never listed and never read.
 
-Executors open bundles through PyArrow: the folder may be on a shared mount, HDFS or an object store.
+Executors open bundles through PyArrow, on a shared mount, HDFS or an object store.
 """
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,8 +26,8 @@ from panelmill.llm.seekable import SeekableReader, SeekableWriter
 from panelmill.llm.tables import null_last, save_step
 from panelmill.llm.warc_records import RECORD_SCHEMA, decode_records, encode_record
 from panelmill.operators.skew import salted_join
-from panelmill.paths import Location, SharedPath
-from panelmill.workspace import broadcast_if_small
+from panelmill.paths import Location, SharedPath, arrow_location
+from panelmill.workspace import MAX_BROADCAST_ROWS, shuffle_partitions
 
 INDEX_SCHEMA = "record_id string, page_id long, bundle string, frame int, offset long, length long"
 
@@ -92,11 +89,11 @@ class WebArchive:
                         records = list(decode_records(bundle.read_frame(frame)))
                         yield pa.RecordBatch.from_pylist(records, schema)
 
-        names = self.index().select("bundle").distinct().repartition(self._n_tasks())
+        names = self.index().select("bundle").distinct().repartition(shuffle_partitions(self.spark))
         return names.mapInArrow(read_bundles, RECORD_SCHEMA)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The records whose ``record_id`` is in ``wanted``. Only their frames are read, each once."""
+        """The records whose ``record_id`` is in ``wanted``. Only their frames are read, once."""
         folder, schema = self._bundles, _arrow_schema(RECORD_SCHEMA)
 
         def read_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,15 +108,11 @@ class WebArchive:
         return (
             self.index()
             .join(wanted.select("record_id").distinct(), "record_id", "left_semi")
-            .repartition(self._n_tasks(), "bundle", "frame")
+            .repartition(shuffle_partitions(self.spark), "bundle", "frame")
             .sortWithinPartitions("bundle", "frame", "offset")
             .mapInArrow(read_places, RECORD_SCHEMA)
         )
 
-    def _n_tasks(self) -> int:
-        """Named outright, since Spark would merge tasks whose input is only a few file names."""
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
 
 def _mark_revisits(pages: DataFrame) -> DataFrame:
     """The pages with their record ids, and with the response that each repeated payload has."""
@@ -135,9 +128,10 @@ def _mark_revisits(pages: DataFrame) -> DataFrame:
         .agg(first.alias("response"), F.count("*").alias("n_records"))
         .where("n_records > 1")
     )
-    joined = salted_join(
-        records, broadcast_if_small(repeated), ["content"], "left", repeated, spread_by="record_id"
-    )
+    if repeated.count() <= MAX_BROADCAST_ROWS:
+        joined = records.join(F.broadcast(repeated), "content", "left")
+    else:
+        joined = salted_join(records, repeated, ["content"], "left", spread_by="record_id")
     response = F.when(F.col("response.record_id") != F.col("record_id"), F.col("response"))
     return joined.select(
         "record_id",
@@ -152,7 +146,8 @@ def _mark_revisits(pages: DataFrame) -> DataFrame:
 def _record_id(*columns: str) -> Column:
     """A UUID of the custom version 8 made from the columns, so that reruns give the same ids."""
     digits = F.sha2(F.to_json(F.struct(*columns)), 256)
-    return F.regexp_replace(digits, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "urn:uuid:$1-$2-8$3-8$4-$5")
+    groups = "^(.{8})(.{4})(.{3})(.{3})(.{12}).*"
+    return F.regexp_replace(digits, groups, "urn:uuid:$1-$2-8$3-8$4-$5")
 
 
 def _fill_frames(batches: Iterable[pa.RecordBatch], date: str, size: int) -> Iterator[_Frame]:
@@ -174,7 +169,7 @@ def _fill_frames(batches: Iterable[pa.RecordBatch], date: str, size: int) -> Ite
 
 def _write_bundle(folder: str, frames: Iterator[_Frame], size: int) -> Iterator[list[dict]]:
     """Take frames until a new bundle is full, and yield each one's complete index entries."""
-    file_system, path = _locate(folder)
+    file_system, path = arrow_location(folder)
     file_system.create_dir(path)
     name = f"{uuid.uuid4().hex}.warc.zst"
     with file_system.open_output_stream(f"{path}/{name}", compression=None) as stream:
@@ -189,15 +184,10 @@ def _write_bundle(folder: str, frames: Iterator[_Frame], size: int) -> Iterator[
 
 @contextmanager
 def _open_bundle(folder: str, name: str) -> Iterator[SeekableReader]:
-    file_system, path = _locate(folder)
+    file_system, path = arrow_location(folder)
     with file_system.open_input_file(f"{path}/{name}") as stream:
         yield SeekableReader(stream, stream.size())
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a Hadoop path, which is not percent-encoded."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe="/:@"))
-
-
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
