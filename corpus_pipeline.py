@@ -7,6 +7,8 @@ Every stage accepts nulls in any column, empty and very long texts, repeated row
 with the results that its operator states, and passes columns that it does not know on unchanged.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from panelmill.llm.queries import SOURCE_WEIGHTS, TOXICITY_THRESHOLD
 from panelmill.llm.repeats import remove_repeats
 from panelmill.llm.tables import pack, save_step, unpack
 from panelmill.llm.toxicity import score_toxicity, train_toxicity_model
+from panelmill.session import start_session
 from panelmill.sources.warehouse import Warehouse
+from panelmill.workspace import release_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,12 +32,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates. Texts without words are one class."""
+    """Keep the first document of each class of near duplicates. Blank texts are one class."""
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occurred earlier and correct ``n_chars``. What loses every word is dropped."""
+    """Cut passages that occurred earlier and correct ``n_chars``. Drop what loses every word."""
     cut = remove_repeats(pack(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
@@ -67,3 +71,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = save_step(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("out_dir", help="a new folder for the mix")
+    options = parser.parse_args()
+    try:
+        run(start_session(), options.tables).write.parquet(options.out_dir)
+    finally:
+        release_scratch()
+
+
+if __name__ == "__main__":
+    main()
