@@ -10,16 +10,11 @@ from panelmill.workspace import broadcast_if_small
 TITLE_SUFFIX = " (3D interaktiv)"
 FILE_SUFFIX = "_3d.html"
 
-MAX_TICKS_PER_ROW = 5_000_000
-
 
 def country_index(long: DataFrame) -> DataFrame:
     """Each indicator's countries, with their place ``idx`` on its axis in code point order."""
-    return _with_index(long.select("indicator", "country").distinct())
-
-
-def _with_index(series: DataFrame) -> DataFrame:
-    return number_rows(series, ["indicator"], ["country"], "idx")
+    pairs = long.select("indicator", "country").distinct()
+    return number_rows(pairs, ["indicator"], ["country"], "idx")
 
 
 def number_indicators(index: DataFrame) -> DataFrame:
@@ -31,10 +26,11 @@ def number_indicators(index: DataFrame) -> DataFrame:
     )
 
 
-def traces(long: DataFrame) -> DataFrame:
-    """One line per indicator and country, as three lists with an entry for each year."""
+def traces(long: DataFrame, index: DataFrame) -> DataFrame:
+    """One line per row of the :func:`country_index`, as three lists with an entry for each year."""
     points = F.sort_array(F.collect_list(F.struct("year", "value"))).alias("points")
-    return _with_index(long.groupBy("indicator", "country").agg(points)).select(
+    lines = long.groupBy("indicator", "country").agg(points)
+    return lines.join(broadcast_if_small(index), ["indicator", "country"]).select(
         "indicator",
         "country",
         F.col("points.year").cast("array<double>").alias("x"),
@@ -43,21 +39,15 @@ def traces(long: DataFrame) -> DataFrame:
     )
 
 
-def index_of_traces(lines: DataFrame) -> DataFrame:
-    """The :func:`country_index` that ``lines`` were drawn with."""
-    return lines.select("indicator", "country", F.col("y")[0].alias("idx"))
-
-
-def axes(index: DataFrame, max_ticks: int = MAX_TICKS_PER_ROW) -> DataFrame:
-    """Each indicator's title, file name and country axis, from its :func:`country_index`.
+def axes(index: DataFrame) -> DataFrame:
+    """One row per indicator with its title, file name and axis, from the :func:`country_index`.
 
-    An axis of more than ``max_ticks`` countries continues in further rows, so that no task has to
-    hold a list of unbounded length.
+    An axis lists all its countries in one value. For very many, use the index itself.
     """
     ticks = F.sort_array(F.collect_list(F.struct("idx", "country"))).alias("ticks")
-    pages = index.groupBy("indicator", F.floor(F.col("idx") / max_ticks)).agg(ticks)
     slug = F.lower("indicator")
-    return pages.select(
+    listed = index.groupBy("indicator").agg(ticks)
+    return listed.select(
         "indicator",
         slug.alias("slug"),
         F.concat(slug, F.lit(FILE_SUFFIX)).alias("file_name"),

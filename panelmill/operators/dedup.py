@@ -7,13 +7,18 @@ first, so a key that was downloaded a billion times sends one row per task throu
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmill.feeds import FeedCatalog, FeedSpec
 from panelmill.functions.codes import priority_by_map
 from panelmill.operators.cleaning import eligible_records, project_records
 from panelmill.schema import CELL, FEED_KEY, LONG_COLUMNS
+from panelmill.workspace import local_table
+
+TALLY_SCHEMA = (
+    "country string, year bigint, indicator string, value double, n_valid bigint, feed_idx bigint"
+)
 
 # The default rank of each labour market measure, best first, and that of any other code.
 MEASURE_RANKS = {"UNE_LF": 0, "UNE_LF_M": 1}
@@ -59,13 +64,14 @@ def long_panel(eligible: DataFrame) -> DataFrame:
     return eligible.groupBy(*CELL).agg(winning("value").alias("value")).select(*LONG_COLUMNS)
 
 
-def stack_series(series: Mapping[int, DataFrame]) -> DataFrame:
+def stack_series(spark: SparkSession, series: Mapping[int, DataFrame]) -> DataFrame:
     """Stack separately cleaned series, given by ``feed_idx``, and keep their repeated keys."""
     tagged = [
         rows.select(F.lit(feed_idx).cast("bigint").alias("feed_idx"), *LONG_COLUMNS)
         for feed_idx, rows in series.items()
     ]
-    return reduce(DataFrame.unionByName, tagged)
+    no_rows = tallied_series(local_table(spark, [], TALLY_SCHEMA))
+    return reduce(DataFrame.unionByName, tagged, no_rows)
 
 
 def mark_suppliers(series: DataFrame) -> DataFrame:

@@ -22,9 +22,9 @@ from panelmill.operators.quality import quality_report
 from panelmill.operators.reshape import complete_cases, pivot_highest
 from panelmill.paths import Location
 from panelmill.schema import CORE_INDICATORS
-from panelmill.sources.panel_folder import AUDIT, AXES, COMPLETE, QUALITY, PanelFolder
-from panelmill.sources.responses import audit_responses, distinct_responses, response_records
-from panelmill.workspace import cached, run_together
+from panelmill.sources.panel_folder import AUDIT, AXES, COMPLETE, INDEX, QUALITY, PanelFolder
+from panelmill.sources.responses import distinct_responses, parse_responses, parsed_records
+from panelmill.workspace import cached, materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -49,21 +49,13 @@ class Panels:
     def write(self, folder: PanelFolder, *other_writes: Callable[[], None]) -> None:
         """Write the report and the three panels, side by side with ``other_writes``."""
         writes = [
-            lambda: self._write_quality(folder),
+            lambda: write_quality(self.quality, folder),
             lambda: folder.write_long(self.long, in_ranges=True),
             lambda: folder.write_wide(self.wide),
             lambda: folder.write_wide(self.complete, COMPLETE),
         ]
         run_together(folder.spark, [*other_writes, *writes])
 
-    def _write_quality(self, folder: PanelFolder) -> None:
-        try:
-            folder.write_table(self.quality(), QUALITY)
-        except (PySparkException, Py4JJavaError) as error:
-            logger.exception("The quality report was not written; the panels are not affected")
-            # This takes the report's place, so an earlier one is not mistaken for that of this run.
-            (folder.path(QUALITY) / "_FAILED").create(str(error))
-
 
 def build_panel(
     records: DataFrame,
@@ -78,7 +70,7 @@ def build_panel(
     folder = PanelFolder(records.sparkSession, out_dir, indicators)
     tallies = by_country(tally_keys(valid_records(records, feeds)))
     with cached(tallies), folder.draft() as draft:
-        panels = derive_panels(tallies, feeds, indicators)
+        panels = derive_panels(tallies, indicators, lambda: quality_report(tallies, feeds))
         panels.write(
             draft,
             lambda: write_charts(panels.long, draft),
@@ -108,34 +100,53 @@ def audited_records(
         BadResponseError: If ``strict`` and any response is bad. A bare header is not: it is the
             right answer to a request for areas and years without figures.
     """
-    audit = write_audit(log, feeds, folder)
+    parsed = distinct_responses(materialize(parse_responses(log, feeds)))
+    audit = write_audit(parsed, folder)
     if strict and (bad := audit.where("quarantined AND verdict != 'no_records'").first()):
         raise BadResponseError(f"Response {bad.response_id} of feed {bad.feed_idx}: {bad.verdict}")
-    return response_records(distinct_responses(log), feeds)
+    return parsed_records(parsed)
 
 
-def write_audit(log: DataFrame, feeds: FeedCatalog, folder: PanelFolder) -> DataFrame:
+def write_audit(parsed: DataFrame, folder: PanelFolder) -> DataFrame:
     """Save each response's verdict. The partition ``quarantined=true`` has the bad bodies too."""
-    audit = audit_responses(log, feeds).withColumn("quarantined", F.col("verdict") != "ok")
+    audit = parsed.drop("records").withColumn("quarantined", F.col("verdict") != "ok")
     return folder.write_table(audit, AUDIT, ["quarantined"])
 
 
+def write_quality(report: Callable[[], DataFrame], folder: PanelFolder) -> None:
+    """Compute and save a quality report. If that fails, say so and let the run go on."""
+    try:
+        folder.write_table(report(), QUALITY)
+    except (PySparkException, Py4JJavaError) as error:
+        logger.exception("The quality report was not written; the panels are not affected")
+        # The mark keeps an earlier report from being mistaken for that of this run.
+        if not (mark := folder.path(QUALITY) / "_FAILED").exists():
+            mark.create(str(error))
+
+
 def by_country(tallies: DataFrame) -> DataFrame:
-    """The tallies in sorted ranges of whole countries, with the supplier of each cell marked.
+    """Tallies or series in sorted ranges of whole countries, with each cell's supplier marked.
 
     A country has one tally per feed and year however often it was fetched, so no range is large.
     """
     return mark_suppliers(tallies.repartitionByRange("country"))
 
 
-def derive_panels(tallies: DataFrame, feeds: FeedCatalog, indicators: Sequence[str]) -> Panels:
+def derive_panels(
+    marked: DataFrame, indicators: Sequence[str], quality: Callable[[], DataFrame]
+) -> Panels:
     """All tables of a run, from the result of :func:`by_country`."""
-    series, long = tallied_series(tallies), supplied_cells(tallies)
+    series, long = tallied_series(marked), supplied_cells(marked)
     wide = pivot_highest(long, indicators)
-    return Panels(series, long, wide, complete_cases(wide), lambda: quality_report(tallies, feeds))
+    return Panels(series, long, wide, complete_cases(wide), quality)
 
 
 def write_charts(long: DataFrame, folder: PanelFolder) -> None:
-    """Write the chart lines, and then the axes that match their country numbers."""
-    lines = folder.write_traces(charts.traces(long))
-    folder.write_table(charts.axes(charts.index_of_traces(lines)), AXES)
+    """Number each indicator's countries once, and write that index, the axes and the lines."""
+    index = charts.country_index(long)
+    writes = [
+        lambda: folder.write_traces(charts.traces(long, index)),
+        lambda: folder.write_table(charts.axes(index), AXES),
+        lambda: folder.write_table(charts.number_indicators(index), INDEX),
+    ]
+    run_together(folder.spark, writes)

@@ -10,14 +10,14 @@ from pyspark.sql.types import StructType
 from panelmill.feeds import SPEC_SCHEMA, FeedCatalog
 from panelmill.operators.ordering import number_rows
 from panelmill.schema import ARCHIVE_COLUMNS, RAW_SCHEMA, RESPONSE_SCHEMA
-from panelmill.sources.responses import MAX_RECORDS, distinct_responses, scan_responses
+from panelmill.sources.responses import MAX_RECORDS, answered, distinct_responses, scan_responses
 from panelmill.sources.warehouse import Warehouse
-from panelmill.workspace import local_table
+from panelmill.workspace import broadcast_if_small, local_table
 
 
 def observations_of(log: DataFrame, feeds: FeedCatalog) -> DataFrame:
     """The records of the usable responses with all their dimensions, as raw observations."""
-    return _observations(_numbered(log), feeds, last_seq=0)
+    return _observations(log, _places(log), feeds, last_seq=0)
 
 
 def store_download(data: Warehouse, answers: DataFrame, feeds: FeedCatalog) -> None:
@@ -30,12 +30,13 @@ def store_download(data: Warehouse, answers: DataFrame, feeds: FeedCatalog) -> N
     if new_feeds := feeds.where(lambda spec: spec.feed_idx not in known):
         specs = local_table(data.spark, map(astuple, new_feeds), SPEC_SCHEMA)
         data.append("feed_specs", specs.coalesce(1))
-    numbered = _numbered(answers)
+    places = _places(answers)
     response_id = F.col("place") + _highest(data, "feed_responses", "response_id") + 1
+    numbered = distinct_responses(answers).join(places, "response_id")
     log = numbered.withColumn("response_id", response_id)
     data.append("feed_responses", log.select(*StructType.fromDDL(RESPONSE_SCHEMA).names))
     last_seq = _highest(data, "raw_observations", "seq")
-    data.append("raw_observations", _observations(numbered, feeds, last_seq))
+    data.append("raw_observations", _observations(answers, places, feeds, last_seq))
 
 
 def archive_run(data: Warehouse, long: DataFrame, run_at: datetime) -> None:
@@ -44,13 +45,15 @@ def archive_run(data: Warehouse, long: DataFrame, run_at: datetime) -> None:
     data.append("panel_archive", stamped.select(*ARCHIVE_COLUMNS))
 
 
-def _numbered(log: DataFrame) -> DataFrame:
-    """The distinct responses with their ``place``. Ids may be too large to make a ``seq`` from."""
-    places = number_rows(log.select("response_id").distinct(), [], ["response_id"], "place")
-    return distinct_responses(log).join(places, "response_id")
+def _places(log: DataFrame) -> DataFrame:
+    """The ``place`` of each response id, which itself may be too large to make a ``seq`` from."""
+    ids = log.select("response_id").distinct()
+    return broadcast_if_small(number_rows(ids, [], ["response_id"], "place"))
 
 
-def _observations(numbered: DataFrame, feeds: FeedCatalog, last_seq: int) -> DataFrame:
+def _observations(
+    log: DataFrame, places: DataFrame, feeds: FeedCatalog, last_seq: int
+) -> DataFrame:
     columns = StructType.fromDDL(RAW_SCHEMA).names
     fields = tuple(n for n in columns if n not in ("seq", "feed_idx", "fetched_at", "transaction"))
     by_transaction, code = feeds.by_transaction().owns_row(), F.col("measure")
@@ -59,6 +62,7 @@ def _observations(numbered: DataFrame, feeds: FeedCatalog, last_seq: int) -> Dat
         "measure": F.when(~by_transaction, code),
         "transaction": F.when(by_transaction, code),
     }
+    numbered = distinct_responses(answered(log, feeds)).join(places, "response_id")
     records = scan_responses(numbered, feeds, fields, keep=["place", "fetched_at"])
     return records.withColumns(derived).select(*columns)
 

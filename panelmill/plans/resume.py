@@ -11,17 +11,14 @@ from pyspark.sql import functions as F
 
 from panelmill.feeds import FeedCatalog
 from panelmill.operators.cleaning import valid_records
-from panelmill.operators.dedup import tallied_series, tally_keys
+from panelmill.operators.dedup import TALLY_SCHEMA, tallied_series, tally_keys
+from panelmill.operators.quality import quality_report
 from panelmill.paths import Location, SharedPath
 from panelmill.plans.build import by_country, derive_panels, write_charts
-from panelmill.schema import CELL, CORE_INDICATORS
+from panelmill.schema import CORE_INDICATORS
 from panelmill.sources.panel_folder import PanelFolder
 from panelmill.workspace import cached, local_table, run_together
 
-_TALLY_SCHEMA = (
-    "country string, year bigint, indicator string, value double, n_valid bigint, feed_idx bigint"
-)
-
 
 class ResumableBuild:
     """Writes the outputs of ``build_panel`` and keeps its progress in ``out_dir/_progress``.
@@ -73,16 +70,7 @@ class ResumableBuild:
             "attempt bigint, n_raw bigint",
             lambda spec: (finished[spec.feed_idx]["attempt"], finished[spec.feed_idx]["n_raw"]),
         )
-        series = self.folder.read_series(self.feeds)
-        suppliers = (
-            series.groupBy(*CELL)
-            .agg(F.max("feed_idx").alias("feed_idx"))
-            .join(self.folder.read_long(), list(CELL), "left_semi")
-        )
-        for name, rows in {"n_series": series, "n_long": suppliers}.items():
-            counts = rows.groupBy("feed_idx").agg(F.count("*").alias(name))
-            recorded = recorded.join(counts, "feed_idx", "left")
-        return recorded.fillna(0)
+        return recorded.join(self.folder.count_rows(self.feeds), "feed_idx")
 
     def _finished(self) -> dict[int, dict]:
         records = {idx: self._progress / f"feed{idx}.json" for idx in self._names}
@@ -93,7 +81,7 @@ class ResumableBuild:
 
     def _tallies(self, attempt: int) -> DataFrame:
         path = self._tallies_path(attempt).literal_glob
-        return self.spark.read.schema(_TALLY_SCHEMA).parquet(path)
+        return self.spark.read.schema(TALLY_SCHEMA).parquet(path)
 
     def _clean(self, feeds: FeedCatalog, attempt: int) -> None:
         """Clean the feeds together in one pass, then write and record each on its own."""
@@ -118,8 +106,9 @@ class ResumableBuild:
             self._tallies(attempt).where(F.col("feed_idx").isin(feed_ids))
             for attempt, feed_ids in by_attempt.items()
         ]
-        stacked = reduce(DataFrame.unionByName, saved, local_table(self.spark, [], _TALLY_SCHEMA))
+        stacked = reduce(DataFrame.unionByName, saved, local_table(self.spark, [], TALLY_SCHEMA))
         with cached(by_country(stacked)) as tallies, self.folder.draft() as draft:
-            panels = derive_panels(tallies, self.feeds, self.folder.indicators)
+            report = partial(quality_report, tallies, self.feeds)
+            panels = derive_panels(tallies, self.folder.indicators, report)
             panels.write(draft, lambda: write_charts(panels.long, draft))
         (self._progress / "published").create("")

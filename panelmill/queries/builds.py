@@ -8,13 +8,15 @@ from panelmill.operators.cleaning import valid_records
 from panelmill.operators.dedup import clean_series, tally_keys
 from panelmill.operators.reshape import complete_cases
 from panelmill.plans.build import build_from_responses, build_panel
+from panelmill.plans.from_service import build_from_service
 from panelmill.plans.resume import ResumableBuild
 from panelmill.plans.sql_build import build_panel_in_sql
-from panelmill.queries.shared_sql import RAW_STEPS, RESPONSE_STEPS
+from panelmill.queries.shared_sql import ANSWER_STEPS, RAW_STEPS, RESPONSE_STEPS
 from panelmill.schema import CORE_INDICATORS, COUNTRY_YEAR
 from panelmill.sources.panel_folder import AXES, COMPLETE, PanelFolder
+from panelmill.sources.service import REQUEST, FetchError, RecordedService, fetch
 from panelmill.sources.warehouse import Warehouse
-from panelmill.workspace import scratch_folder
+from panelmill.workspace import cached, materialize, scratch_folder
 
 
 def panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +78,62 @@ PANEL_BUILD_RESUME_SQL = f"""
 """
 
 
+def panel_build_from_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from the recorded service until a request fails, then again without the failed ones.
+
+    Returns what the output folder holds for each feed after either run.
+    """
+    data, folder = Warehouse(spark, data_dir), PanelFolder.temporary(spark)
+    service = RecordedService(data.responses)
+
+    def run(run_no: int, requests: DataFrame) -> DataFrame:
+        failure = None
+        try:
+            build_from_service(requests, service, data.feeds, folder.root)
+        except FetchError as error:
+            failure = error
+        outcomes = data.feeds.lookup(
+            spark,
+            "outcome string, failed_url string, failed_status int",
+            lambda spec: _outcome(spec.feed_idx, failure),
+        )
+        described = outcomes.join(folder.count_rows(data.feeds), "feed_idx")
+        return described.select(F.lit(run_no).cast("bigint").alias("run_no"), "*")
+
+    answers = fetch(data.responses, service, stop_on_failure=False)
+    tried = materialize(answers.select(*REQUEST, "ok"))
+    return run(1, tried).union(run(2, tried.where("ok")))
+
+
+def _outcome(feed_idx: int, failure: FetchError | None) -> tuple[str, str | None, int | None]:
+    if failure is None or feed_idx < failure.feed_idx:
+        return "written", None, None
+    if feed_idx == failure.feed_idx:
+        return "failed", failure.request_url, failure.status
+    return "not_reached", None, None
+
+
+PANEL_BUILD_FROM_SERVICE_SQL = f"""
+    WITH {ANSWER_STEPS},
+    failure AS (
+        SELECT 1 AS run_no, feed_idx AS failed_idx, request_url, status
+        FROM responses JOIN feed_specs USING (feed_idx)
+        WHERE status IS NULL OR status >= 400 ORDER BY feed_idx, request_url LIMIT 1
+    )
+    SELECT run_no::BIGINT AS run_no, feed_idx,
+           CASE WHEN feed_idx = failed_idx THEN 'failed'
+                WHEN feed_idx > failed_idx THEN 'not_reached' ELSE 'written' END AS outcome,
+           if(outcome = 'failed', request_url, NULL) AS failed_url,
+           if(outcome = 'failed', status, NULL) AS failed_status,
+           if(outcome = 'written', coalesce(n_clean, 0), NULL) AS n_series,
+           if(failed_idx IS NULL, coalesce(n_supplied, 0), NULL) AS n_long
+    FROM (SELECT feed_idx, unnest([1, 2]) AS run_no FROM feed_specs)
+    LEFT JOIN failure USING (run_no)
+    LEFT JOIN (SELECT feed_idx, count(*) AS n_clean FROM new_series GROUP BY 1) USING (feed_idx)
+    LEFT JOIN (SELECT feed_idx, count(*) AS n_supplied FROM new_long GROUP BY 1) USING (feed_idx)
+"""
+
+
 def feed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each feed's clean annual series as its own CSV output and return them all."""
     data, folder = Warehouse(spark, data_dir), PanelFolder.temporary(spark)
@@ -152,8 +210,9 @@ QUALITY_REPORT_SQL = f"""
 
 def chart_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines of the 3D charts, one per indicator and country, and return them."""
-    long = Warehouse(spark, data_dir).long().repartitionByRange("country")
-    return PanelFolder.temporary(spark).write_traces(charts.traces(long))
+    with cached(Warehouse(spark, data_dir).long().repartitionByRange("country")) as long:
+        lines = charts.traces(long, charts.country_index(long))
+        return PanelFolder.temporary(spark).write_traces(lines)
 
 
 CHART_TRACES_SQL = f"""

@@ -1,25 +1,49 @@
 """Fetching feeds from the recorded service, and reading and checking what came back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelmill.functions.codes import normalize_country
 from panelmill.plans.build import write_audit
 from panelmill.plans.intake import observations_of
-from panelmill.queries.shared_sql import RESPONSE_STEPS
-from panelmill.sources.panel_folder import PanelFolder
-from panelmill.sources.responses import distinct_responses, header_layouts, scan_responses
-from panelmill.sources.service import RecordedService, area_requests, fetch, fingerprint_bodies
+from panelmill.queries.shared_sql import ANSWER_STEPS, LATEST_ANSWERS, RESPONSE_STEPS
+from panelmill.sources.panel_folder import SET_ASIDE, PanelFolder
+from panelmill.sources.responses import (
+    answered,
+    distinct_responses,
+    header_layouts,
+    parse_responses,
+    scan_responses,
+    unusable_responses,
+)
+from panelmill.sources.service import (
+    RecordedService,
+    area_requests,
+    fetch,
+    fingerprint_bodies,
+    records_or_problems,
+)
 from panelmill.sources.warehouse import Warehouse
 
-_LATEST_ANSWERS = """
-    SELECT DISTINCT * FROM feed_responses
-    QUALIFY response_id = max(response_id) OVER (PARTITION BY feed_idx, request_url)
+_LACKING = """
+    [needed FOR needed IN ['REF_AREA', indicator_col, 'TIME_PERIOD', 'OBS_VALUE']
+     IF NOT list_contains(names, needed)]
+"""
+_PROBLEM = f"""
+    CASE WHEN indicator_col IS NULL THEN 'no_spec' WHEN status IS NULL THEN 'timeout'
+         WHEN status >= 400 THEN 'http_error' WHEN names IS NULL THEN 'empty'
+         WHEN len({_LACKING}) > 0 THEN 'missing_column' END
 """
 
 
 def feed_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests, of 50 areas each, that download every country of every feed again."""
+    """The requests, of 50 areas each, that download every country of every feed again.
+
+    A country counts even if none of its records could be used.
+    """
     data = Warehouse(spark, data_dir)
-    return area_requests(data.eligible(), data.feeds, areas_per_request=50)
+    areas = data.raw.select("feed_idx", normalize_country(F.col("ref_area")).alias("country"))
+    return area_requests(areas, data.feeds, areas_per_request=50)
 
 
 def feed_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,27 +60,38 @@ FEED_FETCH_SQL = f"""
            response_id, status, coalesce(status < 400, false) AS ok,
            CASE WHEN status < 400 THEN strlen(coalesce(body, '')) END AS body_bytes,
            CASE WHEN status < 400 THEN sha256(coalesce(body, '')) END AS body_sha256
-    FROM ({_LATEST_ANSWERS})
+    FROM ({LATEST_ANSWERS})
 """
 
 
 def fetched_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the recorded service now gives for the logged requests."""
+    """The records that the recorded service now gives, and a row for each request that failed.
+
+    Such a row has the request's ``status`` and ``problem`` in place of a record.
+    """
     data = Warehouse(spark, data_dir)
     answers = fetch(data.responses, RecordedService(data.responses), stop_on_failure=False)
-    return scan_responses(answers, data.feeds)
+    return records_or_problems(answers, data.feeds)
 
 
 FETCHED_RECORDS_SQL = f"""
-    WITH {RESPONSE_STEPS}
-    SELECT * FROM scanned WHERE response_id IN (SELECT response_id FROM ({_LATEST_ANSWERS}))
+    WITH {ANSWER_STEPS}
+    SELECT response_id, record_no, feed_idx, request_url, status, ref_area, measure, time_period,
+           obs_value, {_PROBLEM} AS problem
+    FROM responses
+    LEFT JOIN feed_specs USING (feed_idx)
+    LEFT JOIN headers USING (response_id)
+    LEFT JOIN scanned USING (response_id, feed_idx)
+    WHERE record_no IS NOT NULL OR problem IS NOT NULL
 """
 
 
 def response_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all usable responses, whatever their layouts, with their order."""
+    """The records of all usable responses with their order. The others go to a side table."""
     data = Warehouse(spark, data_dir)
-    return scan_responses(distinct_responses(data.responses), data.feeds)
+    set_aside = unusable_responses(data.responses, data.feeds)
+    PanelFolder.temporary(spark).write_table(set_aside, SET_ASIDE)
+    return scan_responses(distinct_responses(answered(data.responses, data.feeds)), data.feeds)
 
 
 RESPONSE_CSV_SCAN_SQL = f"WITH {RESPONSE_STEPS} SELECT * FROM scanned"
@@ -97,8 +132,8 @@ RESPONSE_OBSERVATIONS_SQL = f"""
 def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every download a verdict, and put the bad ones in quarantine with their bodies."""
     data = Warehouse(spark, data_dir)
-    audit = write_audit(data.responses, data.feeds, PanelFolder.temporary(spark))
-    return audit.drop("body", "quarantined")
+    parsed = parse_responses(distinct_responses(data.responses), data.feeds)
+    return write_audit(parsed, PanelFolder.temporary(spark)).drop("body", "quarantined")
 
 
 RESPONSE_AUDIT_SQL = f"""
@@ -109,13 +144,9 @@ RESPONSE_AUDIT_SQL = f"""
         FROM lines JOIN headers USING (response_id) GROUP BY response_id
     ),
     verdicts AS (
-        SELECT response_id, feed_idx, n, uneven,
-               [needed FOR needed IN ['REF_AREA', indicator_col, 'TIME_PERIOD', 'OBS_VALUE']
-                IF NOT list_contains(names, needed)] AS lacking,
-               CASE WHEN indicator_col IS NULL THEN 'no_spec' WHEN status IS NULL THEN 'timeout'
-                    WHEN status >= 400 THEN 'http_error' WHEN names IS NULL THEN 'empty'
-                    WHEN len(lacking) > 0 THEN 'missing_column' WHEN n = 0 THEN 'no_records'
-                    WHEN uneven > 0 THEN 'ragged' ELSE 'ok' END AS verdict
+        SELECT response_id, feed_idx, n, uneven, {_LACKING} AS lacking,
+               coalesce({_PROBLEM}, if(n = 0, 'no_records', if(uneven > 0, 'ragged', 'ok')))
+                   AS verdict
         FROM responses LEFT JOIN feed_specs USING (feed_idx) LEFT JOIN counts USING (response_id)
     )
     SELECT response_id, feed_idx, verdict,

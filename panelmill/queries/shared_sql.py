@@ -75,9 +75,12 @@ RAW_STEPS = f"""
         SELECT * FROM wide WHERE {" AND ".join(f"isfinite({name})" for name in CORE_INDICATORS)}
     )"""
 
-# responses, lines, headers, scanned, and new_records through new_long.
-RESPONSE_STEPS = rf"""
-    responses AS (SELECT DISTINCT * FROM feed_responses),
+LATEST_ANSWERS = """
+    SELECT DISTINCT * FROM feed_responses
+    QUALIFY response_id = max(response_id) OVER (PARTITION BY feed_idx, request_url)
+"""
+
+_PARSING = rf"""
     bodies AS (
         SELECT response_id, [
             line FOR line IN [
@@ -113,6 +116,11 @@ RESPONSE_STEPS = rf"""
     ),
     {_cleaning("new_")}"""
 
+# responses, lines, headers, scanned, and new_records through new_long: for the whole log, and for
+# just the latest answer to each request.
+RESPONSE_STEPS = f"responses AS (SELECT DISTINCT * FROM feed_responses), {_PARSING}"
+ANSWER_STEPS = f"responses AS ({LATEST_ANSWERS}), {_PARSING}"
+
 # reported and stored.
 ARCHIVE_STEPS = """
     reported AS (

@@ -219,6 +219,19 @@ STACKED_SERIES_SQL = f"""
 """
 
 
+def separately_cleaned_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean each feed as a table of its own, as if it came from elsewhere, and stack the series."""
+    data = Warehouse(spark, data_dir)
+    series = {
+        spec.feed_idx: dedup.clean_feed(data.raw.where(F.col("feed_idx") == spec.feed_idx), spec)
+        for spec in data.feeds
+    }
+    return dedup.stack_series(spark, series)
+
+
+SEPARATELY_CLEANED_SERIES_SQL = STACKED_SERIES_SQL
+
+
 def combined_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long panel, unwritten: where feeds share an indicator, the later one wins."""
     return Warehouse(spark, data_dir).long()

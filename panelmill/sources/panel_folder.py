@@ -1,7 +1,7 @@
 """The output folder of a run: what each output is called and how it is written and read."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 from typing import Self
 
@@ -22,7 +22,10 @@ COMPLETE = "master_wide_complete_cases"
 QUALITY = "quality_report"
 TRACES = "chart_traces"
 AXES = "chart_axes"
+INDEX = "entity_index"
 AUDIT = "response_audit"
+SET_ASIDE = "responses_set_aside"
+REPORTS = "reports"
 PREVIOUS = "_previous"
 
 _KEY_TYPES = {
@@ -67,6 +70,10 @@ class PanelFolder:
     def path(self, name: str) -> SharedPath:
         return self.root / f"{name}{self.suffix}"
 
+    def reports_of(self, series_name: str) -> Self:
+        """The folder for the reports on a single feed."""
+        return type(self)(self.spark, self.path(REPORTS) / series_name)
+
     @contextmanager
     def draft(self) -> Iterator[Self]:
         """A folder for several outputs, which are published here only if the block succeeds."""
@@ -78,15 +85,23 @@ class PanelFolder:
         staging = ScratchFolder(self.root, "_draft")
         try:
             yield staging
-            previous = self.root / PREVIOUS / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-            for output in staging.subfolders():
-                target = destination / output.name
-                if target.exists():
-                    target.move_to(previous / output.name)
-                output.move_to(target)
+            self._publish(staging.subfolders(), destination)
         finally:
             staging.remove()
 
+    def _publish(self, outputs: Sequence[SharedPath], destination: SharedPath) -> None:
+        """Move all outputs into place. If one move fails, those before it are undone."""
+        previous = self.root / PREVIOUS / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        with ExitStack() as undo:
+            for output in outputs:
+                target, retired = destination / output.name, previous / output.name
+                if target.exists():
+                    target.move_to(retired)
+                    undo.callback(retired.move_to, target)
+                output.move_to(target)
+                undo.callback(target.move_to, output)
+            undo.pop_all()
+
     @contextmanager
     def _writing(self, target: SharedPath) -> Iterator[SharedPath]:
         """Where to write one output: in its place if that is free, else beside it for now."""
@@ -133,6 +148,24 @@ class PanelFolder:
         owners = feeds.lookup(self.spark, "output string", lambda spec: (names[spec.feed_idx],))
         return rows.join(F.broadcast(owners), "output").select(*columns).fillna("")
 
+    def count_rows(self, feeds: FeedCatalog) -> DataFrame:
+        """Per feed, its written rows ``n_series`` and those that it supplied to the long panel.
+
+        A count is null where the output does not exist.
+        """
+        names = feeds.output_names(self.suffix)
+        written = feeds.where(lambda spec: (self.path(SERIES) / names[spec.feed_idx]).exists())
+        series = self.read_series(written)
+        n_series, n_long = _count_by_feed(series, written), {}
+        if self.path(LONG).exists():
+            suppliers = series.groupBy(*CELL).agg(F.max("feed_idx").alias("feed_idx"))
+            n_long = _count_by_feed(suppliers.join(self.read_long(), list(CELL), "semi"), feeds)
+        return feeds.lookup(
+            self.spark,
+            "n_series bigint, n_long bigint",
+            lambda spec: (n_series.get(spec.feed_idx), n_long.get(spec.feed_idx)),
+        )
+
     def write_long(self, long: DataFrame, in_ranges: bool = False) -> None:
         """The long panel in order of its key. ``in_ranges`` is as for :meth:`write_series`."""
         rows = long.select(*self.long_columns)
@@ -179,6 +212,11 @@ class PanelFolder:
         return traces.where(F.col("indicator") == indicator).drop("chart")
 
 
+def _count_by_feed(rows: DataFrame, feeds: FeedCatalog) -> dict[int, int]:
+    counts = dict(rows.groupBy("feed_idx").count().collect())
+    return {spec.feed_idx: counts.get(spec.feed_idx, 0) for spec in feeds}
+
+
 def _panel_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, _KEY_TYPES.get(name, DoubleType())) for name in columns])
 

@@ -18,6 +18,10 @@ from panelmill.workspace import materialize
 
 # A Spark string has under 2^31 bytes, and a record takes at least two of them.
 MAX_RECORDS = 2**30
+# The most rows, of 64 marks each, in the broadcast bitmap of repeated responses.
+BITMAP_WORDS = 2**22
+
+_SEQ = f"CAST(response_id * {MAX_RECORDS}BD + record_no AS DECIMAL(29, 0))"
 
 
 def is_success(status: Column) -> Column:
@@ -25,9 +29,26 @@ def is_success(status: Column) -> Column:
     return status.isNotNull() & (status < 400)
 
 
+def answered(log: DataFrame, feeds: FeedCatalog) -> DataFrame:
+    """The successful responses of these feeds, by filters that Spark pushes into the file scan."""
+    return log.where(is_success(F.col("status")) & feeds.owns_row())
+
+
 def distinct_responses(log: DataFrame) -> DataFrame:
-    """Each response once; rows with the same ``response_id`` are copies."""
-    return log.dropDuplicates(["response_id"])
+    """Each response of a written table once; rows with the same ``response_id`` are copies.
+
+    The ids alone show which are repeated. Those are marked in a bitmap of bounded size, and only
+    the rows that it marks are shuffled. Ids that share a bit cost a little more, and nothing else.
+    """
+    slot = F.pmod(F.xxhash64("response_id"), F.lit(64 * BITMAP_WORDS)).cast("int")
+    word = F.shiftright(slot, 6).alias("_word")
+    bit = F.call_function("shiftleft", F.expr("1L"), slot % 64)
+    repeated = log.groupBy("response_id").count().where("count > 1")
+    bitmap = repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = log.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_marked = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    copies = marked.where(is_marked).dropDuplicates(["response_id"])
+    return marked.where(~is_marked).unionByName(copies).drop("_word", "_bits")
 
 
 def check_headers(
@@ -94,7 +115,8 @@ def scan_responses(
             not trimmed. Only empty or absent ones are null; ``NA`` is a code.
         keep: Further columns of the response to repeat on each of its records.
     """
-    usable = check_headers(responses, feeds, fields).where(F.col("problem").isNull())
+    checked = check_headers(answered(responses, feeds), feeds, fields)
+    usable = checked.where(F.col("problem").isNull())
     numbered = F.posexplode(csv_text.split_records(F.col("body"))).alias("record_no", "record")
     lines = usable.select("response_id", "feed_idx", *keep, "positions", numbered)
     return read_fields(lines.where(F.col("record_no") > 0), fields).select(
@@ -102,47 +124,71 @@ def scan_responses(
     )
 
 
+def unusable_responses(log: DataFrame, feeds: FeedCatalog) -> DataFrame:
+    """The responses that :func:`scan_responses` passes over, each once with its ``problem``."""
+    unusable = check_headers(log, feeds).where(F.col("problem").isNotNull())
+    return unusable.select("response_id", "feed_idx", "status", "problem", _lacking()).distinct()
+
+
 def response_records(responses: DataFrame, feeds: FeedCatalog) -> DataFrame:
     """Records ready for cleaning, in the order of ``response_id`` and then ``record_no``.
 
     A copy of a response repeats its records with the same ``seq`` and cannot change a winner, so
-    only jobs that count records need :func:`distinct_responses`, which shuffles the bodies.
+    only jobs that count records need :func:`distinct_responses`.
     """
-    seq = F.expr(f"response_id * {MAX_RECORDS}BD + record_no").cast("decimal(29, 0)")
-    return scan_responses(responses, feeds).withColumn("seq", seq)
+    return scan_responses(responses, feeds).withColumn("seq", F.expr(_SEQ))
+
 
+def parse_responses(responses: DataFrame, feeds: FeedCatalog) -> DataFrame:
+    """Each response's verdict and the fields of its ``records``, from one pass over its body.
 
-def audit_responses(log: DataFrame, feeds: FeedCatalog) -> DataFrame:
-    """A verdict for each distinct response. ``body`` is kept only where it is not ``ok``."""
+    ``body`` is kept only where the verdict is not ``ok``.
+    """
     problem, body = F.col("problem"), F.col("body")
-    records = csv_text.split_records(body)
-    widths = F.transform(records, lambda record: F.size(csv_text.split_fields(record)))
-    checked = check_headers(log, feeds)
-    measured = checked.select("*", evaluate_once(widths=F.when(problem.isNull(), widths)))
-    n_records = F.array_size("widths") - 1
-    n_ragged = F.array_size(F.filter("widths", lambda width: width != F.size("header")))
+    split = F.transform(csv_text.split_records(body), csv_text.split_fields)
+    checked = check_headers(responses, feeds)
+    parsed = checked.select("*", evaluate_once(lines=F.when(problem.isNull(), split)))
+    n_records = F.array_size("lines") - 1
+    n_ragged = F.array_size(F.filter("lines", lambda fields: F.size(fields) != F.size("header")))
     verdict = F.coalesce(
         problem, F.when(n_records == 0, "no_records").when(n_ragged > 0, "ragged").otherwise("ok")
     )
-    missing = F.when(problem == "missing_column", F.col("missing")).otherwise(F.array())
-    audited = measured.select(
+
+    def needed(fields: Column) -> Column:
+        return F.transform("positions", lambda position: csv_text.field_at(fields, position))
+
+    return parsed.select(
         "response_id",
         "feed_idx",
         verdict.alias("verdict"),
-        missing.alias("missing_columns"),
+        _lacking(),
         n_records.cast("bigint").alias("n_records"),
         n_ragged.cast("bigint").alias("n_ragged"),
         F.when(verdict != "ok", body).alias("body"),
+        F.transform(F.slice("lines", 2, n_records), needed).alias("records"),
     )
-    return distinct_responses(audited)
+
+
+def parsed_records(parsed: DataFrame) -> DataFrame:
+    """The same as :func:`response_records`, from the result of :func:`parse_responses`."""
+    lines = parsed.select("response_id", "feed_idx", F.posexplode("records"))
+    fields = [f"col[{at}] AS {name}" for at, name in enumerate(RECORD_FIELDS)]
+    records = lines.selectExpr("response_id", "bigint(pos + 1) AS record_no", "feed_idx", *fields)
+    return records.withColumn("seq", F.expr(_SEQ))
+
+
+def _lacking() -> Column:
+    missing = F.when(F.col("problem") == "missing_column", F.col("missing"))
+    return missing.otherwise(F.array()).alias("missing_columns")
 
 
 def header_layouts(log: DataFrame) -> DataFrame:
     """The headers that each feed has arrived with, and how each differs from its commonest."""
-    answered = log.where(is_success(F.col("status")))
-    headed = _with_header(answered).withColumnRenamed("header", "names")
+    successful = log.where(is_success(F.col("status")))
+    headed = _with_header(successful).withColumnRenamed("header", "names")
     layouts = materialize(
-        distinct_responses(headed.where(F.array_contains("names", "TIME_PERIOD")))
+        headed.where(F.array_contains("names", "TIME_PERIOD"))
+        .dropDuplicates(["response_id"])
         .groupBy("feed_idx", F.array_join("names", "|").alias("header"))
         .agg(
             F.count("*").alias("n_responses"),

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from panelmill.feeds import FeedCatalog, FeedSpec
 from panelmill.operators.ordering import number_rows
 from panelmill.schema import RESPONSE_SCHEMA
-from panelmill.sources.responses import is_success
+from panelmill.sources.responses import check_headers, is_success, scan_responses
 from panelmill.urls import LABELLED_CSV, FeedUrl
 from panelmill.workspace import local_table, materialize
 
@@ -35,6 +35,11 @@ _NO_RESULTS = "(?i)no ?(results|records) ?found"
 class FetchError(RuntimeError):
     """A request timed out or was answered with an HTTP error."""
 
+    def __init__(self, feed_idx: int, request_url: str, status: int | None):
+        outcome = "no answer" if status is None else f"status {status}"
+        super().__init__(f"{request_url} gave {outcome}")
+        self.feed_idx, self.request_url, self.status = feed_idx, request_url, status
+
 
 class Answer(NamedTuple):
     """What came back for one request. All fields are ``None`` if nothing did."""
@@ -127,7 +132,7 @@ def fetch(
             as a 404 that says so. Parts of a split request may well be empty.
 
     Raises:
-        FetchError: If a request fails, unless ``stop_on_failure`` is off.
+        FetchError: For the first request that fails, unless ``stop_on_failure`` is off.
     """
     answers = service.answer(requests.select(*REQUEST).distinct()).withColumns(
         {"sent_url": with_csv_format(F.col("request_url")), "ok": is_success(F.col("status"))}
@@ -136,13 +141,21 @@ def fetch(
         is_empty = (F.col("status") == 404) & F.col("body").rlike(_NO_RESULTS)
         answers = answers.where(~is_empty.eqNullSafe(True))
     if stop_on_failure:
-        failed = answers.where(~F.col("ok")).select("sent_url", "status").first()
+        failed = answers.where(~F.col("ok")).select(*REQUEST, "status").orderBy(*REQUEST).first()
         if failed:
-            outcome = "no answer" if failed.status is None else f"status {failed.status}"
-            raise FetchError(f"{failed.sent_url} gave {outcome}")
+            raise FetchError(*failed)
     return answers
 
 
+def records_or_problems(answers: DataFrame, feeds: FeedCatalog) -> DataFrame:
+    """The records of each usable answer, and a row with the ``problem`` of any other request."""
+    request = ["request_url", "status"]
+    unusable = check_headers(answers, feeds).where(F.col("problem").isNotNull())
+    return scan_responses(answers, feeds, keep=request).unionByName(
+        unusable.select("response_id", "feed_idx", *request, "problem"), allowMissingColumns=True
+    )
+
+
 def fingerprint_bodies(answers: DataFrame) -> DataFrame:
     """Replace each good body by its length and SHA-256, for a log that shows what changed."""
     body = F.when(F.col("ok"), F.coalesce("body", F.lit("")))
@@ -179,17 +192,24 @@ def feed_requests(
 def area_requests(areas: DataFrame, feeds: FeedCatalog, areas_per_request: int) -> DataFrame:
     """Requests that ask for each ``feed_idx`` and ``country`` in ``areas`` exactly once.
 
-    This serves lists of areas too long for the configuration. Blank codes cannot be asked for,
-    and neither can the areas of a feed whose key has no area slot.
+    This serves lists of areas too long for the configuration. Blank codes cannot be asked for. A
+    feed whose key has no area slot cannot be split, and gets one request: its own URL.
     """
     splittable = feeds.where(lambda spec: _area_slot(spec) is not None)
-    wanted = areas.where(splittable.owns_row() & (F.col("country") != ""))
+    wanted = areas.where(feeds.owns_row() & (F.col("country") != ""))
     numbered = number_rows(
         wanted.select("feed_idx", "country").distinct(), ["feed_idx"], ["country"], "place"
     )
+    counts = numbered.groupBy("feed_idx").agg(F.count("*").alias("n_areas"))
+    unsplit = feeds.attach(
+        counts.where(~splittable.owns_row()),
+        "batch_no bigint, request_url string",
+        lambda spec: (1, spec.url),
+    )
     escaped = F.expr("replace(replace(url_encode(country), '+', '%20'), '.', '%2E')")
     batch_no = (F.floor(F.col("place") / areas_per_request) + 1).alias("batch_no")
-    batches = numbered.groupBy("feed_idx", batch_no).agg(
+    in_batches = numbered.where(splittable.owns_row()).groupBy("feed_idx", batch_no)
+    batches = in_batches.agg(
         F.array_join(F.sort_array(F.collect_list(escaped)), "+").alias("codes"),
         F.count("*").alias("n_areas"),
     )
@@ -199,7 +219,7 @@ def area_requests(areas: DataFrame, feeds: FeedCatalog, areas_per_request: int)
         lambda spec: FeedUrl(spec.url).around_slot(_area_slot(spec)),
     )
     request_url = F.concat("before", "codes", "after").alias("request_url")
-    return framed.select("feed_idx", "batch_no", request_url, "n_areas")
+    return framed.select("feed_idx", "batch_no", request_url, "n_areas").unionByName(unsplit)
 
 
 def _area_slot(spec: FeedSpec) -> int | None:

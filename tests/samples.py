@@ -4,6 +4,7 @@ import csv
 import io
 import math
 import random
+from collections.abc import Iterable
 from dataclasses import asdict
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -93,6 +94,34 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+MOMENT = datetime(2026, 1, 5)
+
+
+def observation(
+    feed_idx: int, area: str | None, period: str, value: str | None, **fields: object
+) -> dict:
+    given = {"feed_idx": feed_idx, "ref_area": area, "time_period": period, "obs_value": value}
+    return given | {"fetched_at": MOMENT} | fields
+
+
+def response(response_id: int, feed_idx: int, body: str | None, **fields: object) -> dict:
+    given = {"response_id": response_id, "feed_idx": feed_idx, "body": body}
+    defaults = {"request_url": f"url {response_id}", "fetched_at": MOMENT, "status": 200}
+    return given | defaults | fields
+
+
+def write_download(
+    folder: Path, specs: Iterable[FeedSpec], rows: Iterable[dict], log: Iterable[dict] = ()
+) -> str:
+    """Write input tables in which ``seq`` numbers the observations from 1."""
+    return write_tables(
+        folder,
+        feed_specs=[asdict(entry) for entry in specs],
+        raw_observations=[row | {"seq": seq} for seq, row in enumerate(rows, start=1)],
+        feed_responses=list(log),
+    )
+
+
 AWKWARD_SPECS = [
     asdict(entry)
     for entry in [

@@ -1,19 +1,32 @@
 import csv
 import math
 import shutil
+from itertools import count
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from panelmill import CORE_INDICATORS
-from panelmill.operators import charts
+from panelmill.paths import SharedPath
 from panelmill.plans import build
 from panelmill.plans.build import BadResponseError, build_from_responses, build_panel
+from panelmill.plans.from_service import build_from_service
 from panelmill.plans.resume import ResumableBuild
 from panelmill.plans.sql_build import build_panel_in_sql
 from panelmill.queries import builds
-from panelmill.sources.panel_folder import AXES, COMPLETE, LONG, QUALITY, TRACES, WIDE, PanelFolder
+from panelmill.sources.panel_folder import (
+    AUDIT,
+    AXES,
+    COMPLETE,
+    INDEX,
+    LONG,
+    QUALITY,
+    TRACES,
+    WIDE,
+    PanelFolder,
+)
+from panelmill.sources.service import Answer, FetchError, LiveService, feed_requests
 from panelmill.sources.warehouse import Warehouse
 from panelmill.workspace import local_table
 from tests import samples
@@ -60,6 +73,7 @@ def test_a_run_writes_every_output(spark, data, out, awkward_dir):
         builds.QUALITY_REPORT_SQL: folder.read_table(QUALITY),
         builds.CHART_TRACES_SQL: folder.read_table(TRACES).drop("chart"),
         builds.CHART_AXES_SQL: folder.read_table(AXES),
+        builds.ENTITY_INDEX_SQL: folder.read_table(INDEX),
     }
     for sql, table in outputs.items():
         assert_matches_sql(table, sql, awkward_dir)
@@ -93,13 +107,6 @@ def test_one_chart_can_be_read_alone(spark, out):
     assert (out / TRACES / "chart=cpi_yoy_3d").is_dir()
 
 
-def test_a_very_long_axis_continues_in_further_rows(spark):
-    rows = [("X", code, idx) for idx, code in enumerate("ABC")]
-    index = local_table(spark, rows, "indicator string, country string, idx bigint")
-    pages = charts.axes(index, max_ticks=2).select("tickvals", "ticktext").collect()
-    assert sorted(pages) == [([0, 1], ["A", "B"]), ([2], ["C"])]
-
-
 def test_a_second_run_replaces_its_outputs_and_nothing_else(data, out, tmp_path):
     again = Path(shutil.copytree(out, tmp_path / "again"))
     (again / "notes.txt").write_text("kept")
@@ -132,6 +139,54 @@ def test_a_failed_run_leaves_the_earlier_outputs_as_they_were(data, out, monkeyp
     assert snapshot(out) == before
 
 
+@pytest.mark.parametrize("failing_move", range(4))
+def test_a_rename_that_fails_midway_leaves_the_earlier_outputs(
+    spark, tmp_path, monkeypatch, failing_move
+):
+    def publish(text):
+        with PanelFolder(spark, tmp_path).draft() as draft:
+            for name in (LONG, WIDE):
+                Path(str(draft.path(name))).mkdir(parents=True)
+                Path(str(draft.path(name) / "part")).write_text(text)
+
+    move, moves = SharedPath.move_to, count()
+
+    def move_or_fail(path, target):
+        if next(moves) == failing_move:
+            raise OSError("made-up rename failure")
+        move(path, target)
+
+    publish("earlier")
+    monkeypatch.setattr(SharedPath, "move_to", move_or_fail)
+    with pytest.raises(OSError, match="made-up"):
+        publish("later")
+    left = {file.parent: file.read_text() for file in snapshot(tmp_path)}
+    assert left == {tmp_path / LONG: "earlier", tmp_path / WIDE: "earlier"}
+
+
+def test_a_failed_request_keeps_earlier_feeds_and_the_last_panels(spark, tmp_path):
+    feeds = samples.catalog(*CORE_FEEDS.specs[:3])
+
+    def run(value, answers):
+        body = f"REF_AREA,MEASURE,TIME_PERIOD,OBS_VALUE\nA,M,2020,{value}"
+
+        def get(url, timeout):
+            return answers.get(url.split("/")[4], Answer(200, "text/csv", body))
+
+        service = LiveService(get=get)
+        return build_from_service(feed_requests(spark, feeds), service, feeds, tmp_path)
+
+    folder = run(1, {"FLOW1": Answer(200, "text/html", "<html>Busy</html>")})
+    assert folder.reports_of("series1.csv").read_table(AUDIT).first().body == "<html>Busy</html>"
+    assert folder.reports_of("series0.csv").read_table(QUALITY).first().n_rows == 1
+    panels = snapshot(tmp_path / LONG)
+    with pytest.raises(FetchError, match="FLOW1.*status 503"):
+        run(2, {"FLOW1": Answer(503)})
+    assert_rows(folder.read_series(feeds).select("feed_idx", "value"), [(0, 2.0), (2, 1.0)])
+    assert snapshot(tmp_path / LONG) == panels
+    assert_rows(folder.read_long().select("value"), [(1.0,), (1.0,)])
+
+
 def test_text_and_numbers_survive_csv_exactly(spark, tmp_path):
     countries = ["", " ", "NA", "null", '"', '""', "a\rb", "\r\n", "a\x00b", "\\n", "#", "\ufeffA"]
     values = [0.0, 5e-324, 0.1 + 0.2, 1.7976931348623157e308, math.inf, -math.inf, 2.0e-3, 1e23]

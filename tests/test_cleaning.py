@@ -98,7 +98,7 @@ def test_feeds_cleaned_one_by_one_combine_to_the_same_panel(spark):
         rows = [(seq, *fields) for seq, feed_idx, *fields in DIRTY if feed_idx == feed.feed_idx]
         series[feed.feed_idx] = dedup.clean_feed(local_table(spark, rows, header), feed)
     together = dedup.long_panel(eligible_records(records(spark, DIRTY), feeds))
-    assert_rows(dedup.combine_feeds(dedup.stack_series(series)), rows_of(together))
+    assert_rows(dedup.combine_feeds(dedup.stack_series(spark, series)), rows_of(together))
 
 
 def test_stored_order_and_partitioning_do_not_matter(scattered, awkward_dir):

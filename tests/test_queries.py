@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 from pyspark.sql import SparkSession
@@ -31,19 +32,19 @@ def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator
         for item in request.session.items
         if "comparisons" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (name, tables): pool.submit(
-            _compare, spark.newSession(), name, request.getfixturevalue(tables)
-        )
-        for name, tables in selected
-    }
+    pool, running = ThreadPoolExecutor(4), {}
+    for name, tables in selected:
+        with suppress(pytest.skip.Exception):
+            folder = request.getfixturevalue(tables)
+            running[name, tables] = pool.submit(_compare, spark.newSession(), name, folder)
+    yield running
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL)
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(comparisons: dict[tuple, Future], name: str, tables: str):
+def test_query_matches_its_sql(request, comparisons: dict[tuple, Future], name: str, tables: str):
+    request.getfixturevalue(tables)
     comparisons[name, tables].result()
 
 

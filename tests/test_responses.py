@@ -4,10 +4,13 @@ import io
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelmill.sources.responses import audit_responses, scan_responses
+from panelmill.queries.downloads import response_csv_scan
+from panelmill.sources import responses as response_log
+from panelmill.sources.panel_folder import SET_ASIDE, PanelFolder
+from panelmill.sources.responses import parse_responses, parsed_records, scan_responses
 from panelmill.workspace import local_table
-from tests.compare import assert_rows
-from tests.samples import catalog, spec
+from tests.compare import assert_rows, rows_of
+from tests.samples import catalog, response, spec, write_download
 
 FEEDS = catalog(spec(0, "X"))
 HEADER = ["REF_AREA", "MEASURE", "TIME_PERIOD", "OBS_VALUE"]
@@ -65,4 +68,30 @@ def test_only_bad_responses_keep_their_bodies(spark):
         (1, 0, "ragged", [], 1, 1, bodies[1]),
         (2, 0, "missing_column", ["MEASURE", "TIME_PERIOD"], None, None, bodies[2]),
     ]
-    assert_rows(audit_responses(responses(spark, bodies), FEEDS), expected)
+    parsed = parse_responses(responses(spark, bodies), FEEDS)
+    assert_rows(parsed.drop("records"), expected)
+    scanned = scan_responses(responses(spark, bodies), FEEDS)
+    assert_rows(parsed_records(parsed).drop("seq"), rows_of(scanned))
+
+
+def test_ids_that_share_a_mark_with_a_repeated_one_are_kept(scattered, monkeypatch):
+    monkeypatch.setattr(response_log, "BITMAP_WORDS", 1)
+    log = scattered.range(320).selectExpr("id % 300 AS response_id", "string(id % 300) AS body")
+    assert_rows(response_log.distinct_responses(log), [(n, str(n)) for n in range(300)])
+
+
+def test_a_scan_keeps_the_responses_that_it_sets_aside(spark, tmp_path, monkeypatch):
+    folder = PanelFolder(spark, tmp_path / "out")
+    monkeypatch.setattr(PanelFolder, "temporary", lambda spark: folder)
+    log = [
+        response(1, 0, ",".join(HEADER) + "\nA,M,2020,1"),
+        *[response(2, 0, "REF_AREA,Measure,OBS_VALUE\nA,M,1")] * 2,
+        response(3, 0, "busy", status=503),
+    ]
+    records = response_csv_scan(spark, write_download(tmp_path, FEEDS, [], log))
+    assert_rows(records, [(1, 1, 0, "A", "M", "2020", "1")])
+    expected = [
+        (2, 0, 200, "missing_column", ["MEASURE", "TIME_PERIOD"]),
+        (3, 0, 503, "http_error", []),
+    ]
+    assert_rows(folder.read_table(SET_ASIDE), expected)

@@ -22,15 +22,6 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of
 QUERIES = find_queries()
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(table):
-        table.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 def count_nodes(name, plan):
     """How often a node occurs in the tree at the top of a formatted plan."""
     return len(re.findall(rf"\b{name} +\(\d+\)", plan))
@@ -46,7 +37,6 @@ def count_nodes(name, plan):
         ("combined_series", 1),
         ("complete_cases", 1),
         ("panel_as_of", 1),
-        ("response_csv_scan", 1),
         ("approx_heavy_countries", 1),
         ("series_gaps", 2),
         ("series_outliers", 2),
@@ -75,6 +65,23 @@ def test_text_is_parsed_once_and_reduced_before_the_shuffle(scattered, small_dir
     assert plan.count("RLIKE(obs_value") == 1
 
 
+def test_failed_responses_stop_at_the_scan_and_only_repeated_ones_are_shuffled(
+    scattered, small_dir, plan_of
+):
+    plan = plan_of(QUERIES["response_csv_scan"](scattered, small_dir))
+    pushed = re.findall(r"PushedFilters: (.*)", plan)
+    assert pushed
+    assert all("LessThan(status,400)" in line and "In(feed_idx" in line for line in pushed)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert sum("first#" in columns or "body" in columns for columns in shuffled) == 1
+    assert re.search(r"Condition : .*NOT \(\(coalesce\(_bits", plan)
+
+
+def test_a_merge_reads_table_and_update_once_each(scattered, small_dir, plan_of):
+    plan = plan_of(QUERIES["panel_upsert"](scattered, small_dir))
+    assert (count_nodes("Scan parquet", plan), count_nodes("Exchange", plan)) == (2, 2)
+
+
 def test_each_trend_is_computed_once(scattered, small_dir, plan_of):
     plan = plan_of(QUERIES["trend_cycle_split"](scattered, small_dir))
     assert (count_nodes("ArrowEvalPython", plan), count_nodes("Exchange", plan)) == (1, 2)
@@ -84,7 +91,7 @@ def test_the_panels_of_a_run_need_no_further_shuffle(scattered, small_dir, plan_
     data = Warehouse(scattered, small_dir)
     tallies = by_country(tally_keys(valid_records(data.records, data.feeds)))
     with workspace.cached(tallies):
-        complete = derive_panels(tallies, data.feeds, CORE_INDICATORS).complete
+        complete = derive_panels(tallies, CORE_INDICATORS, quality=lambda: tallies).complete
         plan = plan_of(complete.orderBy("country", "year"))
     above_cache, found, _ = plan.partition("InMemoryRelation")
     assert found and count_nodes("Exchange", above_cache) == 0

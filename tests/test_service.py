@@ -94,7 +94,7 @@ def test_the_request_plan_asks_for_each_country_of_each_feed_once(spark, medium_
         codes = FeedUrl(request.request_url).slots[slot]
         assert len(codes) == request.n_areas <= 50
         asked += [(request.feed_idx, unquote(code)) for code in codes]
-    known = f"WITH {RAW_STEPS} SELECT DISTINCT feed_idx, country FROM series WHERE country <> ''"
+    known = f"WITH {RAW_STEPS} SELECT DISTINCT feed_idx, country FROM typed WHERE country <> ''"
     assert_rows(run_sql(known, medium_dir), asked)
 
 
