@@ -11,10 +11,10 @@ from panelmill.operators.skew import estimate_sizes, salted_join
 from panelmill.paths import Location
 from panelmill.schema import CELL, FEED_KEY
 from panelmill.sources.versioned import VersionedTable
-from panelmill.streaming.job import StreamJob, append_once
-from panelmill.workspace import cached
+from panelmill.streaming.job import StreamJob, append_once, matching_rows
+from panelmill.workspace import cached, materialize
 
-_ALERT = [*FEED_KEY, "new_value"]
+_ALERT = ["country", "feed_idx", "year", "new_value"]
 _SCHEMA = """
     feed_idx bigint, country string, year bigint, new_value double, indicator string,
     stored_value double, stored_run_at timestamp_ntz
@@ -32,14 +32,14 @@ def follow_revisions(
 
     Repeats are removed within each batch and then against the alerts already raised. Spark's
     streaming de-duplication would send every copy of a much-repeated figure to the same task.
-    Every batch reads ``stored``, so for a long-running stream it should be a written table.
+    ``stored`` is computed and written once, not for every batch.
     """
     # Adding zero turns -0.0 into 0.0, so that the two raise a single alert.
     figures = finite_values(eligible_records(records, feeds)).select(
         *FEED_KEY, (F.col("value") + 0.0).alias("new_value"), "indicator"
     )
-    known = finite_values(stored).selectExpr(
-        *CELL, "value AS stored_value", "run_at AS stored_run_at"
+    known = materialize(
+        finite_values(stored).selectExpr(*CELL, "value AS stored_value", "run_at AS stored_run_at")
     )
     table = VersionedTable(records.sparkSession, root)
     table.create(StructType.fromDDL(_SCHEMA))
@@ -48,7 +48,9 @@ def follow_revisions(
         with cached(batch.distinct()) as distinct:
             sizes = estimate_sizes(distinct, CELL)
             compared = salted_join(distinct, known, CELL, sizes=sizes, spread_by="new_value")
-            sharp = compared.where(F.abs(F.col("new_value") - F.col("stored_value")) > threshold)
-            append_once(table, sharp.join(table.read(), _ALERT, "left_anti"), batch_id)
+            is_sharp = F.abs(F.col("new_value") - F.col("stored_value")) > threshold
+            with cached(compared.where(is_sharp)) as sharp:
+                raised = matching_rows(table, sharp.select(*_ALERT))
+                append_once(table, sharp.join(raised, _ALERT, "left_anti"), batch_id, _ALERT)
 
     return StreamJob(figures, table, write_batch)

@@ -10,8 +10,8 @@ from panelmill.operators.cleaning import invalid_reason, type_records
 from panelmill.paths import Location, SharedPath
 from panelmill.sources.responses import check_headers, distinct_responses, read_fields
 from panelmill.sources.versioned import VersionedTable
-from panelmill.streaming.job import StreamJob, append_once
-from panelmill.workspace import cached, run_together
+from panelmill.streaming.job import StreamJob, append_once, matching_rows
+from panelmill.workspace import broadcast_if_small, cached, run_together
 
 _ORIGIN = "response_id bigint, record_no bigint, feed_idx bigint"
 _RECORDS = f"{_ORIGIN}, country string, indicator_raw string, year bigint, value double"
@@ -42,8 +42,9 @@ class ResponseIngest:
         return StreamJob(needed, self.records, self.write_batch)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Ingest the responses of one batch that have not been taken before."""
-        new = distinct_responses(batch).join(self.taken.read(), "response_id", "left_anti")
+        """Ingest the responses of one batch that have not been taken before, as their ids show."""
+        seen = broadcast_if_small(matching_rows(self.taken, batch.select("response_id")))
+        new = distinct_responses(batch).join(seen, "response_id", "left_anti")
         with cached(self._lines(new)) as lines:
             is_header = F.col("record_no").eqNullSafe(0)
             valid = lines.where(~is_header & F.col("reason").isNull()).drop("reason", "text")
@@ -58,7 +59,7 @@ class ResponseIngest:
                 ],
             )
             first_lines = lines.where(is_header | F.col("record_no").isNull())
-            append_once(self.taken, first_lines.select("response_id"), batch_id)
+            append_once(self.taken, first_lines.select("response_id"), batch_id, ["response_id"])
 
     def _lines(self, responses: DataFrame) -> DataFrame:
         """A row for each line of a usable response, header included, and one for any other."""

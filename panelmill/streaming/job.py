@@ -1,13 +1,14 @@
 """Running a stream into a lasting table, so that it continues where it stopped."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelmill.sources.versioned import VersionedTable
-from panelmill.workspace import session_settings
+from panelmill.workspace import broadcast_if_small, session_settings
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -66,7 +67,22 @@ def upserting(
     )
 
 
-def append_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+def matching_rows(table: VersionedTable, keys: DataFrame) -> DataFrame:
+    """The table's rows with one of a batch's ``keys``, which should be cheap to read again.
+
+    Only files within the batch's range of the first key column are read, and unless the batch is
+    large no row of the table is shuffled.
+    """
+    if "batch" not in table.note:
+        return table.read().limit(0)
+    first = F.col(keys.columns[0])
+    in_range = table.read().where(first.between(*keys.agg(F.min(first), F.max(first)).first()))
+    return in_range.join(broadcast_if_small(keys), keys.columns, "left_semi")
+
+
+def append_once(
+    table: VersionedTable, rows: DataFrame, batch_id: int, order_by: Sequence[str] = ()
+) -> None:
     """Append a batch's rows, unless an attempt before a crash has already committed them."""
     if table.note.get("batch") != batch_id:
-        table.append(rows, batch=batch_id)
+        table.append(rows, order_by, batch=batch_id)

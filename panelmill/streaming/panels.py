@@ -18,21 +18,34 @@ from panelmill.operators.reshape import complete_cases, wide_panel
 from panelmill.paths import Location
 from panelmill.schema import CELL, CORE_INDICATORS, COUNTRY_YEAR
 from panelmill.sources.versioned import VersionedTable
-from panelmill.streaming.job import StreamJob, upserting
+from panelmill.streaming.job import StreamJob, matching_rows, upserting
+from panelmill.workspace import cached
 
 
 def follow_long_panel(records: DataFrame, feeds: FeedCatalog, root: Location) -> StreamJob:
     """Keep each cell's winning ``value``, ``feed_idx`` and ``seq`` in the table at ``root``.
 
-    Each batch upserts its own winners, and the table lets the highest ``precedence`` prevail. So
-    the table is the only state: a state store would hold the whole panel a second time.
+    Each batch upserts those of its winners that beat the stored cell's ``precedence``. So the
+    table is the only state: a state store would hold the whole panel a second time.
     """
-    table = VersionedTable(records.sparkSession, root, CELL, precedence="precedence")
+    table = VersionedTable(records.sparkSession, root, CELL)
     feeds.pin_to(table.root)
     columns = [*CELL, "value", "feed_idx", "seq", "precedence"]
     eligible = eligible_records(records, feeds).select(*columns)
     table.create(eligible.schema)
-    return StreamJob(eligible, table, lambda rows, batch: table.upsert(_winners(rows), batch=batch))
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        if not table.note:
+            table.replace(_winners(rows), batch=batch_id)
+            return
+        with cached(_winners(rows)) as winners:
+            stored = matching_rows(table, winners.select(*CELL))
+            held = stored.select(*CELL, F.col("precedence").alias("held"))
+            compared = winners.join(held, list(CELL), "left")
+            better = compared.where("held IS NULL OR precedence > held").drop("held")
+            table.upsert(better, batch=batch_id)
+
+    return StreamJob(eligible, table, write_batch)
 
 
 def _winners(eligible: DataFrame) -> DataFrame:

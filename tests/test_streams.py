@@ -8,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 from panelmill.operators.cleaning import project_records
 from panelmill.queries import streams
 from panelmill.queries.downloads import RESPONSE_AUDIT_SQL
+from panelmill.sources import versioned
 from panelmill.sources.versioned import VersionedTable
 from panelmill.sources.warehouse import Warehouse
 from panelmill.streaming import panels
 from panelmill.streaming.alerts import follow_revisions
 from panelmill.streaming.ingest import ResponseIngest
 from tests import samples
-from tests.compare import assert_matches_sql, run_sql
+from tests.compare import assert_matches_sql, assert_rows, run_sql
 
 
 def stream_of_records(data):
@@ -97,3 +98,33 @@ def test_every_response_and_record_is_ingested_or_quarantined_once(spark, tmp_pa
     invalid = [row for row in quarantine if row.record_no]
     assert {row.reason for row in invalid} == {"no_country", "bad_year", "bad_value"}
     assert len(invalid) + ingested.count() == sum(row["n_records"] or 0 for row in audit)
+
+
+def test_many_batches_leave_few_parts_and_read_the_archive_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_APPENDED_PARTS", 2)
+    tables = samples.awkward_tables()
+    raw = tables.pop("raw_observations")
+    data = Warehouse(spark, samples.write_tables(tmp_path, **tables))
+    job = revision_alerts(data, tmp_path / "out")
+    archive = tmp_path / "panel_archive.parquet" / "part-0.parquet"
+    saved = archive.read_bytes()
+    archive.write_text("made unreadable for the test")
+    for delivery in range(5):
+        file = tmp_path / "raw_observations.parquet" / f"delivery-{delivery}.parquet"
+        samples.write_table(file, "raw_observations", raw[delivery::5])
+        alerts = job.drain()
+        assert len({name.split("/")[-2] for name in alerts.inputFiles()}) <= 2
+    archive.write_bytes(saved)
+    assert_matches_sql(alerts, streams.STREAM_REVISION_ALERTS_SQL, str(tmp_path))
+
+
+def test_a_batch_writes_only_the_cells_that_it_changes(spark, tmp_path):
+    data = Warehouse(spark, samples.write_download(tmp_path, samples.CORE_FEEDS, []))
+    job = long_panel(data, tmp_path / "out")
+    for delivery, seqs in enumerate([{"A": 5, "B": 6}, {"A": 1, "B": 7}]):
+        rows = [samples.observation(0, area, "2020", str(n), seq=n) for area, n in seqs.items()]
+        file = tmp_path / "raw_observations.parquet" / f"delivery-{delivery}.parquet"
+        samples.write_table(file, "raw_observations", rows)
+        panel = job.drain()
+    assert_rows(panel.select("country", "value"), [("A", 5.0), ("B", 7.0)])
+    assert_rows(spark.read.parquet(*panel.inputFiles()).select("seq"), [(5,), (6,), (7,)])
