@@ -109,18 +109,19 @@ def chain_index(growth: DataFrame, base_year: int) -> DataFrame:
     """Levels with ``base_year`` as 100, from a long panel of yearly growth rates in percent.
 
     A missing year or a fall of 100% or more breaks the chain, so only the unbroken stretch of
-    years around the base year gets a level.
+    years around the base year has levels. All other cells are returned with a null level.
     """
-    stretch = Window.partitionBy(*SERIES, "stretch_start").orderBy("year")
+    chainable = F.coalesce(is_finite(F.col("value")) & (F.col("value") > -100), F.lit(False))
+    stretch = Window.partitionBy(*SERIES, "chainable", "stretch_start").orderBy("year")
     so_far = stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     log_level = F.col("log_level")
     at_base = F.max(F.when(F.col("year") == base_year, log_level)).over(whole)
+    log_growth = F.when(F.col("chainable"), F.log1p(F.col("value") / 100))
     return (
-        with_stretch_start(finite_values(growth).where("value > -100"))
-        .withColumn("log_level", F.sum(F.log1p(F.col("value") / 100)).over(so_far))
+        with_stretch_start(growth.withColumn("chainable", chainable), (*SERIES, "chainable"))
+        .withColumn("log_level", F.sum(log_growth).over(so_far))
         .select(*CELL, "value", (100 * F.exp(log_level - at_base)).alias("level"))
-        .where(F.col("level").isNotNull())
     )
 
 

@@ -195,20 +195,25 @@ SERIES_SPLICE_SQL = f"""
 
 
 def chained_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The levels of prices and real output with 2015 as 100, chained from their growth rates."""
+    """The levels of prices and real output with 2015 as 100; null where a chain is broken."""
     growth = Warehouse(spark, data_dir).long(["CPI_YOY", "GDP_GROWTH_REAL"])
     return timeseries.chain_index(growth, base_year=2015)
 
 
 CHAINED_LEVELS_SQL = f"""
     WITH {RAW_STEPS},
-    rates AS (FROM finite WHERE indicator IN ('CPI_YOY', 'GDP_GROWTH_REAL') AND value > -100)
-    SELECT country, indicator, a.year, a.value,
-           100 * pow(product(if(b.year > least(a.year, 2015), 1 + b.value / 100, 1)),
-                     if(a.year > 2015, 1, -1)) AS level
-    FROM rates a JOIN rates b USING (country, indicator)
-    WHERE b.year BETWEEN least(a.year, 2015) AND greatest(a.year, 2015)
-    GROUP BY 1, 2, 3, 4 HAVING count(*) = abs(a.year::HUGEINT - 2015) + 1
+    growth AS (FROM long WHERE indicator IN ('CPI_YOY', 'GDP_GROWTH_REAL')),
+    rates AS (FROM growth WHERE isfinite(value) AND value > -100),
+    levels AS (
+        SELECT country, indicator, a.year,
+               100 * pow(product(if(b.year > least(a.year, 2015), 1 + b.value / 100, 1)),
+                         if(a.year > 2015, 1, -1)) AS level
+        FROM rates a JOIN rates b USING (country, indicator)
+        WHERE b.year BETWEEN least(a.year, 2015) AND greatest(a.year, 2015)
+        GROUP BY 1, 2, 3 HAVING count(*) = abs(a.year::HUGEINT - 2015) + 1
+    )
+    SELECT country, indicator, year, value, level
+    FROM growth LEFT JOIN levels USING (country, indicator, year)
 """
 
 
