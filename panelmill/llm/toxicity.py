@@ -5,7 +5,7 @@ which are broadcast to score the whole corpus without a shuffle.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -24,6 +24,8 @@ HASH_BITS = 22
 
 _BIAS_SLOT = 1 << HASH_BITS
 _BIAS_VALUE = 3.0
+# A longer word also counts by its beginning, so that its inflected forms share a weight.
+_STEM_BYTES = 6
 # How far apart the two words of a feature stand: bigrams, and skip-grams over one word.
 _PAIR_DISTANCES = (1, 2)
 # The sightings that a feature needs before its own counts outweigh the share of toxic texts.
@@ -115,9 +117,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The row and slot of every occurrence of a word, a bigram or a skip-gram."""
+    """The row and slot of every occurrence of a word, a stem, a bigram or a skip-gram."""
     hashes, rows = words.hashes(), words.rows()
-    found = [(rows, hashes)]
+    stems = replace(words, ends=np.minimum(words.ends, words.starts + _STEM_BYTES))
+    is_cut = stems.ends < words.ends
+    found = [(rows, hashes), (rows[is_cut], stems.hashes()[is_cut])]
     for distance in _PAIR_DISTANCES:
         in_one_text = rows[:-distance] == rows[distance:]
         pairs = combine(hashes[:-distance] + distance, hashes[distance:])

@@ -65,6 +65,7 @@ def test_words_bigrams_and_skip_grams_are_learned_with_few_weights(model):
         for phrases in (INSULTS, HARMLESS)
     )
     assert min(toxic.to_pylist()) > 0.7 and max(clean.to_pylist()) < 0.3
+    assert model.score(pa.array([text_with("grumpkins", draw)]))[0].as_py() > 0.7
     assert len(model.weights) < 100
 
 
