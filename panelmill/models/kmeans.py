@@ -1,4 +1,4 @@
-"""The steps of k-means over all rows of a table. Only centres and their sums reach the driver."""
+"""The steps of k-means over all rows of a table. Only the sums for each centre are collected."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
