@@ -43,8 +43,9 @@ def link_similar(members: DataFrame, comparison: Comparison, block_members: int)
     is_guide = F.pmod(F.xxhash64("group", "node"), n_blocks * block_members) < _GUIDES
     home = F.pmod(F.xxhash64("node"), n_blocks)
     visits = F.when(is_guide, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(home))
+    is_unfinished = (n_blocks > 1) & (F.col("block") == home)
     blocks = members.select("*", F.explode(visits).alias("block")).withColumns(
-        {"label": F.col("node"), "unfinished": (n_blocks > 1) & (F.col("block") == home)}
+        {"label": F.col("node"), "leads": is_guide, "unfinished": is_unfinished}
     )
     labelled = save_step(_label_blocks(blocks, comparison))
     unfinished = labelled.where("unfinished")
@@ -79,16 +80,20 @@ def _meet_other_blocks(members: DataFrame, block_members: int) -> DataFrame:
         .select("*", own.alias("own"), F.explode(partners).alias("partner"))
         .where("own != partner")
         .withColumn("block", F.least("own", "partner") + outer * F.greatest("own", "partner"))
-        .withColumn("unfinished", F.lit(False))
+        .withColumns({"leads": in_bulk, "unfinished": F.lit(False)})
     )
 
 
 def _label_blocks(members: DataFrame, comparison: Comparison) -> DataFrame:
-    """Give each member the smallest label that it is connected to within its block.
+    """Give the members that are connected within a block one label, that of one who ``leads``.
 
     Unfinished members keep their payload; of the others, only those with a new label are returned.
     """
-    rows = members.select("group", "block", "node", "label", "unfinished", "payload")
+    rows = (
+        members.repartition(shuffle_partitions(members.sparkSession), "group", "block")
+        .sortWithinPartitions("group", "block", F.desc("leads"), "label")
+        .select("group", "block", "node", "label", "unfinished", "payload")
+    )
 
     def relabel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in _whole_blocks(batches):
@@ -105,9 +110,7 @@ def _label_blocks(members: DataFrame, comparison: Comparison) -> DataFrame:
             result = batch.set_column(3, "label", after).set_column(5, "payload", kept)
             yield result.filter(pc.or_(batch["unfinished"], pc.not_equal(after, batch["label"])))
 
-    n_tasks = shuffle_partitions(members.sparkSession)
-    together = rows.repartition(n_tasks, "group", "block").sortWithinPartitions("group", "block")
-    return together.mapInArrow(relabel, rows.schema.toNullable())
+    return rows.mapInArrow(relabel, rows.schema.toNullable())
 
 
 def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
@@ -127,7 +130,7 @@ def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Record
 def _merge_labels(labels: np.ndarray, similar: SimilarTo) -> np.ndarray:
     """Grow one class after the other, comparing its members only with those not yet reached."""
     merged = labels.copy()
-    unreached = np.argsort(labels)
+    unreached = np.arange(len(labels))
     while len(unreached):
         label = labels[unreached[0]]
         joins, frontier = labels[unreached] == label, []
