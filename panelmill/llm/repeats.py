@@ -25,6 +25,7 @@ from panelmill.llm.batches import lists_by_row, map_text, sliced, struct_array,
 from panelmill.llm.recompression import recompress
 from panelmill.llm.tables import null_last, pack, save_step, text_digest, unpack
 from panelmill.llm.words import Words
+from panelmill.workspace import session_settings
 
 # A document's identity, in the order that says which of two is earlier.
 _DOCUMENT = ["order", "digest"]
@@ -34,6 +35,13 @@ _DOCUMENT = ["order", "digest"]
 _OCCURRENCE = ["name", "check", *_DOCUMENT, "span"]
 _OCCURRENCES_AT_ONCE = 600_000
 
+# Where an occurrence is sent depends on the others in its batch. A task that is run again may get
+# its rows in another order; Spark then has to notice that and repeat the tasks that read from it.
+_CONSISTENT_RETRIES = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 _LONG_SYMBOL_WINDOWS = 3
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
@@ -51,15 +59,15 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    rows = pack(docs, order=null_last("doc_id"), digest=text_digest(), text=whole_text("text"))
-    texts = rows.drop("row")
+    rows = pack(docs, order=null_last("doc_id"), digest=text_digest())
+    texts = rows.select(*_DOCUMENT, whole_text("row.text").alias("text"))
     marks = _mark_repeated(texts, partial(_symbol_occurrences, window=window))
     suspects = texts.join(marks.where(F.size("suspect") > 0), _DOCUMENT)
     verified = _mark_repeated(suspects, partial(_window_occurrences, window=window))
     proven = marks.unionByName(verified).where(F.size("proven") > 0).groupBy(*_DOCUMENT)
     spans = proven.agg(F.flatten(F.collect_list("proven")).alias("spans"))
 
-    cut = map_text("text", partial(_cut, window=window), _RESULT, beside=["spans"])
+    cut = map_text("row.text", partial(_cut, window=window), _RESULT, beside=["spans"])
     return unpack(
         rows.join(save_step(spans), _DOCUMENT, "left").select("row", cut.alias("cut")),
         text=F.coalesce("cut.text", "row.text"),
@@ -78,7 +86,7 @@ def _mark_repeated(texts: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray
     in_order = Window.partitionBy("name", "check").orderBy(*_DOCUMENT, "span")
     is_anchor = F.col("check") == 0
     has_earlier, has_later = F.rank().over(in_order) > 1, F.lead("span").over(in_order).isNotNull()
-    return save_step(
+    marks = (
         occurrences.withColumn("marked", F.col("settled") | has_earlier | (is_anchor & has_later))
         .where("marked")
         .groupBy(*_DOCUMENT)
@@ -87,6 +95,8 @@ def _mark_repeated(texts: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray
             F.collect_set(F.when(is_anchor, F.col("span"))).alias("suspect"),
         )
     )
+    with session_settings(texts.sparkSession, _CONSISTENT_RETRIES):
+        return save_step(marks)
 
 
 def _gather(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
