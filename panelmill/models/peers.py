@@ -22,7 +22,7 @@ from panelmill.operators.selection import uniform_draw
 from panelmill.workspace import broadcast_if_small, materialize
 
 # There are this many cells per square root of the countries.
-CELL_FACTOR = 3
+CELL_FACTOR = 5
 FITTING_PASSES = 3
 
 _MATCHES = "country string, peer string, correlation double"
@@ -43,7 +43,7 @@ class PeerSearch:
 
     n_peers: int = 5
     min_gain: float = 0.02
-    first_cells: int = 8
+    first_cells: int = 16
     block_size: int = 20_000
     seed: int = 0
 
