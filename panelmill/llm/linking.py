@@ -7,6 +7,7 @@ other blocks, so no link is lost.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,11 @@ def link_similar(members: DataFrame, comparison: Comparison, block_members: int)
     """Links (``node``, ``other``) that connect whatever chains of similar members connect.
 
     Args:
-        members: One row per ``group`` and ``node``, with the node's ``payload`` and the group's
-            :func:`blocks_needed` as ``n_blocks``.
+        members: One row per ``group`` and ``node``, with the node's ``payload``, the group's
+            size ``n_records``, and its :func:`blocks_needed` as ``n_blocks``.
     """
     n_blocks = F.col("n_blocks")
-    is_guide = F.pmod(F.xxhash64("group", "node"), n_blocks * block_members) < _GUIDES
+    is_guide = F.pmod(F.xxhash64("group", "node"), F.col("n_records")) < _GUIDES
     home = F.pmod(F.xxhash64("node"), n_blocks)
     visits = F.when(is_guide, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(home))
     is_unfinished = (n_blocks > 1) & (F.col("block") == home)
@@ -98,14 +99,11 @@ def _label_blocks(members: DataFrame, comparison: Comparison) -> DataFrame:
     def relabel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in _whole_blocks(batches):
             before, payloads = batch["label"].to_numpy(), batch["payload"]
-            after = pa.array(
-                np.concatenate(
-                    [
-                        _merge_labels(before[start:end], comparison(payloads[start:end]))
-                        for start, end in zip(bounds, bounds[1:], strict=False)
-                    ]
-                )
-            )
+            merged = [
+                _merge_labels(before[start:end], comparison(payloads[start:end]))
+                for start, end in pairwise(bounds)
+            ]
+            after = pa.array(np.concatenate(merged))
             kept = pc.if_else(batch["unfinished"], payloads, None)
             result = batch.set_column(3, "label", after).set_column(5, "payload", kept)
             yield result.filter(pc.or_(batch["unfinished"], pc.not_equal(after, batch["label"])))

@@ -193,7 +193,7 @@ def _link_signatures(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         loners = _loners(crowded, similarity).toDF("loner")
         members = members.join(loners, F.expr("node = loner") & (n_blocks > 1), "left_anti")
     sketched = members.join(nodes, "node").select(
-        "group", "node", n_blocks.alias("n_blocks"), F.col("sketch").alias("payload")
+        "group", "node", size, n_blocks.alias("n_blocks"), F.col("sketch").alias("payload")
     )
     return link_similar(sketched, similarity.compare_sketches, similarity.block_members)
 

@@ -86,9 +86,8 @@ def test_a_large_family_is_linked_in_bounded_blocks_with_few_comparisons(scatter
 
         return similar
 
-    members = scattered.range(5000).selectExpr(
-        "0L AS group", "xxhash64(id) AS node", "'' AS payload", "50L AS n_blocks"
-    )
+    group = ["0L AS group", "5000L AS n_records", "50L AS n_blocks"]
+    members = scattered.range(5000).selectExpr(*group, "xxhash64(id) AS node", "'' AS payload")
     components = connected_components(linking.link_similar(members, comparison, block_members=100))
     assert_rows(components.groupBy("component").count().select("count"), [(5000,)])
     assert compared.value < 2 * 5000
