@@ -63,4 +63,6 @@ def balanced_sample(rows: DataFrame, label: str, draw: Column, max_rows: int) ->
     sizes = broadcast_if_small(rows.groupBy(label).agg(F.count("*").alias("label_size")))
     turn = draw * F.col("label_size")
     turns = rows.join(sizes, label).select(*rows.columns, turn.alias("turn"))
-    return turns.orderBy("turn", *rows.columns).limit(max_rows)
+    # A label has about one row per turn, so about twice the sample reaches the task that sorts.
+    early = turns.where(F.col("turn") * sizes.count() < 2 * max_rows)
+    return early.orderBy("turn", *rows.columns).limit(max_rows)
