@@ -5,13 +5,15 @@ empty fields, and numbers are written with as many digits as it takes to get the
 """
 
 import re
+from collections import Counter
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from panelmill.functions.columns import named
-from panelmill.workspace import lookup_table, materialize
+from pyspark.sql.types import LongType, StructField, StructType
 
 # Text may hold line breaks, so each file is read by a single task. This keeps those tasks short.
 MAX_ROWS_PER_FILE = 4_000_000
@@ -43,20 +45,27 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def read_csv_in_order(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """:func:`read_csv`, plus ``row_no``: each row's place in the whole output, from 1.
 
-    The rows of a file get consecutive ids as they are scanned, so one shift per file numbers them
-    without a shuffle. The ids are saved first, as another scan might deal the files differently.
+    One task reads a file, in order. So its rows are counted on from the total of the files before
+    it, without a shuffle or a copy, and however the files are dealt to the tasks.
     """
     scan = scan_csv(spark, path, schema)
-    located = materialize(
-        scan.selectExpr("*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _id")
-    )
-    files = located.groupBy("_file").agg(F.count("*"), F.min("_id")).collect()
-    shifts, rows_before = [], 0
-    for name, n_rows, first_id in sorted(files, key=lambda file: _part_number(file[0])):
-        shifts.append((name, rows_before + 1 - first_id))
-        rows_before += n_rows
-    shifted = located.join(lookup_table(spark, shifts, "_file string, _shift bigint"), "_file")
-    return shifted.select(*map(named, scan.columns), F.expr("_id + _shift AS row_no")).fillna("")
+    located = scan.selectExpr("*", "_metadata.file_name AS _file")
+    sizes = dict(located.groupBy("_file").count().collect())
+    names = sorted(sizes, key=_part_number)
+    first_rows = dict(zip(names, accumulate(map(sizes.get, names), initial=1), strict=False))
+
+    def count_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_read = Counter()
+        for batch in batches:
+            files = pc.run_end_encode(batch["_file"])
+            ranges = pairwise([0, *files.run_ends.to_pylist()])
+            for name, (start, end) in zip(files.values.to_pylist(), ranges, strict=True):
+                row_no = pa.array(first_rows[name] + n_read[name] + np.arange(end - start))
+                n_read[name] += end - start
+                yield batch[start:end].drop_columns("_file").append_column("row_no", row_no)
+
+    numbered = StructType([*scan.schema, StructField("row_no", LongType())])
+    return located.mapInArrow(count_on, numbered).fillna("")
 
 
 def _part_number(file_name: str) -> tuple[int, int]:
