@@ -2,7 +2,8 @@
 
 The raw input is read once and the rows are shuffled twice, however many feeds and outputs there
 are: once to choose winners, and once into ranges of countries. Every output is keyed and sorted by
-country first, so each is then derived and written within those ranges.
+country first, so each is then derived within those ranges. Only the chart lines move once more, to
+meet their axis numbers, and only if those are too many to broadcast.
 """
 
 import logging
