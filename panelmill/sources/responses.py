@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from panelmill.feeds import FeedCatalog
 from panelmill.functions import csv_text
 from panelmill.functions.columns import evaluate_once
+from panelmill.operators.bitmap import mark_rows
 from panelmill.schema import RECORD_FIELDS
 from panelmill.workspace import materialize
 
 # A Spark string has under 2^31 bytes, and a record takes at least two of them.
 MAX_RECORDS = 2**30
-# The most rows, of 64 marks each, in the broadcast bitmap of repeated responses.
-BITMAP_WORDS = 2**22
 
 _SEQ = f"CAST(response_id * {MAX_RECORDS}BD + record_no AS DECIMAL(29, 0))"
 
@@ -40,15 +39,10 @@ def distinct_responses(log: DataFrame) -> DataFrame:
     The ids alone show which are repeated. Those are marked in a bitmap of bounded size, and only
     the rows that it marks are shuffled. Ids that share a bit cost a little more, and nothing else.
     """
-    slot = F.pmod(F.xxhash64("response_id"), F.lit(64 * BITMAP_WORDS)).cast("int")
-    word = F.shiftright(slot, 6).alias("_word")
-    bit = F.call_function("shiftleft", F.expr("1L"), slot % 64)
     repeated = log.groupBy("response_id").count().where("count > 1")
-    bitmap = repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    marked = log.select("*", word).join(F.broadcast(bitmap), "_word", "left")
-    is_marked = F.zeroifnull("_bits").bitwiseAND(bit) != 0
-    copies = marked.where(is_marked).dropDuplicates(["response_id"])
-    return marked.where(~is_marked).unionByName(copies).drop("_word", "_bits")
+    marked = mark_rows(log, repeated, "response_id")
+    copies = marked.where("_marked").dropDuplicates(["response_id"])
+    return marked.where("NOT _marked").unionByName(copies).drop("_marked")
 
 
 def check_headers(

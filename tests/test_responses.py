@@ -4,6 +4,7 @@ import io
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from panelmill.operators import bitmap
 from panelmill.queries.downloads import response_csv_scan
 from panelmill.sources import responses as response_log
 from panelmill.sources.panel_folder import SET_ASIDE, PanelFolder
@@ -75,7 +76,7 @@ def test_only_bad_responses_keep_their_bodies(spark):
 
 
 def test_ids_that_share_a_mark_with_a_repeated_one_are_kept(scattered, monkeypatch):
-    monkeypatch.setattr(response_log, "BITMAP_WORDS", 1)
+    monkeypatch.setattr(bitmap, "BITMAP_WORDS", 1)
     log = scattered.range(320).selectExpr("id % 300 AS response_id", "string(id % 300) AS body")
     assert_rows(response_log.distinct_responses(log), [(n, str(n)) for n in range(300)])
 
