@@ -10,6 +10,10 @@ _AT_START = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share their cleaning code. With one class loader and room for all generated classes, it
+    # is compiled once per process rather than for every job.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Parsing text costs more per byte than a plain scan, so small inputs are split more finely.
