@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill.llm.tables import save_step
-from panelmill.operators.skew import salted_join
+from panelmill.operators.skew import estimate_sizes, salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,9 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = rounds.pop()
     for earlier in reversed(rounds):
         later = components.toDF("component", "final")
-        components = earlier.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        sizes = estimate_sizes(earlier, ["component"])
+        joined = salted_join(earlier, later, ["component"], "left", sizes, spread_by="node")
+        components = joined.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 

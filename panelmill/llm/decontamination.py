@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from panelmill.llm.batches import ship, sliced, whole_text
 from panelmill.llm.passage_index import PassageIndex
-from panelmill.llm.tables import pack, save_step, text_digest, unpack
+from panelmill.llm.tables import null_last, pack, save_step, text_digest, unpack
 from panelmill.workspace import broadcast_if_small
 
+# The id is part of the key, so that copies of one text do not all meet in one task.
+_DOCUMENT = ["order", "digest"]
 _MATCH = ["item_id", "edits", "start", "end"]
 _SLICE_BYTES = 2 << 20
 # What the index spends on even the shortest item, in bytes of text that would cost as much.
@@ -51,11 +53,11 @@ def find_contamination(
     repeated documents are all returned, repeated items count once, and other columns are ignored.
     """
     matches = F.sort_array(F.collect_set(F.struct(*_MATCH)))
-    found = _search(docs, benchmark, tolerance).groupBy("digest").agg(matches.alias("matches"))
+    found = _search(docs, benchmark, tolerance).groupBy(*_DOCUMENT).agg(matches.alias("matches"))
     return (
-        docs.select("doc_id", text_digest().alias("digest"))
-        .join(save_step(found), "digest", "left")
-        .select("doc_id", F.coalesce("matches", F.array()).alias("matches"))
+        _keyed(docs)
+        .join(save_step(found), _DOCUMENT, "left")
+        .select("row.doc_id", F.coalesce("matches", F.array()).alias("matches"))
     )
 
 
@@ -63,13 +65,16 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds nothing."""
-    found = save_step(_search(docs, benchmark, tolerance).select("digest").distinct())
-    rows = pack(docs, digest=text_digest())
-    return unpack(rows.join(broadcast_if_small(found), "digest", "left_anti"))
+    found = save_step(_search(docs, benchmark, tolerance).select(*_DOCUMENT).distinct())
+    return unpack(_keyed(docs).join(broadcast_if_small(found), _DOCUMENT, "left_anti"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return pack(docs, order=null_last("doc_id"), digest=text_digest())
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
-    texts = docs.select(text_digest().alias("digest"), whole_text("text").alias("text"))
+    texts = _keyed(docs).select(*_DOCUMENT, whole_text("row.text").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text"))
     (n_bytes,) = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()
     n_blocks = math.ceil((n_bytes or 1) / tolerance.block_bytes)
@@ -89,10 +94,10 @@ def _search_block(texts: DataFrame, items: pa.Table, tolerance: Tolerance) -> Da
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, _SLICE_BYTES):
             row, item, *details = index.value.search(batch["text"]).T
-            columns = [batch["digest"].take(row), item_ids.take(item), *details]
-            yield pa.record_batch(columns, ["digest", *_MATCH])
+            document = [batch[name].take(row) for name in _DOCUMENT]
+            yield pa.record_batch([*document, item_ids.take(item), *details], _DOCUMENT + _MATCH)
 
-    schema = ", ".join(f"`{name}` long" for name in ["digest", *_MATCH])
+    schema = ", ".join(f"`{name}` long" for name in _DOCUMENT + _MATCH)
     found = save_step(texts.mapInArrow(search, schema))
     index.unpersist()
     return found

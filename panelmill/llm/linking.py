@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from panelmill.llm.arrays import starts_of_runs
 from panelmill.llm.tables import save_step
+from panelmill.operators.skew import salted_join
 from panelmill.workspace import shuffle_partitions
 
 BLOCK_MEMBERS = 512
@@ -63,13 +64,18 @@ def _meet_other_blocks(members: DataFrame, block_members: int) -> DataFrame:
     )
     groups = labels.groupBy("group").agg(
         F.max(F.struct("n", "n_bytes", "label")).alias("bulk"),
-        F.sum("n").alias("n"),
+        F.sum("n").alias("n_records"),
         F.sum("n_bytes").alias("n_bytes"),
     )
-    n_outer = blocks_needed(F.expr("n - bulk.n"), F.expr("n_bytes - bulk.n_bytes"), block_members)
-    n_inner = blocks_needed(F.col("bulk.n"), F.col("bulk.n_bytes"), block_members)
-    layouts = groups.select(
-        "group", F.col("bulk.label").alias("bulk"), n_outer.alias("outer"), n_inner.alias("inner")
+    n_others, other_bytes = F.expr("n_records - bulk.n"), F.expr("n_bytes - bulk.n_bytes")
+    layouts = save_step(
+        groups.select(
+            "group",
+            "n_records",
+            F.col("bulk.label").alias("bulk"),
+            blocks_needed(n_others, other_bytes, block_members).alias("outer"),
+            blocks_needed(F.col("bulk.n"), F.col("bulk.n_bytes"), block_members).alias("inner"),
+        )
     )
     # Outer blocks are numbered first. They meet every block; inner blocks meet only outer ones.
     outer, inner, in_bulk = F.col("outer"), F.col("inner"), F.col("label") == F.col("bulk")
@@ -77,7 +83,7 @@ def _meet_other_blocks(members: DataFrame, block_members: int) -> DataFrame:
     own = F.when(in_bulk, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(in_bulk, outer).otherwise(outer + inner) - 1)
     return (
-        members.join(layouts.where(outer > 0), "group")
+        salted_join(members, layouts.where(outer > 0), ["group"], sizes=layouts, spread_by="node")
         .select("*", own.alias("own"), F.explode(partners).alias("partner"))
         .where("own != partner")
         .withColumn("block", F.least("own", "partner") + outer * F.greatest("own", "partner"))

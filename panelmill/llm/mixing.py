@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmill.llm.batches import whole_text
-from panelmill.llm.tables import pack, save_step, uniform, unpack
+from panelmill.llm.tables import join_groups, pack, save_step, uniform, unpack
 from panelmill.llm.words import SPACED_WORD
 from panelmill.operators.ordering import number_rows
 from panelmill.workspace import broadcast_if_small, lookup_table
@@ -33,7 +33,8 @@ def plan_mix(
     """Add ``size`` (words), ``source_size``, the source's ``target`` and the ``copies`` to take.
 
     The words taken from a source miss its target by at most half a document. The texts are read
-    twice but not shuffled, and a source of any size is ranked in many tasks. Reruns agree.
+    twice, and shuffled only if there are too many sources to broadcast. A source of any size is
+    ranked and joined in many tasks. Reruns agree.
 
     A null source is a source of its own. A null or empty text has size 0 and is never taken. Rows
     equal in ``doc_id`` (null or not), ``source`` and ``text`` tie: they count as one document of
@@ -53,11 +54,13 @@ def plan_mix(
         raise ValueError("A mix needs weights and a share of at least 0, and at least one copy")
     ranked = _rank(docs, length_bias, seed)
     units = save_step(ranked.select(*_SOURCE, "size", "rank"))
-    sources = units.groupBy(*_SOURCE).agg(F.sum("size").alias("source_size"))
+    sources = units.groupBy(*_SOURCE).agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("n_records")
+    )
     targets = _set_targets(save_step(_weigh(sources, weights)), share, max_copies)
     sampled = F.expr("int(rank <= last_rank OR rank <=> closing_rank)")
     return unpack(
-        ranked.join(broadcast_if_small(_cut_rankings(units, targets)), _SOURCE),
+        join_groups(ranked, save_step(_cut_rankings(units, targets)), _SOURCE, spread_by="draw"),
         size=F.col("size"),
         source_size=F.col("source_size"),
         target=F.col("target"),
@@ -114,6 +117,7 @@ def _set_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame
     certain = F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0)).cast("int")
     return sources.select(
         *_SOURCE,
+        "n_records",
         size,
         target.alias("target"),
         certain.alias("certain_copies"),
@@ -139,10 +143,10 @@ def _cut_rankings(units: DataFrame, targets: DataFrame) -> DataFrame:
         .groupBy(*_SOURCE)
         .agg(F.max(rank).alias("last_rank"), F.min("gap").alias("gap"))
     )
-    quotas = broadcast_if_small(targets.join(cuts, _SOURCE, "left").fillna({"last_rank": 0.0}))
+    quotas = save_step(targets.join(cuts, _SOURCE, "left").fillna({"last_rank": 0.0}))
     gap = F.coalesce("gap", "missing")
     closing = (
-        blocks.join(quotas, _SOURCE)
+        join_groups(blocks, quotas, _SOURCE, spread_by="rank")
         .where((rank > F.col("last_rank")) & (size < 2 * gap))
         .groupBy(*_SOURCE)
         .agg(F.min_by(rank, F.struct(F.abs(size - gap), rank)).alias("closing_rank"))

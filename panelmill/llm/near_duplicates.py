@@ -6,7 +6,7 @@ whatever such links connect.
 
 1. Equal texts become one node, named by a 64-bit hash, and each node gets a signature.
 2. Nodes that share a band of the signature, and agree on much of the rest, form neighbourhoods.
-3. Within a neighbourhood the shingles themselves decide. Only here are texts shuffled, once.
+3. Within a neighbourhood the shingles themselves decide. Only their texts are shuffled for that.
 """
 
 import math
@@ -25,6 +25,7 @@ from panelmill.llm.dart_minhash import dart_signatures
 from panelmill.llm.linking import BLOCK_MEMBERS, SimilarTo, blocks_needed, link_similar
 from panelmill.llm.tables import null_last, pack, save_step, text_digest, unpack
 from panelmill.llm.words import Words
+from panelmill.operators.bitmap import mark_rows
 from panelmill.operators.skew import salted_join
 from panelmill.workspace import broadcast_if_small
 
@@ -143,14 +144,19 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signed = map_text("payload", similarity.sign, "signature array<int>, sketch binary")
     nodes = save_step(
         texts.select("node", F.octet_length("payload").alias("n_bytes"), signed.alias("signed"))
-        .dropDuplicates(["node"])
-        .select("node", "n_bytes", "signed.*")
+        .groupBy("node")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.first("n_bytes").alias("n_bytes"),
+            F.first("signed").alias("signed"),
+        )
+        .select("node", "n_records", "n_bytes", "signed.*")
     )
-    neighbourhoods = connected_components(_link_signatures(nodes, similarity))
+    neighbourhoods = connected_components(_link_signatures(nodes.drop("n_records"), similarity))
     classes = connected_components(_link_texts(texts, nodes, neighbourhoods, similarity))
 
     rows = save_step(
-        texts.join(classes, "node", "left").select(
+        salted_join(texts, classes, ["node"], "left", sizes=nodes, spread_by="doc_id").select(
             "doc_id",
             null_last("doc_id").alias("order"),
             "node",
@@ -225,7 +231,8 @@ def _link_texts(
         F.count("*").alias("n_records"), n_blocks.alias("n_blocks")
     )
     placed = salted_join(members, groups, ["group"], spread_by="node")
-    wanted = texts.join(broadcast_if_small(members.select("node")), "node", "left_semi")
+    # Copies are reduced before any shuffle. The join then drops the texts marked by chance.
+    wanted = mark_rows(texts, members, "node").where("_marked")
     distinct = wanted.select("node", "payload").dropDuplicates(["node"])
     with_texts = placed.join(distinct, "node")
     return link_similar(with_texts, similarity.compare_texts, similarity.block_members)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from panelmill.functions.columns import named
 from panelmill.llm.batches import whole_text
-from panelmill.workspace import broadcast_if_small, materialize, session_settings
+from panelmill.operators.skew import salted_join
+from panelmill.workspace import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    materialize,
+    session_settings,
+)
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LAST_ID = (1 << 63) - 1
@@ -19,6 +25,18 @@ def save_step(table: DataFrame) -> DataFrame:
         return materialize(table)
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to their groups: by broadcast if those prove few, else with large ones salted.
+
+    ``groups`` is a written table with one row per key, and that key's ``n_records``.
+    """
+    if groups.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(groups), list(key), how)
+    return salted_join(rows, groups, key, how, spread_by=spread_by)
+
+
 def null_last(identifier: str) -> Column:
     """An integer id as a sort key that is never null. A missing id comes after all others."""
     return F.coalesce(F.col(identifier).cast("long"), F.lit(_LAST_ID))

@@ -23,11 +23,10 @@ from pyspark.sql.types import StructType
 
 from panelmill.llm.batches import slices, whole_text
 from panelmill.llm.seekable import SeekableReader, SeekableWriter
-from panelmill.llm.tables import null_last, save_step
+from panelmill.llm.tables import join_groups, null_last, save_step
 from panelmill.llm.warc_records import RECORD_SCHEMA, decode_records, encode_record
-from panelmill.operators.skew import salted_join
 from panelmill.paths import Location, SharedPath, arrow_location
-from panelmill.workspace import MAX_BROADCAST_ROWS, shuffle_partitions
+from panelmill.workspace import shuffle_partitions
 
 INDEX_SCHEMA = "record_id string, page_id long, bundle string, frame int, offset long, length long"
 
@@ -128,10 +127,7 @@ def _mark_revisits(pages: DataFrame) -> DataFrame:
         .agg(first.alias("response"), F.count("*").alias("n_records"))
         .where("n_records > 1")
     )
-    if repeated.count() <= MAX_BROADCAST_ROWS:
-        joined = records.join(F.broadcast(repeated), "content", "left")
-    else:
-        joined = salted_join(records, repeated, ["content"], "left", spread_by="record_id")
+    joined = join_groups(records, repeated, ["content"], spread_by="record_id", how="left")
     response = F.when(F.col("response.record_id") != F.col("record_id"), F.col("response"))
     return joined.select(
         "record_id",
