@@ -1,11 +1,18 @@
 """An index of passages that finds their slightly edited copies within other texts."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from panelmill.llm.arrays import HashIndex, enumerate_runs, offsets_of, starts_of_runs
+from panelmill.llm.arrays import (
+    HashIndex,
+    enumerate_runs,
+    offsets_of,
+    sliding_hashes,
+    starts_of_runs,
+)
 from panelmill.llm.cgk import CgkHasher
 from panelmill.llm.words import Words
 
@@ -13,6 +20,8 @@ from panelmill.llm.words import Words
 _WIDTHS = np.array([1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 25, 30, 35, 40, 50, 60])
 _LONGEST_PIECE = 69
 _CELLS_AT_ONCE = 1 << 19
+# The lengths of the word n-grams that are counted to rule out windows before they are embedded.
+_GRAM_WORDS = (2, 3)
 
 
 class PassageIndex:
@@ -32,18 +41,17 @@ class PassageIndex:
         offset, end = (self._lengths[passage] * n // n_pieces[passage] for n in (nth, nth + 1))
         widths = _WIDTHS[np.searchsorted(_WIDTHS, end - offset, "right") - 1]
 
-        vocabulary, word_ids = np.unique(self._hashes, return_inverse=True)
-        self._vocabulary = HashIndex(vocabulary)
-        self._tables_of_word = np.zeros(len(vocabulary), np.uint32)
         self._tables: list[_WindowTable] = []
-        for bit, width in enumerate(np.unique(widths).tolist()):
+        indexed = []
+        for width in np.unique(widths).tolist():
             own = widths == width
             n_edits = int(_share_of(end - offset, edit_share)[own].max())
             hasher = CgkHasher.reaching(recall, width, n_edits)
             places = (self._bounds[passage] + offset)[own, None] + np.arange(width)
-            keys = HashIndex(hasher.keys(self._hashes[places]).reshape(-1))
+            indexed.append(self._hashes[places])
+            keys = HashIndex(hasher.keys(indexed[-1]).reshape(-1))
             self._tables.append(_WindowTable(hasher, n_edits, keys, passage[own], offset[own]))
-            self._tables_of_word[word_ids[places]] |= 1 << bit
+        self._grams = [_Grams(n_words, indexed) for n_words in _GRAM_WORDS]
 
     def search(self, texts: pa.Array) -> np.ndarray:
         """Each text's best match of each passage: sorted rows of both, edits, start and end."""
@@ -63,19 +71,15 @@ class PassageIndex:
 
     def _candidates(self, words: Words, hashes: np.ndarray) -> np.ndarray:
         """Rows of text, passage, and its likely start rounded down to a multiple of its length."""
-        tables_of_word, rows = np.zeros(len(hashes), np.uint32), words.rows()
-        place, word_id = self._vocabulary.find(hashes)
-        tables_of_word[place] = self._tables_of_word[word_id]
-        found, text_ends = [np.zeros((0, 3), np.int64)], words.bounds[1:]
+        holders = {grams.n_words: grams.tables_at(hashes) for grams in self._grams}
+        found, rows = [np.zeros((0, 3), np.int64)], words.rows()
+        text_ends = words.bounds[1:][rows]
         for bit, table in enumerate(self._tables):
-            # Each word that no passage has costs an edit, so hopeless windows need no embedding.
-            width, known = table.hasher.width, offsets_of(tables_of_word >> bit & 1)
-            starts = np.flatnonzero(known[width:] - known[:-width] >= width - table.n_edits)
-            ends = np.minimum(starts + width, text_ends[rows[starts]])
-            hopeful = np.flatnonzero(known[ends] - known[starts] >= width - table.n_edits)
+            known = {n: offsets_of(tables >> bit & 1) for n, tables in holders.items()}
+            starts, ends = table.hopeful_windows(known, text_ends)
             at_once = _CELLS_AT_ONCE // table.hasher.n_tables
-            for first in range(0, len(hopeful), at_once):
-                some = hopeful[first : first + at_once]
+            for first in range(0, len(starts), at_once):
+                some = slice(first, first + at_once)
                 start, piece = table.look_up(hashes, starts[some], ends[some])
                 row, passage = rows[start], table.passages[piece]
                 begin = start - table.offsets[piece] - words.bounds[row]
@@ -98,6 +102,26 @@ class PassageIndex:
         return closest[edits <= max_edits]
 
 
+class _Grams:
+    """The runs of ``n_words`` words in the indexed windows, which are given table by table."""
+
+    def __init__(self, n_words: int, indexed: Sequence[np.ndarray]):
+        self.n_words = n_words
+        grams = [sliding_hashes(windows.T, n_words).reshape(-1) for windows in indexed]
+        table, _ = enumerate_runs(np.array([len(own) for own in grams], np.int64))
+        listed = np.concatenate([np.zeros(0, np.uint64), *grams])
+        distinct, ids = np.unique(listed, return_inverse=True)
+        self._index, self._tables = HashIndex(distinct), np.zeros(len(distinct), np.uint32)
+        np.bitwise_or.at(self._tables, ids, (1 << table).astype(np.uint32))
+
+    def tables_at(self, hashes: np.ndarray) -> np.ndarray:
+        """For each word, a bit for every table that has the run which begins there."""
+        tables = np.zeros(len(hashes), np.uint32)
+        place, gram = self._index.find(sliding_hashes(hashes, self.n_words))
+        tables[place] = self._tables[gram]
+        return tables
+
+
 @dataclass(frozen=True)
 class _WindowTable:
     """The keys of all pieces that are embedded with one width, and where each piece belongs."""
@@ -108,6 +132,30 @@ class _WindowTable:
     passages: np.ndarray
     offsets: np.ndarray
 
+    def hopeful_windows(
+        self, known: Mapping[int, np.ndarray], text_ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the windows that have enough of this table's n-grams to be copies.
+
+        An edit spoils at most ``n`` of a window's n-grams (Ukkonen, 1992), so no copy is ruled out.
+
+        Args:
+            known: For each ``n``, how many of the table's n-grams begin before each word.
+            text_ends: For each word, where its text ends.
+        """
+        width = self.hasher.width
+        needed = {n: width - n + 1 - n * self.n_edits for n in known}
+        # The first count ignores where texts end, which is cheap and errs on the safe side.
+        possible = np.ones(len(text_ends), bool)
+        for n, before in known.items():
+            possible &= (before[width:] - before[:-width])[: len(possible)] >= needed[n]
+        starts = np.flatnonzero(possible)
+        ends = np.minimum(starts + width, text_ends[starts])
+        for n, before in known.items():
+            enough = before[np.maximum(ends - n + 1, starts)] - before[starts] >= needed[n]
+            starts, ends = starts[enough], ends[enough]
+        return starts, ends
+
     def look_up(
         self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

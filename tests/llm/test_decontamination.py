@@ -13,6 +13,7 @@ from panelmill.llm.cgk import CgkHasher
 from panelmill.llm.decontamination import Tolerance, drop_contaminated, find_contamination
 from panelmill.llm.passage_index import PassageIndex, closest_stretches
 from panelmill.llm.queries import benchmark_leaks
+from panelmill.llm.words import Words
 from panelmill.workspace import local_table
 from tests.compare import assert_rows
 from tests.llm import corpora
@@ -70,6 +71,41 @@ def test_copies_with_the_most_edits_allowed_are_found_at_the_target_recall(n_wor
         assert edits == edit_distances(items[item], texts[row][start:end], anywhere=False)[-1]
 
 
+@pytest.fixture
+def embedded(monkeypatch):
+    """The first word of every window that is embedded."""
+    first_words, keys = [], CgkHasher.keys
+
+    def recorded(hasher, windows):
+        first_words.extend(windows[:, 0].tolist())
+        return keys(hasher, windows)
+
+    monkeypatch.setattr(CgkHasher, "keys", recorded)
+    return first_words
+
+
+@pytest.mark.parametrize("n_words", [6, 10, 24, 45])
+def test_the_window_at_the_start_of_a_copy_is_never_ruled_out(n_words, embedded):
+    draw = random.Random(n_words)
+    items = [[f"w{item}n{at}" for at in range(n_words)] for item in range(400)]
+    copies = [edited(draw, item, n_words // 5) for item in items]
+    index = PassageIndex(pa.array(map(" ".join, items)), edit_share=0.2, recall=0.9, min_words=6)
+    for copy in copies:
+        embedded.clear()
+        index.search(text := pa.array([" ".join(copy)]))
+        assert Words.normalized(text).hashes()[0] in embedded
+
+
+def test_few_windows_are_embedded_even_if_the_benchmark_has_every_word(embedded):
+    draw = random.Random(0)
+    items = [" ".join(prose(draw, 30, vocabulary=100)) for _ in range(1000)]
+    index = PassageIndex(pa.array(items), edit_share=0.2, recall=0.99, min_words=6)
+    clean = " ".join(prose(draw, 50_000, vocabulary=100))
+    embedded.clear()
+    assert index.search(pa.array([f"{clean} {items[7]}"])).tolist() == [[0, 7, 0, 50_000, 50_030]]
+    assert len(embedded) < 100
+
+
 def test_one_edit_too_many_or_a_copy_across_two_texts_is_no_match():
     item = prose(random.Random(0), 20)
     index = PassageIndex(pa.array([" ".join(item)]), edit_share=0.2, recall=0.99, min_words=6)
