@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from panelmill.models.kmeans import TILE_CELLS, as_matrix, lloyd_pass, nearest
 from panelmill.operators.selection import uniform_draw
-from panelmill.workspace import broadcast_if_small, materialize
+from panelmill.workspace import broadcast_if_small, collect_bounded, materialize
 
 # There are this many cells per square root of the countries.
 CELL_FACTOR = 5
 FITTING_PASSES = 3
+# Every task gets the centres. A search that needs more, for 40 billion countries, is refused.
+MAX_CENTRES = 1_000_000
 
 _MATCHES = "country string, peer string, correlation double"
 # Negating the correlation makes ascending order the order of rank.
@@ -67,8 +69,8 @@ class PeerSearch:
     def _fit_centres(self, candidates: DataFrame, n_cells: int) -> np.ndarray:
         """K-means over all candidates, starting from random ones."""
         draw = uniform_draw("country", seed=self.seed)
-        start = candidates.orderBy(draw, "country").limit(n_cells).toArrow()
-        centres = as_matrix(start["profile"])
+        start = candidates.orderBy(draw, "country").limit(n_cells)
+        centres = as_matrix(collect_bounded(start, "centres", MAX_CENTRES)["profile"])
         for _ in range(FITTING_PASSES):
             (means,), (sizes,), _ = lloyd_pass(candidates, "profile", centres[None])
             centres = means[sizes > 0].round(9)

@@ -19,10 +19,12 @@ from panelmill.models.fixed_effects import (
     with_country_means,
     with_deviations,
 )
-from panelmill.workspace import broadcast_if_small, lookup_table, materialize
+from panelmill.workspace import broadcast_if_small, collect_bounded, lookup_table, materialize
 
 # Without rounding errors, one step for each year would always do.
 STEPS_PER_YEAR = 10
+# The cells of the year-by-year table, which is held in memory: enough for 4,000 years in full.
+MAX_YEAR_PAIRS = 16_000_000
 
 
 @estimates(
@@ -35,6 +37,7 @@ def regress_two_way(
 
     Raises:
         ConvergenceError: If the year effects do not settle within ``steps_per_year``.
+        ValueError: If over ``MAX_YEAR_PAIRS`` pairs of years share a country.
     """
     fit, deviations = WithinFit.of(sample, model), model.terms("d")
     years = materialize(fit.rows.groupBy("year").count())
@@ -68,7 +71,8 @@ def _solve_year_effects(rows: DataFrame, fit: WithinFit, steps_per_year: float)
     """
     per_year = rows.groupBy("year").agg(F.count("*"), *map(F.sum, fit.model.terms("d")))
     years, counts, *sums = (column.to_numpy() for column in per_year.toArrow().sort_by("year"))
-    *pair, overlap = (column.to_numpy() for column in _year_overlap(rows).toArrow())
+    pairs = collect_bounded(_year_overlap(rows), "pairs of years", MAX_YEAR_PAIRS)
+    *pair, overlap = (column.to_numpy() for column in pairs)
     one, other = np.searchsorted(years, pair)
 
     def system(effects: np.ndarray) -> np.ndarray:

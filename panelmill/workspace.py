@@ -120,6 +120,14 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
 
 
+def collect_bounded(table: DataFrame, what: str, max_rows: int) -> pa.Table:
+    """All rows of a summary. One with over ``max_rows`` is refused, never cut short."""
+    rows = table.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows:
+        raise ValueError(f"There are over {max_rows:,} {what}, too many to hold in memory")
+    return rows
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent actions side by side and return their results, or raise the first error."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -178,3 +178,9 @@ def test_releasing_scratch_removes_only_the_folders_made_here(spark):
     other.create("")
     workspace.release_scratch()
     assert other.exists() and not own.exists()
+
+
+def test_a_summary_is_collected_whole_or_refused(spark):
+    assert workspace.collect_bounded(spark.range(5), "ids", max_rows=5).num_rows == 5
+    with pytest.raises(ValueError, match="over 4 ids"):
+        workspace.collect_bounded(spark.range(5), "ids", max_rows=4)
