@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelmill import CORE_INDICATORS, workspace
 from panelmill.cli import find_queries
+from panelmill.operators import splicing
 from panelmill.operators.cleaning import valid_records
 from panelmill.operators.dedup import tally_keys
 from panelmill.operators.ordering import number_rows, rank_descending
@@ -98,6 +99,43 @@ def test_the_panels_of_a_run_need_no_further_shuffle(scattered, small_dir, plan_
     assert not tallies.is_cached
 
 
+def test_no_task_of_a_splice_sorts_its_rows_twice(scattered, awkward_dir, plan_of, monkeypatch):
+    plans = []
+
+    def materialize(table):
+        plans.append(plan_of(table))
+        return workspace.materialize(table)
+
+    monkeypatch.setattr(splicing, "materialize", materialize, raising=False)
+    plans.append(plan_of(QUERIES["series_splice"](scattered, awkward_dir)))
+    stages = [stage for plan in plans for stage in re.split(r"\bExchange +\(\d+\)", plan)]
+    assert max(count_nodes("Sort", stage) for stage in stages) == 1
+    assert "partial_max_by" in plans[0]
+
+
+def test_a_splice_shrinks_its_tasks_but_keeps_the_sessions_settings(
+    spark, awkward_dir, monkeypatch
+):
+    session, seen = spark.newSession(), []
+    names = [
+        "spark.sql.files.maxPartitionBytes",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    ]
+
+    def materialize(table):
+        seen.append([session.conf.get(name) for name in names])
+        return workspace.materialize(table)
+
+    monkeypatch.setattr(splicing, "materialize", materialize, raising=False)
+    QUERIES["series_splice"](session, awkward_dir)
+    session.conf.set(names[0], "1m")
+    session.conf.set("spark.sql.shuffle.partitions", "300")
+    QUERIES["series_splice"](session, awkward_dir)
+    assert seen == [["8m", "16m", "200"], ["1m", "16m", "300"]]
+    assert [session.conf.get(name, None) for name in names] == ["1m", None, None]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_is_exact_and_spreads_a_crowded_key(scattered, how):
     rows = scattered.range(9000).selectExpr("id AS seq", "IF(id < 6000, 0, id % 100) AS key")
