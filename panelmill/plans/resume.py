@@ -84,11 +84,16 @@ class ResumableBuild:
         return self.spark.read.schema(TALLY_SCHEMA).parquet(path)
 
     def _clean(self, feeds: FeedCatalog, attempt: int) -> None:
-        """Clean the feeds together in one pass, then write and record each on its own."""
-        tallies = tally_keys(valid_records(self.records, feeds))
+        """Clean the feeds together in one pass, then write and record each on its own.
+
+        A feed's invalid records share one tally without key or value. It reaches no output, and
+        makes the feed's tallies add up to its raw rows.
+        """
+        tallies = tally_keys(valid_records(self.records, feeds, keep_blanks=True))
         tallies.write.partitionBy("feed_idx").parquet(str(self._tallies_path(attempt)))
-        n_raw = dict(self.records.where(feeds.owns_row()).groupBy("feed_idx").count().collect())
-        series = tallied_series(self._tallies(attempt))
+        saved = self._tallies(attempt)
+        n_raw = dict(saved.groupBy("feed_idx").sum("n_valid").collect())
+        series = tallied_series(saved)
 
         def finish(feed_idx: int) -> None:
             rows = series.where(F.col("feed_idx") == feed_idx)

@@ -5,11 +5,12 @@ from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from panelmill.feeds import FeedCatalog
+from panelmill.functions.year_sets import era, year_bit
 from panelmill.paths import Location, ScratchFolder, SharedPath
 from panelmill.schema import CELL, CORE_INDICATORS, COUNTRY_YEAR, FEED_KEY, LONG_COLUMNS
 from panelmill.sources.csv_tables import csv_writer, read_csv, read_csv_in_order, scan_csv
@@ -155,11 +156,13 @@ class PanelFolder:
         """
         names = feeds.output_names(self.suffix)
         written = feeds.where(lambda spec: (self.path(SERIES) / names[spec.feed_idx]).exists())
-        series = self.read_series(written)
-        n_series, n_long = _count_by_feed(series, written), {}
-        if self.path(LONG).exists():
-            suppliers = series.groupBy(*CELL).agg(F.max("feed_idx").alias("feed_idx"))
-            n_long = _count_by_feed(suppliers.join(self.read_long(), list(CELL), "semi"), feeds)
+        series, has_long = self.read_series(written), self.path(LONG).exists()
+        if has_long:
+            counts = _series_and_supplied(series, self.read_long()).collect()
+        else:
+            counts = series.groupBy("feed_idx").agg(F.count("*").alias("n_series")).collect()
+        n_series = _count_by_feed(counts, "n_series", written)
+        n_long = _count_by_feed(counts, "n_long", feeds) if has_long else {}
         return feeds.lookup(
             self.spark,
             "n_series bigint, n_long bigint",
@@ -212,8 +215,29 @@ class PanelFolder:
         return traces.where(F.col("indicator") == indicator).drop("chart")
 
 
-def _count_by_feed(rows: DataFrame, feeds: FeedCatalog) -> dict[int, int]:
-    counts = dict(rows.groupBy("feed_idx").count().collect())
+def _series_and_supplied(series: DataFrame, long: DataFrame) -> DataFrame:
+    """Per feed, its rows ``n_series`` and the cells ``n_long`` of ``long`` that no later feed has.
+
+    Either table is read once, and shrinks to sets of years before it is shuffled.
+    """
+    key, years = ["country", "indicator", "era"], F.bit_or(year_bit())
+    offered = series.groupBy("feed_idx", "country", "indicator", era()).agg(
+        F.count("*").alias("n_series"), years.alias("years")
+    )
+    published = long.groupBy("country", "indicator", era()).agg(years.alias("long_years"))
+    latest_first = Window.partitionBy(*key).orderBy(F.desc("feed_idx"))
+    later_years = F.bit_or("years").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    supplied = F.expr("years & zeroifnull(long_years) & ~zeroifnull(later_years)")
+    return (
+        offered.withColumn("later_years", later_years)
+        .join(published, key, "left")
+        .groupBy("feed_idx")
+        .agg(F.sum("n_series").alias("n_series"), F.sum(F.bit_count(supplied)).alias("n_long"))
+    )
+
+
+def _count_by_feed(rows: Sequence[Row], name: str, feeds: FeedCatalog) -> dict[int, int]:
+    counts = {row.feed_idx: row[name] for row in rows}
     return {spec.feed_idx: counts.get(spec.feed_idx, 0) for spec in feeds}
 
 

@@ -6,6 +6,9 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelmill import CORE_INDICATORS
 from panelmill.paths import SharedPath
@@ -47,6 +50,16 @@ def snapshot(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
 
 
+def metered(table: DataFrame, n_read: Accumulator) -> DataFrame:
+    """The same rows, each of which adds 1 to ``n_read`` whenever it is read."""
+
+    def note_row() -> bool:
+        n_read.add(1)
+        return True
+
+    return table.where(F.udf(note_row, "boolean").asNondeterministic()())
+
+
 @pytest.fixture(scope="module")
 def data(spark, awkward_dir) -> Warehouse:
     session = spark.newSession()
@@ -249,3 +262,48 @@ def test_a_crashed_run_resumes_to_the_same_outputs(data, out, tmp_path, monkeypa
     assert snapshot(tmp_path) == before
     with pytest.raises(ValueError, match="other feed specs"):
         ResumableBuild(data.records, CORE_FEEDS, tmp_path).run()
+
+
+def test_an_attempt_reads_its_records_once_and_counts_the_invalid_ones_too(spark, tmp_path):
+    # Made-up records with nulls, unreadable text, a repeated row and feeds without a spec.
+    rows = [
+        (1, 0, "A", "M", "2020", "1"),
+        (1, 0, "A", "M", "2020", "1"),
+        (2, 0, None, "M", "2020", "2"),
+        (3, 0, "A", "M", "2020-Q1", "3"),
+        (4, 0, "A", "M", "2020", "n/a"),
+        (5, 1, None, None, None, None),
+        (6, 2, "", None, "2020", "6"),
+        (7, 99, "A", "M", "2020", "7"),
+        (8, None, "A", "M", "2020", "8"),
+    ]
+    n_read = spark.sparkContext.accumulator(0)
+    job = ResumableBuild(metered(records(spark, rows), n_read), CORE_FEEDS, tmp_path)
+    assert job.run()
+    assert_rows(job.summary(), [(0, 1, 5, 1, 1), (1, 1, 1, 0, 0), (2, 1, 1, 1, 1), (3, 1, 0, 0, 0)])
+    assert_rows(job.folder.read_long().select("country", "value"), [("A", 1.0), ("", 6.0)])
+    report = job.folder.read_table(QUALITY).select("feed_idx", "country", "n_duplicates_before")
+    assert_rows(report, [(0, "A", 1), (1, None, 0), (2, "", 0), (3, None, 0)])
+    assert n_read.value == len(rows)
+
+
+def test_written_rows_are_counted_in_one_pass_even_beside_an_older_panel(
+    spark, tmp_path, monkeypatch
+):
+    def cells(*keys):
+        return local_table(spark, [(area, "X", year, 1.0) for area, year in keys], samples.LONG)
+
+    feeds = samples.catalog(*[samples.spec(feed_idx, "X") for feed_idx in range(4)])
+    folder = PanelFolder(spark, tmp_path)
+    shared, own = [("A", 2020), ("", -1)], [("A", 1956), ("A", 2**62), ("", 63)]
+    folder.write_one_series(cells(*shared, *own, own[0], ("NEW", 2020)), "series0.csv")
+    folder.write_one_series(cells(*shared, ("A", 2021)), "series1.csv")
+    folder.write_one_series(cells(), "series2.csv")
+    unpublished = [(0, 7, None), (1, 3, None), (2, 0, None), (3, None, None)]
+    assert_rows(folder.count_rows(feeds), unpublished)
+
+    folder.write_long(cells(*shared, *own, ("GONE", 2020)))
+    n_read, read_series = spark.sparkContext.accumulator(0), folder.read_series
+    monkeypatch.setattr(folder, "read_series", lambda wanted: metered(read_series(wanted), n_read))
+    assert_rows(folder.count_rows(feeds), [(0, 7, 3), (1, 3, 2), (2, 0, 0), (3, None, 0)])
+    assert n_read.value == 10
