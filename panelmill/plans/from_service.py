@@ -1,7 +1,7 @@
 """The whole run against the service: feed by feed, publishing only when all have arrived."""
 
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ from panelmill.plans.build import (
     write_quality,
 )
 from panelmill.schema import CORE_INDICATORS
-from panelmill.sources.panel_folder import PanelFolder
+from panelmill.sources.panel_folder import QUALITY, PanelFolder
 from panelmill.sources.responses import parse_responses, parsed_records
-from panelmill.sources.service import Service, fetch
+from panelmill.sources.service import Service, fetch, require_success
 from panelmill.workspace import cached, local_table, materialize, run_together
 
 
@@ -43,28 +43,58 @@ def build_from_service(
     """
     spark = requests.sparkSession
     folder, names = PanelFolder(spark, out_dir, indicators), feeds.output_names()
-    arrived = []
+    tallies = {}
     try:
         for spec in feeds:
-            answers = fetch(requests.where(F.col("feed_idx") == spec.feed_idx), service)
             alone = FeedCatalog([spec])
-            arrived.append(partial(_clean_feed, answers, alone, folder, names[spec.feed_idx]))
+            parsed = _download(requests.where(F.col("feed_idx") == spec.feed_idx), service, alone)
+            tallies[spec.feed_idx] = _clean_feed(parsed, alone, folder, names[spec.feed_idx])
     finally:
-        tallies = run_together(spark, arrived)
+        report = _write_reports(tallies, feeds, folder)
 
-    series = stack_series(spark, dict(zip(names, map(tallied_series, tallies), strict=True)))
-    all_tallies = reduce(DataFrame.unionByName, tallies, local_table(spark, [], TALLY_SCHEMA))
+    series = stack_series(spark, {idx: tallied_series(rows) for idx, rows in tallies.items()})
     with cached(by_country(series)) as stacked, folder.draft() as draft:
-        panels = derive_panels(stacked, indicators, lambda: quality_report(all_tallies, feeds))
+        panels = derive_panels(stacked, indicators, report)
         panels.write(draft, lambda: write_charts(panels.long, draft))
     return folder
 
 
-def _clean_feed(answers: DataFrame, feed: FeedCatalog, folder: PanelFolder, name: str) -> DataFrame:
-    """Write the outputs of a single feed and return its tallies."""
-    parsed, reports = materialize(parse_responses(answers, feed)), folder.reports_of(name)
-    write_audit(parsed, reports)
-    tallies = materialize(tally_keys(valid_records(parsed_records(parsed), feed)))
+def _download(requests: DataFrame, service: Service, feed: FeedCatalog) -> DataFrame:
+    """A feed's parsed answers. They are saved with their status, so they are read only once."""
+    outcome = ("request_url", "status", "ok")
+    answers = fetch(requests, service, stop_on_failure=False)
+    parsed = materialize(parse_responses(answers, feed, keep=outcome))
+    require_success(parsed)
+    return parsed.drop(*outcome)
+
+
+def _clean_feed(parsed: DataFrame, feed: FeedCatalog, folder: PanelFolder, name: str) -> DataFrame:
+    """Write the audit and the series of a single feed and return its tallies."""
+    steps = [
+        lambda: write_audit(parsed, folder.reports_of(name)),
+        lambda: materialize(tally_keys(valid_records(parsed_records(parsed), feed))),
+    ]
+    _, tallies = run_together(folder.spark, steps)
     folder.write_one_series(tallied_series(tallies), name)
-    write_quality(lambda: quality_report(tallies, feed), reports)
     return tallies
+
+
+def _write_reports(
+    tallies: Mapping[int, DataFrame], feeds: FeedCatalog, folder: PanelFolder
+) -> Callable[[], DataFrame]:
+    """Give each cleaned feed its part of one quality report, and return the whole on demand."""
+    spark, names = folder.spark, feeds.output_names()
+
+    @cache
+    def whole() -> DataFrame:
+        no_rows = local_table(spark, [], TALLY_SCHEMA)
+        stacked = reduce(DataFrame.unionByName, tallies.values(), no_rows)
+        report = quality_report(stacked, feeds.where(lambda spec: spec.feed_idx in tallies))
+        return PanelFolder.temporary(spark).write_table(report, QUALITY, ["feed_idx"])
+
+    def part(feed_idx: int) -> DataFrame:
+        return whole().where(F.col("feed_idx") == feed_idx)
+
+    for feed_idx in tallies:
+        write_quality(partial(part, feed_idx), folder.reports_of(names[feed_idx]))
+    return whole

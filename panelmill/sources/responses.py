@@ -133,10 +133,12 @@ def response_records(responses: DataFrame, feeds: FeedCatalog) -> DataFrame:
     return scan_responses(responses, feeds).withColumn("seq", F.expr(_SEQ))
 
 
-def parse_responses(responses: DataFrame, feeds: FeedCatalog) -> DataFrame:
+def parse_responses(
+    responses: DataFrame, feeds: FeedCatalog, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each response's verdict and the fields of its ``records``, from one pass over its body.
 
-    ``body`` is kept only where the verdict is not ``ok``.
+    ``body`` is kept only where the verdict is not ``ok``. ``keep`` names further columns to keep.
     """
     problem, body = F.col("problem"), F.col("body")
     split = F.transform(csv_text.split_records(body), csv_text.split_fields)
@@ -154,6 +156,7 @@ def parse_responses(responses: DataFrame, feeds: FeedCatalog) -> DataFrame:
     return parsed.select(
         "response_id",
         "feed_idx",
+        *keep,
         verdict.alias("verdict"),
         _lacking(),
         n_records.cast("bigint").alias("n_records"),

@@ -141,12 +141,17 @@ def fetch(
         is_empty = (F.col("status") == 404) & F.col("body").rlike(_NO_RESULTS)
         answers = answers.where(~is_empty.eqNullSafe(True))
     if stop_on_failure:
-        failed = answers.where(~F.col("ok")).select(*REQUEST, "status").orderBy(*REQUEST).first()
-        if failed:
-            raise FetchError(*failed)
+        require_success(answers)
     return answers
 
 
+def require_success(answers: DataFrame) -> None:
+    """Raise :class:`FetchError` for the first request whose answer is not ``ok``, if any."""
+    failed = answers.where(~F.col("ok")).select(*REQUEST, "status").orderBy(*REQUEST).first()
+    if failed:
+        raise FetchError(*failed)
+
+
 def records_or_problems(answers: DataFrame, feeds: FeedCatalog) -> DataFrame:
     """The records of each usable answer, and a row with the ``problem`` of any other request."""
     request = ["request_url", "status"]

@@ -3,6 +3,8 @@ import math
 import shutil
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmill import CORE_INDICATORS
+from panelmill.operators.quality import quality_report
 from panelmill.paths import SharedPath
-from panelmill.plans import build
+from panelmill.plans import build, from_service
 from panelmill.plans.build import BadResponseError, build_from_responses, build_panel
 from panelmill.plans.from_service import build_from_service
 from panelmill.plans.resume import ResumableBuild
 from panelmill.plans.sql_build import build_panel_in_sql
 from panelmill.queries import builds
+from panelmill.schema import RESPONSE_SCHEMA
 from panelmill.sources.panel_folder import (
     AUDIT,
     AXES,
@@ -29,7 +33,13 @@ from panelmill.sources.panel_folder import (
     WIDE,
     PanelFolder,
 )
-from panelmill.sources.service import Answer, FetchError, LiveService, feed_requests
+from panelmill.sources.service import (
+    Answer,
+    FetchError,
+    LiveService,
+    RecordedService,
+    feed_requests,
+)
 from panelmill.sources.warehouse import Warehouse
 from panelmill.workspace import local_table
 from tests import samples
@@ -200,6 +210,63 @@ def test_a_failed_request_keeps_earlier_feeds_and_the_last_panels(spark, tmp_pat
     assert_rows(folder.read_long().select("value"), [(1.0,), (1.0,)])
 
 
+@pytest.fixture
+def log(spark) -> DataFrame:
+    """Made-up answers: a repeated one, one without a body, none for feed 2, and failed ones."""
+    header = "REF_AREA,MEASURE,TIME_PERIOD,OBS_VALUE\n"
+    answers = [
+        (1, 0, "a", 200, header + "A,M,2020,1\nA,M,2020,2\n,M,2020,3"),
+        (1, 0, "a", 200, header + "A,M,2020,1\nA,M,2020,2\n,M,2020,3"),
+        (2, 1, "b", 200, header + "B,,2020,4\nB,M,2021,5"),
+        (3, 1, "c", 200, None),
+        (4, 3, "e", 503, "Busy"),
+        (5, 3, "d", None, None),
+        (6, 3, None, 200, header + "C,M,2020,6"),
+    ]
+    rows = [(*request, None, status, None, body) for *request, status, body in answers]
+    return local_table(spark, rows, RESPONSE_SCHEMA)
+
+
+def test_answers_are_read_once_and_one_quality_report_serves_all_feeds(
+    spark, log, tmp_path, monkeypatch
+):
+    n_read, recorded = spark.sparkContext.accumulator(0), RecordedService(log)
+    service = SimpleNamespace(answer=lambda requests: metered(recorded.answer(requests), n_read))
+    monkeypatch.setattr(from_service, "quality_report", report := Mock(wraps=quality_report))
+    folder = build_from_service(log, service, samples.catalog(*CORE_FEEDS.specs[:3]), tmp_path)
+    expected = [
+        (0, "feed 0", "A", 2020, 2020, 1, 1, 4, 0, 1),
+        (1, "feed 1", "B", 2020, 2021, 2, 2, 4, 0, 0),
+        (2, "feed 2", None, None, None, 0, 0, 4, 0, 0),
+    ]
+    assert_rows(folder.read_table(QUALITY), expected)
+    for feed_idx, row in enumerate(expected):
+        assert_rows(folder.reports_of(f"series{feed_idx}.csv").read_table(QUALITY), [row])
+    audit = folder.reports_of("series1.csv").read_table(AUDIT)
+    assert_rows(audit.select("response_id", "verdict"), [(2, "ok"), (3, "empty")])
+    assert not {"request_url", "status", "ok"} & set(audit.columns)
+    assert (n_read.value, report.call_count) == (3, 1)
+
+
+@pytest.mark.parametrize(("asked", "url"), [("request_url IS NOT NULL", "d"), ("true", None)])
+def test_a_stopped_run_has_reports_only_for_the_feeds_before_it(spark, log, tmp_path, asked, url):
+    feeds = CORE_FEEDS.where(lambda spec: spec.feed_idx in (0, 3))
+    with pytest.raises(FetchError) as stop:
+        build_from_service(log.where(asked), RecordedService(log), feeds, tmp_path)
+    assert (stop.value.feed_idx, stop.value.request_url, stop.value.status) == (3, url, None)
+    written = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*"))
+    assert written == ["reports/series0.csv", "series/series0.csv"]
+    assert PanelFolder(spark, tmp_path).reports_of("series0.csv").read_table(QUALITY).count() == 1
+
+
+def test_failing_quality_reports_do_not_fail_a_run_against_the_service(log, tmp_path, monkeypatch):
+    monkeypatch.setattr(from_service, "quality_report", lambda tallies, _: tallies.select("absent"))
+    feeds = samples.catalog(CORE_FEEDS.specs[0])
+    assert build_from_service(log, RecordedService(log), feeds, tmp_path).read_long().count() == 1
+    for folder in (tmp_path, tmp_path / "reports" / "series0.csv"):
+        assert "absent" in (folder / QUALITY / "_FAILED").read_text()
+
+
 def test_text_and_numbers_survive_csv_exactly(spark, tmp_path):
     countries = ["", " ", "NA", "null", '"', '""', "a\rb", "\r\n", "a\x00b", "\\n", "#", "\ufeffA"]
     values = [0.0, 5e-324, 0.1 + 0.2, 1.7976931348623157e308, math.inf, -math.inf, 2.0e-3, 1e23]
