rejected_rows: compare the records of a cell in one shuffle

Symptom: Listing the rejected rows shuffled over seven times the size of the input.
Evidence: On 3.39 million raw rows it wrote and read 250 MB of shuffle: 60 for each feed's winners, 54 for each cell's winner, and 136 to join those back to the records.
Fix: Records are shuffled and sorted once, by cell, and find their winners there. Crowded cells, at most 10,000 by an estimate that cannot change the result, keep the aggregate and the salted join, so a hot key never lands in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 983 -> 643 s, shuffle 3.06 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.14 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 3549 -> 2306 s, shuffle 18.68 -> 9.45 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 7.06 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 638 -> 168 MB; with hot keys, at 1 GB of input CPU 983 -> 746 s, shuffle 2.83 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.35 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -8,12 +8,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmill.feeds import FeedCatalog
+from panelmill.functions.codes import normalize_country
 from panelmill.functions.columns import all_of
-from panelmill.operators.cleaning import invalid_reason, is_eligible, is_valid, rank_records
+from panelmill.operators.cleaning import (
+    eligible_records,
+    invalid_reason,
+    is_eligible,
+    is_valid,
+    rank_records,
+)
 from panelmill.operators.dedup import winning
-from panelmill.operators.skew import salted_join
+from panelmill.operators.skew import MAX_SALTED_KEYS, salted_join
 from panelmill.schema import CELL, COUNTRY_YEAR, FEED_KEY, SERIES
-from panelmill.workspace import materialize
+from panelmill.workspace import local_table, materialize
+
+# A window takes extra memory for a group of over 4,096 rows. Half that allows for a low estimate.
+CROWDED_RECORDS = 2_048
 
 _STAGES = ("n_raw", "n_valid", "n_eligible", "n_series", "n_long", "n_complete")
 
@@ -22,36 +32,87 @@ def rejected_records(records: DataFrame, feeds: FeedCatalog) -> DataFrame:
     """Every record that supplies no value of the long panel, with the first reason that applies.
 
     For a record that lost to another, ``winner_seq`` is the record that supplies its cell.
+
+    The records of a cell meet in one shuffle and are compared there. Those of a crowded cell would
+    swamp a task, so their winners are aggregated and joined back to them in shares.
     """
-    ranked = rank_records(records, feeds, keep_unknown=True)
-    has_spec = F.col("indicator").isNotNull()
-    contested = materialize(_contested_keys(ranked.where(has_spec & is_eligible())))
+    crowded = _crowded_cells(records, feeds)
     unusable = F.coalesce(
-        F.when(~has_spec, "no_spec"),
+        F.when(F.col("indicator").isNull(), "no_spec"),
         invalid_reason(),
         F.when(F.col("priority").isNull(), "measure_not_listed"),
     )
+    ranked = rank_records(records, feeds, keep_unknown=True).withColumn("reason", unusable)
     kept = ["seq", "feed_idx", "ref_area", "time_period", "obs_value"]
     is_candidate = F.col("reason").isNull()
     # An unusable record gets a key of its own that matches nothing, so such records never crowd.
-    keyed = ranked.withColumn("reason", unusable).select(
+    keyed = ranked.select(
         *kept,
         "reason",
         "priority",
+        "indicator",
         F.when(is_candidate, F.col("country")).alias("country"),
         F.when(is_candidate, F.col("year")).otherwise(F.xxhash64("seq")).alias("year"),
     )
+    ordinary = _with_winners(keyed.join(crowded, list(CELL), "anti"), feeds)
+    in_crowd = _candidates_in(crowded, records, feeds)
+    crowd = materialize(in_crowd.select(*kept, *CELL, "priority", "precedence"))
+    spread = salted_join(crowd, materialize(_contested_keys(crowd)), FEED_KEY)
     outvoted = (
         F.when(F.col("priority") > F.col("best_priority"), "lower_priority")
         .when(F.col("seq") != F.col("best_seq"), "duplicate")
         .when(F.col("seq") != F.col("winner_seq"), "later_feed")
     )
-    explained = salted_join(keyed, contested, FEED_KEY, "left").select(
-        *kept, F.coalesce("reason", outvoted).alias("reason"), "winner_seq"
-    )
+    explained = ordinary.select(
+        *kept,
+        F.coalesce("reason", outvoted).alias("reason"),
+        F.when(is_candidate, F.col("winner_seq")).alias("winner_seq"),
+    ).unionByName(spread.select(*kept, outvoted.alias("reason"), "winner_seq"))
     return explained.where(F.col("reason").isNotNull())
 
 
+def _crowded_cells(records: DataFrame, feeds: FeedCatalog, fraction: float = 0.01) -> DataFrame:
+    """The heaviest cells by an estimate, which steers where records meet but never which wins.
+
+    Any other cell is small, or holds no more than about a ten-thousandth of the records.
+    """
+    some = eligible_records(records.sample(fraction, seed=0), feeds)
+    sizes = some.groupBy(*CELL).count().where(F.col("count") > fraction * CROWDED_RECORDS)
+    heaviest = sizes.orderBy(F.desc("count")).select(*CELL)
+    cells = local_table(records.sparkSession, heaviest.take(MAX_SALTED_KEYS), heaviest.schema)
+    return F.broadcast(cells)
+
+
+def _candidates_in(cells: DataFrame, records: DataFrame, feeds: FeedCatalog) -> DataFrame:
+    """The eligible records of ``cells``. Those of other countries are dropped before parsing."""
+    nearby = records.join(cells, normalize_country(F.col("ref_area")) == F.col("country"), "semi")
+    return eligible_records(nearby, feeds).join(cells, list(CELL), "semi")
+
+
+def _with_winners(rows: DataFrame, feeds: FeedCatalog) -> DataFrame:
+    """Give each record the winners that :func:`_contested_keys` finds, by one shuffle and one sort.
+
+    To keep the sorted rows narrow, a number stands for the label, and ``priority`` and ``seq`` for
+    the precedence: the first record wins in a feed with an allow-list, and the last in any other.
+    """
+    number = {spec.final_indicator: spec.feed_idx for spec in feeds}
+    numbered = feeds.attach(
+        rows, "_label bigint", lambda spec: (number[spec.final_indicator],), "left"
+    )
+    cell = ["country", "year", "_label"]
+    in_order = Window.partitionBy(*cell, "feed_idx").orderBy("priority", "seq")
+    own_feed = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first, last = (end("seq", ignorenulls=True).over(own_feed) for end in (F.first, F.last))
+    has_allow_list = feeds.where(lambda spec: spec.has_allow_list).owns_row()
+    per_feed = numbered.repartition(*cell).select(
+        "*",
+        F.when(has_allow_list, first).otherwise(last).alias("best_seq"),
+        F.min("priority").over(own_feed).alias("best_priority"),
+    )
+    winner_seq = F.max_by("best_seq", "feed_idx").over(Window.partitionBy(*cell))
+    return per_feed.withColumn("winner_seq", winner_seq)
+
+
 def _contested_keys(eligible: DataFrame) -> DataFrame:
     """The feed's own winner and the cell's winner, for the keys at which some record loses."""
     per_feed = eligible.groupBy(*FEED_KEY, "indicator").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelmill import CORE_INDICATORS, workspace
 from panelmill.cli import find_queries
-from panelmill.operators import splicing
+from panelmill.operators import provenance, splicing
 from panelmill.operators.cleaning import valid_records
 from panelmill.operators.dedup import tally_keys
 from panelmill.operators.ordering import number_rows, rank_descending
@@ -172,6 +172,56 @@ def test_jobs_that_salt_a_crowded_key_stay_exact(scattered, crowded_dir, query,
     assert_matches_sql(query(scattered, crowded_dir), sql, crowded_dir)
 
 
+def test_rejected_records_are_shuffled_and_sorted_once(scattered, awkward_dir, plan_of):
+    data = Warehouse(scattered, awkward_dir)
+    rejected = provenance.rejected_records(data.records, data.feeds)
+    rejected.collect()
+    final_plan, found, _ = plan_of(rejected).partition("== Initial Plan ==")
+    assert found and "SortMergeJoin" not in final_plan
+    assert (count_nodes("Exchange", final_plan), count_nodes("Sort", final_plan)) == (1, 1)
+
+
+def test_the_records_of_a_crowded_cell_are_rejected_in_several_tasks(scattered, crowded_dir):
+    data = Warehouse(scattered, crowded_dir)
+    placed = provenance.rejected_records(data.records, data.feeds).select(
+        "ref_area", "winner_seq", F.spark_partition_id().alias("task")
+    )
+    outvoted = placed.where("ref_area = 'HOT' AND winner_seq IS NOT NULL")
+    assert len({row.task for row in outvoted.collect()}) > 1
+
+
+@pytest.mark.parametrize("crowded", [[], [("A", "X", 2020), ("", "Y", 2020)]], ids=["none", "all"])
+def test_crowded_and_ordinary_cells_reject_the_same_records(scattered, monkeypatch, crowded):
+    feeds = samples.catalog(
+        samples.spec(0, "X", ["BEST", "NEXT"]), samples.spec(1, "X"), samples.spec(2, "Y")
+    )
+    # Made-up records with nulls and repeated rows, each with its reason and its cell's winner.
+    cases = [
+        ((1, 0, " a", "NEXT", "2020.0", "1"), "lower_priority", 5),
+        ((2, 0, "A", "BEST", "2020", "2"), "later_feed", 5),
+        ((2, 0, "A", "BEST", "2020", "2"), "later_feed", 5),
+        ((3, 0, "A", "BEST", "2020", "3"), "duplicate", 5),
+        ((None, 0, "A", "BEST", "2020", "3"), None, None),
+        ((4, 1, "A", None, "2020", "4"), "duplicate", 5),
+        ((5, 1, "A", None, "2020", "5"), None, None),
+        ((5, 1, "A", None, "2020", "5"), None, None),
+        ((6, 2, "A", "M", "2020", "6"), None, None),
+        ((7, 2, " ", "M", "2020", "7"), "duplicate", 8),
+        ((8, 2, "", "M", "2020", "8"), None, None),
+        ((9, 0, "A", None, "2020", "9"), "measure_not_listed", None),
+        ((10, 1, "A", "M", "2020", None), "bad_value", None),
+        ((10, 1, "A", "M", None, "10"), "bad_year", None),
+        ((11, 1, None, None, None, None), "no_country", None),
+        ((12, 9, "A", "M", "2020", "12"), "no_spec", None),
+        ((13, None, "A", "M", "2020", "13"), "no_spec", None),
+    ]
+    cells = workspace.local_table(scattered, crowded, "country string, indicator string, year long")
+    monkeypatch.setattr(provenance, "_crowded_cells", lambda *_: cells, raising=False)
+    rows = samples.records(scattered, [row for row, _, _ in cases])
+    expected = [(*row[:3], *row[4:], reason, winner) for row, reason, winner in cases if reason]
+    assert_rows(provenance.rejected_records(rows, feeds), expected)
+
+
 def test_distributed_numbers_and_ranks_equal_those_of_a_window(scattered):
     rows = scattered.range(3000).selectExpr(
         "IF(id % 5 = 0, id % 3, 9) AS g", "id", "double(IF(id % 4 < 3, 0, hash(id) % 20)) AS value"
